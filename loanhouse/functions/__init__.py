@@ -1 +1 @@
-"""Column expressions. All run in the JVM and ignore the session's time zone and ANSI mode."""
+"""Column expressions. None depends on the session's time zone or ANSI mode."""

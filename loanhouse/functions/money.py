@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,29 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
+def cents(amount: Column) -> Column:
+    """An amount of up to 18 digits as a whole number of cents.
+
+    Spark adds longs several times faster than decimals too wide for one, as all sums of money are.
+    """
+    return (amount * 100).cast("long")
+
+
+def sum_cents(amount: Column | str) -> Column:
+    """The sum of the known `cents`, 0 if there are none. Beyond 9.2e18 it fails and never wraps."""
+    overflow = F.raise_error("A sum of cents does not fit 64 bits")
+    return F.coalesce(F.try_sum(F.coalesce(amount, F.lit(0))), overflow)
+
+
+def from_cents(amount: Column) -> Column:
+    return (amount * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
+
+
+def total_of_cents(amount: Column | str) -> Column:
+    """`sum_cents` as money again. Meant for sums within one loan; wider ones use `total`."""
+    return from_cents(sum_cents(amount))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part`` over ``whole`` as a double; null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

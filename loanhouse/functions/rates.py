@@ -1,41 +1,41 @@
 """The interest rate that a schedule of payments implies."""
 
-from __future__ import annotations
-
+import numpy
+import pyarrow
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-_MAX_STEPS = 60
+_MAX_STEPS = 100
 _TOLERANCE = 1e-12
 
 
-def daily_yield(principal: Column, flows: Column) -> Column:
-    """The daily rate at which ``flows``, structs of ``days`` and ``amount``, are worth ``principal``.
+def daily_yield(principal: Column, days: Column, amounts: Column) -> Column:
+    """The daily rate at which ``amounts``, paid after ``days``, are worth ``principal`` today.
 
-    Days and amounts must be positive, and the amounts must add up to more than the principal.
+    Days and amounts are arrays of positive numbers. The rate is null without any, and means
+    something only if the amounts add up to more than the principal.
 
     As a function of ``x = ln(1 + rate)``, the logarithm of the present value is convex, falling and
-    nearly straight. Newton's method therefore climbs from 0 to the root without overshooting, in a
-    handful of steps even for extreme rates.
+    nearly straight, so Newton's method climbs from 0 to the root in a few steps and never
+    overshoots. Spark would interpret such a loop value by value; NumPy takes each step for a whole
+    batch of schedules at once.
     """
 
-    def state(flows: Column, x: Column, step: Column) -> Column:
-        return F.struct(flows.alias("flows"), x.alias("x"), step.alias("step"))
-
-    def sums(value: Column, weighted_days: Column) -> Column:
-        return F.struct(value.alias("value"), weighted_days.alias("weighted_days"))
-
-    def improve(current: Column, _: Column) -> Column:
-        def add(so_far: Column, flow: Column) -> Column:
-            worth = flow["amount"] * F.exp(-current["x"] * flow["days"])
-            return sums(so_far["value"] + worth, so_far["weighted_days"] + worth * flow["days"])
-
-        def advance(present: Column) -> Column:
-            step = F.log(present["value"] / principal) * present["value"] / present["weighted_days"]
-            return state(current["flows"], current["x"] + step, step)
-
-        improved = F.aggregate(current["flows"], sums(F.lit(0.0), F.lit(0.0)), add, advance)
-        return F.when(current["step"] > _TOLERANCE * current["x"], improved).otherwise(current)
-
-    start = state(flows, F.lit(0.0), F.lit(1.0))
-    return F.expm1(F.aggregate(F.array_repeat(F.lit(0), _MAX_STEPS), start, improve)["x"])
+    @arrow_udf("double")
+    def solve(owed: pyarrow.Array, terms: pyarrow.Array, payments: pyarrow.Array) -> pyarrow.Array:
+        lengths = terms.value_lengths().fill_null(0).to_numpy()
+        row = numpy.repeat(numpy.arange(len(owed)), lengths)
+        term, payment = terms.flatten().to_numpy(), payments.flatten().to_numpy()
+        x, climbing = numpy.zeros(len(owed)), lengths > 0
+        for _ in range(_MAX_STEPS):
+            if not climbing.any():
+                break
+            worth = payment * numpy.exp(-x[row] * term)
+            value = numpy.bincount(row, worth, len(owed))[climbing]
+            slope = numpy.bincount(row, worth * term, len(owed))[climbing] / value
+            step = numpy.log(value / owed.to_numpy()[climbing]) / slope
+            x[climbing] += step
+            climbing[climbing] = step > _TOLERANCE * x[climbing]
+        return pyarrow.array(numpy.expm1(x), mask=lengths == 0)
+
+    return solve(principal.cast("double"), days, amounts.cast("array<double>"))

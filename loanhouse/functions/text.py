@@ -11,9 +11,9 @@ NULL_TOKENS = ("nan", "NaN", "<NA>", "None")
 _OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
-def named(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots or back quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """How to refer to the column called exactly ``name``, even if that holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def without_null_tokens(text: Column) -> Column:

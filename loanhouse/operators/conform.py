@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from loanhouse.functions import parsing
 from loanhouse.functions.dates import utc_wall_clock
-from loanhouse.functions.text import named, present, without_null_tokens
+from loanhouse.functions.text import present, quoted, without_null_tokens
 
 WAREHOUSE_DECIMAL = T.DecimalType(38, 9)
 
@@ -46,7 +46,9 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the columns of ``schema`` by name: missing ones are null and extra ones dropped."""
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
         return rows
-    return rows.select(*(_source(rows, f.name)[0].cast(f.dataType).alias(f.name) for f in schema))
+    spellings = {name.lower(): quoted(name) for name in rows.columns}
+    values = ", ".join(spellings.get(name.lower(), "NULL") for name in schema.names)
+    return rows.select(F.expr(f"struct({values})").cast(schema).alias("row")).select("row.*")
 
 
 def conform(
@@ -81,7 +83,7 @@ def _source(rows: DataFrame, name: str) -> tuple[Column, T.DataType]:
     """The column that fills ``name``. Like Spark and the source databases, this ignores case."""
     for field in rows.schema:
         if field.name.lower() == name.lower():
-            return named(field.name), field.dataType
+            return F.col(quoted(field.name)), field.dataType
     return F.lit(None), T.NullType()
 
 

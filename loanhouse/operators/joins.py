@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanhouse.functions.text import named
+from loanhouse.functions.text import quoted
 
 CATALOG_BYTES = 4 << 20
 
@@ -43,12 +43,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``lookup`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For the last two, ``lookup``
+    may repeat its keys any number of times.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_small(lookup) or _is_small(rows):
+    if _is_small(lookup):
         return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how, _hot_keys(rows, keys), {})
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(keys).distinct()
+    hot = {} if _is_small(rows) else _hot_keys(rows, keys)
+    return _salted_join(rows, lookup, keys, how, hot, {})
 
 
 def fan_out_join(
@@ -98,13 +102,12 @@ def not_in(rows: DataFrame, others: DataFrame, key: str, within: str | None = No
     of its values separately. Spark's own ``NOT IN`` broadcasts ``others`` whatever their size.
     """
     keys = [key] if within is None else [within, key]
-    taken = others.select(keys).distinct()
-    unmatched = lookup_join(rows, taken, keys, "left_anti")
+    unmatched = lookup_join(rows, others, keys, "left_anti")
     any_unknown = F.bool_or(F.col(key).isNull()).alias("_unknown")
     if within is None:
         unmatched = unmatched.withColumn("_unknown", others.agg(any_unknown).scalar())
     else:
-        unmatched = unmatched.join(others.groupBy(within).agg(any_unknown), within, "left")
+        unmatched = lookup_join(unmatched, others.groupBy(within).agg(any_unknown), within, "left")
     unknown = F.col("_unknown")
     no_others = unknown.isNull()
     return unmatched.where(no_others | (~unknown & F.col(key).isNotNull())).select(rows.columns)
@@ -118,7 +121,7 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(named, keys))
+    return F.xxhash64(*map(quoted, keys))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -165,7 +168,7 @@ def _spread(
     key = _key_hash(keys)
     slices_by_key = F.create_map(*(F.lit(item).cast("long") for pair in hot.items() for item in pair))
     slices = F.when(key.isin(*hot), slices_by_key[key]).otherwise(1)
-    hashable = [named(name) for name, kind in heavy.dtypes if not re.search("map<|variant", kind)]
+    hashable = [quoted(name) for name, kind in heavy.dtypes if not re.search("map<|variant", kind)]
     return (
         heavy.withColumn(salt, F.when(slices > 1, F.pmod(F.xxhash64(*hashable), slices)).otherwise(0)),
         partner.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),

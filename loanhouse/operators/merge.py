@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanhouse.functions.text import named
+from loanhouse.functions.text import quoted
 from loanhouse.operators.joins import lookup_join
 
 
@@ -37,19 +37,14 @@ def upsert(
     incoming keys to be distinct can save that check with ``distinct_keys``.
     """
     keys = list(keys)
-    stored_keys = stored.select(keys).distinct()
     if not distinct_keys:
         repeated = incoming.groupBy(keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-        clash = repeated.join(stored_keys, keys, "left_semi").select(keys).first()
+        clash = lookup_join(stored.select(keys), repeated, keys, "left_semi").first()
         if clash is not None:
             raise AmbiguousMatch(f"Several incoming rows match the stored key {clash.asDict()}")
 
-    whole_row = F.struct("*")
-    offers = incoming.select(*keys, whole_row.alias("_incoming"))
-    updated = (
-        lookup_join(stored.select(*keys, whole_row.alias("_stored")), offers, keys, "left")
-        .select(F.coalesce("_incoming", "_stored").alias("_row"))
-        .select("_row.*")
-    )
-    added = lookup_join(incoming, stored_keys, keys, "left_anti")
-    return updated.union(added.select(*map(named, stored.columns)))
+    packed = [*map(quoted, keys), "struct(*) AS _row"]
+    old, new = stored.selectExpr(packed), incoming.selectExpr(packed).withColumnRenamed("_row", "_new")
+    updated = lookup_join(old, new, keys, "left").selectExpr("coalesce(_new, _row) AS _row")
+    added = lookup_join(new, old, keys, "left_anti").select("_new")
+    return updated.union(added).select("_row.*")

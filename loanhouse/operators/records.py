@@ -18,11 +18,14 @@ from loanhouse.functions.json_tokens import (
     token_kind,
     token_value,
 )
+from loanhouse.operators.joins import input_bytes
+
+_ONE_TASK_BYTES = 32 << 20
 
 
 def with_tokens(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``tokens``, a struct of the named fields that is null for a broken line."""
-    return _with_computed(lines, "tokens", object_fields(F.col("linea"), names))
+    return _with_computed(_on_all_cores(lines), "tokens", object_fields(F.col("linea"), names))
 
 
 def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -59,7 +62,7 @@ def record_fields(lines: DataFrame) -> DataFrame:
     )
     no_repeats = F.size(F.array_distinct(keys)) == F.size(keys)
     return (
-        _with_computed(lines, "entries", object_entries(F.col("linea")))
+        _with_computed(_on_all_cores(lines), "entries", object_entries(F.col("linea")))
         .where(entries.isNotNull())
         .withColumn("entry", F.explode_outer(F.when(no_repeats, entries).otherwise(last_of_each)))
         .withColumn("field", string_text(F.col("entry.key")))
@@ -68,6 +71,13 @@ def record_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Deal out the lines of one small file: a single task reads it, but parsing costs far more."""
+    if lines.isStreaming or input_bytes(lines) > _ONE_TASK_BYTES or len(lines.inputFiles()) != 1:
+        return lines
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+
+
 def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value rather than copy its expression."""
     return rows.withColumn(name, F.explode(F.array(value)))

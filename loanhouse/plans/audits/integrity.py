@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
-from loanhouse.functions.money import MONEY_TOTAL, or_zero
+from loanhouse.functions.money import MONEY_TOTAL, or_zero, total_of_cents
 from loanhouse.operators.joins import lookup_join
 from loanhouse.plans.portfolio.schedule import (
     DRAWDOWN_KEY,
     is_overdue,
     on_live_drawdowns,
-    with_line_sums,
+    with_line_cents,
 )
 from loanhouse.plans.portfolio.sheet import days_overdue
 from loanhouse.sources.book import LoanBook, is_live
@@ -37,8 +37,6 @@ def orphans(book: LoanBook) -> DataFrame:
 
     def without_parent(child: str, parent: str, link: Mapping[str, str]) -> DataFrame:
         parents = book.table(parent).select(*(F.col(theirs).alias(own) for own, theirs in link.items()))
-        if "id" not in link.values():
-            parents = parents.distinct()
         lost = lookup_join(book.table(child).select("id", *link), parents, list(link), "left_anti")
         unlinked = reduce(or_, (F.col(name).isNull() for name in link))
         problem = F.when(unlinked, "null_key").otherwise("no_parent")
@@ -99,9 +97,9 @@ def days_overdue_mismatches(book: LoanBook, as_of: date) -> DataFrame:
 def principal_mismatches(book: LoanBook) -> DataFrame:
     """Live drawdowns whose scheduled capital is not exactly the amount paid out."""
     schedules = (
-        with_line_sums(book.instalments, book, {"capital": F.col("monto")}, codes.CAPITAL, "left")
+        with_line_cents(book.instalments, book, {"capital": F.col("monto")}, codes.CAPITAL, "left")
         .groupBy(DRAWDOWN_KEY)
-        .agg(F.count("*").alias("instalments"), F.sum("capital").alias("capital"))
+        .agg(F.count("*").alias("instalments"), total_of_cents("capital").alias("capital"))
     )
     live = book.drawdowns.where(is_live()).selectExpr("id AS disposicion_id", *DRAWDOWN_KEY, "monto")
     return (

@@ -14,7 +14,7 @@ from loanhouse.functions.dates import utc_day
 from loanhouse.plans.portfolio.schedule import is_late
 from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.plans.reports.repayment import BAD_AFTER_DAYS
-from loanhouse.scratch import staged
+from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.sources.book import LoanBook
 
 # A loan defaults early if an instalment due within this many days of its contract goes bad.
@@ -49,7 +49,8 @@ def risk_scores(book: LoanBook, train_before: date, score_before: date) -> DataF
     # The features are coarse, so the optimizer's many passes read distinct profiles, not loans.
     older = _labelled(book, contracted < train_before).withColumns(features)
     profiles = older.groupBy(*features, F.col("defaulted").cast("double").alias("label")).count()
-    with staged(newer.sparkSession, profiles) as training:
+    with scratch_scope():
+        training = materialize(profiles)
         loans = dict(training.groupBy("label").sum("count").collect())
         if len(loans) < 2:
             base_rate = (loans.get(1.0, 0) + 1) / (sum(loans.values()) + 2)

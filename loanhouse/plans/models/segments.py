@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanhouse.plans.portfolio.schedule import fallen_due, is_late
 from loanhouse.plans.portfolio.sheet import with_application
-from loanhouse.scratch import materialize, staged
+from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.session import side_by_side
 from loanhouse.sources.book import LoanBook
 
@@ -53,7 +53,8 @@ def segment(habits: DataFrame, segments: int = 5) -> DataFrame:
 
     # Many borrowers share a point, so the iterations run over distinct points with weights.
     spark = habits.sparkSession
-    with staged(spark, placed.groupBy("features").count()) as points:
+    with scratch_scope():
+        points = materialize(placed.groupBy("features").count())
         if points.isEmpty():
             return habits.withColumn("segment", F.lit(0))
 

@@ -45,25 +45,32 @@ def with_limit_increases(accounts: DataFrame, book: LoanBook) -> DataFrame:
     )
 
 
-def with_logged_dates(loans: DataFrame, book: LoanBook) -> DataFrame:
-    """Apply the changes of contract date that are logged for each loan's account.
+def with_date_entries(rows: DataFrame, book: LoanBook) -> DataFrame:
+    """Add the new (``nueva``) and former (``anterior``) contract dates logged for each account.
 
-    A logged former date replaces ``fecha_contrato``; if it is no real day/month/year, that becomes
-    null and ``unreadable_date`` is set. A logged new date is shown as text in ``revolvencia``.
-    The log does not say which entries belong together, so a loan has one row for each combination
-    of a new and a former date, identified by ``nueva_id`` and ``anterior_id``.
+    The log does not say which entries belong together, so a row is repeated for each combination of
+    a new and a former date, identified by ``nueva_id`` and ``anterior_id``.
     """
-    for code, side in ((codes.NEW_CONTRACT_DATE, "nueva"), (codes.FORMER_CONTRACT_DATE, "anterior")):
+    sides = {"nueva": codes.NEW_CONTRACT_DATE, "anterior": codes.FORMER_CONTRACT_DATE}
+    for side, code in sides.items():
         entries = book.log_entries(code).selectExpr(
             "dato AS cuenta", f"id AS {side}_id", f"observaciones AS {side}"
         )
-        loans = fan_out_join(loans, entries, "cuenta", "left")
-    logged = F.col("anterior").isNotNull()
-    effective = F.when(logged, read_day_month_year(F.col("anterior"))).otherwise(
-        F.col("fecha_contrato")
-    )
+        rows = fan_out_join(rows, entries, "cuenta", "left")
+    return rows
+
+
+def apply_date_entries(loans: DataFrame) -> DataFrame:
+    """Let the entries from `with_date_entries` override each loan's own dates.
+
+    A former date replaces ``fecha_contrato``; if it is no real day/month/year, that becomes null
+    and ``unreadable_date`` is set. A new date is shown as text in ``revolvencia``.
+    """
+    former = F.col("anterior")
+    effective = F.when(former.isNull(), F.col("fecha_contrato")).otherwise(read_day_month_year(former))
     return (
-        loans.withColumns({"fecha_contrato": effective, "revolvencia": F.coalesce("nueva", F.lit(""))})
-        .withColumn("unreadable_date", logged & F.col("fecha_contrato").isNull())
+        loans.withColumn("fecha_contrato", effective)
+        .withColumn("revolvencia", F.coalesce("nueva", F.lit("")))
+        .withColumn("unreadable_date", former.isNotNull() & F.col("fecha_contrato").isNull())
         .drop("nueva", "anterior")
     )

@@ -78,7 +78,7 @@ def loan_contract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's dates after logged changes; ``invalid`` marks an unreadable former date."""
     book = LoanBook.from_parquet(spark, data_dir)
     loans = book.loans.selectExpr("id AS credito_id", "cuenta", "fecha_contrato")
-    return audit_log.with_logged_dates(loans, book).selectExpr(
+    return audit_log.apply_date_entries(audit_log.with_date_entries(loans, book)).selectExpr(
         "credito_id",
         "nueva_id",
         "anterior_id",
@@ -104,7 +104,7 @@ def account_limit_increases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_active_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest label on each account's active drawdowns."""
-    return attributes.active_labels(LoanBook.from_parquet(spark, data_dir))
+    return attributes.labelled_accounts(LoanBook.from_parquet(spark, data_dir)).drop("reviewed")
 
 
 def incremental_balance_refresh(

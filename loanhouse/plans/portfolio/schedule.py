@@ -2,7 +2,8 @@
 
 Amounts are summed upwards: detail lines to instalments, instalments to drawdowns, drawdowns to
 loans. Each join therefore meets one row per key on both sides, and a credit line with a third of
-all instalments is reduced within each task before it is shuffled.
+all instalments is reduced within each task before it is shuffled. The first two steps, which see
+nearly all the rows, add whole cents; from the drawdown up, amounts are decimals again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
-from loanhouse.functions.money import or_zero
+from loanhouse.functions.money import cents, or_zero, sum_cents, total_of_cents
 from loanhouse.sources.book import LoanBook, is_live
 
 DRAWDOWN_KEY = ["credito_id", "no_disposicion"]
@@ -56,14 +57,14 @@ def fallen_due(book: LoanBook, as_of: date) -> DataFrame:
     return book.instalments.where(is_paid_or_pending() & (F.col("fecha_ven") < as_of))
 
 
-def with_line_sums(
+def with_line_cents(
     instalments: DataFrame,
     book: LoanBook,
     amounts: Mapping[str, Column],
     concepts: Sequence[int] | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Add the sums of ``amounts`` over each instalment's detail lines with the given concepts.
+    """Add, in cents, the sums of ``amounts`` over each instalment's lines of the given concepts.
 
     An instalment without such lines drops out, or has null sums if ``how`` is ``left``.
     """
@@ -71,7 +72,7 @@ def with_line_sums(
     if concepts is not None:
         lines = lines.where(F.col("ncconceptos_id").isin(*concepts))
     sums = lines.groupBy(F.col("cronograma_id").alias("id")).agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+        *(sum_cents(cents(amount)).alias(name) for name, amount in amounts.items())
     )
     return instalments.join(sums, "id", how)
 
@@ -113,11 +114,11 @@ def with_balances(loans: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
         "pago_tardio": F.when(past_due, F.col("late_fee")),
     }
     per_drawdown = (
-        with_line_sums(book.instalments, book, by_kind)
+        with_line_cents(book.instalments, book, by_kind)
         .groupBy(DRAWDOWN_KEY)
         .agg(
             F.min(F.when(current, F.col("fecha_ven"))).alias("venc"),
-            *(F.sum(amount).alias(name) for name, amount in balances.items()),
+            *(total_of_cents(amount).alias(name) for name, amount in balances.items()),
             F.count_if(is_overdue(as_of)).alias("amort_venc"),
         )
     )
@@ -144,9 +145,9 @@ def with_capital(loans: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
         "capital_vencido": F.when(F.col("fecha_ven") < as_of, F.col("capital")),
     }
     per_drawdown = (
-        with_line_sums(book.instalments, book, {"capital": owed()}, codes.CAPITAL)
+        with_line_cents(book.instalments, book, {"capital": owed()}, codes.CAPITAL)
         .groupBy(DRAWDOWN_KEY)
-        .agg(*(F.sum(amount).alias(name) for name, amount in balances.items()))
+        .agg(*(total_of_cents(amount).alias(name) for name, amount in balances.items()))
     )
     per_loan = (
         on_live_drawdowns(per_drawdown, book, list(balances))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,16 @@ from pyspark.sql import functions as F
 
 from loanhouse import codes
 from loanhouse.functions.dates import changed_since, midnight, month_ends, months_apart, utc_day
-from loanhouse.functions.money import total
+from loanhouse.functions.money import total_of_cents
 from loanhouse.operators.joins import lookup_join
 from loanhouse.plans.portfolio.schedule import (
     DRAWDOWN_KEY,
     is_paid,
     is_pending,
     with_capital,
-    with_line_sums,
+    with_line_cents,
 )
-from loanhouse.scratch import staged
+from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.sources.book import LoanBook
 from loanhouse.sources.dated import read_dates, replace_dates
 from loanhouse.sources.warehouse import Table
@@ -49,18 +48,14 @@ def refresh_capital_balances(book: LoanBook, target: Table, as_of: date) -> None
 
     # Each stored step has a known size, so while it is small it filters the next, larger table
     # right at the scan.
-    with ExitStack() as steps:
-
-        def step(rows: DataFrame) -> DataFrame:
-            return steps.enter_context(staged(target.spark, rows))
-
-        loans = step(changed.join(book.loan_ids, "credito_id"))
+    with scratch_scope():
+        loans = materialize(changed.join(book.loan_ids, "credito_id"))
         schedule = book.instalments.select("id", *DRAWDOWN_KEY, "fecha_ven")
-        instalments = step(lookup_join(schedule, loans, "credito_id", "left_semi"))
+        instalments = materialize(lookup_join(schedule, loans, "credito_id", "left_semi"))
         ids = instalments.select(F.col("id").alias("cronograma_id"))
         charges = lookup_join(book.charges, ids, "cronograma_id", "left_semi")
         touched = book.replacing(crcronograma=instalments, crcronograma_det=charges)
-        rows = step(_capital_balances(loans, touched, as_of))
+        rows = materialize(_capital_balances(loans, touched, as_of))
         target.upsert(rows, ["credito_id"], {_CURRENT_AS_OF: as_of.isoformat()}, distinct_keys=True)
 
 
@@ -88,14 +83,14 @@ def month_end_balances(book: LoanBook, first: date, last: date) -> DataFrame:
     )
     overdue = F.col("fecha_ven") < F.col("fin_mes")
     return (
-        with_line_sums(instalments, book, {"capital": F.col("monto")}, codes.CAPITAL, "left")
+        with_line_cents(instalments, book, {"capital": F.col("monto")}, codes.CAPITAL, "left")
         .withColumn("month", F.explode(F.sequence("opens", "closes")))
         .withColumn("fin_mes", F.last_day(F.add_months(start, F.col("month"))))
         .groupBy("fin_mes", "credito_id")
         .agg(
             F.count("*").alias("open_instalments"),
-            total("capital").alias("saldo_capital"),
-            total(F.when(overdue, F.col("capital"))).alias("capital_vencido"),
+            total_of_cents("capital").alias("saldo_capital"),
+            total_of_cents(F.when(overdue, F.col("capital"))).alias("capital_vencido"),
             F.max(F.when(overdue, F.datediff("fin_mes", "fecha_ven")).otherwise(0))
             .cast("long")
             .alias("dias_venc"),

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from loanhouse.operators.conform import warehouse_schema
 from loanhouse.operators.merge import AmbiguousMatch
 from loanhouse.operators.records import typed_records
-from loanhouse.scratch import staged
+from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.sources.dated import read_dates, replace_dates
 from loanhouse.sources.landing import LandingFolder
 from loanhouse.sources.warehouse import Table
@@ -31,7 +31,10 @@ def load_batches(
 
     Returns the number of bad lines of each rejected batch. Its date in the table is left alone.
     """
-    with staged(landed.spark, _records(landed, schema, run_dates)) as records:
+    if not run_dates:
+        return {}
+    with scratch_scope():
+        records = materialize(_records(landed, schema, run_dates))
         bad = records.where(F.col("record").isNull())
         rejected = dict(bad.groupBy("fecha_ejecucion").count().collect())
         for run_date, lines in sorted(rejected.items()):
@@ -61,8 +64,8 @@ def replay_batches(
     pending = [day for day in landed.run_dates() if day <= through and day not in recorded]
     if not pending:
         return
-    parsed = _records(landed, schema, pending)
-    with staged(landed.spark, parsed, partition_by=["fecha_ejecucion"]) as records:
+    with scratch_scope():
+        records = materialize(_records(landed, schema, pending), partition_by="fecha_ejecucion")
         faults = {row.fecha_ejecucion: row for row in _faults(records, key).collect()}
         for day in pending:
             mark, fault = f"{_BATCH_MARK}{day}", faults.get(day)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from loanhouse import codes
 from loanhouse.functions.dates import utc_day
-from loanhouse.functions.money import MONEY_TOTAL
+from loanhouse.functions.money import cents, from_cents, sum_cents
 from loanhouse.functions.rates import daily_yield
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
 from loanhouse.plans.portfolio.audit_log import limit_increases
-from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, is_pending, with_line_sums
+from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, is_pending, with_line_cents
 from loanhouse.sources.book import LoanBook, is_live, is_reviewed
 
 DAYS_PER_YEAR = 360
@@ -94,10 +94,10 @@ def effective_rates(book: LoanBook) -> DataFrame:
     concepts = codes.CAPITAL + codes.INTEREST + codes.INSURANCE
     # One entry per due date, so the calendar bounds the length of a schedule.
     schedules = (
-        with_line_sums(book.instalments, book, {"amount": F.col("monto")}, concepts)
+        with_line_cents(book.instalments, book, {"amount": F.col("monto")}, concepts)
         .where("amount > 0")
         .groupBy(*DRAWDOWN_KEY, "fecha_ven")
-        .agg(F.count("*").alias("instalments"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("instalments"), sum_cents("amount").alias("amount"))
         .groupBy(DRAWDOWN_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("fecha_ven", "instalments", "amount"))).alias("due"))
     )
@@ -107,17 +107,15 @@ def effective_rates(book: LoanBook) -> DataFrame:
 
     def summed(field: str, data_type: str) -> Column:
         zero = F.lit(0).cast(data_type)
-        return F.coalesce(F.aggregate("due", zero, lambda sum_, due: sum_ + due[field]), zero)
+        return F.coalesce(F.aggregate(f"due.{field}", zero, lambda so_far, one: so_far + one), zero)
 
-    def as_flow(due: Column) -> Column:
-        days = F.datediff(due["fecha_ven"], "drawn_on")
-        return F.struct(days.alias("days"), due["amount"].cast("double").alias("amount"))
-
-    rate = daily_yield(F.col("monto").cast("double"), F.transform("due", as_flow))
+    days = F.transform("due.fecha_ven", lambda day: F.datediff(day, "drawn_on"))
+    rate = daily_yield(cents(F.col("monto")), days, F.col("due.amount"))
     return (
         lookup_join(drawdowns, schedules, DRAWDOWN_KEY, "left")
         .withColumn("due", F.filter("due", lambda due: due["fecha_ven"] > F.col("drawn_on")))
-        .withColumns({"flows": summed("instalments", "long"), "scheduled": summed("amount", MONEY_TOTAL)})
+        .withColumn("flows", summed("instalments", "long"))
+        .withColumn("scheduled", from_cents(summed("amount", "decimal(38,0)")))
         .withColumn("daily_rate", F.when(F.col("scheduled") > F.col("monto"), rate))
         .selectExpr("id AS disposicion_id", "flows", "scheduled", "daily_rate")
         .withColumn("annual_rate", F.col("daily_rate") * DAYS_PER_YEAR)

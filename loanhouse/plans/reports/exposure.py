@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanhouse import codes
 from loanhouse.functions.dates import month_start
-from loanhouse.functions.money import MONEY_TOTAL, ratio, total
+from loanhouse.functions.money import MONEY_TOTAL, ratio, total, total_of_cents
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
 from loanhouse.plans.portfolio import schedule
@@ -55,9 +55,9 @@ def maturities(book: LoanBook, as_of: date) -> DataFrame:
     sums = [total(name).alias(name) for name in amounts]
     upcoming = book.instalments.where(F.col("fecha_ven") >= as_of)
     per_drawdown = (
-        schedule.with_line_sums(upcoming, book, amounts, codes.CAPITAL + codes.INTEREST)
+        schedule.with_line_cents(upcoming, book, amounts, codes.CAPITAL + codes.INTEREST)
         .groupBy(*schedule.DRAWDOWN_KEY, month_start("fecha_ven").alias("inicio_mes"))
-        .agg(*sums)
+        .agg(*(total_of_cents(name).alias(name) for name in amounts))
     )
     months_so_far = Window.partitionBy("fuentes").orderBy("inicio_mes")
     cumulative = F.sum(F.col("capital") + F.col("interes")).over(months_so_far)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanhouse import codes
 from loanhouse.functions.dates import month_start, months_apart, week_start
-from loanhouse.functions.money import MONEY_TOTAL, ratio, total
+from loanhouse.functions.money import MONEY_TOTAL, ratio, total, total_of_cents
 from loanhouse.operators.running import with_running
 from loanhouse.plans.portfolio.schedule import (
     fallen_due,
@@ -17,7 +17,7 @@ from loanhouse.plans.portfolio.schedule import (
     is_paid,
     is_paid_or_pending,
     is_pending,
-    with_line_sums,
+    with_line_cents,
 )
 from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.sources.book import LoanBook, is_reviewed
@@ -29,17 +29,23 @@ BAD_AFTER_DAYS = 30
 def collections_by_week(book: LoanBook, as_of: date) -> DataFrame:
     """Capital and interest that fell due before ``as_of`` and was collected, per week and branch."""
     amounts = {"amount_due": F.col("monto"), "amount_paid": F.col("monto_pag")}
-    sums = [total(name).alias(name) for name in amounts]
     on_time = is_paid() & (F.col("fecha_pago") <= F.col("fecha_ven"))
     loans = book.loans.selectExpr("id AS credito_id", "solicitud_id")
     return (
-        with_line_sums(fallen_due(book, as_of), book, amounts, codes.CAPITAL + codes.INTEREST, "left")
+        with_line_cents(fallen_due(book, as_of), book, amounts, codes.CAPITAL + codes.INTEREST, "left")
         # Before it meets its branch, a loan is down to one row per week.
         .groupBy("credito_id", week_start("fecha_ven").alias("inicio_semana"))
-        .agg(F.count("*").alias("instalments"), F.count_if(on_time).alias("on_time"), *sums)
+        .agg(
+            F.count("*").alias("instalments"),
+            F.count_if(on_time).alias("on_time"),
+            *(total_of_cents(name).alias(name) for name in amounts),
+        )
         .join(with_application(loans, book, "sucursal_id"), "credito_id", "left")
         .groupBy("inicio_semana", "sucursal_id", F.weekofyear("inicio_semana").alias("semana"))
-        .agg(*(F.sum(name).alias(name) for name in ("instalments", "on_time")), *sums)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("instalments", "on_time")),
+            *(total(name).alias(name) for name in amounts),
+        )
         .withColumn("collection_rate", ratio(F.col("amount_paid"), F.col("amount_due")))
     )
 
@@ -53,13 +59,13 @@ def statements(book: LoanBook, as_of: date) -> DataFrame:
     days_so_far = Window.partitionBy("credito_id").orderBy("fecha")
     balance = F.sum(F.col("charged") - F.col("paid")).over(days_so_far)
     return (
-        with_line_sums(instalments, book, amounts, how="left")
+        with_line_cents(instalments, book, amounts, how="left")
         .select("credito_id", *amounts, F.posexplode(days).alias("is_payment", "fecha"))
         .where(F.col("fecha") < as_of)
         .groupBy("credito_id", "fecha")
         .agg(
-            total(F.when(F.col("is_payment") == 0, F.col("charged"))).alias("charged"),
-            total(F.when(F.col("is_payment") == 1, F.col("paid"))).alias("paid"),
+            total_of_cents(F.when(F.col("is_payment") == 0, F.col("charged"))).alias("charged"),
+            total_of_cents(F.when(F.col("is_payment") == 1, F.col("paid"))).alias("paid"),
         )
         .withColumn("balance", balance.cast(MONEY_TOTAL))
     )

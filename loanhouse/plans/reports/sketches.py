@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanhouse.functions.dates import month_start, utc_day
+from loanhouse.functions.money import cents, from_cents
 from loanhouse.sources.warehouse import Table
 
 # 2^15 registers give distinct counts a standard error of 0.6%, in at most 32 KB per month.
@@ -54,10 +55,9 @@ def balance_quantiles(notes: DataFrame) -> DataFrame:
     """
 
     def quantile(rank: float) -> Column:
-        cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(20,0)")
-        return (cents / 100).cast(notes.schema["monto"].dataType)
+        estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
+        return from_cents(estimate).cast(notes.schema["monto"].dataType)
 
-    cents = (F.col("monto") * 100).cast("long")
     return (
         notes.where("fecha_ejecucion IS NOT NULL AND monto IS NOT NULL")
         .groupBy("fecha_ejecucion", "calificacion")
@@ -65,7 +65,7 @@ def balance_quantiles(notes: DataFrame) -> DataFrame:
             F.count("*").alias("pagares"),
             F.min("monto").alias("min_monto"),
             F.max("monto").alias("max_monto"),
-            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.kll_sketch_agg_bigint(cents(F.col("monto")), _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         .withColumns({name: quantile(rank) for name, rank in QUANTILES.items()})
         .select("fecha_ejecucion", "calificacion", "pagares", "min_monto", *QUANTILES, "max_monto")

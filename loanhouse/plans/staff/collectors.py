@@ -51,6 +51,6 @@ def worklists(book: LoanBook, as_of: date, length: int = 5, quiet_days: int = 7)
         .where(neglected)
         .withColumn("priority", F.row_number().over(urgency))
         .where(F.col("priority") <= length)
-        .join(active.distinct(), "gestor_id", "left_semi")
+        .join(active.distinct(), "gestor_id")
         .select("gestor_id", "priority", "cuenta", "dias_venc", "last_contact")
     )

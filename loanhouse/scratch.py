@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanhouse.sources.files import Location
+from loanhouse.sources.files import NO_SUCCESS_FILE, Location
+
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,30 +38,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts as long as the application.
+def materialize(
+    rows: DataFrame, *, partition_by: str | None = None, into: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, and read that ``into`` their or another session.
 
-    Unlike a checkpoint, the table gives the optimizer its true size and lets it prune columns.
+    Unlike a checkpoint, the table gives the optimizer its true size and lets it prune columns. It
+    lasts until the enclosing `scratch_scope` ends or, without one, the application.
     """
-    spark = rows.sparkSession
+    spark = into or rows.sparkSession
     folder = Location(spark, new_folder(spark, "step"))
-    stored = _store(rows, folder, ())
-    folder.file_system.deleteOnExit(folder.path)
-    return stored
+    scope = _scope.get()
+    if scope is not None:
+        scope.append(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder.url, partitionBy=partition_by)
+    if scope is None:
+        folder.file_system.deleteOnExit(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.url)
 
 
 @contextmanager
-def staged(
-    spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()
-) -> Iterator[DataFrame]:
-    """Compute ``rows`` once into a Parquet table that is removed when the block ends."""
-    folder = Location(spark, new_folder(spark, "stage"))
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes within the block when the block ends."""
+    made: list[Location] = []
+    outer = _scope.set(made)
     try:
-        yield _store(rows, folder, partition_by)
+        yield
     finally:
-        folder.file_system.delete(folder.path, True)
-
-
-def _store(rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> DataFrame:
-    rows.write.parquet(folder.url, partitionBy=list(partition_by) or None)
-    return folder.spark.read.schema(rows.schema).parquet(folder.url)
+        _scope.reset(outer)
+        for folder in made:
+            folder.file_system.delete(folder.path, True)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanhouse import codes
-from loanhouse.operators.joins import broadcast_if_small
+from loanhouse.operators.joins import broadcast_if_small, lookup_join
+
+MAX_COLLECTED_CODES = 10_000
 
 COLUMNS = {
     "sosolicitudes": """
@@ -158,8 +160,7 @@ class LoanBook:
 
     def log_entries(self, *type_codes: str) -> DataFrame:
         """The log rows whose type has one of the given catalog codes, which is their ``clave``."""
-        types = self.coded("nctipos_bitacora", "tipo_bitacora_id", *type_codes)
-        return self.log.join(types, "tipo_bitacora_id")
+        return self.having_code(self.log, "tipo_bitacora_id", "nctipos_bitacora", type_codes)
 
     def landed_lines(self, table: str) -> DataFrame:
         """The archived lines of the landing files of ``table``."""
@@ -173,14 +174,29 @@ class LoanBook:
         entries = self.catalog(catalog).selectExpr(f"id AS {key}", f"descripcion AS {label}")
         return broadcast_if_small(entries)
 
-    def coded(self, catalog: str, key: str, *wanted: str) -> DataFrame:
-        """The entries of a catalog with the wanted codes, ready to be joined on ``key``."""
-        entries = self.catalog(catalog).where(F.col("clave").isin(*wanted))
-        return broadcast_if_small(entries.select(F.col("id").alias(key), "clave"))
-
-    def _attributes(self, part: str, wanted: tuple[str, ...]) -> DataFrame:
-        concepts = self.coded("ncconceptos", "conceptos_id", *wanted)
-        return self._part("crdatos", part).join(concepts, "conceptos_id")
+    def having_code(self, rows: DataFrame, key: str, catalog: str, wanted: Sequence[str]) -> DataFrame:
+        """The rows whose ``key`` has a wanted code in ``catalog``, with that code as ``clave``.
+
+        With catalogs of the usual size this is a filter on ids, which reaches the scan.
+        """
+        if self._coded_entries is None:
+            entries = self.catalog(catalog).where(F.col("clave").isin(*wanted))
+            return lookup_join(rows, entries.selectExpr(f"id AS {key}", "clave"), key)
+        found = [e for e in self._coded_entries if e.tabla == catalog and e.clave in wanted]
+        code = F.lit(None).cast("string")
+        for name in wanted:
+            code = F.when(F.col(key).isin([e.id for e in found if e.clave == name]), name).otherwise(code)
+        return rows.where(F.col(key).isin([entry.id for entry in found])).withColumn("clave", code)
+
+    @cached_property
+    def _coded_entries(self) -> list[Row] | None:
+        """All catalog entries with a code, read once; ``None`` if there are too many to hold."""
+        entries = self.table("catalogos").where("clave IS NOT NULL").select("tabla", "id", "clave")
+        few = entries.take(MAX_COLLECTED_CODES + 1)
+        return few if len(few) <= MAX_COLLECTED_CODES else None
+
+    def _attributes(self, part: str, wanted: Sequence[str]) -> DataFrame:
+        return self.having_code(self._part("crdatos", part), "conceptos_id", "ncconceptos", wanted)
 
     def _part(self, stacked: str, part: str) -> DataFrame:
         return self.table(stacked).where(F.col("tabla") == part).drop("tabla")

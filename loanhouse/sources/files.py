@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Write options for a folder that nobody reads before the job that writes it has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A file or folder, accessed through the session's Hadoop configuration."""

@@ -28,12 +28,14 @@ from loanhouse.operators.conform import align
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.merge import upsert
 from loanhouse.scratch import new_folder
-from loanhouse.sources.files import Location
+from loanhouse.session import no_rows
+from loanhouse.sources.files import NO_SUCCESS_FILE, Location
 
 Marks = Mapping[str, Any]
 
 MAX_NAME_LENGTH = 256
 SMALL_FILE_BYTES = 8 << 20
+_LEAST_BYTES_PER_TASK = 1 << 20
 
 
 def table_name(name: str) -> str:
@@ -49,11 +51,6 @@ def folder_name(name: str) -> str:
     return cleaned if len(cleaned) < MAX_NAME_LENGTH else f"{cleaned[:128]}-/{cleaned[128:]}"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*nulls).limit(0)
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``files`` gives the size of each data file, by relative path."""
@@ -147,26 +144,22 @@ class Table:
     ) -> None:
         """Merge ``rows`` by the rules of `upsert`. They are read more than once."""
         rows = align(rows, self.schema)
-        self.revise(
-            rows.select(*keys),
-            lambda stored: upsert(stored, rows, keys, distinct_keys=distinct_keys),
-            marks,
-        )
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return upsert(stored, rows, keys, distinct_keys=distinct_keys)
+
+        self._rewrite_files(rows.select(*keys), merged, marks)
 
     def revise(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
     ) -> None:
-        """Replace a part of the table that includes all rows with the given ``keys``.
+        """Replace the rows that have one of the given ``keys`` by what ``change`` makes of them."""
 
-        ``change`` gets that part and returns its new rows. Large files without any of the keys are
-        not rewritten. Small files always are, which is cheaper than searching them and compacts
-        them over time.
-        """
-        current = self.version()
-        large = [name for name, size in current.files.items() if size > self._small_file_bytes]
-        touched = {*_without(current.files, large), *self._files_holding(keys, current, large)}
-        files = self._write(change(self._scan(current.schema, touched)), current)
-        self._publish(current, {**_without(current.files, touched), **files}, marks)
+        def revised(stored: DataFrame) -> DataFrame:
+            changed = change(lookup_join(stored, keys, keys.columns, "left_semi"))
+            return lookup_join(stored, keys, keys.columns, "left_anti").unionByName(changed)
+
+        self._rewrite_files(keys, revised, marks)
 
     def retired_files(self) -> list[str]:
         """Data files that the current version does not use, for a retention policy to remove.
@@ -186,12 +179,26 @@ class Table:
         urls = [f"{self.location.url}/{name}" for name in sorted(files)]
         return self.spark.read.schema(schema).parquet(*urls) if urls else no_rows(self.spark, schema)
 
+    def _rewrite_files(
+        self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], marks: Marks | None
+    ) -> None:
+        """Pass through ``rewrite`` the large files that hold one of ``keys``, and all small ones.
+
+        Rewriting small files is cheaper than searching them, and compacts them over time.
+        """
+        current = self.version()
+        large = [name for name, size in current.files.items() if size > self._small_file_bytes]
+        touched = {*_without(current.files, large), *self._files_holding(keys, current, large)}
+        most_files = sum(current.files[name] for name in touched) // _LEAST_BYTES_PER_TASK + 1
+        files = self._write(rewrite(self._scan(current.schema, touched).coalesce(most_files)), current)
+        self._publish(current, {**_without(current.files, touched), **files}, marks)
+
     def _files_holding(self, keys: DataFrame, current: Version, files: Sequence[str]) -> list[str]:
         if not files:
             return []
         relative_path = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
         stored = self._scan(current.schema, files).select(*keys.columns, relative_path)
-        found = lookup_join(stored, keys.distinct(), keys.columns, "left_semi")
+        found = lookup_join(stored, keys, keys.columns, "left_semi")
         return [name for (name,) in found.select("_file").distinct().collect()]
 
     def _write(self, rows: DataFrame, current: Version) -> dict[str, int]:
@@ -199,7 +206,7 @@ class Table:
         folder = self.location / name
         self._own_folders.add(name)
         try:
-            align(rows, current.schema).write.parquet(folder.url)
+            align(rows, current.schema).write.options(**NO_SUCCESS_FILE).parquet(folder.url)
         except Exception:
             self._remove_own_leftovers(current)
             raise

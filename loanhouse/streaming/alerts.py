@@ -18,7 +18,8 @@ from loanhouse.sources.warehouse import Table
 from loanhouse.streaming.increments import Increment, for_each_increment
 
 _DAY_MICROS = SECONDS_PER_DAY * 1_000_000
-_EVENT_COLUMNS = "cuenta string, at timestamp, is_drawdown boolean, id bigint, monto decimal(18,2)"
+_EVENT_COLUMNS = """
+    cuenta string, day date, at timestamp, is_drawdown boolean, id bigint, monto decimal(18,2)"""
 _ALERT_COLUMNS = """
     disposicion_id bigint, cuenta string, monto decimal(18,2), drawn_at timestamp,
     increases bigint, last_increase_at timestamp"""
@@ -44,10 +45,14 @@ def alert_on_drawdowns(
     def apply(increment: Increment) -> None:
         placed = with_account(increment.rows.where("is_drawdown").drop("cuenta"), book)
         arrived = placed.where("cuenta IS NOT NULL").unionByName(increment.rows.where("NOT is_drawdown"))
+        arrived = arrived.withColumn("day", utc_day("at"))
         increment.append(events, arrived)
-        if increment.is_new_to(alerts):
-            recounted = materialize(_alerts(_near(events.read(), arrived)))
-            alerts.upsert(recounted, ["disposicion_id"], increment.marks, distinct_keys=True)
+        first, last = increment.rows.agg(F.min(utc_day("at")), F.max(utc_day("at"))).first()
+        if first is not None:
+            # File statistics skip the stored events that are too far from this increment's days.
+            span = F.col("day").between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
+            recounted = _alerts(_near(events.read().where(span), arrived))
+            increment.replace(alerts, materialize(recounted), "disposicion_id")
 
     return for_each_increment(both, apply)
 
@@ -60,10 +65,10 @@ def _near(events: DataFrame, arrived: DataFrame) -> DataFrame:
     offsets = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
     days = (
         arrived.withColumn("offset", offsets)
-        .groupBy("cuenta", F.date_add(utc_day("at"), F.col("offset")).alias("day"))
+        .groupBy("cuenta", F.date_add("day", F.col("offset")).alias("day"))
         .agg((F.max("offset") >= 0).alias("recount"))
     )
-    near = lookup_join(events.withColumn("day", utc_day("at")), days, ["cuenta", "day"])
+    near = lookup_join(events, days, ["cuenta", "day"])
     return near.where("recount OR NOT is_drawdown").select(events.columns)
 
 

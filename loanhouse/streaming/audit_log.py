@@ -14,27 +14,44 @@ from loanhouse.operators.joins import broadcast_if_small
 from loanhouse.plans.portfolio.audit_log import increase_amount, limit_increases
 from loanhouse.sources.book import LoanBook
 from loanhouse.sources.warehouse import Table
-from loanhouse.streaming.increments import Increment, for_each_increment, upsert_groups
+from loanhouse.streaming.increments import Increment, for_each_increment
 
 SESSION_GAP = timedelta(minutes=30)
 
 
 def total_limit_increases(log: DataFrame, totals: Table) -> DataStreamWriter:
     """Keep each account's limit increase totals. An event that is logged twice counts once."""
-    per_account = (
+    # dropDuplicates would send all copies of an event to one task, whereas an aggregate folds them
+    # first. An event is new if all its copies so far came with the same increment.
+    events = (
         limit_increases(log)
-        .select("cuenta", "observaciones", "fecha_creacion")
-        .dropDuplicates()
-        .withColumn("amount", increase_amount())
-        .groupBy("cuenta")
-        .agg(
-            F.count("*").alias("increases"),
-            utc_day(F.max("fecha_creacion")).alias("ultimo_aumento"),
-            F.max("amount").alias("monto_aumentado"),
-            F.count_if(F.col("amount").isNull()).alias("unreadable"),
-        )
+        .withColumn("increment_time", F.current_timestamp())
+        .groupBy("cuenta", "observaciones", "fecha_creacion")
+        .agg((F.min("increment_time") == F.max("increment_time")).alias("is_new"))
     )
-    return upsert_groups(per_account, totals, ["cuenta"])
+    amount = increase_amount()
+    one_event = [
+        "cuenta",
+        F.lit(1).cast("long").alias("increases"),
+        utc_day("fecha_creacion").alias("ultimo_aumento"),
+        amount.alias("monto_aumentado"),
+        amount.isNull().cast("long").alias("unreadable"),
+    ]
+    combined = [
+        *(F.sum(name).alias(name) for name in ("increases", "unreadable")),
+        *(F.max(name).alias(name) for name in ("ultimo_aumento", "monto_aumentado")),
+    ]
+    totals.create(events.select(one_event).schema)
+
+    def apply(increment: Increment) -> None:
+        new = increment.rows.where("is_new").select(one_event)
+        increment.revise(
+            totals,
+            new.select("cuenta"),
+            lambda stored: stored.unionByName(new).groupBy("cuenta").agg(*combined),
+        )
+
+    return for_each_increment(events, apply)
 
 
 def count_activity(log: DataFrame, book: LoanBook, activity: Table, days: int = 7) -> DataStreamWriter:
@@ -54,7 +71,12 @@ def count_activity(log: DataFrame, book: LoanBook, activity: Table, days: int =
         .select(utc_day("window.start").alias("window_start"), "*")
         .drop("window")
     )
-    return upsert_groups(per_window, activity, ["window_start", "tipo"])
+    activity.create(per_window.schema)
+
+    def apply(increment: Increment) -> None:
+        increment.replace(activity, increment.rows, "window_start", "tipo")
+
+    return for_each_increment(per_window, apply)
 
 
 def track_contact_sessions(log: DataFrame, sessions: Table) -> DataStreamWriter:
@@ -79,12 +101,11 @@ def track_contact_sessions(log: DataFrame, sessions: Table) -> DataStreamWriter:
     sessions.create(contacts.schema)
 
     def apply(increment: Increment) -> None:
-        if increment.is_new_to(sessions):
-            sessions.revise(
-                increment.rows.select("cuenta"),
-                lambda stored: merge_sessions(stored.union(increment.rows)),
-                increment.marks,
-            )
+        increment.revise(
+            sessions,
+            increment.rows.select("cuenta"),
+            lambda stored: merge_sessions(stored.unionByName(increment.rows)),
+        )
 
     return for_each_increment(contacts, apply)
 

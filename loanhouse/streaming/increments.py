@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanhouse.scratch import staged
+from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.sources.warehouse import Marks, Table
 
 
@@ -16,8 +16,8 @@ from loanhouse.sources.warehouse import Marks, Table
 class Increment:
     """The rows of one micro-batch, stored so that they can be read any number of times.
 
-    After a stop, Spark delivers the last increment again. A job therefore changes a table only if
-    the increment `is_new_to` it, and publishes the change together with the increment's `marks`.
+    After a stop, Spark delivers the last increment again. The methods here therefore change a
+    table only if the increment `is_new_to` it, and publish the change together with its `marks`.
     """
 
     rows: DataFrame
@@ -36,9 +36,16 @@ class Increment:
         return table.marks.get(self.stream, -1) < self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append ``rows`` to ``table``, created if absent, unless that has already happened."""
         if self.is_new_to(table):
-            table.create(rows.schema).append(rows, self.marks)
+            table.append(rows, self.marks)
+
+    def revise(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        if self.is_new_to(table):
+            table.revise(keys, change, self.marks)
+
+    def replace(self, table: Table, rows: DataFrame, *keys: str) -> None:
+        """Store ``rows`` in place of any with the same ``keys``."""
+        self.revise(table, rows.select(*keys), lambda _: rows)
 
 
 def for_each_increment(stream: DataFrame, apply: Callable[[Increment], None]) -> DataStreamWriter:
@@ -48,23 +55,13 @@ def for_each_increment(stream: DataFrame, apply: Callable[[Increment], None]) ->
     def handle(batch: DataFrame, number: int) -> None:
         # The query id lasts as long as the checkpoint, and so does the numbering of increments.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with staged(spark, batch) as rows:
-            apply(Increment(rows, f"stream-{query_id}", number))
+        with scratch_scope():
+            # A stream's own session has adaptive execution switched off.
+            apply(Increment(materialize(batch, into=spark), f"stream-{query_id}", number))
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def upsert_groups(totals: DataFrame, table: Table, keys: list[str]) -> DataStreamWriter:
-    """A writer that keeps ``table`` equal to a streaming aggregate by non-null ``keys``."""
-    table.create(totals.schema)
-
-    def apply(increment: Increment) -> None:
-        if increment.is_new_to(table):
-            table.upsert(increment.rows, keys, increment.marks, distinct_keys=True)
-
-    return for_each_increment(totals, apply)
-
-
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived since the progress saved in ``checkpoint``, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

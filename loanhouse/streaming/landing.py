@@ -80,9 +80,7 @@ def feed_status_changes(lines: DataFrame, last_seen: Table, feed: Table) -> Data
 
 
 def _keep_last(increment: Increment, table: Table, rows: DataFrame, key: str) -> None:
-    if increment.is_new_to(table):
-        table.revise(
-            rows.select(key),
-            lambda stored: latest_per_key(stored.unionByName(rows), [key], LANDING_ORDER),
-            increment.marks,
-        )
+    def last_of(stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(rows), [key], LANDING_ORDER)
+
+    increment.revise(table, rows.select(key), last_of)
