@@ -4,8 +4,10 @@
 first value, cannot tell ``"12"`` from ``12`` in a string column, and passes long numbers through a
 double. So a line is first rewritten such that each scalar survives as a *token*, a string that
 shows its kind and keeps its exact text: the string ``"abc"`` becomes ``:abc`` and the number
-``1.50`` becomes ``1.50:``. Booleans, arrays and objects arrive as their JSON text. The line is then
-parsed as the first of two items of a list, which fails if it holds more or less than one value.
+``1.50`` becomes ``1.50:``. Booleans, arrays and objects arrive as their JSON text.
+
+The line is then parsed as the first item of a list. It was exactly one value if the second item is
+the end marker, whose untagged name no line can produce.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def object_fields(line: Column, names: Sequence[str]) -> Column:
     """
     tagged = T.StructType([T.StructField(f":{name}", T.StringType()) for name in names])
     plain = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return _one_object(line, tagged).cast(plain)
+    return _one_object(line, tagged.add("end", T.StringType())).dropFields("end").cast(plain)
 
 
 def object_entries(line: Column) -> Column:
@@ -45,11 +47,11 @@ def object_entries(line: Column) -> Column:
 
 def _one_object(line: Column, shape: T.DataType) -> Column:
     tagged = F.regexp_replace(line, _SCALAR, '"$2:$1"')
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(",null]}"))
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
     envelope = T.StructType().add("items", T.ArrayType(shape)).add("error", T.StringType())
 
     def only_item(parsed: Column) -> Column:
-        whole = parsed["error"].isNull() & (F.size(parsed["items"]) == 2)
+        whole = parsed["error"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
         return F.when(whole, F.get(parsed["items"], 0))
 
     # Going through a one-item array parses the line once, however often the check looks at it.

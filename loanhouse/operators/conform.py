@@ -43,7 +43,10 @@ def warehouse_schema(source: T.StructType) -> T.StructType:
 
 
 def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the columns of ``schema`` by name: missing ones are null and extra ones dropped."""
+    """Select the columns of ``schema`` by name: missing ones are null and extra ones dropped.
+
+    Like Spark and the source databases, this ignores the case of names.
+    """
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
         return rows
     spellings = {name.lower(): quoted(name) for name in rows.columns}
@@ -64,35 +67,31 @@ def conform(
     A strict run fails on a refused value. Otherwise the value is null and the added column
     ``refused`` is true. The columns in ``keep`` are passed through, ahead of the others.
     """
+    sources = {field.name.lower(): field for field in rows.schema}
     columns, refusals = [], []
     for field in schema:
-        source, source_type = _source(rows, field.name)
-        value, refused = _coerce(source, source_type, field.dataType)
+        found = sources.get(field.name.lower())
+        source = F.col(quoted(found.name)) if found else F.lit(None).cast(field.dataType)
+        value, refused = _coerce(source, (found or field).dataType, field.dataType)
         if refused is not None:
             refusals.append(refused)
             if strict:
                 message = F.concat(F.lit(f"Column {field.name} refuses: "), source.cast("string"))
                 value = F.when(refused, F.raise_error(message)).otherwise(value)
-        columns.append(value.alias(field.name))
+        columns.append(value)
+    names = [*keep, *schema.names]
     if not strict:
-        columns.append(reduce(or_, refusals, F.lit(False)).alias("refused"))
-    return rows.select(*keep, *columns)
-
-
-def _source(rows: DataFrame, name: str) -> tuple[Column, T.DataType]:
-    """The column that fills ``name``. Like Spark and the source databases, this ignores case."""
-    for field in rows.schema:
-        if field.name.lower() == name.lower():
-            return F.col(quoted(field.name)), field.dataType
-    return F.lit(None), T.NullType()
+        columns.append(reduce(or_, refusals, F.lit(False)))
+        names.append("refused")
+    return rows.select(*keep, *columns).toDF(*names)
 
 
 def _coerce(value: Column, source: T.DataType, target: T.DataType) -> tuple[Column, Column | None]:
     """``value`` as ``target``, and the condition under which it is refused, if there is one."""
     if isinstance(target, T.StringType):
         return without_null_tokens(_as_text(value, source)), None
-    if source == target or isinstance(source, T.NullType):
-        return value.cast(target), None
+    if source == target:
+        return value, None
     if isinstance(target, T.DecimalType) and isinstance(source, T.IntegralType | T.DecimalType):
         widened = value.try_cast(target)
         return widened, value.isNotNull() & widened.isNull()

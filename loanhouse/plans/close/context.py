@@ -19,23 +19,15 @@ def run_contexts(book: LoanBook, first: date, last: date) -> DataFrame:
     and a bucket without one is the text ``None``.
     """
 
-    def codes_of(catalog: str, code: Column, wanted: Column) -> Column:
+    def code_list(entries: DataFrame) -> Column:
         # Wrapped in a struct, a null code survives collect_list.
-        entry = F.when((F.col("tabla") == catalog) & wanted, F.struct(code.alias("code")))
-        return F.sort_array(F.collect_list(entry)["code"])
-
-    def buckets_of(role: str) -> Column:
-        return codes_of("cat_buckets", F.coalesce("clave", F.lit("None")), F.col("responsable") == role)
-
-    catalogs = book.table("catalogos").where(F.col("tabla").isin("regiones", "cat_buckets"))
-    lists = F.struct(
-        codes_of("regiones", F.col("clave"), F.lit(True)).alias("sucursales"),
-        buckets_of(codes.ADVISER_ROLE).alias("bucket_asesor"),
-        buckets_of(codes.COLLECTOR_ROLE).alias("bucket_gestor"),
-    )
-    day = F.date_add(F.lit(first), F.col("id").cast("int"))
-    return (
-        catalogs.sparkSession.range((last - first).days + 1)
-        .withColumn("lists", catalogs.agg(lists).scalar())
-        .select(*calendar_columns(day), "lists.*")
+        return entries.agg(F.sort_array(F.collect_list(F.struct("clave"))["clave"])).scalar()
+
+    branches, buckets = book.table("regiones"), book.table("cat_buckets").fillna({"clave": "None"})
+    role = F.col("responsable")
+    return branches.sparkSession.range((last - first).days + 1, numPartitions=1).select(
+        *calendar_columns(F.date_add(F.lit(first), F.col("id").cast("int"))),
+        code_list(branches).alias("sucursales"),
+        code_list(buckets.where(role == codes.ADVISER_ROLE)).alias("bucket_asesor"),
+        code_list(buckets.where(role == codes.COLLECTOR_ROLE)).alias("bucket_gestor"),
     )

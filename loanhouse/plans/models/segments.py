@@ -6,18 +6,14 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse.plans.portfolio.schedule import fallen_due, is_late
 from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.scratch import materialize, scratch_scope
-from loanhouse.session import side_by_side
 from loanhouse.sources.book import LoanBook
 
-# k-means finds only a local optimum, so the best of several starts is kept.
-_STARTS = 4
-
 
 def borrower_habits(book: LoanBook, as_of: date) -> DataFrame:
     """Each borrower's loans and instalments that fell due before ``as_of``, and the share late."""
@@ -52,20 +48,18 @@ def segment(habits: DataFrame, segments: int = 5) -> DataFrame:
     placed = habits.withColumn("features", array_to_vector(F.array(*scaled)))
 
     # Many borrowers share a point, so the iterations run over distinct points with weights.
-    spark = habits.sparkSession
     with scratch_scope():
         points = materialize(placed.groupBy("features").count())
-        if points.isEmpty():
-            return habits.withColumn("segment", F.lit(0))
-
-        def fit(seed: int):
-            return KMeans(k=segments, weightCol="count", seed=seed, maxIter=30, tol=0.01).fit(points)
+        centres = [point.features for point in points.take(segments + 1)]
+        if len(centres) > segments:
+            k_means = KMeans(k=segments, weightCol="count", seed=1, maxIter=40, tol=0.005)
+            centres = k_means.fit(points).clusterCenters()
+    if not centres:
+        return habits.withColumn("segment", F.lit(0))
 
-        best = min(side_by_side(spark, fit, range(_STARTS)), key=lambda m: m.summary.trainingCost)
+    def option(number: int, centre: tuple) -> Column:
+        distance = sum((value - float(middle)) ** 2 for value, middle in zip(scaled, centre))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
 
-    distances = [
-        sum((value - float(middle)) ** 2 for value, middle in zip(scaled, centre))
-        for centre in sorted(map(tuple, best.clusterCenters()))
-    ]
-    options = (F.struct(d.alias("distance"), F.lit(n).alias("segment")) for n, d in enumerate(distances))
+    options = (option(*numbered) for numbered in enumerate(sorted(map(tuple, centres))))
     return habits.withColumn("segment", F.array_min(F.array(*options))["segment"])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanhouse import codes
+from loanhouse.operators.conform import align
 from loanhouse.operators.joins import broadcast_if_small, lookup_join
 
 MAX_COLLECTED_CODES = 10_000
@@ -55,8 +56,28 @@ COLUMNS = {
         puesto_id string, rango_inicio double, rango_fin double""",
 }
 
+# A Parquet book stacks source tables of like columns in one file, told apart by `tabla`.
+STACKED_IN = {
+    **dict.fromkeys(["crdatos_credito", "crdatos_disposiciones"], "crdatos"),
+    **dict.fromkeys(["crsaldo_cartera_actual", "fl_saldos_pagare", "fl_saldos_pago"], "saldos"),
+    **dict.fromkeys(
+        """cat_buckets crcat_esquemas_cobro crestatus_disposiciones ifconf_bolsa_semanal ncconceptos
+        ncfrecuencias_pago nctipo_cliente nctipos_bitacora prproductos puestos regiones""".split(),
+        "catalogos",
+    ),
+}
+
+# The catalogs whose code or label has another name in the source system.
+_SOURCE_COLUMN_NAMES = {
+    "cat_buckets": {"escala": "clave"},
+    "crcat_esquemas_cobro": {"etiqueta": "descripcion"},
+    "nctipo_cliente": {"tipo": "descripcion"},
+}
+
 
 def source_schema(table: str) -> StructType:
+    if table in STACKED_IN:
+        return StructType([f for f in source_schema(STACKED_IN[table]) if f.name != "tabla"])
     return StructType.fromDDL(COLUMNS[table])
 
 
@@ -72,20 +93,45 @@ def is_live() -> Column:
 
 
 class LoanBook:
-    """The tables in `COLUMNS` under plain names, wherever they are stored.
+    """The source tables under plain names. ``read`` gives one with its `source_schema`.
 
-    ``read`` gives a table by its name; ``LoanBook(spark.table)`` reads from the session's catalog.
     Only the ``id`` of a table is known to be filled and distinct. Any other column may be null,
-    and any other key may repeat or point at nothing.
+    and any other key may repeat or point at nothing. A book reads each table's list of files once,
+    so make a new one for each run.
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self.table = cache(read)
+        self._coded_entries = cache(self._read_coded_entries)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> LoanBook:
-        """The book stored as ``<folder>/<table>.parquet``."""
-        return cls(lambda name: spark.read.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet"))
+        """The book stored as ``<folder>/<table>.parquet``, one for each entry of `COLUMNS`."""
+
+        @cache
+        def read(name: str) -> DataFrame:
+            if name in STACKED_IN:
+                return read(STACKED_IN[name]).where(f"tabla = '{name}'").drop("tabla")
+            return spark.read.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
+
+        return cls(read)
+
+    @classmethod
+    def from_tables(cls, read: Callable[[str], DataFrame]) -> LoanBook:
+        """The book as separate tables, named like the source system's: its replicas, for example.
+
+        ``LoanBook.from_tables(spark.table)`` reads from the session's catalog. Columns are cast to
+        the book's types, and those that a table lacks are null.
+        """
+
+        def typed(name: str) -> DataFrame:
+            rows = read(name)
+            for theirs, ours in _SOURCE_COLUMN_NAMES.get(name, {}).items():
+                if theirs in rows.columns:
+                    rows = rows.withColumn(ours, F.col(theirs))
+            return align(rows, source_schema(name))
+
+        return cls(typed)
 
     def replacing(self, **tables: DataFrame) -> LoanBook:
         """The same book with some tables exchanged, such as for a part of their rows."""
@@ -134,7 +180,7 @@ class LoanBook:
     @property
     def portfolio_state(self) -> DataFrame:
         """Today's rating and days overdue, per account and per open drawdown."""
-        return self._part("saldos", "crsaldo_cartera_actual")
+        return self.table("crsaldo_cartera_actual")
 
     @property
     def account_state(self) -> DataFrame:
@@ -143,12 +189,12 @@ class LoanBook:
 
     @property
     def payment_snapshots(self) -> DataFrame:
-        return self._part("saldos", "fl_saldos_pago")
+        return self.table("fl_saldos_pago")
 
     @property
     def note_snapshots(self) -> DataFrame:
         """Open promissory notes by run date. A note is an account and a drawdown number."""
-        return self._part("saldos", "fl_saldos_pagare")
+        return self.table("fl_saldos_pagare")
 
     def loan_attributes(self, *attribute_codes: str) -> DataFrame:
         """The given attributes of loans, each with its code as ``clave``."""
@@ -164,14 +210,11 @@ class LoanBook:
 
     def landed_lines(self, table: str) -> DataFrame:
         """The archived lines of the landing files of ``table``."""
-        return self._part("landing_lines", table)
-
-    def catalog(self, name: str) -> DataFrame:
-        return self._part("catalogos", name)
+        return self.table("landing_lines").where(F.col("tabla") == table).drop("tabla")
 
     def labels(self, catalog: str, key: str, label: str) -> DataFrame:
         """A catalog ready to be joined on ``key``, with its description as ``label``."""
-        entries = self.catalog(catalog).selectExpr(f"id AS {key}", f"descripcion AS {label}")
+        entries = self.table(catalog).selectExpr(f"id AS {key}", f"descripcion AS {label}")
         return broadcast_if_small(entries)
 
     def having_code(self, rows: DataFrame, key: str, catalog: str, wanted: Sequence[str]) -> DataFrame:
@@ -179,24 +222,19 @@ class LoanBook:
 
         With catalogs of the usual size this is a filter on ids, which reaches the scan.
         """
-        if self._coded_entries is None:
-            entries = self.catalog(catalog).where(F.col("clave").isin(*wanted))
-            return lookup_join(rows, entries.selectExpr(f"id AS {key}", "clave"), key)
-        found = [e for e in self._coded_entries if e.tabla == catalog and e.clave in wanted]
-        code = F.lit(None).cast("string")
-        for name in wanted:
-            code = F.when(F.col(key).isin([e.id for e in found if e.clave == name]), name).otherwise(code)
-        return rows.where(F.col(key).isin([entry.id for entry in found])).withColumn("clave", code)
-
-    @cached_property
-    def _coded_entries(self) -> list[Row] | None:
-        """All catalog entries with a code, read once; ``None`` if there are too many to hold."""
-        entries = self.table("catalogos").where("clave IS NOT NULL").select("tabla", "id", "clave")
-        few = entries.take(MAX_COLLECTED_CODES + 1)
-        return few if len(few) <= MAX_COLLECTED_CODES else None
-
-    def _attributes(self, part: str, wanted: Sequence[str]) -> DataFrame:
-        return self.having_code(self._part("crdatos", part), "conceptos_id", "ncconceptos", wanted)
-
-    def _part(self, stacked: str, part: str) -> DataFrame:
-        return self.table(stacked).where(F.col("tabla") == part).drop("tabla")
+        entries = self._coded_entries(catalog)
+        if len(entries) > MAX_COLLECTED_CODES:
+            matching = self.table(catalog).where(F.col("clave").isin(*wanted))
+            return lookup_join(rows, matching.selectExpr(f"id AS {key}", "clave"), key)
+
+        def is_among(*names: str) -> Column:
+            return F.col(key).isin([entry.id for entry in entries if entry.clave in names])
+
+        code = F.coalesce(*(F.when(is_among(name), name) for name in wanted))
+        return rows.where(is_among(*wanted)).withColumn("clave", code)
+
+    def _read_coded_entries(self, catalog: str) -> list[Row]:
+        return self.table(catalog).select("id", "clave").take(MAX_COLLECTED_CODES + 1)
+
+    def _attributes(self, table: str, wanted: Sequence[str]) -> DataFrame:
+        return self.having_code(self.table(table), "conceptos_id", "ncconceptos", wanted)

@@ -16,7 +16,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -150,6 +150,14 @@ class Table:
 
         self._rewrite_files(rows.select(*keys), merged, marks)
 
+    def replace(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
+        """Store ``rows`` in place of all stored rows that share their ``keys``."""
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            return lookup_join(stored, rows, keys, "left_anti").unionByName(rows)
+
+        self._rewrite_files(rows.select(*keys), replaced, marks)
+
     def revise(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
     ) -> None:
@@ -214,7 +222,7 @@ class Table:
 
     def _publish(self, previous: Version, files: Mapping[str, int], marks: Marks | None = None) -> None:
         marks = {**previous.marks, **(marks or {})}
-        version = replace(previous, number=previous.number + 1, files=files, marks=marks)
+        version = Version(previous.number + 1, previous.schema, files, marks)
         stored = {**vars(version), "schema": version.schema.jsonValue()}
         self._versions.publish(_version_file(version.number), json.dumps(stored))
         self._remove_own_leftovers(version)

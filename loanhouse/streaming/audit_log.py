@@ -56,7 +56,7 @@ def total_limit_increases(log: DataFrame, totals: Table) -> DataStreamWriter:
 
 def count_activity(log: DataFrame, book: LoanBook, activity: Table, days: int = 7) -> DataStreamWriter:
     """Keep the entries of each type in windows of ``days`` days, one from every UTC midnight."""
-    types = book.catalog("nctipos_bitacora").selectExpr("id AS tipo_bitacora_id", "clave")
+    types = book.table("nctipos_bitacora").selectExpr("id AS tipo_bitacora_id", "clave")
     per_window = (
         log.join(broadcast_if_small(types), "tipo_bitacora_id", "left")
         .groupBy(

@@ -44,8 +44,8 @@ class Increment:
             table.revise(keys, change, self.marks)
 
     def replace(self, table: Table, rows: DataFrame, *keys: str) -> None:
-        """Store ``rows`` in place of any with the same ``keys``."""
-        self.revise(table, rows.select(*keys), lambda _: rows)
+        if self.is_new_to(table):
+            table.replace(rows, keys, self.marks)
 
 
 def for_each_increment(stream: DataFrame, apply: Callable[[Increment], None]) -> DataStreamWriter:

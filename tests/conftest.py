@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from loanhouse.session import build_session, small_frame
-from loanhouse.sources.book import COLUMNS, LoanBook, source_schema
+from loanhouse.sources.book import LoanBook, source_schema
 from loanhouse.sources.warehouse import Warehouse
 from tests.awkward_book import write_awkward_book
 
@@ -17,7 +17,7 @@ from tests.awkward_book import write_awkward_book
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, to show that no result depends on the zone."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -83,10 +83,11 @@ def make_book(spark) -> Callable[..., LoanBook]:
 
     def build(**tables: list[dict]) -> LoanBook:
         def read(name: str) -> DataFrame:
-            names = source_schema(name).names
+            schema = source_schema(name)
+            names = schema.names
             assert all(set(row) <= set(names) for row in tables.get(name, []))
             rows = [tuple(map(row.get, names)) for row in tables.get(name, [])]
-            return small_frame(spark, rows, COLUMNS[name])
+            return small_frame(spark, rows, schema.toDDL())
 
         return LoanBook(read)
 
