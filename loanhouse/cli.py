@@ -29,7 +29,7 @@ from loanhouse.plans.snapshots.freeze import freeze
 from loanhouse.plans.staff.key_data import KeyDataRun
 from loanhouse.session import build_session
 from loanhouse.sources.book import LoanBook, source_schema
-from loanhouse.sources.landing import LandingZone
+from loanhouse.sources.landing import SHARD_BYTES, LandingZone
 from loanhouse.sources.systems import JdbcSource, ParquetSource, SourceSystem
 from loanhouse.sources.warehouse import Warehouse
 
@@ -79,8 +79,9 @@ class Deployment:
     @cached_property
     def replicator(self) -> Replicator:
         sources = {name: self.source(name) for name in self.settings["connections"]}
-        landing = LandingZone(self.spark, self.settings["landing"])
-        return Replicator(sources, landing, self.warehouse, **self.settings.get("replication", {}))
+        options = dict(self.settings.get("replication", {}))
+        landing = LandingZone(self.spark, self.settings["landing"], options.pop("shard_bytes", SHARD_BYTES))
+        return Replicator(sources, landing, self.warehouse, **options)
 
     @cached_property
     def book(self) -> LoanBook:

@@ -8,6 +8,7 @@ not so when one side was just aggregated by the join key: the most common join i
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,8 +52,7 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(keys).distinct()
-    hot = {} if _is_small(rows) else _hot_keys(rows, keys)
-    return _salted_join(rows, lookup, keys, how, hot, {})
+    return _salted_join(rows, lookup, keys, how, _slices_per_key(rows, keys))
 
 
 def fan_out_join(
@@ -63,13 +63,12 @@ def fan_out_join(
     if _is_small(right):
         return left.join(right, keys, how)
     right = right.dropna(subset=keys)
-    hot_left = {} if _is_small(left) else _hot_keys(left, keys)
-    hot_right = _hot_keys(right, keys)
-    if how == "inner" or not hot_right:
-        return _salted_join(left, right, keys, how, hot_left, hot_right)
+    left_slices, right_slices = _slices_per_key(left, keys), _slices_per_key(right, keys)
+    if how == "inner" or right_slices is None:
+        return _salted_join(left, right, keys, how, left_slices, right_slices)
     # A left row that is copied to several slices must not count as unmatched in an empty one.
-    matched = _salted_join(left, right, keys, "inner", hot_left, hot_right)
-    unmatched = _salted_join(left, right.select(keys).distinct(), keys, "left_anti", hot_left, {})
+    matched = _salted_join(left, right, keys, "inner", left_slices, right_slices)
+    unmatched = _salted_join(left, right.select(keys).distinct(), keys, "left_anti", left_slices)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -120,21 +119,33 @@ def _is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(number) * _BYTE_UNITS[unit]
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, keys))
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of slices that each hot key needs, by key hash: fewer entries than slices.
+def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of slices that a row's key needs; ``None`` if no key is hot.
 
-    The sample only decides how the work is spread. No result depends on it.
+    A hot key holds more than one slice, so fewer are collected than there are slices. The sample
+    only decides how the work is spread: no result depends on it.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if _is_small(rows):
+        return None
+    setting = rows.sparkSession.conf.get
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    slices = _SLICES_PER_PARTITION * int(initial or setting("spark.sql.shuffle.partitions"))
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / (input_bytes(rows) + 1)))
-    counts = rows.select(_key_hash(keys).alias("key")).sample(fraction, 0).groupBy("key").count()
-    needed = F.ceil(F.col("count") * slices / counts.agg(F.sum("count")).scalar())
-    hot = counts.where((F.col("count") >= _MIN_SIGHTINGS) & (needed > 1))
-    return dict(hot.select("key", needed).collect())
+    key = _key_hash(keys)
+    counts = rows.selectExpr(f"{key} AS key").sample(fraction, 0).groupBy("key").count()
+    filled = F.col("count") * slices / counts.agg(F.sum("count")).scalar()
+    hot = counts.where((F.col("count") >= _MIN_SIGHTINGS) & (filled > 1))
+
+    # With slices in powers of two, a row is placed by a few set lookups however many keys are hot.
+    hashes = defaultdict(list)
+    for key_hash, power in hot.select("key", F.ceil(F.log2(filled))).collect():
+        hashes[2**power].append(f"{key_hash}L")
+    cases = [f"WHEN {key} IN ({', '.join(found)}) THEN {needed}" for needed, found in hashes.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
 def _salted_join(
@@ -142,34 +153,33 @@ def _salted_join(
     right: DataFrame,
     keys: list[str],
     how: str,
-    hot_left: dict[int, int],
-    hot_right: dict[int, int],
+    left_slices: Column | None,
+    right_slices: Column | None = None,
 ) -> DataFrame:
-    if [left.schema[key].dataType for key in keys] != [right.schema[key].dataType for key in keys]:
-        raise TypeError(f"Both sides of a join on {keys} must have keys of the same types")
     salts = []
-    if hot_left:
-        left, right = _spread(left, right, keys, hot_left, "_left_slice")
+    if left_slices is not None:
+        left, right = _spread(left, right, keys, left_slices, "_left_slice")
         salts.append("_left_slice")
-    if hot_right:
-        right, left = _spread(right, left, keys, hot_right, "_right_slice")
+    if right_slices is not None:
+        right, left = _spread(right, left, keys, right_slices, "_right_slice")
         salts.append("_right_slice")
     return left.join(right, keys + salts, how).drop(*salts)
 
 
 def _spread(
-    heavy: DataFrame, partner: DataFrame, keys: list[str], hot: dict[int, int], salt: str
+    heavy: DataFrame, partner: DataFrame, keys: list[str], slices: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot keys in ``heavy`` into slices, and copy their partners to each slice.
 
-    A row's slice depends only on its values, so a task that is run again deals the same way. Exact
-    copies share a slice; both sides are now shuffled anew, so adaptive execution splits that one.
+    A row's slice depends on its values and, so that exact copies spread too, on the partition that
+    it comes from. Neither changes when a lost task runs again, as a random number would.
     """
-    key = _key_hash(keys)
-    slices_by_key = F.create_map(*(F.lit(item).cast("long") for pair in hot.items() for item in pair))
-    slices = F.when(key.isin(*hot), slices_by_key[key]).otherwise(1)
-    hashable = [quoted(name) for name, kind in heavy.dtypes if not re.search("map<|variant", kind)]
+    types = [[f.dataType for f in side.select(*map(quoted, keys)).schema] for side in (heavy, partner)]
+    if types[0] != types[1]:
+        raise TypeError(f"Both sides of a join on {keys} must have keys of the same types")
+    values = [quoted(name) for name, kind in heavy.dtypes if not re.search("map<|variant", kind)]
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), slices)
     return (
-        heavy.withColumn(salt, F.when(slices > 1, F.pmod(F.xxhash64(*hashable), slices)).otherwise(0)),
+        heavy.withColumn(salt, F.when(slices > 1, dealt).otherwise(0)),
         partner.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
     )

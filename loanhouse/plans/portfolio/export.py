@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanhouse.operators.running import with_line_numbers
 from loanhouse.sources.book import LoanBook, is_reviewed
+from loanhouse.sources.files import Location
 from loanhouse.sources.landing import SHARD_BYTES, read_json_shards, write_json_shards
 
 
@@ -16,6 +17,9 @@ def export_accounts(book: LoanBook, path: str, shard_bytes: int = SHARD_BYTES) -
     Loans are ordered by account as text, null accounts last, then by id. Reading the files in name
     order gives ``line_no`` 1, 2, 3 and so on.
     """
+    folder = Location(book.loans.sparkSession, path)
+    if folder.count() != folder.count("part-*.json"):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
     loans = book.loans.where(is_reviewed()).select(
         F.col("id").alias("credito_id"), "cuenta", "fecha_contrato", "monto"
     )

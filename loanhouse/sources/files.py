@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # Write options for a folder that nobody reads before the job that writes it has returned.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Like Spark, listings pass over names that start with a dot or an underscore.
+_VISIBLE = "[^._]*"
+
 
 class Location:
     """A file or folder, accessed through the session's Hadoop configuration."""
@@ -35,15 +38,22 @@ class Location:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 
-    def sizes(self, pattern: str = "[^._]*") -> dict[str, int]:
-        """The bytes of each entry that matches ``pattern``; by default, of all but hidden ones."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(pattern)}
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The entries of this folder that match ``pattern``, in name order."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches ``pattern``, however many there are."""
+    def last_name(self, pattern: str = _VISIBLE) -> str | None:
+        """The last of the `names`, at a cost that hardly depends on how many there are."""
         entries = self._entries(pattern)
         return entries[-1].getPath().getName() if len(entries) else None
 
+    def count(self, pattern: str = _VISIBLE) -> int:
+        return len(self._entries(pattern))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(_VISIBLE)}
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:

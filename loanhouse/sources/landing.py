@@ -32,7 +32,7 @@ class LandingFolder:
         self.shard_bytes = shard_bytes
 
     def run_dates(self) -> list[date]:
-        names = self.location.sizes(f"{_RUN_FOLDER}*")
+        names = self.location.names(f"{_RUN_FOLDER}*")
         return sorted(date.fromisoformat(name.removeprefix(_RUN_FOLDER)) for name in names)
 
     def write(self, rows: DataFrame, run_date: date) -> None:
@@ -75,7 +75,7 @@ class LandingFolder:
     def _urls(self, run_dates: Sequence[date]) -> list[str]:
         batches = [self._batch(run_date) for run_date in run_dates]
         for batch in batches:
-            if batch.last_name("[^._]*") is None:
+            if batch.count() == 0:
                 raise FileNotFoundError(f"No landing files in {batch.url}")
         return [batch.url for batch in batches]
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -30,6 +30,7 @@ from loanhouse.operators.merge import upsert
 from loanhouse.scratch import new_folder
 from loanhouse.session import no_rows
 from loanhouse.sources.files import NO_SUCCESS_FILE, Location
+from loanhouse.sources.sql import select
 
 Marks = Mapping[str, Any]
 
@@ -53,12 +54,16 @@ def folder_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``files`` gives the size of each data file, by relative path."""
+    """One state of a table. ``files`` gives the size of each data file, as ``folder/name``.
+
+    ``thinned`` lists the folders that also hold files which the table no longer uses.
+    """
 
     number: int
     schema: StructType
     files: Mapping[str, int] = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
+    thinned: Sequence[str] = ()
 
 
 class Table:
@@ -92,7 +97,7 @@ class Table:
 
     def read(self) -> DataFrame:
         current = self.version()
-        return self._scan(current.schema, current.files)
+        return self._scan(current, current.files)
 
     def create(self, schema: StructType) -> Table:
         """Create the table empty, all columns nullable. An existing table is never altered."""
@@ -112,7 +117,7 @@ class Table:
         """Replace all rows and say whether that happened: ``unless_empty`` spares the old ones."""
         current = self.version()
         files = self._write(rows, current)
-        if unless_empty and self._scan(current.schema, files).isEmpty():
+        if unless_empty and self._scan(current, files).isEmpty():
             self._remove_own_leftovers(current)
             return False
         self._publish(current, files, marks)
@@ -178,14 +183,19 @@ class Table:
         in_use = self.version().files
         return [
             f"{self.location.url}/{folder}/{name}"
-            for folder in self.location.sizes()
-            for name in (self.location / folder).sizes()
+            for folder in self.location.names()
+            for name in (self.location / folder).names()
             if f"{folder}/{name}" not in in_use
         ]
 
-    def _scan(self, schema: StructType, files: Iterable[str]) -> DataFrame:
-        urls = [f"{self.location.url}/{name}" for name in sorted(files)]
-        return self.spark.read.schema(schema).parquet(*urls) if urls else no_rows(self.spark, schema)
+    def _scan(self, version: Version, files: Collection[str]) -> DataFrame:
+        """Read ``files``, naming a whole folder where possible: Spark looks up each path it gets."""
+        if not files:
+            return no_rows(self.spark, version.schema)
+        in_part = {*version.thinned, *_folders(_without(version.files, files))}
+        paths = {name if _folder(name) in in_part else _folder(name) for name in files}
+        urls = [f"{self.location.url}/{path}" for path in sorted(paths)]
+        return self.spark.read.schema(version.schema).parquet(*urls)
 
     def _rewrite_files(
         self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], marks: Marks | None
@@ -198,14 +208,14 @@ class Table:
         large = [name for name, size in current.files.items() if size > self._small_file_bytes]
         touched = {*_without(current.files, large), *self._files_holding(keys, current, large)}
         most_files = sum(current.files[name] for name in touched) // _LEAST_BYTES_PER_TASK + 1
-        files = self._write(rewrite(self._scan(current.schema, touched).coalesce(most_files)), current)
+        files = self._write(rewrite(self._scan(current, touched).coalesce(most_files)), current)
         self._publish(current, {**_without(current.files, touched), **files}, marks)
 
     def _files_holding(self, keys: DataFrame, current: Version, files: Sequence[str]) -> list[str]:
         if not files:
             return []
         relative_path = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        stored = self._scan(current.schema, files).select(*keys.columns, relative_path)
+        stored = self._scan(current, files).select(*keys.columns, relative_path)
         found = lookup_join(stored, keys, keys.columns, "left_semi")
         return [name for (name,) in found.select("_file").distinct().collect()]
 
@@ -222,14 +232,15 @@ class Table:
 
     def _publish(self, previous: Version, files: Mapping[str, int], marks: Marks | None = None) -> None:
         marks = {**previous.marks, **(marks or {})}
-        version = Version(previous.number + 1, previous.schema, files, marks)
+        thinned = {*previous.thinned, *_folders(_without(previous.files, files))} & _folders(files)
+        version = Version(previous.number + 1, previous.schema, files, marks, sorted(thinned))
         stored = {**vars(version), "schema": version.schema.jsonValue()}
         self._versions.publish(_version_file(version.number), json.dumps(stored))
         self._remove_own_leftovers(version)
 
     def _remove_own_leftovers(self, current: Version) -> None:
         """Remove the folders that this object wrote and that ``current`` does not use."""
-        for name in self._own_folders - {file.partition("/")[0] for file in current.files}:
+        for name in self._own_folders - _folders(current.files):
             folder = self.location / name
             folder.file_system.delete(folder.path, True)
             self._own_folders.remove(name)
@@ -253,6 +264,14 @@ class Warehouse:
         path = "/".join([self.root, *map(folder_name, parts)])
         return self._tables.setdefault(path, Table(self.spark, path))
 
+    def select(
+        self, sql: str, parameters: Mapping[str, Any] | None = None, dataset: str | None = None
+    ) -> DataFrame:
+        """Run ``sql`` over the tables of one dataset, with ``:name`` parameters bound as values."""
+        folder = Location(self.spark, f"{self.root}/{folder_name(dataset)}" if dataset else self.root)
+        names = [name for name in folder.names() if self.table(name, dataset).exists()]
+        return select(self.spark, sql, parameters, names, lambda name: self.table(name, dataset).read())
+
     def read_together(self, *names: str) -> DataFrame:
         """The rows of tables with the same columns, after a column ``target`` that names theirs."""
         parts = (self.table(name).read().select(F.lit(name).alias("target"), "*") for name in names)
@@ -263,6 +282,14 @@ def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _folder(file: str) -> str:
+    return file.partition("/")[0]
+
+
+def _folders(files: Iterable[str]) -> set[str]:
+    return set(map(_folder, files))
+
+
 def _without(files: Mapping[str, int], dropped: Iterable[str]) -> dict[str, int]:
     dropped = set(dropped)
     return {name: size for name, size in files.items() if name not in dropped}

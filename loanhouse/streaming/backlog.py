@@ -26,7 +26,7 @@ class Backlog:
         if piece is None:
             piece = F.pmod(F.xxhash64(*rows.columns), F.lit(PIECES))
         rows.withColumn("piece", piece).write.partitionBy("piece").parquet(self._waiting.url)
-        self.pieces = {int(name.removeprefix("piece=")) for name in self._waiting.sizes()}
+        self.pieces = {int(name.removeprefix("piece=")) for name in self._waiting.names()}
 
         self._inbox.make_folder()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

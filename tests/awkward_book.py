@@ -285,11 +285,19 @@ class _Maker(random.Random):
                 305: "CRE_DEPENDIENTES",
                 306: "CRE_FECHA_FIRMA",
             },
-            "nctipos_bitacora": {3: "COB", 4: "COB", 21: "CRE_FECHA_NUEVA", 22: "CRE_FECHA_ANTERIOR", 30: None},
+            "nctipos_bitacora": {
+                3: "COB",
+                4: "COB",
+                21: "CRE_FECHA_NUEVA",
+                22: "CRE_FECHA_ANTERIOR",
+                30: None,
+            },
             "crestatus_disposiciones": {0: "CAN", 1: "ACT", 2: None, 5: "ACT"},
             "ncfrecuencias_pago": {1: "SEM", 2: "MEN", 3: None, 4: "TWICE", 5: "TWICE"},
             "regiones": {1: "R2", 2: "R10", 3: None, 4: "r1", 7: "R2"},
-            **{name: dict.fromkeys([1, 2, 3]) for name in ("prproductos", "crcat_esquemas_cobro", "nctipo_cliente")},
+            "prproductos": dict.fromkeys([1, 2, 3]),
+            "crcat_esquemas_cobro": dict.fromkeys([1, 2, 3]),
+            "nctipo_cliente": dict.fromkeys([1, 2, 3]),
             "puestos": dict.fromkeys([145, 158, 160]),
         }
         rows = [

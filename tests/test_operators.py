@@ -48,6 +48,12 @@ def test_a_hot_key_is_shared_among_tasks(spark, configure):
     assert largest_share(fan_out_join(lookup, rows, "k", "left")) < 0.07
 
 
+def test_exact_copies_are_shared_among_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    copies = spark.range(0, 60_000, 1, 60).selectExpr("if(id % 3 = 0, 0, id) AS k")
+    assert largest_share(lookup_join(copies, spark.range(60_000).toDF("k"), "k")) < 0.12
+
+
 def test_only_input_of_known_small_size_is_broadcast(spark):
     def hinted(rows) -> bool:
         return broadcast_if_small(rows) is not rows

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from loanhouse.plans.portfolio.schedule import with_balances
 from loanhouse.plans.portfolio.sheet import balance_sheet
 from loanhouse.plans.reports.repayment import late_streaks
 from loanhouse.plans.snapshots.notes import aging
@@ -50,3 +51,15 @@ def test_streaks_never_sort_a_whole_loan_in_one_task(plan_of):
 
 def test_aging_needs_no_nested_loop(plan_of):
     assert "BroadcastHashJoin" in plan_of(aging)
+
+
+def test_bucketed_tables_spare_the_largest_shuffle(spark, data_root, capsys, as_if_large):
+    stored = LoanBook.from_parquet(spark, str(data_root / "sf0.001"))
+    bucketed = {"crcronograma": "id", "crcronograma_det": "cronograma_id"}
+    for name, key in bucketed.items():
+        stored.table(name).write.bucketBy(4, key).saveAsTable(name)
+    book = LoanBook.from_tables(lambda name: spark.table(name) if name in bucketed else stored.table(name))
+    for source, shuffles in ((stored, 2), (book, 0)):
+        with_balances(source.loan_ids, source, DAY).explain()
+        plan = capsys.readouterr().out
+        assert len(re.findall(r"Exchange hashpartitioning\((cronograma_)?id#", plan)) == shuffles

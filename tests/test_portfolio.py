@@ -149,3 +149,9 @@ def test_export_files_in_name_order_give_consecutive_lines(spark, awkward_dir, a
     shards = sorted(tmp_path.glob("*.json"))
     lines = [json.loads(line) for shard in shards for line in shard.read_bytes().splitlines()]
     assert len(shards) > 8 and [line["line_no"] for line in lines] == list(range(1, count + 1))
+
+
+def test_an_export_replaces_nothing_but_an_export(make_book, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_accounts(make_book(), str(tmp_path))

@@ -17,7 +17,8 @@ from loanhouse.plans.replication.extracts import load_sql_file
 from loanhouse.plans.replication.replicator import Replicator
 from loanhouse.plans.replication.settings import TableSpec, table_specs
 from loanhouse.sources.landing import LandingFolder, LandingZone
-from loanhouse.sources.systems import JdbcSource, ParquetSource, with_run_date
+from loanhouse.sources.sql import with_run_date
+from loanhouse.sources.systems import JdbcSource, ParquetSource
 from loanhouse.sources.warehouse import Warehouse
 from tests.compare import tuples
 

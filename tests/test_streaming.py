@@ -85,7 +85,8 @@ def test_each_state_change_is_reported_once(frame, warehouse, run_with_stops):
     lines = landed(frame, *((piece, day, f'{{"id": 1, "estatus": {s}}}') for piece, day, s in states))
     feed = warehouse.table("feed")
     run_with_stops(landing.feed_status_changes(lines.stream, warehouse.table("seen"), feed), lines)
-    changes = feed.read().selectExpr("day(previous_date)", "day(fecha_ejecucion)", "old_estatus", "new_estatus")
+    days = ["day(previous_date)", "day(fecha_ejecucion)"]
+    changes = feed.read().selectExpr(*days, "old_estatus", "new_estatus")
     assert tuples(changes) == [(2, 9, "PEND", "PAG"), (9, 10, "PAG", None)]
 
 

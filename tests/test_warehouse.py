@@ -114,6 +114,13 @@ def test_merges_rewrite_only_the_files_that_hold_their_keys(spark, frame, tmp_pa
     assert tuples(table.read().dropna()) == [(-1, "moved"), (15, "one"), (15, "two"), (99, "new")]
 
 
+def test_tables_can_be_queried_by_name(warehouse, table):
+    warehouse.table("t", "other").create(table.schema)
+    sql = "SELECT v FROM t WHERE array_contains(:ids, id)"
+    assert tuples(warehouse.select(sql, {"ids": [2, 2, 5]})) == [("b",)]
+    assert tuples(warehouse.select(sql, {"ids": [2]}, "other")) == []
+
+
 def test_replacing_dates_empties_those_without_rows_and_spares_others(spark, frame, tmp_path):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     path, columns = str(tmp_path / "dated"), "day date, n int"
