@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 
 from loanhouse.functions.parsing import CLOCK, ISO_DAY, matches, read_exact, read_iso_day
 
-_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
-_SCALAR = rf"{_STRING}|(?<=[:,\[\s]){_NUMBER}(?=\s*+[,}}\]])"
+_SCALAR = rf'"({_STRING_BODY})"|(?<=[:,\[\s]){_NUMBER}(?=\s*+[,}}\]])'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,9 +35,12 @@ def object_fields(line: Column, names: Sequence[str]) -> Column:
 
     Of a name that the line repeats, the last value counts.
     """
-    tagged = T.StructType([T.StructField(f":{name}", T.StringType()) for name in names])
-    plain = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return _one_object(line, tagged.add("end", T.StringType())).dropFields("end").cast(plain)
+
+    def strings(*fields: str) -> T.StructType:
+        return T.StructType([T.StructField(field, T.StringType()) for field in fields])
+
+    # The marker's field stays, always null: dropFields would parse the line once per field.
+    return _one_object(line, strings(*(f":{name}" for name in names), "end")).cast(strings(*names, ":end"))
 
 
 def object_entries(line: Column) -> Column:
@@ -80,10 +83,10 @@ def number_text(token: Column) -> Column:
     return F.when(~token.startswith(":") & token.endswith(":"), F.substring_index(token, ":", 1))
 
 
-def scalar_text(token: Column) -> Column:
-    """The text of a string, number or boolean token, else null."""
-    boolean = F.when(token.isin("true", "false"), token)
-    return F.coalesce(string_text(token), number_text(token), boolean)
+def any_text(token: Column) -> Column:
+    """The unescaped text of a string token, and the JSON text of any other."""
+    untagged = F.regexp_replace(token, rf'("):({_STRING_BODY}")|"{_NUMBER}:"', "$1$2$3")
+    return F.coalesce(string_text(token), number_text(token), untagged)
 
 
 def token_value(token: Column, data_type: T.DataType) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanhouse.functions.json_tokens import (
+    any_text,
     object_entries,
     object_fields,
-    scalar_text,
     string_text,
     token_kind,
     token_value,
@@ -46,7 +46,7 @@ def text_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The lines that are JSON objects, with the named fields as text columns."""
     tokens = F.col("tokens")
     objects = with_tokens(lines, names).where(tokens.isNotNull())
-    return objects.withColumns({name: scalar_text(tokens[name]) for name in names}).drop("tokens")
+    return objects.withColumns({name: any_text(tokens[name]) for name in names}).drop("tokens")
 
 
 def record_fields(lines: DataFrame) -> DataFrame:

@@ -207,7 +207,8 @@ class Table:
         current = self.version()
         large = [name for name, size in current.files.items() if size > self._small_file_bytes]
         touched = {*_without(current.files, large), *self._files_holding(keys, current, large)}
-        most_files = sum(current.files[name] for name in touched) // _LEAST_BYTES_PER_TASK + 1
+        # Never just one partition: Spark would then run the whole join in one task.
+        most_files = sum(current.files[name] for name in touched) // _LEAST_BYTES_PER_TASK + 2
         files = self._write(rewrite(self._scan(current, touched).coalesce(most_files)), current)
         self._publish(current, {**_without(current.files, touched), **files}, marks)
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from loanhouse.plans.audits.landing import replica_differences
 from loanhouse.plans.portfolio.schedule import with_balances
 from loanhouse.plans.portfolio.sheet import balance_sheet
 from loanhouse.plans.reports.repayment import late_streaks
@@ -53,6 +54,11 @@ def test_aging_needs_no_nested_loop(plan_of):
     assert "BroadcastHashJoin" in plan_of(aging)
 
 
+def test_a_landed_line_is_parsed_once(plan_of):
+    plan = plan_of(lambda book: replica_differences(book.loans, book.landed_lines("crcreditos"), DAY))
+    assert plan.count("from_json") == 1
+
+
 def test_bucketed_tables_spare_the_largest_shuffle(spark, data_root, capsys, as_if_large):
     stored = LoanBook.from_parquet(spark, str(data_root / "sf0.001"))
     bucketed = {"crcronograma": "id", "crcronograma_det": "cronograma_id"}

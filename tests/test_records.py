@@ -89,9 +89,10 @@ def test_a_line_fits_only_in_the_form_of_its_column(frame, column, fitting, misf
     assert {value: parsed for value, fits, parsed in found if fits} == fitting
 
 
-def test_text_records_keep_the_text_of_numbers(frame):
-    lines = frame("linea string", '{"a": 1.50, "b": true, "c": 1}', '{"a": [1]}', "{")
-    assert tuples(text_records(lines, ["a", "b"]).drop("linea")) == [(None, None), ("1.50", "true")]
+def test_text_records_keep_the_text_of_every_kind_of_value(frame):
+    nested = '[1.0,"2:",{"k":":"}]'
+    lines = frame("linea string", '{"a": 1.50, "b": true, "c": 1}', f'{{"a": {nested}}}', "{")
+    assert tuples(text_records(lines, ["a", "b"]).drop("linea")) == [("1.50", "true"), (nested, None)]
 
 
 def test_conform_adds_drops_reorders_and_nulls_tokens(frame):
