@@ -45,6 +45,8 @@ def upsert(
 
     packed = [*map(quoted, keys), "struct(*) AS _row"]
     old, new = stored.selectExpr(packed), incoming.selectExpr(packed).withColumnRenamed("_row", "_new")
-    updated = lookup_join(old, new, keys, "left").selectExpr("coalesce(_new, _row) AS _row")
+    # Keys that repeat are known to match nothing, so one row of each is enough for this join.
+    offers = new if distinct_keys else new.dropDuplicates(keys)
+    updated = lookup_join(old, offers, keys, "left").selectExpr("coalesce(_new, _row) AS _row")
     added = lookup_join(new, old, keys, "left_anti").select("_new")
     return updated.union(added).select("_row.*")

@@ -23,14 +23,14 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[Column | str],
     *,
-    sums: Mapping[str, Column],
+    sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add running ``sums`` and ``maxima`` over the rows of each key, up to and including a row.
 
     ``order`` must tell the rows of a key apart. Null values are skipped, and a sum of none is 0.
     """
-    maxima = maxima or {}
+    sums, maxima = sums or {}, maxima or {}
     # The range bounds come from a sample, so they are fixed once, before anything relies on them.
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumns(

@@ -11,13 +11,10 @@ from loanhouse.plans.portfolio.expected_sql import (
     log_entries,
     part,
     total,
+    utc_day,
 )
-from loanhouse.plans.replication.expected_sql import (
-    CHANGED_YESTERDAY,
-    LANDED,
-    LANDED_LOANS,
-    LOAN_TYPES,
-)
+from loanhouse.plans.replication.expected_sql import CHANGED_YESTERDAY, LANDED, LANDED_LOANS, LOAN_TYPES
+from loanhouse.plans.snapshots.expected_sql import NOTES, PAYMENTS
 
 LANDING_BATCH_VALIDATION = f"""
 WITH keyed AS (
@@ -165,3 +162,41 @@ LEFT JOIN {instalments_with("sum(monto) AS capital", "ncconceptos_id = 47")} i
 WHERE d.estatus <> 0
 GROUP BY d.id, credito_id, no_disposicion, monto
 HAVING difference IS DISTINCT FROM 0"""
+
+LOOK_BACK_COVERAGE = f"""
+WITH needs AS (
+    SELECT (max(day) OVER (ORDER BY id) - day + 1)::INT AS days
+    FROM (SELECT id, {utc_day("fecha_creacion")} AS day FROM ncbitacora) WHERE day IS NOT NULL)
+SELECT days AS dias_delta, count(*) AS rows_needing_it,
+       (SELECT count(*) FROM needs other WHERE other.days > needs.days) AS rows_missed
+FROM needs GROUP BY days"""
+
+
+def _counts_per_note(snapshots: str, instalments: str) -> str:
+    return f"""(
+SELECT cuenta, no_disposicion, coalesce(listed, 0) AS snapshot_rows, coalesce(scheduled, 0) AS instalments
+FROM (SELECT cuenta, no_disposicion, count(*) AS listed FROM {snapshots} GROUP BY ALL)
+FULL JOIN (
+    SELECT cuenta, no_disposicion, count(*) AS scheduled
+    FROM crcronograma i JOIN crcreditos c ON c.id = credito_id WHERE {instalments} GROUP BY ALL
+) USING (cuenta, no_disposicion)
+WHERE cuenta IS NOT NULL AND no_disposicion IS NOT NULL)"""
+
+
+_OPEN_AT_YEAR_END = f"""
+    (estatus = 'PEND' OR estatus = 'PAG' AND fecha_pago > '2024-12-31')
+    AND {utc_day("i.fecha_creacion")} <= '2024-12-31'
+    AND EXISTS (FROM crdisposiciones d WHERE d.estatus <> 0
+                AND d.credito_id = i.credito_id AND d.no_disposicion = i.no_disposicion)"""
+
+NOTE_SNAPSHOT_RECONCILIATION = f"""
+SELECT *, if(snapshot_rows = 0, 'unlisted', 'nothing_open') AS problem
+FROM {_counts_per_note(f"{NOTES} WHERE fecha_ejecucion = '2024-12-31'", _OPEN_AT_YEAR_END)}
+WHERE snapshot_rows * instalments = 0"""
+
+_IN_DECEMBER = "BETWEEN '2024-12-01' AND '2024-12-31'"
+_DECEMBER_PAYMENTS = _counts_per_note(
+    f"{PAYMENTS} WHERE fecha_ejecucion {_IN_DECEMBER}", f"estatus = 'PAG' AND fecha_pago {_IN_DECEMBER}"
+)
+
+PAYMENT_SNAPSHOT_RECONCILIATION = f"SELECT * FROM {_DECEMBER_PAYMENTS} WHERE snapshot_rows <> instalments"

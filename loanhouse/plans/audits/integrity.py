@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from loanhouse import codes
 from loanhouse.functions.money import MONEY_TOTAL, or_zero, total_of_cents
 from loanhouse.operators.joins import lookup_join
-from loanhouse.plans.portfolio.schedule import (
-    DRAWDOWN_KEY,
-    is_overdue,
-    on_live_drawdowns,
-    with_line_cents,
-)
+from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, is_overdue, on_live_drawdowns, with_line_cents
 from loanhouse.plans.portfolio.sheet import days_overdue
 from loanhouse.sources.book import LoanBook, is_live
 

@@ -1,4 +1,4 @@
-"""Audits of the landed files and of the replica that is built from them."""
+"""Audits of replication: the landed files, the replica built from them, and the look-back."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanhouse.functions.dates import changed_since
+from loanhouse.functions.dates import changed_since, utc_day
 from loanhouse.functions.json_tokens import number_text, string_text
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.merge import latest_per_key
 from loanhouse.operators.records import record_fields, typed_records, with_tokens
+from loanhouse.operators.running import with_running
 from loanhouse.scratch import materialize
 from loanhouse.sources.landing import LANDING_ORDER
 
@@ -98,3 +99,21 @@ def replica_differences(source: DataFrame, lines: DataFrame, next_extract_from:
             F.coalesce("changed", F.lit(False)).alias("next_run_repairs"),
         )
     )
+
+
+def look_back_needed(rows: DataFrame) -> DataFrame:
+    """How many rows a daily incremental extract would never see, for each look-back that matters.
+
+    Ids must rise in order of arrival. A row arrived no earlier than the newest day among the rows
+    before it, and the next day's run takes it only if ``dias_delta`` reaches back to its own day.
+    """
+    dated = rows.where("fecha_creacion IS NOT NULL").select("id", utc_day("fecha_creacion").alias("day"))
+    needed = F.datediff("arrived", "day") + 1
+    # This window sees one row per number of days.
+    longer = Window.orderBy(F.desc("dias_delta")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        with_running(dated, [], ["id"], maxima={"arrived": F.col("day")})
+        .groupBy(needed.alias("dias_delta"))
+        .agg(F.count("*").alias("rows_needing_it"))
+        .withColumn("rows_missed", F.coalesce(F.sum("rows_needing_it").over(longer), F.lit(0)))
+    )

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from loanhouse.plans import CLOSE_DATE
-from loanhouse.plans.audits import integrity, landing, sheet
+from loanhouse.plans.audits import integrity, landing, sheet, snapshots
 from loanhouse.sources.book import LoanBook
 
 
@@ -58,3 +58,21 @@ def days_overdue_reconciliation(
 def drawdown_principal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live drawdowns whose scheduled capital does not add up to the amount paid out."""
     return integrity.principal_mismatches(LoanBook.from_parquet(spark, data_dir))
+
+
+def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late audit log rows incremental replication would lose, per days of look-back."""
+    return landing.look_back_needed(LoanBook.from_parquet(spark, data_dir).log)
+
+
+def note_snapshot_reconciliation(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+    """Notes that are open in yesterday's snapshot but not in the schedule, or the other way about."""
+    return snapshots.unmatched_notes(LoanBook.from_parquet(spark, data_dir), as_of - timedelta(1))
+
+
+def payment_snapshot_reconciliation(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
+) -> DataFrame:
+    """Notes whose reported payments in the month up to yesterday differ from their paid instalments."""
+    book, yesterday = LoanBook.from_parquet(spark, data_dir), as_of - timedelta(1)
+    return snapshots.unmatched_payments(book, yesterday.replace(day=1), yesterday)

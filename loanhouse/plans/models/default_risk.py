@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse.functions.dates import utc_day
+from loanhouse.plans.links import with_application
 from loanhouse.plans.portfolio.schedule import is_late
-from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.plans.reports.repayment import BAD_AFTER_DAYS
 from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.sources.book import LoanBook

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanhouse.functions.dates import utc_day
+from loanhouse.plans.links import application_facts
 from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, is_paid, is_pending
-from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.sources.book import LoanBook
 
 WEEKS = 4
@@ -62,8 +62,7 @@ def forecast_collections(book: LoanBook, cut_off: date) -> DataFrame:
 
     measures = [f"{name}_{week}" for name in ("due", "paid", "expected") for week in weeks]
     sums = [F.sum(name).alias(name) for name in measures]
-    loans = book.loans.selectExpr("id AS credito_id", "solicitud_id")
-    branches = with_application(loans, book, "sucursal_id").where(F.col("sucursal_id").isNotNull())
+    branches = application_facts(book.loans, book, "sucursal_id").dropna()
     return (
         _situations(book, [cut_off])
         .join(F.broadcast(chances), situation, "left")

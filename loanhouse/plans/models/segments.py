@@ -9,16 +9,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanhouse.plans.links import application_facts
 from loanhouse.plans.portfolio.schedule import fallen_due, is_late
-from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.sources.book import LoanBook
 
 
 def borrower_habits(book: LoanBook, as_of: date) -> DataFrame:
     """Each borrower's loans and instalments that fell due before ``as_of``, and the share late."""
-    loans = book.loans.selectExpr("id AS credito_id", "solicitud_id")
-    owners = with_application(loans, book, "persona_id").where(F.col("persona_id").isNotNull())
+    owners = application_facts(book.loans, book, "persona_id").dropna()
     return (
         fallen_due(book, as_of)
         .groupBy("credito_id")

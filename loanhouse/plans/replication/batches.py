@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from loanhouse.operators.conform import warehouse_schema
-from loanhouse.operators.merge import AmbiguousMatch
+from loanhouse.operators.merge import AmbiguousMatch, latest_per_key
 from loanhouse.operators.records import typed_records
 from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.sources.dated import read_dates, replace_dates
 from loanhouse.sources.landing import LandingFolder
-from loanhouse.sources.warehouse import Table
+from loanhouse.sources.warehouse import Marks, Table
 
 log = logging.getLogger(__name__)
 
 APPLIED = "applied"
+_MISFIT = "rejected: {} of its lines do not fit"
 _BATCH_MARK = "batch "
 
 
@@ -35,10 +37,7 @@ def load_batches(
         return {}
     with scratch_scope():
         records = materialize(_records(landed, schema, run_dates))
-        bad = records.where(F.col("record").isNull())
-        rejected = dict(bad.groupBy("fecha_ejecucion").count().collect())
-        for run_date, lines in sorted(rejected.items()):
-            log.warning("Batch %s rejected: %d lines do not fit", run_date, lines)
+        rejected = _bad_lines(records)
         accepted = [run_date for run_date in run_dates if run_date not in rejected]
         rows = records.where(F.col("fecha_ejecucion").isin(accepted))
         replace_dates(rows.select("fecha_ejecucion", "record.*"), path, "fecha_ejecucion", accepted)
@@ -52,13 +51,22 @@ def read_batches(landed: LandingFolder, schema: StructType, path: str) -> DataFr
 
 
 def replay_batches(
-    landed: LandingFolder, schema: StructType, target: Table, key: str, through: date = date.max
+    landed: LandingFolder,
+    schema: StructType,
+    target: Table,
+    key: str,
+    through: date = date.max,
+    batches_per_merge: int = 7,
 ) -> None:
-    """Merge into ``target``, by ascending date, the batches up to ``through`` not yet recorded.
+    """Merge into ``target``, by ascending date, each batch up to ``through`` not yet recorded.
 
     A batch is rejected, changing no row, if a line does not fit ``schema`` or two lines match one
     stored row; later batches still apply. Each verdict is published together with the batch's
     rows, so a replay that is stopped and restarted applies every batch exactly once.
+
+    A merge may rewrite much of the target, so up to ``batches_per_merge`` consecutive batches share
+    one, which gives the same rows as merging them in turn. A batch that repeats a key goes alone,
+    because its verdict depends on what the target holds by then.
     """
     recorded = batch_verdicts(target.create(warehouse_schema(schema)))
     pending = [day for day in landed.run_dates() if day <= through and day not in recorded]
@@ -66,17 +74,17 @@ def replay_batches(
         return
     with scratch_scope():
         records = materialize(_records(landed, schema, pending), partition_by="fecha_ejecucion")
-        faults = {row.fecha_ejecucion: row for row in _faults(records, key).collect()}
-        for day in pending:
-            mark, fault = f"{_BATCH_MARK}{day}", faults.get(day)
-            if fault and fault.bad_lines:
-                _reject(target, mark, f"{fault.bad_lines} lines do not fit")
-                continue
-            rows = records.where(F.col("fecha_ejecucion") == day).select("record.*")
-            try:
-                target.upsert(rows, [key], {mark: APPLIED}, distinct_keys=fault is None)
-            except AmbiguousMatch as error:
-                _reject(target, mark, str(error))
+        misfits = _bad_lines(records)
+        repeating = _dates_with_repeats(records, key) - misfits.keys()
+        for alone, run in groupby(pending, key=lambda day: day in repeating and day):
+            for days in batched(run, batches_per_merge):
+                verdicts = {day: _MISFIT.format(misfits[day]) if day in misfits else APPLIED for day in days}
+                rows = _net_change(records, [day for day in days if day not in misfits], key)
+                try:
+                    target.upsert(rows, [key], _marks(verdicts), distinct_keys=not alone)
+                except AmbiguousMatch as error:
+                    log.warning("Batch %s rejected: %s", alone, error)
+                    target.mark(_marks({alone: f"rejected: {error}"}))
 
 
 def batch_verdicts(target: Table) -> dict[date, str]:
@@ -92,18 +100,28 @@ def _records(landed: LandingFolder, schema: StructType, run_dates: Sequence[date
     return typed_records(landed.lines(*run_dates), schema).select("fecha_ejecucion", "record")
 
 
-def _faults(records: DataFrame, key: str) -> DataFrame:
-    """One row for each batch that has bad lines or repeats a key, with its ``bad_lines``."""
-    bad = F.col("record").isNull().alias("bad")
-    counts = records.groupBy("fecha_ejecucion", bad, F.col("record")[key].alias("key")).count()
-    repeated = F.col("key").isNotNull() & (F.col("count") > 1)
-    return (
-        counts.where(F.col("bad") | repeated)
-        .groupBy("fecha_ejecucion")
-        .agg(F.sum(F.when(F.col("bad"), F.col("count")).otherwise(0)).alias("bad_lines"))
-    )
+def _bad_lines(records: DataFrame) -> dict[date, int]:
+    """Count and report the lines that do not fit, for each batch that has any."""
+    counts = dict(records.where("record IS NULL").groupBy("fecha_ejecucion").count().collect())
+    for day, lines in sorted(counts.items()):
+        log.warning("Batch %s %s", day, _MISFIT.format(lines))
+    return counts
+
+
+def _dates_with_repeats(records: DataFrame, key: str) -> set[date]:
+    counts = records.groupBy("fecha_ejecucion", F.col("record")[key].alias("key")).count()
+    repeats = counts.where("key IS NOT NULL AND count > 1")
+    return {day for (day,) in repeats.select("fecha_ejecucion").distinct().collect()}
+
+
+def _net_change(records: DataFrame, days: Sequence[date], key: str) -> DataFrame:
+    """All lines of one batch; of several, the latest line of each key and all lines without one."""
+    lines = records.where(F.col("fecha_ejecucion").isin(days)).withColumn("key", F.col("record")[key])
+    if len(days) > 1:
+        latest = latest_per_key(lines.where("key IS NOT NULL"), ["key"], ["fecha_ejecucion"])
+        lines = materialize(latest.union(lines.where("key IS NULL")))
+    return lines.select("record.*")
 
 
-def _reject(target: Table, mark: str, reason: str) -> None:
-    log.warning("Rejected %s: %s", mark, reason)
-    target.mark({mark: f"rejected: {reason}"})
+def _marks(verdicts: Mapping[date, str]) -> Marks:
+    return {f"{_BATCH_MARK}{day}": verdict for day, verdict in verdicts.items()}

@@ -13,6 +13,7 @@ from loanhouse.functions.money import cents, from_cents, sum_cents
 from loanhouse.functions.rates import daily_yield
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
+from loanhouse.plans.links import with_account
 from loanhouse.plans.portfolio.audit_log import limit_increases
 from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, is_pending, with_line_cents
 from loanhouse.sources.book import LoanBook, is_live, is_reviewed
@@ -50,11 +51,6 @@ def dormant_accounts(book: LoanBook, as_of: date, idle_days: int = 90) -> DataFr
     )
 
 
-def with_account(drawdowns: DataFrame, book: LoanBook, how: str = "inner") -> DataFrame:
-    """Add the ``cuenta`` of each drawdown's loan."""
-    return lookup_join(drawdowns, book.loans.selectExpr("id AS credito_id", "cuenta"), "credito_id", how)
-
-
 def last_increases(book: LoanBook) -> DataFrame:
     """For every drawdown, how many limit increases its account had had by then, and the latest.
 

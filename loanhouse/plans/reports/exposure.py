@@ -12,9 +12,9 @@ from loanhouse.functions.dates import month_start
 from loanhouse.functions.money import MONEY_TOTAL, ratio, total, total_of_cents
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
+from loanhouse.plans.links import application_facts
 from loanhouse.plans.portfolio import schedule
 from loanhouse.plans.portfolio.attributes import with_funding_and_frequency
-from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.scratch import materialize
 from loanhouse.sources.book import LoanBook, is_reviewed
 
@@ -24,7 +24,8 @@ def rollup(book: LoanBook, as_of: date) -> DataFrame:
 
     All the capital of a loan is *at risk* as soon as one of its instalments is overdue.
     """
-    loans = _reviewed_loans(book, "sucursal_id", "producto_id", "persona_id")
+    reviewed = book.loans.where(is_reviewed())
+    loans = application_facts(reviewed, book, "sucursal_id", "producto_id", "persona_id")
     level = (
         F.when(F.grouping("sucursal_id") == 1, "total")
         .when(F.grouping("producto_id") == 1, "branch")
@@ -78,7 +79,7 @@ def concentration(book: LoanBook, as_of: date) -> DataFrame:
     Borrowers who owe the same share a rank and a cumulative share.
     """
     exposure = F.col("exposure")
-    loans = _reviewed_loans(book, "persona_id").where(F.col("persona_id").isNotNull())
+    loans = application_facts(book.loans.where(is_reviewed()), book, "persona_id").dropna()
     borrowers = materialize(
         schedule.with_capital(loans, book, as_of)
         .groupBy("persona_id")
@@ -99,8 +100,3 @@ def concentration(book: LoanBook, as_of: date) -> DataFrame:
         ratio(exposure, portfolio).alias("exposure_share"),
         ratio(F.col("owed_so_far"), portfolio).alias("cumulative_share"),
     )
-
-
-def _reviewed_loans(book: LoanBook, *application_columns: str) -> DataFrame:
-    loans = book.loans.where(is_reviewed()).selectExpr("id AS credito_id", "solicitud_id")
-    return with_application(loans, book, *application_columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanhouse.functions.money import MONEY_TOTAL, or_zero, total
 from loanhouse.operators.graph import connected_components, trace_roots
 from loanhouse.operators.joins import lookup_join
-from loanhouse.plans.portfolio.sheet import with_application
+from loanhouse.plans.links import with_application
 from loanhouse.scratch import materialize
 from loanhouse.sources.book import LoanBook, is_reviewed
 

@@ -11,6 +11,7 @@ from loanhouse import codes
 from loanhouse.functions.dates import month_start, months_apart, week_start
 from loanhouse.functions.money import MONEY_TOTAL, ratio, total, total_of_cents
 from loanhouse.operators.running import with_running
+from loanhouse.plans.links import application_facts
 from loanhouse.plans.portfolio.schedule import (
     fallen_due,
     is_late,
@@ -19,7 +20,6 @@ from loanhouse.plans.portfolio.schedule import (
     is_pending,
     with_line_cents,
 )
-from loanhouse.plans.portfolio.sheet import with_application
 from loanhouse.sources.book import LoanBook, is_reviewed
 
 # An instalment that is more than this many days late makes its loan bad.
@@ -30,7 +30,6 @@ def collections_by_week(book: LoanBook, as_of: date) -> DataFrame:
     """Capital and interest that fell due before ``as_of`` and was collected, per week and branch."""
     amounts = {"amount_due": F.col("monto"), "amount_paid": F.col("monto_pag")}
     on_time = is_paid() & (F.col("fecha_pago") <= F.col("fecha_ven"))
-    loans = book.loans.selectExpr("id AS credito_id", "solicitud_id")
     return (
         with_line_cents(fallen_due(book, as_of), book, amounts, codes.CAPITAL + codes.INTEREST, "left")
         # Before it meets its branch, a loan is down to one row per week.
@@ -40,7 +39,7 @@ def collections_by_week(book: LoanBook, as_of: date) -> DataFrame:
             F.count_if(on_time).alias("on_time"),
             *(total_of_cents(name).alias(name) for name in amounts),
         )
-        .join(with_application(loans, book, "sucursal_id"), "credito_id", "left")
+        .join(application_facts(book.loans, book, "sucursal_id"), "credito_id", "left")
         .groupBy("inicio_semana", "sucursal_id", F.weekofyear("inicio_semana").alias("semana"))
         .agg(
             *(F.sum(name).alias(name) for name in ("instalments", "on_time")),

@@ -117,7 +117,7 @@ class Table:
         """Replace all rows and say whether that happened: ``unless_empty`` spares the old ones."""
         current = self.version()
         files = self._write(rows, current)
-        if unless_empty and self._scan(current, files).isEmpty():
+        if unless_empty and self._hold_no_rows(current, files):
             self._remove_own_leftovers(current)
             return False
         self._publish(current, files, marks)
@@ -126,7 +126,9 @@ class Table:
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, which may be computed from this table. Columns that they lack are null."""
         current = self.version()
-        self._publish(current, {**current.files, **self._write(rows, current)}, marks)
+        files = self._write(rows, current)
+        added = {} if self._hold_no_rows(current, files) else files
+        self._publish(current, {**current.files, **added}, marks)
 
     def truncate(self, marks: Marks | None = None, *, through: int | None = None) -> None:
         """Remove all rows; with ``through``, keep those appended after that version."""
@@ -197,6 +199,10 @@ class Table:
         urls = [f"{self.location.url}/{path}" for path in sorted(paths)]
         return self.spark.read.schema(version.schema).parquet(*urls)
 
+    def _hold_no_rows(self, current: Version, written: Collection[str]) -> bool:
+        """Spark writes at most one file for no rows, so larger results need no look."""
+        return len(written) <= 1 and self._scan(current, written).isEmpty()
+
     def _rewrite_files(
         self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], marks: Marks | None
     ) -> None:
@@ -270,7 +276,7 @@ class Warehouse:
     ) -> DataFrame:
         """Run ``sql`` over the tables of one dataset, with ``:name`` parameters bound as values."""
         folder = Location(self.spark, f"{self.root}/{folder_name(dataset)}" if dataset else self.root)
-        names = [name for name in folder.names() if self.table(name, dataset).exists()]
+        names = [name for name in folder.names("*") if self.table(name, dataset).exists()]
         return select(self.spark, sql, parameters, names, lambda name: self.table(name, dataset).read())
 
     def read_together(self, *names: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from loanhouse.functions.dates import SECONDS_PER_DAY, utc_day
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
+from loanhouse.plans.links import with_account
 from loanhouse.plans.portfolio.audit_log import limit_increases
-from loanhouse.plans.reports.credit_lines import with_account
 from loanhouse.scratch import materialize
 from loanhouse.sources.book import LoanBook, is_live
 from loanhouse.sources.warehouse import Table

@@ -1,5 +1,8 @@
 """Replication: modes, landing files, failures and restarts. Broken lines are made up."""
 
+import json
+import random
+from collections import Counter
 from contextlib import closing, nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -170,6 +173,32 @@ def test_a_replay_records_each_batch_and_applies_none_twice(landed, warehouse):
     assert target.retired_files() == []
 
 
+@pytest.mark.parametrize("batches_per_merge", [1, 3, 99])
+def test_a_replay_equals_merging_batch_by_batch(landed, warehouse, batches_per_merge):
+    chance, expected, lines = random.Random(7), [], {}
+    for day in range(1, 13):
+        batch = [(chance.choice([None, *range(day + 8)]), f"{day}.{n}") for n in range(3)]
+        broken = ["{"] * (day % 5 == 0)
+        lines[day] = [json.dumps({"id": key, "v": value}) for key, value in batch] + broken
+        held = {key for key, _ in expected} - {None}
+        updates = [(key, value) for key, value in batch if key in held]
+        if not broken and len(dict(updates)) == len(updates):
+            expected = [(key, dict(updates).get(key, value)) for key, value in expected]
+            expected += [(key, value) for key, value in batch if key not in held]
+    schema, target = StructType.fromDDL(COLUMNS), warehouse.table("t")
+    batches.replay_batches(landed(lines), schema, target, "id", batches_per_merge=batches_per_merge)
+    assert Counter(tuples(target.read())) == Counter(expected)
+
+
+def test_a_backfill_reads_its_source_once(frame, source, replicator):
+    times = [(day, datetime(2024, 12, day, tzinfo=UTC), None) for day in (28, 29, 30)]
+    source["t"] = frame("id int, fecha_creacion timestamp, fecha_modificacion timestamp", *times)
+    (spec,), days = specs(t={"modo": "actualizar", "pk": "id"}), [DAY - timedelta(n) for n in range(3)]
+    replicator.backfill(spec, days)
+    assert [replicator.landed(spec).lines(day).count() for day in days] == [0, 1, 2]
+    assert source.reads == ["t"]
+
+
 def test_run_date_placeholders():
     sql = "'{run_date}' '{fecha_filtro}' '{{ ds }}' '{\"other\": 1}'"
     assert with_run_date(sql, DAY) == "'2025-01-01' " * 3 + "'{\"other\": 1}'"
