@@ -12,7 +12,8 @@ the end marker, whose untagged name no line can produce.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +24,44 @@ from loanhouse.functions.parsing import CLOCK, ISO_DAY, matches, read_exact, rea
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 _SCALAR = rf'"({_STRING_BODY})"|(?<=[:,\[\s]){_NUMBER}(?=\s*+[,}}\]])'
+_ERROR = "_corrupt_record"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
+    "columnNameOfCorruptRecord": _ERROR,
 }
 
 
+def plain_record(line: Column, schema: T.StructType) -> Column:
+    """The usual line, flat and with each value in its plainest form, as a struct; else null.
+
+    On such lines ``from_json`` has nothing to forgive, and it is several times faster than tokens.
+    """
+    names = [re.escape(name) for name in schema.names]
+    members = [f'"{name}": ?(?:{_plain_form(f.dataType)}|null)' for name, f in zip(names, schema)]
+    members.append(rf'"(?!(?:{"|".join(names)})")\w++": ?(?:"{_STRING_BODY}"|[\w.+-]++)')
+    flat = matches(line, rf"\{{(?:(?:{'|'.join(members)})(?:, ?|(?=\}})))*+\}}")
+    options = {**_STANDARD_JSON, "timeZone": "UTC"}
+    parsed = F.from_json(line, T.StructType([*schema]).add(_ERROR, T.StringType()), options)
+    return F.when(flat, _once(parsed, lambda row: F.when(row[_ERROR].isNull(), row.dropFields(_ERROR))))
+
+
+def _plain_form(data_type: T.DataType) -> str:
+    match data_type:
+        case T.StringType():
+            return f'"{_STRING_BODY}"'
+        case T.LongType():
+            return "-?[0-9]++"
+        case T.DecimalType():
+            whole_digits = data_type.precision - data_type.scale
+            return rf"-?[0-9]{{0,{whole_digits}}}(?:\.[0-9]{{0,{data_type.scale}}})?"
+        case T.DateType():
+            return f'"{ISO_DAY}"'
+        case T.TimestampType():
+            return f'"{ISO_DAY}T{CLOCK}"'
+    return "null"
+
+
 def object_fields(line: Column, names: Sequence[str]) -> Column:
     """A struct of the tokens of the named fields; null unless ``line`` is one JSON object.
 
@@ -51,14 +83,18 @@ def object_entries(line: Column) -> Column:
 def _one_object(line: Column, shape: T.DataType) -> Column:
     tagged = F.regexp_replace(line, _SCALAR, '"$2:$1"')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
-    envelope = T.StructType().add("items", T.ArrayType(shape)).add("error", T.StringType())
+    envelope = T.StructType().add("items", T.ArrayType(shape)).add(_ERROR, T.StringType())
 
     def only_item(parsed: Column) -> Column:
-        whole = parsed["error"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
+        whole = parsed[_ERROR].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
         return F.when(whole, F.get(parsed["items"], 0))
 
-    # Going through a one-item array parses the line once, however often the check looks at it.
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), only_item), 0)
+    return _once(F.from_json(wrapped, envelope, _STANDARD_JSON), only_item)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` only once however often ``use`` looks at it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def token_kind(token: Column) -> Column:

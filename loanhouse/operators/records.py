@@ -14,6 +14,7 @@ from loanhouse.functions.json_tokens import (
     any_text,
     object_entries,
     object_fields,
+    plain_record,
     string_text,
     token_kind,
     token_value,
@@ -37,9 +38,16 @@ def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
     tokens, record = F.col("tokens"), F.col("record")
     values = F.struct(*(token_value(tokens[f.name], f.dataType).alias(f.name) for f in schema))
     readable = (tokens[name].isNull() | record[name].isNotNull() for name in schema.names)
-    parsed = _with_computed(with_tokens(lines, schema.names), "record", values)
     fits = reduce(and_, readable, tokens.isNotNull())
-    return parsed.withColumn("record", F.when(fits, record)).drop("tokens")
+    unusual = F.when(F.col("plain").isNull(), object_fields(F.col("linea"), schema.names))
+    return (
+        _on_all_cores(lines)
+        .transform(_with_computed, "plain", plain_record(F.col("linea"), schema))
+        .transform(_with_computed, "tokens", unusual)
+        .transform(_with_computed, "record", F.when(tokens.isNotNull(), values))
+        .withColumn("record", F.coalesce("plain", F.when(fits, record)))
+        .drop("plain", "tokens")
+    )
 
 
 def text_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -54,9 +54,9 @@ def test_aging_needs_no_nested_loop(plan_of):
     assert "BroadcastHashJoin" in plan_of(aging)
 
 
-def test_a_landed_line_is_parsed_once(plan_of):
+def test_the_plain_and_the_strict_parse_of_a_line_each_occur_once(plan_of):
     plan = plan_of(lambda book: replica_differences(book.loans, book.landed_lines("crcreditos"), DAY))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 2
 
 
 def test_bucketed_tables_spare_the_largest_shuffle(spark, data_root, capsys, as_if_large):

@@ -6,8 +6,10 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanhouse.functions.json_tokens import plain_record
 from loanhouse.operators.conform import align, conform, warehouse_schema
 from loanhouse.operators.records import record_fields, text_records, typed_records
 from tests.compare import tuples
@@ -26,27 +28,27 @@ def parse_object(line: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def damaged_lines() -> set[str]:
-    chance = random.Random(2)
-    sound = [
-        r'{"a": -1.50e+3, "b": "x\"y\\", "c": [1, {"d": 2, "d": 3}], "e": null}',
-        r'{"a":true,"a":"1:",":":{},"":"ñ: 12,"}',
-        '{"a":0}',
-    ]
-    lines = {*sound, "", " {} ", "null", "[{}]", '{"a":NaN}', "{'a':1}", '{"a":1}]}', "{},null]}"}
-    lines |= {'{},{"end":""}]}', '{}],"items":[{}', '{"end":1}'}
-    for _ in range(5000):
+def damaged(sound: list[str], characters: str) -> set[str]:
+    """The sound lines, and thousands of copies with characters put in or taken out."""
+    chance, lines = random.Random(2), set(sound)
+    for _ in range(8000):
         line = chance.choice(sound)
         for _ in range(chance.choice([1, 1, 2])):
             at = chance.randrange(len(line) + 1)
-            inserted = chance.choice(["", "", *'{}[]",:\\ 0.-e\t', line])
-            line = line[:at] + inserted + line[at + chance.choice([0, 1, 1, 3, 99]) :]
+            inserted = chance.choice(["", "", *characters, line])
+            line = line[:at] + inserted + line[at + chance.choice([0, 1, 1, 3, 999]) :]
         lines.add(line)
     return lines
 
 
 def test_objects_and_their_fields_agree_with_a_standard_parser(frame):
-    lines = damaged_lines()
+    sound = [
+        r'{"a": -1.50e+3, "b": "x\"y\\", "c": [1, {"d": 2, "d": 3}], "e": null}',
+        r'{"a":true,"\u0061":"1:",":":{},"":"ñ: 12,"}',
+        '{"end":0}',
+    ]
+    lines = damaged(sound, '{}[]",:\\ 0.-e\t')
+    lines |= {"", " {} ", "null", "[{}]", '{"a":NaN}', "{'a':1}", '{},{"end":""}]}', '{}],"items":[{}'}
     expected = set()
     for line in lines:
         if (fields := parse_object(line)) is not None:
@@ -82,11 +84,21 @@ def test_objects_and_their_fields_agree_with_a_standard_parser(frame):
     ],
 )
 def test_a_line_fits_only_in_the_form_of_its_column(frame, column, fitting, misfits):
-    values = [*fitting, *misfits]
-    lines = frame("value string, linea string", *((v, f'{{"V": [], "v": {v}}}') for v in values))
-    records = typed_records(lines, StructType.fromDDL(f"v {column}"))
-    found = tuples(records.selectExpr("value", "record IS NOT NULL", "record.v"))
-    assert {value: parsed for value, fits, parsed in found if fits} == fitting
+    # An array in a field that nobody reads keeps a line off the fast path for plain ones.
+    lines = [(v, f'{{"V": {other}, "v": {v}}}') for v in [*fitting, *misfits] for other in ("1", "[]")]
+    records = typed_records(frame("value string, linea string", *lines), StructType.fromDDL(f"v {column}"))
+    found = tuples(records.where("record IS NOT NULL").select("value", "record.v"))
+    assert found == sorted([*fitting.items()] * 2)
+
+
+def test_the_fast_path_for_plain_lines_changes_no_result(frame, monkeypatch):
+    sound = '{"n": -12, "m": 99.50, "s": "a\\"b", "d": "2024-02-29", "t": "2024-03-10T02:30:00.5", "x": true}'
+    schema = StructType.fromDDL("n bigint, m decimal(4,2), s string, d date, t timestamp")
+    lines = frame("linea string", *damaged([sound, '{"n":1,"n":null,"m":0}'], '{}",:\\ 0369.-eZ'))
+    assert lines.where(plain_record(F.col("linea"), schema).isNotNull()).count() > 200
+    with_fast_path = tuples(typed_records(lines, schema).selectExpr("linea", "to_json(record)"))
+    monkeypatch.setattr("loanhouse.operators.records.plain_record", lambda *_: F.lit(None).cast(schema))
+    assert tuples(typed_records(lines, schema).selectExpr("linea", "to_json(record)")) == with_fast_path
 
 
 def test_text_records_keep_the_text_of_every_kind_of_value(frame):
