@@ -210,9 +210,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    if options.command != "query":
-        settings = json.loads(options.settings.read_text(encoding="utf-8"))
+    is_query = options.command == "query"
+    settings = {} if is_query else json.loads(options.settings.read_text(encoding="utf-8"))
+    spark = SparkSession.getActiveSession() or build_session(settings=settings.get("spark"))
+    if not is_query:
         return options.run(Deployment(spark, settings), options) or 0
 
     rows = ready_made_queries()[options.name](spark, options.book)

@@ -75,6 +75,7 @@ _SOURCE_COLUMN_NAMES = {
 }
 
 
+@cache
 def source_schema(table: str) -> StructType:
     if table in STACKED_IN:
         return StructType([f for f in source_schema(STACKED_IN[table]) if f.name != "tabla"])
@@ -106,13 +107,17 @@ class LoanBook:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> LoanBook:
-        """The book stored as ``<folder>/<table>.parquet``, one for each entry of `COLUMNS`."""
+        """The book stored as ``<folder>/<table>.parquet``, one for each entry of `COLUMNS`.
+
+        A table may be one file or a folder, which may be partitioned by any of its columns.
+        """
 
         @cache
         def read(name: str) -> DataFrame:
             if name in STACKED_IN:
                 return read(STACKED_IN[name]).where(f"tabla = '{name}'").drop("tabla")
-            return spark.read.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
+            stored = spark.read.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
+            return align(stored, source_schema(name))
 
         return cls(read)
 

@@ -12,6 +12,12 @@ from loanhouse.sources.book import LoanBook, source_schema
 from loanhouse.sources.warehouse import Warehouse
 from tests.awkward_book import write_awkward_book
 
+# Settings that make small inputs take the routes of large ones: salted joins, several sorted ranges.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -46,13 +52,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small inputs take the routes of large ones: salted joins and several sorted ranges."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

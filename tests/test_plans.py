@@ -9,7 +9,7 @@ from loanhouse.plans.audits.landing import replica_differences
 from loanhouse.plans.portfolio.schedule import with_balances
 from loanhouse.plans.portfolio.sheet import balance_sheet
 from loanhouse.plans.reports.repayment import late_streaks
-from loanhouse.plans.snapshots.notes import aging
+from loanhouse.plans.snapshots.notes import aging, changes_between
 from loanhouse.plans.staff.allowance import earned_allowances
 from loanhouse.plans.staff.collectors import worklists
 from loanhouse.sources.book import LoanBook
@@ -69,3 +69,12 @@ def test_bucketed_tables_spare_the_largest_shuffle(spark, data_root, capsys, as_
         with_balances(source.loan_ids, source, DAY).explain()
         plan = capsys.readouterr().out
         assert len(re.findall(r"Exchange hashpartitioning\((cronograma_)?id#", plan)) == shuffles
+
+
+def test_a_partitioned_book_reads_only_the_dates_that_it_needs(spark, data_root, tmp_path, capsys):
+    stored = LoanBook.from_parquet(spark, str(data_root / "sf0.001"))
+    stored.table("saldos").write.partitionBy("tabla", "fecha_ejecucion").parquet(f"{tmp_path}/saldos.parquet")
+    notes = LoanBook.from_parquet(spark, str(tmp_path)).note_snapshots
+    assert notes.schema == stored.note_snapshots.schema
+    changes_between(notes, date(2024, 12, 30), date(2024, 12, 31)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*fl_saldos_pagare.*2024-12-30", capsys.readouterr().out)

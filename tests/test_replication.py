@@ -247,9 +247,10 @@ def test_a_database_table_cannot_change_while_its_ranges_are_read(database):
         writer.createStatement().execute(update)
 
 
-def test_a_database_query_is_replicated(database, replicator):
+def test_a_database_query_is_replicated_whatever_the_case_of_its_columns(database, replicator):
     query = "SELECT * FROM s.loans WHERE id = DAY(DATE('{run_date}'));"
     (spec,) = specs(t={"modo": "actualizar_query", "pk": "id", "query": query})
+    replicator.target(spec).create(StructType.fromDDL("id bigint, monto decimal(38,9)"))
     target = replace(replicator, sources={"core": database}).replicate(spec, DAY)
     assert tuples(target.read()) == [(1, Decimal("1.25"))]
 
