@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from loanhouse import codes
 from loanhouse.functions.money import MONEY_TOTAL, or_zero, total_of_cents
 from loanhouse.operators.joins import lookup_join
-from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, is_overdue, on_live_drawdowns, with_line_cents
+from loanhouse.plans.portfolio.schedule import (
+    DRAWDOWN_KEY,
+    charges_of,
+    is_overdue,
+    on_live_drawdowns,
+    with_line_cents,
+)
 from loanhouse.plans.portfolio.sheet import days_overdue
 from loanhouse.sources.book import LoanBook, is_live
 
@@ -91,8 +97,9 @@ def days_overdue_mismatches(book: LoanBook, as_of: date) -> DataFrame:
 
 def principal_mismatches(book: LoanBook) -> DataFrame:
     """Live drawdowns whose scheduled capital is not exactly the amount paid out."""
+    lines = charges_of(book, codes.CAPITAL)
     schedules = (
-        with_line_cents(book.instalments, book, {"capital": F.col("monto")}, codes.CAPITAL, "left")
+        with_line_cents(book.instalments, lines, {"capital": F.col("monto")}, "left")
         .groupBy(DRAWDOWN_KEY)
         .agg(F.count("*").alias("instalments"), total_of_cents("capital").alias("capital"))
     )

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +23,38 @@ from loanhouse.sources.book import LoanBook, is_live
 
 DRAWDOWN_KEY = ["credito_id", "no_disposicion"]
 
+# When the lines of a balance fall due. One without a due date is neither current nor past due.
+ANY_TIME, CURRENT, PAST_DUE = "any time", "current", "past due"
+
+
+class Balance(NamedTuple):
+    concepts: tuple[int, ...]
+    due: str
+
+
+BALANCES = {
+    "saldo_capital": Balance(codes.CAPITAL, ANY_TIME),
+    "saldo_interes": Balance(codes.INTEREST, ANY_TIME),
+    "capital_vigente": Balance(codes.CAPITAL, CURRENT),
+    "interes_vigente": Balance(codes.INTEREST, CURRENT),
+    "capital_vencido": Balance(codes.CAPITAL, PAST_DUE),
+    "interes_vencido": Balance(codes.INTEREST, PAST_DUE),
+    "mora_info": Balance(codes.MEMO_DEFAULT_INTEREST, ANY_TIME),
+    "moratorios": Balance(codes.DEFAULT_INTEREST, ANY_TIME),
+    "falta_pago": Balance(codes.MISSED_PAYMENT_FEE, PAST_DUE),
+    "pago_tardio": Balance(codes.LATE_FEE, PAST_DUE),
+}
+
 
 def owed() -> Column:
     """What a detail line still owes: negative if overpaid, null if either amount is unknown."""
     return F.col("monto") - F.col("monto_pag")
 
 
+def is_unsettled() -> Column:
+    return F.col("monto") != F.col("monto_pag")
+
+
 def for_concepts(concepts: Sequence[int], amount: Column) -> Column:
     return F.when(F.col("ncconceptos_id").isin(*concepts), amount)
 
@@ -57,20 +86,17 @@ def fallen_due(book: LoanBook, as_of: date) -> DataFrame:
     return book.instalments.where(is_paid_or_pending() & (F.col("fecha_ven") < as_of))
 
 
+def charges_of(book: LoanBook, concepts: Sequence[int]) -> DataFrame:
+    return book.charges.where(F.col("ncconceptos_id").isin(*concepts))
+
+
 def with_line_cents(
-    instalments: DataFrame,
-    book: LoanBook,
-    amounts: Mapping[str, Column],
-    concepts: Sequence[int] | None = None,
-    how: str = "inner",
+    instalments: DataFrame, lines: DataFrame, amounts: Mapping[str, Column], how: str = "inner"
 ) -> DataFrame:
-    """Add, in cents, the sums of ``amounts`` over each instalment's lines of the given concepts.
+    """Add, in cents, the sums of ``amounts`` over each instalment's detail ``lines``.
 
-    An instalment without such lines drops out, or has null sums if ``how`` is ``left``.
+    An instalment without any drops out, or has null sums if ``how`` is ``left``.
     """
-    lines = book.charges
-    if concepts is not None:
-        lines = lines.where(F.col("ncconceptos_id").isin(*concepts))
     sums = lines.groupBy(F.col("cronograma_id").alias("id")).agg(
         *(sum_cents(cents(amount)).alias(name) for name, amount in amounts.items())
     )
@@ -84,79 +110,54 @@ def on_live_drawdowns(per_drawdown: DataFrame, book: LoanBook, amounts: Sequence
     return per_drawdown.join(live, DRAWDOWN_KEY).withColumns(counted).drop("copies")
 
 
-def with_balances(loans: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
-    """Add to each ``credito_id`` what it owes by kind of charge, current and overdue.
+def with_balances(
+    loans: DataFrame,
+    book: LoanBook,
+    as_of: date,
+    names: Sequence[str] = tuple(BALANCES),
+    *,
+    due_dates: bool = True,
+) -> DataFrame:
+    """Add to each ``credito_id`` the named `BALANCES`, 0 where nothing is owed.
 
-    Also adds ``venc``, the next due date whether or not it is paid, and ``amort_venc``, the number
-    of overdue instalments. A line without a due date is neither current nor overdue.
+    With ``due_dates``, also add ``venc``, the next due date whether or not it is paid, and
+    ``amort_venc``, the number of overdue instalments. Those count any instalment that has a line;
+    without them, only the few lines that still owe something need to be shuffled.
     """
-    kinds = {
-        "capital": codes.CAPITAL,
-        "interest": codes.INTEREST,
-        "memo_default": codes.MEMO_DEFAULT_INTEREST,
-        "default": codes.DEFAULT_INTEREST,
-        "missed_fee": codes.MISSED_PAYMENT_FEE,
-        "late_fee": codes.LATE_FEE,
-    }
+    current = F.col("fecha_ven") >= as_of
+    falls = {ANY_TIME: F.lit(True), CURRENT: current, PAST_DUE: ~current}
+    kinds = {BALANCES[name].concepts: f"owed_{BALANCES[name].concepts[0]}" for name in names}
+    matters = reduce(or_, (F.col(kind) != 0 for kind in kinds.values()))
+    if due_dates:
+        lines, matters = book.charges, matters | current | is_overdue(as_of)
+    else:
+        lines = charges_of(book, sum(kinds, ())).where(is_unsettled())
+
     line_owes = owed()
-    by_kind = {kind: for_concepts(concepts, line_owes) for kind, concepts in kinds.items()}
-    current, past_due = F.col("fecha_ven") >= as_of, F.col("fecha_ven") < as_of
-    balances = {
-        "saldo_capital": F.col("capital"),
-        "saldo_interes": F.col("interest"),
-        "capital_vigente": F.when(current, F.col("capital")),
-        "interes_vigente": F.when(current, F.col("interest")),
-        "capital_vencido": F.when(past_due, F.col("capital")),
-        "interes_vencido": F.when(past_due, F.col("interest")),
-        "mora_info": F.col("memo_default"),
-        "moratorios": F.col("default"),
-        "falta_pago": F.when(past_due, F.col("missed_fee")),
-        "pago_tardio": F.when(past_due, F.col("late_fee")),
-    }
+    by_kind = {kind: for_concepts(concepts, line_owes) for concepts, kind in kinds.items()}
+
+    def balance(name: str) -> Column:
+        concepts, due = BALANCES[name]
+        return total_of_cents(F.when(falls[due], F.col(kinds[concepts]))).alias(name)
+
     per_drawdown = (
-        with_line_cents(book.instalments, book, by_kind)
+        with_line_cents(book.instalments, lines, by_kind)
+        # Most instalments are long settled, and end here instead of being shuffled again.
+        .where(matters)
         .groupBy(DRAWDOWN_KEY)
         .agg(
             F.min(F.when(current, F.col("fecha_ven"))).alias("venc"),
-            *(total_of_cents(amount).alias(name) for name, amount in balances.items()),
+            *map(balance, names),
             F.count_if(is_overdue(as_of)).alias("amort_venc"),
         )
     )
     per_loan = (
-        on_live_drawdowns(per_drawdown, book, list(balances))
+        on_live_drawdowns(per_drawdown, book, names)
         .groupBy("credito_id")
-        .agg(
-            F.min("venc").alias("venc"),
-            *(F.sum(name).alias(name) for name in [*balances, "amort_venc"]),
-        )
-    )
-    return (
-        loans.join(per_loan, "credito_id", "left")
-        .withColumns({name: or_zero(name) for name in balances})
-        .fillna({"amort_venc": 0})
-    )
-
-
-def with_capital(loans: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
-    """The three capital columns of `with_balances`, read from the capital lines alone."""
-    balances = {
-        "saldo_capital": F.col("capital"),
-        "capital_vigente": F.when(F.col("fecha_ven") >= as_of, F.col("capital")),
-        "capital_vencido": F.when(F.col("fecha_ven") < as_of, F.col("capital")),
-    }
-    per_drawdown = (
-        with_line_cents(book.instalments, book, {"capital": owed()}, codes.CAPITAL)
-        .groupBy(DRAWDOWN_KEY)
-        .agg(*(total_of_cents(amount).alias(name) for name, amount in balances.items()))
-    )
-    per_loan = (
-        on_live_drawdowns(per_drawdown, book, list(balances))
-        .groupBy("credito_id")
-        .agg(*(F.sum(name).alias(name) for name in balances))
-    )
-    return loans.join(per_loan, "credito_id", "left").withColumns(
-        {name: or_zero(name) for name in balances}
+        .agg(F.min("venc").alias("venc"), *(F.sum(name).alias(name) for name in [*names, "amort_venc"]))
     )
+    balances = loans.join(per_loan, "credito_id", "left").withColumns({name: or_zero(name) for name in names})
+    return balances.fillna({"amort_venc": 0}) if due_dates else balances.drop("venc", "amort_venc")
 
 
 def with_payments(loans: DataFrame, book: LoanBook) -> DataFrame:

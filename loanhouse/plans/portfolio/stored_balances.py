@@ -13,9 +13,11 @@ from loanhouse.functions.money import total_of_cents
 from loanhouse.operators.joins import lookup_join
 from loanhouse.plans.portfolio.schedule import (
     DRAWDOWN_KEY,
+    charges_of,
     is_paid,
     is_pending,
-    with_capital,
+    is_unsettled,
+    with_balances,
     with_line_cents,
 )
 from loanhouse.scratch import materialize, scratch_scope
@@ -50,10 +52,11 @@ def refresh_capital_balances(book: LoanBook, target: Table, as_of: date) -> None
     # right at the scan.
     with scratch_scope():
         loans = materialize(changed.join(book.loan_ids, "credito_id"))
-        schedule = book.instalments.select("id", *DRAWDOWN_KEY, "fecha_ven")
+        schedule = book.instalments.select("id", *DRAWDOWN_KEY, "fecha_ven", "estatus")
         instalments = materialize(lookup_join(schedule, loans, "credito_id", "left_semi"))
         ids = instalments.select(F.col("id").alias("cronograma_id"))
-        charges = lookup_join(book.charges, ids, "cronograma_id", "left_semi")
+        owing = charges_of(book, codes.CAPITAL).where(is_unsettled()).drop("id", "credito_id")
+        charges = lookup_join(owing, ids, "cronograma_id", "left_semi")
         touched = book.replacing(crcronograma=instalments, crcronograma_det=charges)
         rows = materialize(_capital_balances(loans, touched, as_of))
         target.upsert(rows, ["credito_id"], {_CURRENT_AS_OF: as_of.isoformat()}, distinct_keys=True)
@@ -83,7 +86,7 @@ def month_end_balances(book: LoanBook, first: date, last: date) -> DataFrame:
     )
     overdue = F.col("fecha_ven") < F.col("fin_mes")
     return (
-        with_line_cents(instalments, book, {"capital": F.col("monto")}, codes.CAPITAL, "left")
+        with_line_cents(instalments, charges_of(book, codes.CAPITAL), {"capital": F.col("monto")}, "left")
         .withColumn("month", F.explode(F.sequence("opens", "closes")))
         .withColumn("fin_mes", F.last_day(F.add_months(start, F.col("month"))))
         .groupBy("fin_mes", "credito_id")
@@ -106,6 +109,5 @@ def backfill_month_ends(book: LoanBook, path: str, first: date, last: date) -> D
 
 
 def _capital_balances(loans: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
-    return with_capital(loans, book, as_of).select(
-        "credito_id", "capital_vigente", "capital_vencido", F.lit(as_of).alias("fecha_calculo")
-    )
+    balances = with_balances(loans, book, as_of, ["capital_vigente", "capital_vencido"], due_dates=False)
+    return balances.withColumn("fecha_calculo", F.lit(as_of))

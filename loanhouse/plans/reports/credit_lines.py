@@ -15,7 +15,7 @@ from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
 from loanhouse.plans.links import with_account
 from loanhouse.plans.portfolio.audit_log import limit_increases
-from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, is_pending, with_line_cents
+from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, charges_of, is_pending, with_line_cents
 from loanhouse.sources.book import LoanBook, is_live, is_reviewed
 
 DAYS_PER_YEAR = 360
@@ -63,9 +63,8 @@ def last_increases(book: LoanBook) -> DataFrame:
         .where(F.col("fecha_creacion").isNotNull())
         .selectExpr("cuenta", "id", "fecha_creacion AS at", "observaciones AS text", "1 AS raises")
     )
-    timeline = with_account(drawdowns, book, "left").drop("credito_id").unionByName(
-        increases, allowMissingColumns=True
-    )
+    drawdowns = with_account(drawdowns, book, "left").drop("credito_id")
+    timeline = drawdowns.unionByName(increases, allowMissingColumns=True)
     # Unknown times come before all increases, and an increase before a drawdown of the same moment.
     order = [F.asc_nulls_first("at"), F.asc_nulls_last("raises"), "id"]
     increase = F.when(F.col("raises") == 1, F.struct("at", "id", "text"))
@@ -87,10 +86,10 @@ def effective_rates(book: LoanBook) -> DataFrame:
 
     The rate is null unless more is scheduled than was paid out.
     """
-    concepts = codes.CAPITAL + codes.INTEREST + codes.INSURANCE
+    lines = charges_of(book, codes.CAPITAL + codes.INTEREST + codes.INSURANCE)
     # One entry per due date, so the calendar bounds the length of a schedule.
     schedules = (
-        with_line_cents(book.instalments, book, {"amount": F.col("monto")}, concepts)
+        with_line_cents(book.instalments, lines, {"amount": F.col("monto")})
         .where("amount > 0")
         .groupBy(*DRAWDOWN_KEY, "fecha_ven")
         .agg(F.count("*").alias("instalments"), sum_cents("amount").alias("amount"))

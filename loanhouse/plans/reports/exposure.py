@@ -39,7 +39,7 @@ def rollup(book: LoanBook, as_of: date) -> DataFrame:
         "capital_at_risk": total(F.when(F.col("amort_venc") > 0, F.col("saldo_capital"))),
     }
     return (
-        schedule.with_balances(loans, book, as_of)
+        schedule.with_balances(loans, book, as_of, ["saldo_capital", "capital_vencido"])
         .rollup("sucursal_id", "producto_id")
         .agg(level.alias("nivel"), *(value.alias(name) for name, value in measures.items()))
         .select("nivel", "sucursal_id", "producto_id", *measures)
@@ -56,7 +56,7 @@ def maturities(book: LoanBook, as_of: date) -> DataFrame:
     sums = [total(name).alias(name) for name in amounts]
     upcoming = book.instalments.where(F.col("fecha_ven") >= as_of)
     per_drawdown = (
-        schedule.with_line_cents(upcoming, book, amounts, codes.CAPITAL + codes.INTEREST)
+        schedule.with_line_cents(upcoming, schedule.charges_of(book, codes.CAPITAL + codes.INTEREST), amounts)
         .groupBy(*schedule.DRAWDOWN_KEY, month_start("fecha_ven").alias("inicio_mes"))
         .agg(*(total_of_cents(name).alias(name) for name in amounts))
     )
@@ -81,7 +81,7 @@ def concentration(book: LoanBook, as_of: date) -> DataFrame:
     exposure = F.col("exposure")
     loans = application_facts(book.loans.where(is_reviewed()), book, "persona_id").dropna()
     borrowers = materialize(
-        schedule.with_capital(loans, book, as_of)
+        schedule.with_balances(loans, book, as_of, ["saldo_capital"], due_dates=False)
         .groupBy("persona_id")
         .agg(F.count("*").alias("loans"), total("saldo_capital").alias("exposure"))
         .where(exposure > 0)

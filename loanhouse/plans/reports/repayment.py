@@ -13,6 +13,7 @@ from loanhouse.functions.money import MONEY_TOTAL, ratio, total, total_of_cents
 from loanhouse.operators.running import with_running
 from loanhouse.plans.links import application_facts
 from loanhouse.plans.portfolio.schedule import (
+    charges_of,
     fallen_due,
     is_late,
     is_paid,
@@ -29,9 +30,10 @@ BAD_AFTER_DAYS = 30
 def collections_by_week(book: LoanBook, as_of: date) -> DataFrame:
     """Capital and interest that fell due before ``as_of`` and was collected, per week and branch."""
     amounts = {"amount_due": F.col("monto"), "amount_paid": F.col("monto_pag")}
+    lines = charges_of(book, codes.CAPITAL + codes.INTEREST)
     on_time = is_paid() & (F.col("fecha_pago") <= F.col("fecha_ven"))
     return (
-        with_line_cents(fallen_due(book, as_of), book, amounts, codes.CAPITAL + codes.INTEREST, "left")
+        with_line_cents(fallen_due(book, as_of), lines, amounts, "left")
         # Before it meets its branch, a loan is down to one row per week.
         .groupBy("credito_id", week_start("fecha_ven").alias("inicio_semana"))
         .agg(
@@ -58,7 +60,7 @@ def statements(book: LoanBook, as_of: date) -> DataFrame:
     days_so_far = Window.partitionBy("credito_id").orderBy("fecha")
     balance = F.sum(F.col("charged") - F.col("paid")).over(days_so_far)
     return (
-        with_line_cents(instalments, book, amounts, how="left")
+        with_line_cents(instalments, book.charges, amounts, "left")
         .select("credito_id", *amounts, F.posexplode(days).alias("is_payment", "fecha"))
         .where(F.col("fecha") < as_of)
         .groupBy("credito_id", "fecha")
