@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse.functions.text import quoted
+from loanhouse.operators.sizes import input_bytes, is_small, shuffle_partitions
 
 CATALOG_BYTES = 4 << 20
 
@@ -25,14 +26,6 @@ _SAMPLE_BYTES = 1 << 30
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SIGHTINGS = 16
 
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` is computed from; huge if Spark cannot tell. Runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
 
 def broadcast_if_small(catalog: DataFrame) -> DataFrame:
     """Broadcast ``catalog`` if it comes from a few megabytes; otherwise leave the join to Spark."""
@@ -48,7 +41,7 @@ def lookup_join(
     may repeat its keys any number of times.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_small(lookup):
+    if is_small(lookup):
         return rows.join(lookup, keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(keys).distinct()
@@ -60,7 +53,7 @@ def fan_out_join(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join whose keys may be hot on either side."""
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_small(right):
+    if is_small(right):
         return left.join(right, keys, how)
     right = right.dropna(subset=keys)
     left_slices, right_slices = _slices_per_key(left, keys), _slices_per_key(right, keys)
@@ -87,9 +80,7 @@ def range_join(
     listed = ranges.where(F.col(low) <= F.col(high)).withColumn(
         "_magnitude", F.explode(F.sequence(magnitude(low), magnitude(high)))
     )
-    holds = (magnitude(value) == F.col("_magnitude")) & F.col(value).between(
-        F.col(low), F.col(high)
-    )
+    holds = (magnitude(value) == F.col("_magnitude")) & F.col(value).between(F.col(low), F.col(high))
     return rows.join(broadcast_if_small(listed), holds, how).drop("_magnitude")
 
 
@@ -112,13 +103,6 @@ def not_in(rows: DataFrame, others: DataFrame, key: str, within: str | None = No
     return unmatched.where(no_others | (~unknown & F.col(key).isNotNull())).select(rows.columns)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether all the input of ``rows`` is within the session's limit for broadcast joins."""
-    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", limit.lower()).groups()
-    return input_bytes(rows) <= int(number) * _BYTE_UNITS[unit]
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
@@ -129,11 +113,9 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A hot key holds more than one slice, so fewer are collected than there are slices. The sample
     only decides how the work is spread: no result depends on it.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return None
-    setting = rows.sparkSession.conf.get
-    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    slices = _SLICES_PER_PARTITION * int(initial or setting("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / (input_bytes(rows) + 1)))
     key = _key_hash(keys)
     counts = rows.selectExpr(f"{key} AS key").sample(fraction, 0).groupBy("key").count()

@@ -19,7 +19,7 @@ from loanhouse.functions.json_tokens import (
     token_kind,
     token_value,
 )
-from loanhouse.operators.joins import input_bytes
+from loanhouse.operators.sizes import input_bytes
 
 _ONE_TASK_BYTES = 32 << 20
 

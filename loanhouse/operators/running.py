@@ -12,8 +12,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanhouse.operators.sizes import input_bytes, shuffle_partitions
 from loanhouse.scratch import checkpoint, materialize
 
+_FEWEST_RANGES = 8
+_LEAST_BYTES_PER_RANGE = 256 << 10
+
 # monotonically_increasing_id() holds the position within the partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -31,9 +35,11 @@ def with_running(
     ``order`` must tell the rows of a key apart. Null values are skipped, and a sum of none is 0.
     """
     sums, maxima = sums or {}, maxima or {}
+    worthwhile = max(_FEWEST_RANGES, input_bytes(rows) // _LEAST_BYTES_PER_RANGE)
+    ranges = min(worthwhile, shuffle_partitions(rows.sparkSession))
     # The range bounds come from a sample, so they are fixed once, before anything relies on them.
     ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns(
+        rows.repartitionByRange(ranges, *keys, *order).withColumns(
             {**sums, **maxima, "_range": F.spark_partition_id(), "_all": F.lit(True)}
         )
     )
@@ -60,7 +66,9 @@ def with_running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumns({name: value.over(so_far) for name, value in aggregates.items()})
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    by_range = ranged.repartitionById(ranges, F.col("_range"))
+    local = by_range.withColumns({name: value.over(so_far) for name, value in aggregates.items()})
     carry = F.when(F.col("_carry_key") == F.struct(*keys), F.col("_carry"))
     zero = F.lit(0)
     return local.join(F.broadcast(carries), "_range", "left").select(

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from loanhouse.operators.conform import align
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.merge import upsert
+from loanhouse.operators.sizes import input_bytes
 from loanhouse.scratch import new_folder
 from loanhouse.session import no_rows
 from loanhouse.sources.files import NO_SUCCESS_FILE, Location
@@ -36,7 +37,7 @@ Marks = Mapping[str, Any]
 
 MAX_NAME_LENGTH = 256
 SMALL_FILE_BYTES = 8 << 20
-_LEAST_BYTES_PER_TASK = 1 << 20
+_TINY_BYTES = 1 << 20
 
 
 def table_name(name: str) -> str:
@@ -213,9 +214,11 @@ class Table:
         current = self.version()
         large = [name for name, size in current.files.items() if size > self._small_file_bytes]
         touched = {*_without(current.files, large), *self._files_holding(keys, current, large)}
-        # Never just one partition: Spark would then run the whole join in one task.
-        most_files = sum(current.files[name] for name in touched) // _LEAST_BYTES_PER_TASK + 2
-        files = self._write(rewrite(self._scan(current, touched).coalesce(most_files)), current)
+        stored = self._scan(current, touched)
+        # Packing files together also narrows the join that follows, so both sides must be tiny.
+        if input_bytes(stored) + input_bytes(keys) < _TINY_BYTES:
+            stored = stored.coalesce(2)
+        files = self._write(rewrite(stored), current)
         self._publish(current, {**_without(current.files, touched), **files}, marks)
 
     def _files_holding(self, keys: DataFrame, current: Version, files: Sequence[str]) -> list[str]:

@@ -109,6 +109,12 @@ def test_running_totals_equal_a_window(frame, configure, keys):
     assert tuples(found) == tuples(expected)
 
 
+def test_running_totals_of_one_key_are_shared_among_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    rows = spark.range(40_000).withColumn("k", F.lit(1))
+    assert largest_share(with_running(rows, ["k"], ["id"], sums={"sum": F.col("id")})) < 0.2
+
+
 def test_line_numbers_continue_across_partitions(frame):
     values = random.Random(4).sample(range(10_000), 700)
     numbered = with_line_numbers(frame("v int", *values), ["v"], "line")
