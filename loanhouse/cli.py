@@ -197,10 +197,22 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("query", help="Run a ready-made query over a Parquet book.")
     command.add_argument("name", choices=ready_made_queries(), metavar="name")
     command.add_argument("book", help="folder of source tables")
+    command.add_argument("--date", type=date.fromisoformat, help="report as of this date, YYYY-MM-DD")
     command.add_argument("--output", help="new Parquet folder; without one, print the first rows")
     return parser
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = ready_made_queries()[options.name]
+    if options.date and "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} takes no date")
+    rows = query(spark, options.book, **({"as_of": options.date} if options.date else {}))
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
@@ -213,12 +225,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     is_query = options.command == "query"
     settings = {} if is_query else json.loads(options.settings.read_text(encoding="utf-8"))
     spark = SparkSession.getActiveSession() or build_session(settings=settings.get("spark"))
-    if not is_query:
-        return options.run(Deployment(spark, settings), options) or 0
-
-    rows = ready_made_queries()[options.name](spark, options.book)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=40)
-    return 0
+    status = _query(spark, options) if is_query else options.run(Deployment(spark, settings), options)
+    return status or 0

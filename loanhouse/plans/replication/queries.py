@@ -83,7 +83,10 @@ APPLICATION_COLUMNS = """
 def replicate_configured_tables(
     spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
 ) -> DataFrame:
-    """Replicate `CONFIGURED_TABLES`, each by its own mode, and report how each one fared."""
+    """Replicate every table of the settings by its own mode, and report how each one fared.
+
+    One of the `CONFIGURED_TABLES` has no source and one is switched off; neither stops the others.
+    """
     outcomes = _replicator(spark, data_dir).replicate_all(table_specs(CONFIGURED_TABLES), as_of)
     columns = "tabla string, target_name string, status string, target_rows bigint"
     return small_frame(spark, outcomes, columns)
@@ -92,7 +95,10 @@ def replicate_configured_tables(
 def replicate_full_overwrite(
     spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
 ) -> DataFrame:
-    """Copy all detail lines twice over; the second copy replaces the first, shards included."""
+    """Copy the largest table whole into the warehouse, through JSON landing files.
+
+    The job runs twice, as after a rerun: the second copy replaces the first, shards included.
+    """
     replicator, spec = _replicator(spark, data_dir), _spec("crcronograma_det")
     replicator.replicate(spec, as_of)
     return replicator.replicate(spec, as_of).read()
@@ -101,14 +107,17 @@ def replicate_full_overwrite(
 def replicate_typed_columns(
     spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
 ) -> DataFrame:
-    """Copy the applications, which have a column of every type, into a table made for them."""
+    """Create a table from the applications' column types and copy them into it, values unchanged."""
     return _replicator(spark, data_dir).replicate(_spec("sosolicitudes"), as_of).read()
 
 
 def replicate_query_overwrite(
     spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
 ) -> DataFrame:
-    """Load `VALIDATED_LOANS` twice into an existing table that has other columns."""
+    """Replace an existing table with a query's result: the validated loans with their borrower.
+
+    The table keeps its own columns, which fill by name. A second run adds nothing.
+    """
     replicator = _replicator(spark, data_dir)
     spec = _spec("validados", mode=settings.REPLACE_FROM_QUERY, query=VALIDATED_LOANS)
     columns = """id bigint, sucursal_id bigint, zona string, persona_id bigint, cuenta string,
@@ -133,7 +142,7 @@ def replicate_incremental_upsert(
 
 
 def replicate_query_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a summary of `RECENT_PAYERS` current over three monthly runs."""
+    """Keep a summary of payments per loan current by merging a dated query, month after month."""
     replicator = _replicator(spark, data_dir)
     spec = _spec("pagos", mode=settings.MERGE_FROM_QUERY, query=RECENT_PAYERS, key="credito_id")
     for run_date in (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1)):
@@ -187,7 +196,10 @@ def conform_landed_applications(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def parameterized_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `SELECTED_APPLICATIONS` with plain parameters, an empty list, and quotes in a text."""
+    """Select applications with one SQL text and three sets of named parameters.
+
+    Parameters are values and never SQL: an empty list selects nothing, and quotes are characters.
+    """
     usual = {
         "branches": [1, 2, 2, 7],
         "except_product": 3,

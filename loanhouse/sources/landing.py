@@ -77,6 +77,8 @@ class LandingFolder:
         for batch in batches:
             if batch.count() == 0:
                 raise FileNotFoundError(f"No landing files in {batch.url}")
+            if (batch / "_temporary").exists():
+                raise FileNotFoundError(f"The landing of {batch.url} did not finish")
         return [batch.url for batch in batches]
 
 

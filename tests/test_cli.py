@@ -1,6 +1,7 @@
 """The command line, from a settings file to warehouse tables."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet
@@ -74,6 +75,11 @@ def test_queries_can_be_listed_and_written(spark, data_root, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(output), data_dir, LOAN_PAYMENT_SUMMARY)
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"\*\*`(\w+)`\*\*", text)) == set(ready_made_queries())
+
+
 def test_the_example_settings_are_valid_and_keep_passwords_out(spark, monkeypatch):
     # The password is made up for this test.
     monkeypatch.setenv("LOANS_DB_PASSWORD", "made-up")

@@ -99,6 +99,14 @@ def test_shards_stay_near_their_size(spark, tmp_path):
     assert full and all(45_000 < size < 55_000 for size in full) and last < 55_000
 
 
+def test_a_half_landed_batch_is_not_read(spark, tmp_path):
+    folder = LandingFolder(spark, str(tmp_path))
+    folder.write(spark.range(3), DAY)
+    (tmp_path / f"run_date={DAY}" / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        folder.lines(DAY)
+
+
 def test_unusual_source_types_survive_landing(spark, source, replicator):
     source["t"] = spark.sql(
         "SELECT 1Y a, 1.5F b, TIMESTAMP_NTZ '2024-03-10 02:30:00' c, array(1, NULL) d, map('k', 1) e"
