@@ -55,7 +55,9 @@ def changed_since(
     day: date, created: str = "fecha_creacion", modified: str = "fecha_modificacion"
 ) -> Column:
     """Whether a row was created or modified on ``day`` or later. Null times do not qualify."""
-    return (F.col(created) >= midnight(day)) | (F.col(modified) >= midnight(day))
+    # As text, the bound takes the type of each column: instant, timestamp without zone, or date.
+    start = f"{day} 00:00:00Z"
+    return (F.col(created) >= start) | (F.col(modified) >= start)
 
 
 def calendar_columns(day: Column) -> list[Column]:

@@ -35,7 +35,7 @@ _STANDARD_JSON = {
 def plain_record(line: Column, schema: T.StructType) -> Column:
     """The usual line, flat and with each value in its plainest form, as a struct; else null.
 
-    On such lines ``from_json`` has nothing to forgive, and it is several times faster than tokens.
+    On such lines ``from_json`` has nothing to forgive, and it is about twice as fast as tokens.
     """
     names = [re.escape(name) for name in schema.names]
     members = [f'"{name}": ?(?:{_plain_form(f.dataType)}|null)' for name, f in zip(names, schema)]

@@ -37,16 +37,22 @@ def upsert(
     incoming keys to be distinct can save that check with ``distinct_keys``.
     """
     keys = list(keys)
-    if not distinct_keys:
-        repeated = incoming.groupBy(keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-        clash = lookup_join(stored.select(keys), repeated, keys, "left_semi").first()
-        if clash is not None:
-            raise AmbiguousMatch(f"Several incoming rows match the stored key {clash.asDict()}")
-
+    repeats = not distinct_keys and _has_unmatched_repeats(stored, incoming, keys)
     packed = [*map(quoted, keys), "struct(*) AS _row"]
     old, new = stored.selectExpr(packed), incoming.selectExpr(packed).withColumnRenamed("_row", "_new")
     # Keys that repeat are known to match nothing, so one row of each is enough for this join.
-    offers = new if distinct_keys else new.dropDuplicates(keys)
+    offers = new.dropDuplicates(keys) if repeats else new
     updated = lookup_join(old, offers, keys, "left").selectExpr("coalesce(_new, _row) AS _row")
     added = lookup_join(new, old, keys, "left_anti").select("_new")
     return updated.union(added).select("_row.*")
+
+
+def _has_unmatched_repeats(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> bool:
+    """Whether ``incoming`` repeats a key. Raises `AmbiguousMatch` if such a key is stored."""
+    repeated = incoming.groupBy(keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    if repeated.isEmpty():
+        return False
+    clash = lookup_join(stored.select(keys), repeated, keys, "left_semi").first()
+    if clash is not None:
+        raise AmbiguousMatch(f"Several incoming rows match the stored key {clash.asDict()}")
+    return True

@@ -21,7 +21,8 @@ from loanhouse.functions.json_tokens import (
 )
 from loanhouse.operators.sizes import input_bytes
 
-_ONE_TASK_BYTES = 32 << 20
+_SMALL_FILE_BYTES = 32 << 20
+_BYTES_PER_TASK = 128 << 10
 
 
 def with_tokens(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -81,9 +82,10 @@ def record_fields(lines: DataFrame) -> DataFrame:
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:
     """Deal out the lines of one small file: a single task reads it, but parsing costs far more."""
-    if lines.isStreaming or input_bytes(lines) > _ONE_TASK_BYTES or len(lines.inputFiles()) != 1:
+    if lines.isStreaming or (size := input_bytes(lines)) > _SMALL_FILE_BYTES or len(lines.inputFiles()) != 1:
         return lines
-    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(size // _BYTES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+    return lines.repartition(tasks) if tasks > 1 else lines
 
 
 def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

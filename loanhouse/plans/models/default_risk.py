@@ -39,7 +39,7 @@ def risk_scores(book: LoanBook, train_before: date, score_before: date) -> DataF
     """Learn from loans contracted before ``train_before`` and score those up to ``score_before``.
 
     The model is a logistic regression on the application alone. ``defaulted`` is what really
-    happened to a scored loan, for judging the model; it never enters a score.
+    happened to a scored loan, for checking the model; it never enters a score.
     """
     features = _features()
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 12)

@@ -28,7 +28,7 @@ def forecast_collections(book: LoanBook, cut_off: date) -> DataFrame:
     Whether an open instalment is paid in a given week depends mostly on how far off its due date
     is and on how far behind its drawdown already is. The chances for each such situation are
     measured at earlier cut-offs whose weeks all ended before this one, so ``actual``, which is
-    there to judge the forecast, never influences it.
+    there to check the forecast, never influences it.
     """
     weeks = range(WEEKS)
     earlier = [cut_off - timedelta(weeks=WEEKS * (back + 1)) for back in range(_PERIODS_LEARNED)]

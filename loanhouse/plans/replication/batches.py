@@ -76,12 +76,12 @@ def replay_batches(
         records = materialize(_records(landed, schema, pending), partition_by="fecha_ejecucion")
         misfits = _bad_lines(records)
         repeating = _dates_with_repeats(records, key) - misfits.keys()
-        for alone, run in groupby(pending, key=lambda day: day in repeating and day):
+        for alone, run in groupby(pending, key=lambda day: day if day in repeating else None):
             for days in batched(run, batches_per_merge):
                 verdicts = {day: _MISFIT.format(misfits[day]) if day in misfits else APPLIED for day in days}
                 rows = _net_change(records, [day for day in days if day not in misfits], key)
                 try:
-                    target.upsert(rows, [key], _marks(verdicts), distinct_keys=not alone)
+                    target.upsert(rows, [key], _marks(verdicts), distinct_keys=alone is None)
                 except AmbiguousMatch as error:
                     log.warning("Batch %s rejected: %s", alone, error)
                     target.mark(_marks({alone: f"rejected: {error}"}))

@@ -32,6 +32,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from loanhouse.functions.dates import changed_since
 from loanhouse.plans.audits.landing import replica_differences
 from loanhouse.plans.portfolio.schedule import with_balances
 from loanhouse.plans.portfolio.sheet import balance_sheet
@@ -41,6 +42,11 @@ def test_the_allowance_reads_one_day_of_factors(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fecha_creacion.*LessThan\(fecha_creacion", plan)
 
 
+def test_an_incremental_extract_filters_at_the_scan(plan_of):
+    plan = plan_of(lambda book: book.instalments.where(changed_since(DAY)))
+    assert "PushedFilters: [Or(GreaterThanOrEqual(fecha_creacion" in plan
+
+
 def test_worklists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(worklists, DAY))
 

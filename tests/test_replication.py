@@ -72,11 +72,18 @@ def specs(**tables: dict) -> list[TableSpec]:
     return table_specs({"core": {"esquemas": {"s": tables}}})
 
 
-def test_the_look_back_includes_its_first_instant_and_no_null_time(frame, source, replicator):
-    edge = datetime(2024, 12, 30, tzinfo=UTC)
-    before = edge - timedelta(microseconds=1)
+@pytest.mark.parametrize(
+    "kind, edge, tick",
+    [
+        ("timestamp", datetime(2024, 12, 30, tzinfo=UTC), timedelta(microseconds=1)),
+        ("timestamp_ntz", datetime(2024, 12, 30), timedelta(microseconds=1)),
+        ("date", date(2024, 12, 30), timedelta(days=1)),
+    ],
+)
+def test_the_look_back_includes_its_start_and_no_null_time(frame, source, replicator, kind, edge, tick):
+    before = edge - tick
     rows = [(1, edge, None), (2, before, edge + timedelta(400)), (3, before, before), (4, None, None)]
-    source["t"] = frame("id int, made timestamp, edited timestamp", *rows)
+    source["t"] = frame(f"id int, made {kind}, edited {kind}", *rows)
     columns = {"columna_creacion": "made", "columna_modificacion": "edited"}
     (spec,) = specs(t={"modo": "actualizar", "pk": "id", "dias_delta": 2, **columns})
     assert tuples(replicator.replicate(spec, DAY).read().select("id")) == [(1,), (2,)]
