@@ -2,14 +2,16 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
 not so when one side was just aggregated by the join key: the most common join in this library.
-`lookup_join` and `fan_out_join` therefore measure the hot keys and salt them.
+The joins here therefore measure the hot keys and salt them.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,37 +34,57 @@ def broadcast_if_small(catalog: DataFrame) -> DataFrame:
     return F.broadcast(catalog) if input_bytes(catalog) <= CATALOG_BYTES else catalog
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with a ``lookup`` that has few rows per key.
+@dataclass(frozen=True)
+class Keyed:
+    """Rows that are joined on the same keys one or more times, and measured at most once.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For the last two, ``lookup``
-    may repeat its keys any number of times.
+    ``slices`` gives what `_slices_per_key` would, and is called only if a join is too large to
+    broadcast. A join works it out from its two sides, so no join runs just to be measured.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup):
-        return rows.join(lookup, keys, how)
-    if how in ("left_semi", "left_anti"):
-        lookup = lookup.select(keys).distinct()
-    return _salted_join(rows, lookup, keys, how, _slices_per_key(rows, keys))
-
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An ``inner`` or ``left`` join whose keys may be hot on either side."""
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(right):
-        return left.join(right, keys, how)
-    right = right.dropna(subset=keys)
-    left_slices, right_slices = _slices_per_key(left, keys), _slices_per_key(right, keys)
-    if how == "inner" or right_slices is None:
-        return _salted_join(left, right, keys, how, left_slices, right_slices)
-    # A left row that is copied to several slices must not count as unmatched in an empty one.
-    matched = _salted_join(left, right, keys, "inner", left_slices, right_slices)
-    unmatched = _salted_join(left, right.select(keys).distinct(), keys, "left_anti", left_slices)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    rows: DataFrame
+    keys: list[str]
+    slices: Callable[[], Column | None]
+
+    @classmethod
+    def by(cls, rows: DataFrame, on: str | Sequence[str]) -> Keyed:
+        keys = [on] if isinstance(on, str) else list(on)
+        return cls(rows, keys, cache(lambda: _slices_per_key(rows, keys)))
+
+    def lookup(self, other: DataFrame, how: str = "inner") -> Keyed:
+        """Join with ``other``, which has few rows per key.
+
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For the last two, ``other``
+        may repeat its keys any number of times.
+        """
+        if is_small(other):
+            return replace(self, rows=self.rows.join(other, self.keys, how))
+        if how in ("left_semi", "left_anti"):
+            other = other.select(self.keys).distinct()
+        return replace(self, rows=_salted_join(self.rows, other, self.keys, how, self.slices()))
+
+    def fan_out(self, other: DataFrame, how: str = "inner") -> Keyed:
+        """An ``inner`` or ``left`` join with ``other``, whose keys may be hot too."""
+        other = other.dropna(subset=self.keys)
+        theirs = _slices_per_key(other, self.keys)
+        if theirs is None:
+            return self.lookup(other, how)
+        ours = self.slices()
+        joined = _salted_join(self.rows, other, self.keys, "inner", ours, theirs)
+        if how == "left":
+            # A row that is copied to several slices must not count as unmatched in an empty one.
+            joined = joined.unionByName(self.lookup(other, "left_anti").rows, allowMissingColumns=True)
+        return Keyed(joined, self.keys, lambda: theirs if ours is None else F.greatest(ours, theirs))
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A single `Keyed.lookup`: the keys of ``rows`` may be hot."""
+    return Keyed.by(rows, on).lookup(lookup, how).rows
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A single `Keyed.fan_out`: the keys of either side may be hot."""
+    return Keyed.by(left, on).fan_out(right, how).rows
 
 
 def range_join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanhouse import codes
 from loanhouse.functions.dates import utc_day
 from loanhouse.functions.parsing import read_day_month_year, read_double
-from loanhouse.operators.joins import fan_out_join
+from loanhouse.operators.joins import Keyed
 from loanhouse.sources.book import LoanBook
 
 
@@ -45,8 +45,8 @@ def with_limit_increases(accounts: DataFrame, book: LoanBook) -> DataFrame:
     )
 
 
-def with_date_entries(rows: DataFrame, book: LoanBook) -> DataFrame:
-    """Add the new (``nueva``) and former (``anterior``) contract dates logged for each account.
+def with_date_entries(accounts: Keyed, book: LoanBook) -> Keyed:
+    """Add the new (``nueva``) and former (``anterior``) contract dates logged for each ``cuenta``.
 
     The log does not say which entries belong together, so a row is repeated for each combination of
     a new and a former date, identified by ``nueva_id`` and ``anterior_id``.
@@ -56,8 +56,8 @@ def with_date_entries(rows: DataFrame, book: LoanBook) -> DataFrame:
         entries = book.log_entries(code).selectExpr(
             "dato AS cuenta", f"id AS {side}_id", f"observaciones AS {side}"
         )
-        rows = fan_out_join(rows, entries, "cuenta", "left")
-    return rows
+        accounts = accounts.fan_out(entries, "left")
+    return accounts
 
 
 def apply_date_entries(loans: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanhouse.operators.joins import Keyed
 from loanhouse.plans import CLOSE_DATE, OPENING_DATE
 from loanhouse.plans.portfolio import attributes, audit_log, schedule, sheet, stored_balances
 from loanhouse.plans.portfolio.export import export_accounts
@@ -77,8 +78,8 @@ def typed_loan_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_contract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's dates after logged changes; ``invalid`` marks an unreadable former date."""
     book = LoanBook.from_parquet(spark, data_dir)
-    loans = book.loans.selectExpr("id AS credito_id", "cuenta", "fecha_contrato")
-    return audit_log.apply_date_entries(audit_log.with_date_entries(loans, book)).selectExpr(
+    loans = Keyed.by(book.loans.selectExpr("id AS credito_id", "cuenta", "fecha_contrato"), "cuenta")
+    return audit_log.apply_date_entries(audit_log.with_date_entries(loans, book).rows).selectExpr(
         "credito_id",
         "nueva_id",
         "anterior_id",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanhouse.operators.conform import align
-from loanhouse.operators.joins import lookup_join
+from loanhouse.operators.joins import Keyed, lookup_join
 from loanhouse.operators.merge import upsert
 from loanhouse.operators.sizes import input_bytes
 from loanhouse.scratch import new_folder
@@ -172,8 +172,9 @@ class Table:
         """Replace the rows that have one of the given ``keys`` by what ``change`` makes of them."""
 
         def revised(stored: DataFrame) -> DataFrame:
-            changed = change(lookup_join(stored, keys, keys.columns, "left_semi"))
-            return lookup_join(stored, keys, keys.columns, "left_anti").unionByName(changed)
+            keyed = Keyed.by(stored, keys.columns)
+            kept, old = (keyed.lookup(keys, how).rows for how in ("left_anti", "left_semi"))
+            return kept.unionByName(change(old))
 
         self._rewrite_files(keys, revised, marks)
 

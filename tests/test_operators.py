@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanhouse.operators.graph import connected_components, trace_roots
-from loanhouse.operators.joins import broadcast_if_small, fan_out_join, lookup_join, not_in, range_join
+from loanhouse.operators.joins import Keyed, broadcast_if_small, fan_out_join, lookup_join, not_in, range_join
 from loanhouse.operators.merge import AmbiguousMatch, latest_per_key, upsert
 from loanhouse.operators.running import with_line_numbers, with_running
 from tests.compare import tuples
@@ -48,6 +48,14 @@ def test_a_hot_key_is_shared_among_tasks(spark, configure):
     assert largest_share(fan_out_join(lookup, rows, "k", "left")) < 0.07
 
 
+def test_a_key_that_one_join_makes_hot_is_spread_in_the_next(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    keys = spark.range(60_000).toDF("k")
+    hot = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    joined = Keyed.by(keys, "k").fan_out(hot).lookup(keys.groupBy("k").count()).rows
+    assert joined.count() == 60_000 and largest_share(joined) < 0.07
+
+
 def test_exact_copies_are_shared_among_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     copies = spark.range(0, 60_000, 1, 60).selectExpr("if(id % 3 = 0, 0, id) AS k")
