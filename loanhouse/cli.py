@@ -11,7 +11,7 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 from string import Template
 from typing import Any
@@ -32,6 +32,8 @@ from loanhouse.sources.book import LoanBook, source_schema
 from loanhouse.sources.landing import SHARD_BYTES, LandingZone
 from loanhouse.sources.systems import JdbcSource, ParquetSource, SourceSystem
 from loanhouse.sources.warehouse import Warehouse
+from loanhouse.streaming.increments import catch_up
+from loanhouse.streaming.jobs import STREAMS, stream_writer
 
 QUERY_PACKAGES = (
     "loanhouse.plans.replication",
@@ -135,10 +137,25 @@ def _replay(site: Deployment, options: argparse.Namespace) -> None:
         print(day, verdict)
 
 
+def _archive(site: Deployment, options: argparse.Namespace) -> None:
+    """Keep the lines that landed on the date in the book, for the landing audits and streams."""
+    for spec in [site.spec(table) for table in options.tables] or site.specs:
+        if options.date in site.replicator.landed(spec).run_dates():
+            site.replicator.archive(spec, [options.date], site.settings["book"])
+            print(spec.table, "archived")
+
+
+def _stream(site: Deployment, options: argparse.Namespace) -> None:
+    """Bring a stream's tables up to date with the files that have arrived in the book, then stop."""
+    arriving = LoanBook.from_parquet(site.spark, site.settings["book"], streaming=True)
+    writer = stream_writer(options.name, arriving, site.book, partial(site.jobs.table, site.warehouse))
+    catch_up(writer, f"{site.warehouse.root}/stream-progress/{options.name}")
+
+
 def _load_sql(site: Deployment, options: argparse.Namespace) -> None:
     """Replace a table with the result of a dated SQL file, unless that is empty."""
     target = site.jobs.table(site.warehouse, options.target)
-    load_sql_file(site.source(options.connection), options.sql_file, target, options.date)
+    load_sql_file(site.source(options.connection), options.sql_file, target, options.date, options.formats)
 
 
 def _daily_close(site: Deployment, options: argparse.Namespace) -> None:
@@ -168,10 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanhouse")
     commands = parser.add_subparsers(required=True, dest="command")
 
-    def job(name: str, run: Callable) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, *, dated: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--settings", type=Path, required=True, help="JSON settings file")
-        command.add_argument("--date", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
+        if dated:
+            command.add_argument("--date", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
         command.set_defaults(run=run)
         return command
 
@@ -182,7 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     command = job("replay", _replay)
     command.add_argument("table")
     command.add_argument("target", help="[dataset.]table")
+    command = job("archive", _archive)
+    command.add_argument("tables", nargs="*", help="by default, all configured tables")
+    command = job("stream", _stream, dated=False)
+    command.add_argument("name", choices=STREAMS)
     command = job("load-sql", _load_sql)
+    command.add_argument(
+        "--time-format", dest="formats", action="append", default=[], help="besides ISO, such as dd/MM/yyyy"
+    )
     command.add_argument("connection")
     command.add_argument("sql_file", type=Path)
     command.add_argument("target", help="[dataset.]table")

@@ -12,6 +12,7 @@ INSURANCE = (230,)
 # Instalment states.
 PAID = "PAG"
 PENDING = "PEND"
+CANCELLED = "CAN"
 
 # Drawdown states: the id of a cancelled one and the catalog code of an active one.
 DRAWDOWN_CANCELLED = 0

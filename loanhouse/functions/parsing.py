@@ -6,10 +6,14 @@ every cast here sits behind a pattern that states the accepted form.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from loanhouse.functions.dates import utc_wall_clock
+
 NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 YEAR = r"(?!0000)[0-9]{4}"
 ISO_DAY = YEAR + r"-[0-9]{2}-[0-9]{2}"
@@ -85,3 +89,13 @@ def read_wall_clock(text: Column) -> Column:
     """The day and clock time as written in what `read_instant` accepts, ignoring the offset."""
     written = matches(text, f"{ISO_DAY}(?:[T ]{CLOCK}{OFFSET}?)?")
     return F.when(written, text.try_cast("timestamp_ntz"))
+
+
+def as_iso_time(text: Column, formats: Sequence[str]) -> Column:
+    """``text`` rewritten in ISO form by the first of ``formats`` that it has; other text stays.
+
+    Formats are Spark datetime patterns without a zone, such as ``dd/MM/yyyy HH:mm``.
+    """
+    # The added offset keeps the session's zone, and the hours that it skips, out of the result.
+    instants = (F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{form} Z")) for form in formats)
+    return F.coalesce(*(utc_wall_clock(instant).cast("string") for instant in instants), text)

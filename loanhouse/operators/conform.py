@@ -55,7 +55,12 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def conform(
-    rows: DataFrame, schema: T.StructType, *, strict: bool = True, keep: Sequence[str] = ()
+    rows: DataFrame,
+    schema: T.StructType,
+    *,
+    strict: bool = True,
+    keep: Sequence[str] = (),
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Like `align`, for loosely typed rows whose values need reading rather than casting.
 
@@ -65,14 +70,15 @@ def conform(
     overflow, a non-number in a decimal column or an unknown word in a boolean one.
 
     A strict run fails on a refused value. Otherwise the value is null and the added column
-    ``refused`` is true. The columns in ``keep`` are passed through, ahead of the others.
+    ``refused`` is true. The columns in ``keep`` are passed through, ahead of the others. Times
+    are read in ISO form and in any of the further ``time_formats``; see `parsing.as_iso_time`.
     """
     sources = {field.name.lower(): field for field in rows.schema}
     columns, refusals = [], []
     for field in schema:
         found = sources.get(field.name.lower())
         source = F.col(quoted(found.name)) if found else F.lit(None).cast(field.dataType)
-        value, refused = _coerce(source, (found or field).dataType, field.dataType)
+        value, refused = _coerce(source, (found or field).dataType, field.dataType, time_formats)
         if refused is not None:
             refusals.append(refused)
             if strict:
@@ -86,7 +92,9 @@ def conform(
     return rows.select(*keep, *columns).toDF(*names)
 
 
-def _coerce(value: Column, source: T.DataType, target: T.DataType) -> tuple[Column, Column | None]:
+def _coerce(
+    value: Column, source: T.DataType, target: T.DataType, time_formats: Sequence[str]
+) -> tuple[Column, Column | None]:
     """``value`` as ``target``, and the condition under which it is refused, if there is one."""
     if isinstance(target, T.StringType):
         return without_null_tokens(_as_text(value, source)), None
@@ -109,9 +117,9 @@ def _coerce(value: Column, source: T.DataType, target: T.DataType) -> tuple[Colu
         case T.BooleanType():
             result, must_read = parsing.read_boolean(text), given
         case T.TimestampType():
-            return parsing.read_instant(text), None
+            return parsing.read_instant(parsing.as_iso_time(text, time_formats)), None
         case T.TimestampNTZType() | T.DateType():
-            return parsing.read_wall_clock(text).cast(target), None
+            return parsing.read_wall_clock(parsing.as_iso_time(text, time_formats)).cast(target), None
         case _:
             return value.cast(target), None
     return result, must_read & result.isNull()

@@ -102,6 +102,36 @@ judged AS (
 SELECT credito_id, cuenta, reason, if(reason = 'multiplied', copies, 0) AS sheet_rows
 FROM judged WHERE reason IS NOT NULL"""
 
+BALANCE_SHEET_BRIDGE = f"""
+WITH traced AS (
+    SELECT l.monto - l.monto_pag AS owed, i.id AS instalment, c.id AS loan, e.reason,
+           if(c.id IS NULL, 0, coalesce(e.sheet_rows, 1)) AS sheet_rows,
+           (SELECT count(*) FROM crdisposiciones d WHERE d.estatus <> 0
+            AND d.credito_id = i.credito_id AND d.no_disposicion = i.no_disposicion) AS copies
+    FROM crcronograma_det l
+    LEFT JOIN crcronograma i ON i.id = l.cronograma_id
+    LEFT JOIN crcreditos c ON c.id = i.credito_id
+    LEFT JOIN ({BALANCE_SHEET_EXCLUSIONS}) e ON e.credito_id = c.id
+    WHERE l.ncconceptos_id = 47 AND l.monto <> l.monto_pag)
+SELECT CASE WHEN instalment IS NULL THEN 'no_instalment' WHEN copies = 0 THEN 'no_live_drawdown'
+            WHEN loan IS NULL THEN 'no_loan' WHEN reason IS NOT NULL THEN reason
+            WHEN copies > 1 THEN 'repeated_drawdown' ELSE 'reported' END AS cause,
+       count(*) AS lines, sum(owed) AS ledger_capital,
+       sum(owed::DECIMAL(38, 2) * copies * sheet_rows) AS sheet_capital,
+       sheet_capital - ledger_capital AS difference
+FROM traced GROUP BY cause"""
+
+INSTALMENT_STATE_RECONCILIATION = """
+SELECT id AS cronograma_id, credito_id, no_disposicion, estatus, owed,
+       CASE WHEN estatus IS NULL OR estatus NOT IN ('PAG', 'PEND', 'CAN') THEN 'unknown_state'
+            WHEN estatus = 'PAG' AND owed > 0 THEN 'paid_but_owing'
+            WHEN estatus = 'CAN' AND owed > 0 THEN 'cancelled_but_owing'
+            WHEN estatus = 'PEND' AND owed <= 0 THEN 'pending_but_settled' END AS problem
+FROM (SELECT *, (SELECT coalesce(sum(monto - monto_pag), 0) FROM crcronograma_det l
+                 WHERE l.cronograma_id = i.id AND ncconceptos_id IN (47, 48, 49)) AS owed
+      FROM crcronograma i)
+WHERE problem IS NOT NULL"""
+
 REFERENTIAL_ORPHANS = """
 SELECT 'crcreditos' AS tabla, c.id, if(solicitud_id IS NULL, 'null_key', 'no_parent') AS problem
 FROM crcreditos c ANTI JOIN sosolicitudes p ON p.id = solicitud_id

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
-from loanhouse.functions.money import MONEY_TOTAL, or_zero, total_of_cents
+from loanhouse.functions.money import MONEY_TOTAL, from_cents, or_zero, total_of_cents
 from loanhouse.operators.joins import lookup_join
 from loanhouse.plans.portfolio.schedule import (
     DRAWDOWN_KEY,
     charges_of,
     is_overdue,
+    is_paid,
+    is_pending,
+    is_unsettled,
     on_live_drawdowns,
+    owed,
     with_line_cents,
 )
 from loanhouse.plans.portfolio.sheet import days_overdue
@@ -114,3 +118,25 @@ def principal_mismatches(book: LoanBook) -> DataFrame:
         )
         .where("NOT difference <=> 0")
     )
+
+
+def state_mismatches(book: LoanBook) -> DataFrame:
+    """Instalments whose state contradicts the capital and interest that they still owe.
+
+    The sheet counts paid and overdue instalments by their state but takes balances from their lines,
+    so each of these makes the two disagree. A state is ``unknown`` unless it is spelled exactly.
+    """
+    state, owing = F.col("estatus"), F.col("owed") > 0
+    problem = (
+        F.when(is_paid(), F.when(owing, "paid_but_owing"))
+        .when(is_pending(), F.when(~owing, "pending_but_settled"))
+        .when(state == codes.CANCELLED, F.when(owing, "cancelled_but_owing"))
+        .otherwise("unknown_state")
+    )
+    lines = charges_of(book, codes.CAPITAL + codes.INTEREST).where(is_unsettled())
+    return (
+        with_line_cents(book.instalments, lines, {"owed": owed()}, "left")
+        .withColumn("owed", or_zero(from_cents(F.col("owed"))))
+        .select(F.col("id").alias("cronograma_id"), *DRAWDOWN_KEY, state, "owed", problem.alias("problem"))
+        .dropna(subset="problem")
+    )

@@ -38,6 +38,11 @@ def balance_sheet_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.sheet_exclusions(LoanBook.from_parquet(spark, data_dir))
 
 
+def balance_sheet_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the capital owed on detail lines becomes the sheet's: what each cause loses or repeats."""
+    return sheet.capital_bridge(LoanBook.from_parquet(spark, data_dir))
+
+
 def referential_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the loan book whose parent is missing."""
     return integrity.orphans(LoanBook.from_parquet(spark, data_dir))
@@ -60,6 +65,11 @@ def drawdown_principal_reconciliation(spark: SparkSession, data_dir: str) -> Dat
     return integrity.principal_mismatches(LoanBook.from_parquet(spark, data_dir))
 
 
+def instalment_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments whose state is unknown or contradicts what their lines still owe."""
+    return integrity.state_mismatches(LoanBook.from_parquet(spark, data_dir))
+
+
 def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late audit log rows incremental replication would lose, per days of look-back."""
     return landing.look_back_needed(LoanBook.from_parquet(spark, data_dir).log)

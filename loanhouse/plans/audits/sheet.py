@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
+from loanhouse.functions.money import MONEY_TOTAL, cents, sum_cents, total, total_of_cents
 from loanhouse.functions.parsing import read_day_month_year
 from loanhouse.operators.joins import fan_out_join, lookup_join
 from loanhouse.plans.portfolio.audit_log import increase_amount, limit_increases
+from loanhouse.plans.portfolio.schedule import DRAWDOWN_KEY, charges_of, is_unsettled, live_copies, owed
 from loanhouse.sources.book import LoanBook, is_reviewed
 
 
@@ -40,6 +42,52 @@ def sheet_exclusions(book: LoanBook) -> DataFrame:
 
     The rows are counted, not produced, so this is safe to run when the sheet itself would explode.
     """
+    return _rows_in_sheet(book).dropna(subset="reason")
+
+
+def capital_bridge(book: LoanBook) -> DataFrame:
+    """Account for every cent between the capital that detail lines owe and that in the sheet.
+
+    Each line that owes capital falls under the first ``cause`` that loses or repeats it on its way to
+    the sheet, or else under ``reported``. So ``ledger_capital`` adds up to what all lines owe, and
+    ``sheet_capital`` to the sheet's ``saldo_capital``.
+    """
+    cause, copies = F.col("cause"), F.coalesce("copies", F.lit(0))
+    lines = F.sum("lines").alias("lines")
+    sums = [lines, *(total(name).alias(name) for name in ("ledger_capital", "sheet_capital"))]
+    per_drawdown = (
+        charges_of(book, codes.CAPITAL)
+        .where(is_unsettled())
+        .groupBy("cronograma_id")
+        .agg(F.count("*").alias("lines"), sum_cents(cents(owed())).alias("owed"))
+        .join(book.instalments, F.col("cronograma_id") == F.col("id"), "left")
+        .groupBy(*DRAWDOWN_KEY, F.when(F.col("id").isNull(), "no_instalment").alias("cause"))
+        .agg(lines, total_of_cents("owed").alias("ledger_capital"))
+    )
+    per_loan = (
+        per_drawdown.join(live_copies(book), DRAWDOWN_KEY, "left")
+        .withColumn("cause", F.coalesce(cause, F.when(copies == 0, "no_live_drawdown")))
+        .withColumn("sheet_capital", F.col("ledger_capital") * copies)
+        .groupBy("credito_id", cause, (copies > 1).alias("repeated"))
+        .agg(*sums)
+    )
+    loan_cause = (
+        F.when(F.col("sheet_rows").isNull(), "no_loan")
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("repeated"), "repeated_drawdown")
+        .otherwise("reported")
+    )
+    return (
+        per_loan.join(_rows_in_sheet(book), "credito_id", "left")
+        .withColumn("sheet_capital", F.col("sheet_capital") * F.col("sheet_rows"))
+        .groupBy(F.coalesce(cause, loan_cause).alias("cause"))
+        .agg(*sums)
+        .withColumn("difference", F.expr("sheet_capital - ledger_capital").cast(MONEY_TOTAL))
+    )
+
+
+def _rows_in_sheet(book: LoanBook) -> DataFrame:
+    """Every loan's ``sheet_rows``, and the ``reason`` if it has not exactly one."""
     date_codes = (codes.NEW_CONTRACT_DATE, codes.FORMER_CONTRACT_DATE)
     new_dates, former_dates = (F.greatest(F.count_if(F.col("clave") == c), F.lit(1)) for c in date_codes)
     states = F.count_if(F.col("clave").isNull())
@@ -73,7 +121,6 @@ def sheet_exclusions(book: LoanBook) -> DataFrame:
             F.col("id").alias("credito_id"),
             "cuenta",
             reason.alias("reason"),
-            F.when(reason == "multiplied", F.col("rows")).otherwise(0).alias("sheet_rows"),
+            F.when(reason != "multiplied", 0).otherwise(F.col("rows")).alias("sheet_rows"),
         )
-        .dropna(subset="reason")
     )

@@ -103,11 +103,15 @@ def with_line_cents(
     return instalments.join(sums, "id", how)
 
 
+def live_copies(book: LoanBook) -> DataFrame:
+    """Each live drawdown once, with the number of ``copies`` in which it is stored."""
+    return book.drawdowns.where(is_live()).groupBy(DRAWDOWN_KEY).agg(F.count("*").alias("copies"))
+
+
 def on_live_drawdowns(per_drawdown: DataFrame, book: LoanBook, amounts: Sequence[str]) -> DataFrame:
     """Keep the totals of live drawdowns. One that is stored twice counts its ``amounts`` twice."""
-    live = book.drawdowns.where(is_live()).groupBy(DRAWDOWN_KEY).agg(F.count("*").alias("copies"))
     counted = {name: F.col(name) * F.col("copies") for name in amounts}
-    return per_drawdown.join(live, DRAWDOWN_KEY).withColumns(counted).drop("copies")
+    return per_drawdown.join(live_copies(book), DRAWDOWN_KEY).withColumns(counted).drop("copies")
 
 
 def with_balances(

@@ -215,3 +215,12 @@ JOIN sosolicitudes
   ON list_contains(branches, sucursal_id) AND producto_id <> except_product
  AND ingreso_mensual >= min_income AND NOT isnan(ingreso_mensual)
  AND hora_visita >= visit_from AND {utc_day("fecha_creacion")} < run_date"""
+
+ARCHIVE_LANDED_BATCHES = """
+SELECT tabla, DATE '2025-01-01' AS fecha_ejecucion, count(*) AS line_count,
+       0 AS broken_lines, 0 AS keyless_lines, 0 AS repeated_keys, true AS clean
+FROM (SELECT 'crcreditos' AS tabla FROM crcreditos
+      UNION ALL
+      SELECT 'crcronograma' FROM crcronograma
+      WHERE greatest(fecha_creacion, fecha_modificacion) >= TIMESTAMPTZ '2024-12-31 00:00:00Z')
+GROUP BY tabla"""

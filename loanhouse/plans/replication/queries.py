@@ -15,6 +15,7 @@ from loanhouse.functions.dates import days_from, midnight
 from loanhouse.operators.conform import conform, warehouse_schema
 from loanhouse.operators.records import text_records, typed_records
 from loanhouse.plans import CLOSE_DATE
+from loanhouse.plans.audits.landing import validate_batches
 from loanhouse.plans.replication import settings
 from loanhouse.plans.replication.batches import load_batches, read_batches, replay_batches
 from loanhouse.plans.replication.extracts import load_sql_file
@@ -162,6 +163,15 @@ def export_landing_backfill(
     return replicator.landed(spec).read(schema, *week, dated=True)
 
 
+def archive_landed_batches(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+    """Land all loans and the changed instalments, archive their lines, and validate the archive."""
+    replicator, archive = _replicator(spark, data_dir), new_folder(spark, "book")
+    for spec in (_spec("crcreditos"), _spec("crcronograma", mode=settings.MERGE_CHANGES, key="id")):
+        replicator.extract(spec, as_of)
+        replicator.archive(spec, [as_of], archive)
+    return validate_batches(LoanBook.from_parquet(spark, archive).table("landing_lines")).drop("shards")
+
+
 def load_landing_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every archived batch of instalments, rejecting whole those with a bad line."""
     landed, schema = _restored(spark, data_dir, "crcronograma"), source_schema("crcronograma")

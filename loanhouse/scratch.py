@@ -34,7 +34,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, in their present partitions and order."""
-    shared_folder(rows.sparkSession)
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        # The session was given the setting after its context had started.
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

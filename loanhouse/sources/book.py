@@ -106,17 +106,19 @@ class LoanBook:
         self._coded_entries = cache(self._read_coded_entries)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> LoanBook:
+    def from_parquet(cls, spark: SparkSession, folder: str, *, streaming: bool = False) -> LoanBook:
         """The book stored as ``<folder>/<table>.parquet``, one for each entry of `COLUMNS`.
 
-        A table may be one file or a folder, which may be partitioned by any of its columns.
+        A table may be one file or a folder, which may be partitioned by any of its columns. With
+        ``streaming`` it must be a folder, and is read as a stream of the files that arrive there.
         """
 
         @cache
         def read(name: str) -> DataFrame:
             if name in STACKED_IN:
                 return read(STACKED_IN[name]).where(f"tabla = '{name}'").drop("tabla")
-            stored = spark.read.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
+            reader = spark.readStream if streaming else spark.read
+            stored = reader.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
             return align(stored, source_schema(name))
 
         return cls(read)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanhouse.operators.joins import lookup_join
+from loanhouse.scratch import materialize
 from loanhouse.sources.files import Location
 from loanhouse.sources.warehouse import folder_name
 
@@ -35,9 +37,15 @@ class LandingFolder:
         names = self.location.names(f"{_RUN_FOLDER}*")
         return sorted(date.fromisoformat(name.removeprefix(_RUN_FOLDER)) for name in names)
 
-    def write(self, rows: DataFrame, run_date: date) -> None:
-        """Land ``rows`` in place of any earlier shards of the date. No rows give an empty file."""
-        write_json_shards(rows, self._batch(run_date).url, self.shard_bytes)
+    def write(self, rows: DataFrame, run_date: date, *, size_like_last: bool = False) -> None:
+        """Land ``rows`` in place of any earlier shards of the date. No rows give an empty file.
+
+        Sizing shards by the first rows of a join or an aggregate would compute it twice. With
+        ``size_like_last``, the lines of the newest batch are measured instead, if there are any.
+        """
+        newest = self.run_dates()[-1:] if size_like_last else []
+        line_bytes = _mean_line_bytes(self._text([self._batch(*newest).url])) if newest else None
+        write_json_shards(rows, self._batch(run_date).url, self.shard_bytes, line_bytes)
 
     def read(self, schema: StructType, *run_dates: date, dated: bool = False) -> DataFrame:
         """Batches under ``schema``; with ``dated``, each row after its ``fecha_ejecucion``.
@@ -50,8 +58,37 @@ class LandingFolder:
 
     def lines(self, *run_dates: date) -> DataFrame:
         """The raw lines of batches, blank ones included: ``fecha_ejecucion`` and ``linea``."""
-        text = self.spark.read.text(self._urls(run_dates), lineSep="\n", recursiveFileLookup=True)
-        return text.select(_run_date_of_file(), F.col("value").alias("linea"))
+        return self._text(self._urls(run_dates)).select(_run_date_of_file(), F.col("value").alias("linea"))
+
+    def numbered_lines(self, *run_dates: date) -> DataFrame:
+        """The raw `lines`, each after its place in the `LANDING_ORDER`.
+
+        The files of a batch that hold lines are numbered from 0, and their lines from 1. A large file
+        is read in several blocks at once, and their line counts tell each block where it starts.
+        """
+        block = ["file_path", "file_block_start"]
+        lines = materialize(
+            self._text(self._urls(run_dates)).select(
+                _run_date_of_file(),
+                *(f"_metadata.{name}" for name in block),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").alias("linea"),
+            )
+        )
+        # Both windows see one row per block. Shorter names come first, so shard 2 precedes shard 10.
+        by_name = Window.partitionBy("fecha_ejecucion").orderBy(F.length("file_path"), "file_path")
+        so_far = Window.partitionBy("fecha_ejecucion", "file_path").orderBy("file_block_start")
+        blocks = materialize(
+            lines.groupBy("fecha_ejecucion", *block)
+            .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+            .select(
+                *block,
+                (F.dense_rank().over(by_name) - 1).cast("long").alias("fragmento"),
+                (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift"),
+            )
+        )
+        numbered = lookup_join(lines, blocks, block).withColumn("no_linea", F.expr("position + shift"))
+        return numbered.select(*LANDING_ORDER, "linea")
 
     def restore(self, archived: DataFrame) -> None:
         """Fill a new folder from the archive of landed lines, one file per date and shard.
@@ -72,6 +109,9 @@ class LandingFolder:
     def _batch(self, run_date: date) -> Location:
         return self.location / f"{_RUN_FOLDER}{run_date}"
 
+    def _text(self, urls: list[str]) -> DataFrame:
+        return self.spark.read.text(urls, lineSep="\n", recursiveFileLookup=True)
+
     def _urls(self, run_dates: Sequence[date]) -> list[str]:
         batches = [self._batch(run_date) for run_date in run_dates]
         for batch in batches:
@@ -95,15 +135,17 @@ class LandingZone:
         return LandingFolder(self.spark, path, self.shard_bytes)
 
 
-def write_json_shards(rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
+def write_json_shards(
+    rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES, line_bytes: float | None = None
+) -> None:
     """Replace ``path`` with ``rows`` as JSON lines, in files of at most about ``shard_bytes``.
 
-    Spark limits files by rows, so the width of the first rows decides how many go in a file.
+    Spark limits files by rows, so ``line_bytes`` decides how many go in a file. By default, that is
+    the mean width of the first rows.
     """
     options = {**_JSON_FORMAT, "ignoreNullFields": "false"}
-    line_bytes = F.octet_length(F.to_json(F.struct("*"), options)) + 1
-    widths = [width for (width,) in rows.select(line_bytes).take(_ROWS_MEASURED)]
-    rows_per_shard = max(1, shard_bytes * len(widths) // max(1, sum(widths)))
+    line_bytes = line_bytes or _mean_line_bytes(rows.select(F.to_json(F.struct("*"), options).alias("value")))
+    rows_per_shard = max(1, int(shard_bytes / (line_bytes or 1)))
     rows.write.options(**options, maxRecordsPerFile=rows_per_shard).json(path, mode="overwrite")
 
 
@@ -112,6 +154,12 @@ def read_json_shards(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).options(**_JSON_FORMAT, mode="FAILFAST").json(path)
 
 
+def _mean_line_bytes(text: DataFrame) -> float | None:
+    """The mean size of the first lines in the column ``value``, line ends included; ``None`` if empty."""
+    widths = [width for (width,) in text.select(F.octet_length("value") + 1).take(_ROWS_MEASURED)]
+    return sum(widths) / len(widths) if widths else None
+
+
 def _run_date_of_file() -> Column:
     after_prefix = F.substring_index("_metadata.file_path", _RUN_FOLDER, -1)
     return F.substring_index(after_prefix, "/", 1).cast("date").alias("fecha_ejecucion")

@@ -9,7 +9,8 @@ import pytest
 
 from loanhouse.cli import Deployment, main, ready_made_queries
 from loanhouse.plans.portfolio.expected_sql import FINAL_BALANCE_SHEET, LOAN_PAYMENT_SUMMARY, part
-from loanhouse.sources.book import COLUMNS, STACKED_IN
+from loanhouse.sources.book import COLUMNS, STACKED_IN, LoanBook
+from loanhouse.streaming.jobs import STREAMS, stream_writer
 from tests.compare import assert_matches_sql, run_sql
 
 # How the source system itself names the columns of these catalogs.
@@ -23,11 +24,11 @@ OWN_COLUMNS = {
 
 @pytest.fixture
 def command(spark, tmp_path, warehouse):
-    def run(settings: dict, *arguments: str) -> int:
+    def run(settings: dict, *arguments: str, day: str | None = "2025-01-01") -> int:
         places = {"warehouse": warehouse.root, "landing": str(tmp_path / "landing")}
         file = tmp_path / "settings.json"
         file.write_text(json.dumps(places | settings))
-        return main([*arguments, "--settings", str(file), "--date", "2025-01-01"])
+        return main([*arguments, "--settings", str(file), *(["--date", day] if day else [])])
 
     return run
 
@@ -67,6 +68,26 @@ def test_the_other_commands(command, data_root, tmp_path, warehouse, capsys):
         assert not warehouse.table(name).read().isEmpty()
 
 
+def test_landed_files_reach_a_stream_through_the_archive(command, data_root, tmp_path, warehouse):
+    data_dir = str(data_root / "sf0.001")
+    query = "SELECT * FROM crcronograma WHERE year(fecha_ven) = year(DATE '{run_date}')"
+    tables = {"crcronograma": {"modo": "truncar_query", "query": query}, "crdatos": {"subir": False}}
+    core = {"folder": data_dir, "esquemas": {"loans": tables}}
+    settings = {"book": str(tmp_path / "book"), "connections": {"core": core}, "replication": {"retries": 0}}
+    for day in ("2024-12-31", "2025-01-01"):
+        assert command(settings, "replicate", day=day) == command(settings, "archive", day=day) == 0
+        assert command(settings, "stream", "instalments", day=None) == 0
+    replica = warehouse.table("crcronograma").read().drop("fecha_ejecucion", "fragmento", "no_linea")
+    assert_matches_sql(replica, data_dir, "FROM crcronograma WHERE year(fecha_ven) IN (2024, 2025)")
+
+
+def test_every_stream_can_be_wired_to_a_book(spark, tmp_path, warehouse):
+    for table in COLUMNS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    books = [LoanBook.from_parquet(spark, str(tmp_path), streaming=streaming) for streaming in (True, False)]
+    assert all(stream_writer(name, *books, warehouse.table) for name in STREAMS)
+
+
 def test_queries_can_be_listed_and_written(spark, data_root, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries())

@@ -8,9 +8,10 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from loanhouse.functions import dates, money, parsing, text
+from loanhouse.operators.conform import conform
 from tests.compare import tuples
 
 WIDE = Context(prec=200, rounding=ROUND_HALF_UP)
@@ -94,6 +95,18 @@ def test_times_with_and_without_offsets(read):
     assert read(parsing.read_wall_clock, texts)[late] == datetime(2024, 12, 31, 23, 30, 0, 500000)
 
 
+def test_further_time_formats_apply_in_order_and_leave_iso_times_alone(frame):
+    texts = ["10/03/2024 02:30", "12/31/2024", "2025-01-01T01:00:00+02:00", "31/02/2024", "10/03/24", None]
+    rows = frame("a string, b string", *((text, text) for text in texts))
+    formats = ["dd/MM/yyyy[ HH:mm]", "MM/dd/yyyy[ HH:mm]"]
+    assert tuples(conform(rows, StructType.fromDDL("a timestamp, b date"), time_formats=formats)) == [
+        *[(None, None)] * 3,
+        (datetime(2024, 3, 10, 2, 30, tzinfo=UTC), date(2024, 3, 10)),
+        (datetime(2024, 12, 31, tzinfo=UTC), date(2024, 12, 31)),
+        (datetime(2024, 12, 31, 23, tzinfo=UTC), date(2025, 1, 1)),
+    ]
+
+
 def test_utc_day_at_the_edges_of_a_day(frame):
     instants = [datetime(1969, 12, 31, 23, 59, 59, 999999, UTC), datetime(2025, 1, 1, tzinfo=UTC)]
     days = frame("at timestamp", *instants).select(dates.utc_day("at"))

@@ -6,13 +6,15 @@ from decimal import Decimal
 
 import pytest
 
-from loanhouse.plans.audits.sheet import sheet_blockers, sheet_exclusions
+from loanhouse.plans.audits.integrity import state_mismatches
+from loanhouse.plans.audits.sheet import capital_bridge, sheet_blockers, sheet_exclusions
 from loanhouse.plans.portfolio import schedule, sheet, stored_balances
 from loanhouse.plans.portfolio.attributes import labelled_accounts
+from loanhouse.plans.portfolio.expected_sql import PORTFOLIO_BALANCE_SHEET
 from loanhouse.plans.portfolio.export import export_accounts
 from loanhouse.sources import book as book_module
 from loanhouse.sources.book import LoanBook
-from tests.compare import tuples
+from tests.compare import run_sql, tuples
 
 TODAY = date(2025, 1, 1)
 YESTERDAY = TODAY - timedelta(1)
@@ -111,6 +113,29 @@ def test_exclusions_account_for_every_row_of_the_sheet(spark, awkward_dir):
     assert book.loans.count() - len(listed) + sum(listed) == sheet.balance_sheet(book, TODAY).count()
 
 
+def test_the_bridge_leads_from_all_capital_owed_to_that_in_the_sheet(spark, awkward_dir):
+    bridge = capital_bridge(LoanBook.from_parquet(spark, awkward_dir))
+    ends = f"""SELECT (SELECT sum(monto - monto_pag) FROM crcronograma_det WHERE ncconceptos_id = 47),
+                      (SELECT sum(saldo_capital) FROM ({PORTFOLIO_BALANCE_SHEET}))"""
+    found = bridge.groupBy().sum("ledger_capital", "sheet_capital")
+    assert tuples(found) == tuples(run_sql(awkward_dir, ends))
+
+
+def test_states_are_checked_against_capital_and_interest_owed(make_book):
+    states = ["PAG", "PAG", "PEND", "PEND", "CAN", "CAN", "pag", None]
+    book = make_book(
+        crcronograma=[{"id": number, "estatus": state} for number, state in enumerate(states)],
+        crcronograma_det=[line(0, 48, 9, 4), line(1, 50, 9, 0), line(2, 47, 9, 0), line(4, 47, 7, 0)],
+    )
+    assert tuples(state_mismatches(book).select("cronograma_id", "owed", "problem")) == [
+        (0, 5, "paid_but_owing"),
+        (3, 0, "pending_but_settled"),
+        (4, 7, "cancelled_but_owing"),
+        (6, 0, "unknown_state"),
+        (7, 0, "unknown_state"),
+    ]
+
+
 def test_codes_of_a_catalog_too_large_to_collect_are_joined(spark, awkward_dir, monkeypatch):
     expected = tuples(labelled_accounts(LoanBook.from_parquet(spark, awkward_dir)))
     monkeypatch.setattr(book_module, "MAX_COLLECTED_CODES", 1)

@@ -19,6 +19,7 @@ from loanhouse.plans.replication import batches
 from loanhouse.plans.replication.extracts import load_sql_file
 from loanhouse.plans.replication.replicator import Replicator
 from loanhouse.plans.replication.settings import TableSpec, table_specs
+from loanhouse.sources.book import LoanBook
 from loanhouse.sources.landing import LandingFolder, LandingZone
 from loanhouse.sources.sql import with_run_date
 from loanhouse.sources.systems import JdbcSource, ParquetSource
@@ -106,6 +107,35 @@ def test_shards_stay_near_their_size(spark, tmp_path):
     assert full and all(45_000 < size < 55_000 for size in full) and last < 55_000
 
 
+def test_shards_can_be_sized_without_a_first_look_at_their_rows(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("id", "repeat('x', id % 100) AS v")
+    folder = LandingFolder(spark, str(tmp_path), shard_bytes=50_000)
+    folder.write(rows.limit(0), DAY - timedelta(2), size_like_last=True)
+    folder.write(rows, DAY - timedelta(1), size_like_last=True)
+    folder.write(Mock(spec=["write"], write=rows.write), DAY, size_like_last=True)
+    for day in (DAY - timedelta(1), DAY):
+        *full, _ = (shard.stat().st_size for shard in sorted(tmp_path.glob(f"run_date={day}/*.json")))
+        assert full and all(45_000 < size < 55_000 for size in full)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_archive_numbers_lines_across_blocks(spark, replicator, configure, tmp_path, broadcast_limit):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    shards = {"2": [f"{'ñ' * (n % 40)}{n}" for n in range(50)], "10": ["", "a\rb", "x" * 1200, "", "a", "a"]}
+    batch = tmp_path / f"landing/core/s/t/run_date={DAY}"
+    batch.mkdir(parents=True)
+    for number, lines in shards.items():
+        (batch / f"data_{number}.json").write_bytes("\n".join(lines).encode())
+    for _ in range(2):
+        replicator.archive(*specs(t={}), [DAY], str(tmp_path / "book"))
+    assert tuples(LoanBook.from_parquet(spark, str(tmp_path / "book")).landed_lines("t")) == [
+        (DAY, shard, number, line)
+        for shard, lines in enumerate(shards.values())
+        for number, line in enumerate(lines, start=1)
+    ]
+
+
 def test_a_half_landed_batch_is_not_read(spark, tmp_path):
     folder = LandingFolder(spark, str(tmp_path))
     folder.write(spark.range(3), DAY)
