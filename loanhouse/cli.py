@@ -33,7 +33,7 @@ from loanhouse.sources.landing import SHARD_BYTES, LandingZone
 from loanhouse.sources.systems import JdbcSource, ParquetSource, SourceSystem
 from loanhouse.sources.warehouse import Warehouse
 from loanhouse.streaming.increments import catch_up
-from loanhouse.streaming.jobs import STREAMS, stream_writer
+from loanhouse.streaming.jobs import STREAMS, stream_job
 
 QUERY_PACKAGES = (
     "loanhouse.plans.replication",
@@ -139,7 +139,7 @@ def _replay(site: Deployment, options: argparse.Namespace) -> None:
 
 def _archive(site: Deployment, options: argparse.Namespace) -> None:
     """Keep the lines that landed on the date in the book, for the landing audits and streams."""
-    for spec in [site.spec(table) for table in options.tables] or site.specs:
+    for spec in map(site.spec, options.tables or [spec.table for spec in site.specs if spec.enabled]):
         if options.date in site.replicator.landed(spec).run_dates():
             site.replicator.archive(spec, [options.date], site.settings["book"])
             print(spec.table, "archived")
@@ -148,8 +148,8 @@ def _archive(site: Deployment, options: argparse.Namespace) -> None:
 def _stream(site: Deployment, options: argparse.Namespace) -> None:
     """Bring a stream's tables up to date with the files that have arrived in the book, then stop."""
     arriving = LoanBook.from_parquet(site.spark, site.settings["book"], streaming=True)
-    writer = stream_writer(options.name, arriving, site.book, partial(site.jobs.table, site.warehouse))
-    catch_up(writer, f"{site.warehouse.root}/stream-progress/{options.name}")
+    job = stream_job(options.name, arriving, site.book, partial(site.jobs.table, site.warehouse))
+    catch_up(job.writer, f"{site.warehouse.root}/stream-progress/{options.name}")
 
 
 def _load_sql(site: Deployment, options: argparse.Namespace) -> None:

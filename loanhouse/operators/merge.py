@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanhouse.functions.text import quoted
 from loanhouse.operators.joins import lookup_join
+from loanhouse.operators.sizes import is_small
 
 
 class AmbiguousMatch(ValueError):
@@ -43,7 +44,9 @@ def upsert(
     # Keys that repeat are known to match nothing, so one row of each is enough for this join.
     offers = new.dropDuplicates(keys) if repeats else new
     updated = lookup_join(old, offers, keys, "left").selectExpr("coalesce(_new, _row) AS _row")
-    added = lookup_join(new, old, keys, "left_anti").select("_new")
+    # A small batch picks out its own keys at the scan, so that the other stored keys are not shuffled.
+    known = old.join(new, keys, "left_semi") if is_small(incoming) and not is_small(stored) else old
+    added = lookup_join(new, known, keys, "left_anti").select("_new")
     return updated.union(added).select("_row.*")
 
 

@@ -15,6 +15,9 @@ from loanhouse.operators.joins import broadcast_if_small, lookup_join
 
 MAX_COLLECTED_CODES = 10_000
 
+# By default a file stream skips files that are a week older than its newest, but none is too late.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 COLUMNS = {
     "sosolicitudes": """
         id bigint, sucursal_id bigint, persona_id bigint, producto_id bigint, aval_id bigint,
@@ -117,7 +120,7 @@ class LoanBook:
         def read(name: str) -> DataFrame:
             if name in STACKED_IN:
                 return read(STACKED_IN[name]).where(f"tabla = '{name}'").drop("tabla")
-            reader = spark.readStream if streaming else spark.read
+            reader = spark.readStream.options(**_FILES_OF_ANY_AGE) if streaming else spark.read
             stored = reader.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
             return align(stored, source_schema(name))
 

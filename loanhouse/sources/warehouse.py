@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -225,10 +226,12 @@ class Table:
     def _files_holding(self, keys: DataFrame, current: Version, files: Sequence[str]) -> list[str]:
         if not files:
             return []
-        relative_path = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        stored = self._scan(current, files).select(*keys.columns, relative_path)
-        found = lookup_join(stored, keys, keys.columns, "left_semi")
-        return [name for (name,) in found.select("_file").distinct().collect()]
+        # Each key travels with a checksum of its file's long name. A collision only rewrites a file more.
+        checksum = F.crc32(F.substring_index("_metadata.file_path", "/", -2).cast("binary"))
+        stored = self._scan(current, files).select(*keys.columns, checksum.alias("_file"))
+        found = lookup_join(stored, keys, keys.columns, "left_semi").select("_file").distinct()
+        checksums = {value for (value,) in found.collect()}
+        return [name for name in files if zlib.crc32(name.encode()) in checksums]
 
     def _write(self, rows: DataFrame, current: Version) -> dict[str, int]:
         name = f"rows-{uuid.uuid4().hex}"

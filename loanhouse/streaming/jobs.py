@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,35 +11,47 @@ from loanhouse.sources.book import LoanBook, source_schema
 from loanhouse.sources.warehouse import Table
 from loanhouse.streaming import alerts, audit_log, landing, notes
 
-STREAMS = ("instalments", "status-changes", "limit-increases", "activity", "sessions", "notes", "alerts")
+# Each job, and the table in which it keeps its result.
+STREAMS = {
+    "instalments": "crcronograma",
+    "status-changes": "cambios_estatus",
+    "limit-increases": "aumentos",
+    "activity": "actividad",
+    "sessions": "sesiones",
+    "notes": "pagares_actual",
+    "alerts": "alertas",
+}
 
 
-def stream_writer(
-    name: str, arriving: LoanBook, book: LoanBook, table: Callable[[str], Table]
-) -> DataStreamWriter:
-    """The writer of one of the `STREAMS`.
+class StreamJob(NamedTuple):
+    writer: DataStreamWriter
+    result: Table
+
+
+def stream_job(name: str, arriving: LoanBook, book: LoanBook, table: Callable[[str], Table]) -> StreamJob:
+    """One of the `STREAMS`, ready to start.
 
     It consumes the streams of ``arriving``, looks loans and catalogs up in ``book``, and gets the
     tables that it maintains from ``table``.
     """
+    result = table(STREAMS[name])
     match name:
         case "instalments":
             lines, schema = arriving.landed_lines("crcronograma"), source_schema("crcronograma")
-            return landing.keep_replica(lines, schema, "id", table("crcronograma"), table("cuarentena"))
+            writer = landing.keep_replica(lines, schema, "id", result, table("cuarentena"))
         case "status-changes":
             lines = arriving.landed_lines("crcronograma")
-            return landing.feed_status_changes(lines, table("ultimo_estatus"), table("cambios_estatus"))
+            writer = landing.feed_status_changes(lines, table("ultimo_estatus"), result)
         case "limit-increases":
-            return audit_log.total_limit_increases(arriving.log, table("aumentos"))
+            writer = audit_log.total_limit_increases(arriving.log, result)
         case "activity":
-            return audit_log.count_activity(arriving.log, book, table("actividad"))
+            writer = audit_log.count_activity(arriving.log, book, result)
         case "sessions":
-            return audit_log.track_contact_sessions(arriving.log, table("sesiones"))
+            writer = audit_log.track_contact_sessions(arriving.log, result)
         case "notes":
-            current = table("pagares_actual")
-            history = f"{current.location.url}_historico"
-            return notes.keep_current_notes(arriving.note_snapshots, history, current)
+            history = f"{result.location.url}_historico"
+            writer = notes.keep_current_notes(arriving.note_snapshots, history, result)
         case "alerts":
-            streams = arriving.drawdowns, arriving.log
-            return alerts.alert_on_drawdowns(*streams, book, table("eventos"), table("alertas"))
-    raise ValueError(f"No stream is called {name}")
+            events = table("eventos")
+            writer = alerts.alert_on_drawdowns(arriving.drawdowns, arriving.log, book, events, result)
+    return StreamJob(writer, result)

@@ -10,71 +10,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanhouse.scratch import new_folder
-from loanhouse.sources.book import LoanBook, source_schema
+from loanhouse.sources.book import LoanBook
 from loanhouse.sources.warehouse import Warehouse
-from loanhouse.streaming import alerts, audit_log, landing, notes
 from loanhouse.streaming.backlog import PIECES, Backlog, work_off
+from loanhouse.streaming.jobs import stream_job
 
 
 def stream_landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment table as built from landed lines that arrive in any order."""
-    book, table = LoanBook.from_parquet(spark, data_dir), Warehouse.scratch(spark).table
-    lines, replica = Backlog(book.landed_lines("crcronograma")), table("crcronograma")
-    schema = source_schema("crcronograma")
-    job = landing.keep_replica(lines.stream, schema, "id", replica, table("cuarentena"))
-    work_off(job, new_folder(spark, "progress"), lines)
-    return replica.read().drop("fragmento", "no_linea")
+    book = LoanBook.from_parquet(spark, data_dir)
+    replica = _fed(spark, "instalments", book, landing_lines=Backlog(_instalment_lines(book)))
+    return replica.drop("fragmento", "no_linea")
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of an instalment's state, from daily batches that arrive in date order."""
-    book, table = LoanBook.from_parquet(spark, data_dir), Warehouse.scratch(spark).table
-    landed = book.landed_lines("crcronograma")
-    first, last = map(F.lit, landed.agg(F.min("fecha_ejecucion"), F.max("fecha_ejecucion")).first())
+    book = LoanBook.from_parquet(spark, data_dir)
+    lines = _instalment_lines(book)
+    first, last = map(F.lit, lines.agg(F.min("fecha_ejecucion"), F.max("fecha_ejecucion")).first())
     period = F.floor(F.datediff("fecha_ejecucion", first) * PIECES / (F.datediff(last, first) + 1))
-    lines, feed = Backlog(landed, period), table("cambios_estatus")
-    job = landing.feed_status_changes(lines.stream, table("ultimo_estatus"), feed)
-    work_off(job, new_folder(spark, "progress"), lines)
-    return feed.read()
+    return _fed(spark, "status-changes", book, landing_lines=Backlog(lines, period))
 
 
 def stream_limit_increases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's limit increase totals, ignoring events that were logged twice."""
-    log = Backlog(LoanBook.from_parquet(spark, data_dir).log)
-    totals = Warehouse.scratch(spark).table("aumentos")
-    work_off(audit_log.total_limit_increases(log.stream, totals), new_folder(spark, "progress"), log)
-    return totals.read()
+    book = LoanBook.from_parquet(spark, data_dir)
+    return _fed(spark, "limit-increases", book, ncbitacora=Backlog(book.log))
 
 
 def stream_log_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit log activity per type in sliding seven-day windows."""
     book = LoanBook.from_parquet(spark, data_dir)
-    log, activity = Backlog(book.log), Warehouse.scratch(spark).table("actividad")
-    work_off(audit_log.count_activity(log.stream, book, activity), new_folder(spark, "progress"), log)
-    return activity.read()
+    return _fed(spark, "activity", book, ncbitacora=Backlog(book.log))
 
 
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, visits and promises on each account, grouped into collection sessions."""
-    log = Backlog(LoanBook.from_parquet(spark, data_dir).log)
-    sessions = Warehouse.scratch(spark).table("sesiones")
-    work_off(audit_log.track_contact_sessions(log.stream, sessions), new_folder(spark, "progress"), log)
-    return sessions.read()
+    book = LoanBook.from_parquet(spark, data_dir)
+    return _fed(spark, "sessions", book, ncbitacora=Backlog(book.log))
 
 
 def stream_current_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes of the newest snapshot, from snapshots that arrive in pieces and out of order."""
-    snapshots = Backlog(LoanBook.from_parquet(spark, data_dir).note_snapshots)
-    current = Warehouse.scratch(spark).table("pagares_actual")
-    job = notes.keep_current_notes(snapshots.stream, new_folder(spark, "history"), current)
-    work_off(job, new_folder(spark, "progress"), snapshots)
-    return current.read()
+    book = LoanBook.from_parquet(spark, data_dir)
+    return _fed(spark, "notes", book, fl_saldos_pagare=Backlog(book.note_snapshots))
 
 
 def stream_drawdown_after_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawdowns made within a day after a limit increase on the same account."""
-    book, table = LoanBook.from_parquet(spark, data_dir), Warehouse.scratch(spark).table
-    drawdowns, log, raised = Backlog(book.drawdowns), Backlog(book.log), table("alertas")
-    job = alerts.alert_on_drawdowns(drawdowns.stream, log.stream, book, table("eventos"), raised)
-    work_off(job, new_folder(spark, "progress"), drawdowns, log)
-    return raised.read()
+    book = LoanBook.from_parquet(spark, data_dir)
+    return _fed(spark, "alerts", book, crdisposiciones=Backlog(book.drawdowns), ncbitacora=Backlog(book.log))
+
+
+def _instalment_lines(book: LoanBook) -> DataFrame:
+    return book.table("landing_lines").where(F.col("tabla") == "crcronograma")
+
+
+def _fed(spark: SparkSession, name: str, book: LoanBook, **backlogs: Backlog) -> DataFrame:
+    """The result of the named job in a new warehouse, after it has consumed each table's backlog."""
+    arriving = book.replacing(**{table: backlog.stream for table, backlog in backlogs.items()})
+    job = stream_job(name, arriving, book, Warehouse.scratch(spark).table)
+    work_off(job.writer, new_folder(spark, "progress"), *backlogs.values())
+    return job.result.read()

@@ -1,6 +1,7 @@
 """The command line, from a settings file to warehouse tables."""
 
 import json
+import os
 import re
 from pathlib import Path
 
@@ -10,7 +11,8 @@ import pytest
 from loanhouse.cli import Deployment, main, ready_made_queries
 from loanhouse.plans.portfolio.expected_sql import FINAL_BALANCE_SHEET, LOAN_PAYMENT_SUMMARY, part
 from loanhouse.sources.book import COLUMNS, STACKED_IN, LoanBook
-from loanhouse.streaming.jobs import STREAMS, stream_writer
+from loanhouse.streaming.expected_sql import STREAM_CONTACT_SESSIONS
+from loanhouse.streaming.jobs import STREAMS, stream_job
 from tests.compare import assert_matches_sql, run_sql
 
 # How the source system itself names the columns of these catalogs.
@@ -85,7 +87,19 @@ def test_every_stream_can_be_wired_to_a_book(spark, tmp_path, warehouse):
     for table in COLUMNS:
         (tmp_path / f"{table}.parquet").mkdir()
     books = [LoanBook.from_parquet(spark, str(tmp_path), streaming=streaming) for streaming in (True, False)]
-    assert all(stream_writer(name, *books, warehouse.table) for name in STREAMS)
+    assert all(stream_job(name, *books, warehouse.table).result.exists() for name in STREAMS)
+
+
+def test_a_stream_takes_a_file_however_old_it_is(command, data_root, tmp_path, warehouse):
+    data_dir, folder = str(data_root / "sf0.001"), tmp_path / "ncbitacora.parquet"
+    folder.mkdir()
+    log = run_sql(data_dir, "FROM ncbitacora")
+    for written, rows in ((1_700_000_000, log[::2]), (1_000_000_000, log[1::2])):
+        file = folder / f"{written}.parquet"
+        pyarrow.parquet.write_table(rows, file)
+        os.utime(file, (written, written))
+        assert command({"book": str(tmp_path)}, "stream", "sessions", day=None) == 0
+    assert_matches_sql(warehouse.table("sesiones").read(), data_dir, STREAM_CONTACT_SESSIONS)
 
 
 def test_queries_can_be_listed_and_written(spark, data_root, tmp_path, capsys):

@@ -101,6 +101,16 @@ def test_upsert_follows_merge(frame):
         upsert(stored, frame(columns, ("same", 2), ("same", 2)), ["id"])
 
 
+def test_a_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark, frame, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    stored = spark.range(0, 1000, 1, 2).selectExpr("id", "'old' AS v")
+    merged = upsert(stored, frame("id bigint, v string", (5, "new"), (-1, "new"), (None, "new")), ["id"])
+    merged.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    kept = [(number, "new" if number == 5 else "old") for number in range(1000)]
+    assert tuples(merged) == [(None, "new"), (-1, "new"), *kept]
+
+
 def test_latest_per_key_puts_nulls_first_and_keeps_null_values(frame):
     rows = frame("k int, at int, v string", (1, None, "a"), (1, 2, None), (1, 1, "b"), (None, None, "c"))
     assert tuples(latest_per_key(rows, ["k"], ["at"])) == [(None, None, "c"), (1, 2, None)]

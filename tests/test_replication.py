@@ -300,10 +300,17 @@ def test_a_database_query_is_replicated_whatever_the_case_of_its_columns(databas
     assert tuples(target.read()) == [(1, Decimal("1.25"))]
 
 
+def test_a_time_of_day_is_extracted_as_text(database):
+    query = "SELECT * FROM (VALUES (1, TIME('02:30:00')), (2, CAST(NULL AS TIME))) visits(id, hora)"
+    with database.query(query) as rows:
+        assert tuples(rows) == [(1, "02:30:00"), (2, None)]
+
+
 def test_postgresql_readers_adopt_the_exported_snapshot(monkeypatch):
     spark, connection = Mock(), Mock()
     connection.createStatement().executeQuery().getString.return_value = "0003-1B-1"
     monkeypatch.setattr(JdbcSource, "connect", lambda _: connection)
+    spark.read.load.return_value.schema = StructType().add("id", "long", metadata={"jdbcClientType": "int8"})
     with JdbcSource(spark, "jdbc:postgresql://db.example.com/loans").table("s", "odd name"):
         options = spark.read.load.call_args.kwargs
         connection.rollback.assert_not_called()
