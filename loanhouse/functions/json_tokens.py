@@ -22,8 +22,11 @@ from pyspark.sql import types as T
 from loanhouse.functions.parsing import CLOCK, ISO_DAY, matches, read_exact, read_iso_day
 
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
-_SCALAR = rf'"({_STRING_BODY})"|(?<=[:,\[\s]){_NUMBER}(?=\s*+[,}}\]])'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SCALAR = rf'"({_STRING_BODY})"|(?<=[:,\[\s])({_NUMBER})(?=\s*+[,}}\]])'
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_VALID_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_FLAT_MEMBER = rf'"\w++": ?(?:{_VALID_STRING}|{_NUMBER}|null|true|false)'
 _ERROR = "_corrupt_record"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -32,6 +35,17 @@ _STANDARD_JSON = {
 }
 
 
+def flat_integer(line: Column, name: str) -> Column:
+    """The digits of field ``name`` in the usual line, without a parse; else null.
+
+    The usual line is a valid object with plain names and nothing nested, and has the field only once.
+    """
+    label = f'"{re.escape(name)}":'
+    other = f"(?!{label}){_FLAT_MEMBER}"
+    whole = rf"\A\{{(?:{other}, ?)*+{label} ?(0|[1-9][0-9]*+)(?:, ?{other})*+\}}\z"
+    return F.nullif(F.regexp_extract(line, whole, 1), F.lit(""))
+
+
 def plain_record(line: Column, schema: T.StructType) -> Column:
     """The usual line, flat and with each value in its plainest form, as a struct; else null.
 
@@ -121,7 +135,7 @@ def number_text(token: Column) -> Column:
 
 def any_text(token: Column) -> Column:
     """The unescaped text of a string token, and the JSON text of any other."""
-    untagged = F.regexp_replace(token, rf'("):({_STRING_BODY}")|"{_NUMBER}:"', "$1$2$3")
+    untagged = F.regexp_replace(token, rf'("):({_STRING_BODY}")|"({_NUMBER}):"', "$1$2$3")
     return F.coalesce(string_text(token), number_text(token), untagged)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from loanhouse.functions.json_tokens import (
     any_text,
+    flat_integer,
+    number_text,
     object_entries,
     object_fields,
     plain_record,
@@ -21,8 +23,9 @@ from loanhouse.functions.json_tokens import (
 )
 from loanhouse.operators.sizes import input_bytes
 
-_SMALL_FILE_BYTES = 32 << 20
-_BYTES_PER_TASK = 128 << 10
+# From this much input per core, a scan has enough splits by itself.
+_AMPLE_BYTES_PER_CORE = 32 << 20
+_LEAST_BYTES_PER_TASK = 128 << 10
 
 
 def with_tokens(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -30,6 +33,20 @@ def with_tokens(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return _with_computed(_on_all_cores(lines), "tokens", object_fields(F.col("linea"), names))
 
 
+def with_key(lines: DataFrame, name: str) -> DataFrame:
+    """Add whether a line is ``broken``, and its ``key``: the text of that field if a number or string."""
+    plain, tokens = F.col("plain"), F.col("tokens")
+    unusual = F.when(plain.isNull(), object_fields(F.col("linea"), [name]))
+    return (
+        _on_all_cores(lines)
+        .transform(_with_computed, "plain", flat_integer(F.col("linea"), name))
+        .transform(_with_computed, "tokens", unusual)
+        .withColumn("broken", plain.isNull() & tokens.isNull())
+        .withColumn("key", F.coalesce(plain, string_text(tokens[name]), number_text(tokens[name])))
+        .drop("plain", "tokens")
+    )
+
+
 def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``record``, the line as a struct of ``schema``, or null if the line does not fit.
 
@@ -81,11 +98,13 @@ def record_fields(lines: DataFrame) -> DataFrame:
 
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """Deal out the lines of one small file: a single task reads it, but parsing costs far more."""
-    if lines.isStreaming or (size := input_bytes(lines)) > _SMALL_FILE_BYTES or len(lines.inputFiles()) != 1:
+    """Deal out the lines of a few small files: few tasks read them, but parsing costs far more."""
+    if lines.isStreaming:
         return lines
-    tasks = min(size // _BYTES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
-    return lines.repartition(tasks) if tasks > 1 else lines
+    size, cores = input_bytes(lines), lines.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _LEAST_BYTES_PER_TASK, cores)
+    too_few = size < cores * _AMPLE_BYTES_PER_CORE and 0 < len(lines.inputFiles()) < tasks
+    return lines.repartition(tasks) if too_few else lines
 
 
 def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

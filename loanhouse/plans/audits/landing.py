@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanhouse.functions.dates import changed_since, utc_day
-from loanhouse.functions.json_tokens import number_text, string_text
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.merge import latest_per_key
-from loanhouse.operators.records import record_fields, typed_records, with_tokens
+from loanhouse.operators.records import record_fields, typed_records, with_key
 from loanhouse.operators.running import with_running
 from loanhouse.scratch import materialize
 from loanhouse.sources.landing import LANDING_ORDER
@@ -24,15 +23,10 @@ def validate_batches(lines: DataFrame, key: str = "id") -> DataFrame:
 
     Keys compare as text, so ``7`` and ``"7"`` are the same. Other fields are not looked at.
     """
-    token, broken, count = F.col("tokens")[key], F.col("broken"), F.col("count")
-    keyless = F.col("key").isNull()
+    broken, keyless, count = F.col("broken"), F.col("key").isNull(), F.col("count")
     faults = (
-        with_tokens(lines, [key])
-        .groupBy(
-            *_BATCH,
-            F.col("tokens").isNull().alias("broken"),
-            F.coalesce(string_text(token), number_text(token)).alias("key"),
-        )
+        with_key(lines, key)
+        .groupBy(*_BATCH, "broken", "key")
         .count()
         .groupBy(_BATCH)
         .agg(

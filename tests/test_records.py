@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loanhouse.functions.json_tokens import plain_record
 from loanhouse.operators.conform import align, conform, warehouse_schema
-from loanhouse.operators.records import record_fields, text_records, typed_records
+from loanhouse.operators.records import record_fields, text_records, typed_records, with_key
 from tests.compare import tuples
 
 KINDS = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
@@ -58,6 +58,19 @@ def test_objects_and_their_fields_agree_with_a_standard_parser(frame):
     assert set(found) == expected and len(found) == len(expected)
 
 
+def test_keys_and_broken_lines_agree_with_a_standard_parser(frame):
+    sound = [r'{"a": -1.5e+3, "id": 120, "b": "x\"ñ", "c": null}', '{"id":7,"ide":true,"id":"8"}']
+    lines = damaged(sound, '{}[",:\\ 0.-e\t')
+
+    def expected(line: str) -> tuple:
+        if parse_object(line) is None:
+            return line, True, None
+        key = json.loads(line, parse_int=str, parse_float=str).get("id")
+        return line, False, key if isinstance(key, str) else None
+
+    assert tuples(with_key(frame("linea string", *lines), "id")) == sorted(map(expected, lines))
+
+
 @pytest.mark.parametrize(
     "column, fitting, misfits",
     [

@@ -153,6 +153,14 @@ def test_unusual_source_types_survive_landing(spark, source, replicator):
     ]
 
 
+def test_a_new_source_column_is_reported_but_not_loaded(frame, source, replicator, caplog):
+    (spec,) = specs(t={})
+    replicator.target(spec).create(StructType.fromDDL("ID bigint"))
+    source["t"] = frame(COLUMNS, (1, "a"))
+    assert tuples(replicator.replicate(spec, DAY).read()) == [(1,)]
+    assert "has no columns for v" in caplog.text
+
+
 def test_a_load_that_fails_leaves_the_target(frame, source, replicator):
     (spec,) = specs(t={})
     source["t"] = frame(COLUMNS, (1, "a"))
