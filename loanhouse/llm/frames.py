@@ -12,7 +12,6 @@ from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.sizes import input_bytes
 from loanhouse.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<doc_id: long, content: long>"
 
 _BROADCAST_BYTES = 4 << 20
@@ -23,6 +22,11 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def words_of(text: Column) -> Column:
+    """What lies between ASCII white space: the space, and the characters from tab to return."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
