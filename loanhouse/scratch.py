@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanhouse.sources.files import NO_SUCCESS_FILE, Location
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -71,3 +73,28 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(outer)
         for folder in made:
             folder.file_system.delete(folder.path, True)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder under the shared one, which is removed when the block ends."""
+    folder = Location(spark, new_folder(spark, purpose))
+    folder.make_folder()
+    try:
+        yield folder.url
+    finally:
+        folder.file_system.delete(folder.path, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query in the block free its shuffle files as it ends, not at some garbage collection.
+
+    This suits a series of large steps that each store their result.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

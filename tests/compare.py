@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
 
-from loanhouse.sources.book import COLUMNS
-
 
 def run_sql(data_dir: str, sql: str) -> pyarrow.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in COLUMNS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 
