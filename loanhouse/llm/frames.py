@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +57,14 @@ def annotate(
     They replace any columns of the same names. Rows without a result get ``defaults``, or null.
     """
     added = [name for name in results.columns if name != "key"]
-    joined = look_up(_packed(docs, key), results, "key", "left")
+    joined = look_up(packed(docs, key), results, "key", "left")
     filled = {name: F.coalesce(name, value) for name, value in (defaults or {}).items()}
-    own = [f"row.{quoted(name)}" for name in docs.columns if name.lower() not in added]
-    return joined.withColumns(filled).select(*own, *added)
+    return joined.withColumns(filled).select(*own_columns(docs, added), *added)
+
+
+def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in the stored table ``unwanted``."""
+    return look_up(packed(rows, key), unwanted.select("key"), "key", "left_anti").select("row.*")
 
 
 def one_row_per_key(rows: DataFrame, key: Column, census: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def one_row_per_key(rows: DataFrame, key: Column, census: DataFrame) -> DataFram
     keys, n_alone, n_copied = census.agg(F.count("*"), F.count_if(alone), F.count_if(copied)).first()
 
     def listed(condition: Column, how: str) -> DataFrame:
-        return look_up(_packed(rows, key), materialize(census.where(condition).select("key")), "key", how)
+        return look_up(packed(rows, key), materialize(census.where(condition).select("key")), "key", how)
 
     if n_alone == keys:
         return rows
@@ -85,6 +89,12 @@ def one_row_per_key(rows: DataFrame, key: Column, census: DataFrame) -> DataFram
     return picked.select("row.*")
 
 
-def _packed(rows: DataFrame, key: Column) -> DataFrame:
+def packed(rows: DataFrame, key: Column) -> DataFrame:
     """With the caller's columns inside ``row``, none of them can clash with a working column."""
     return rows.select(key.alias("key"), F.struct("*").alias("row"))
+
+
+def own_columns(rows: DataFrame, replaced: Sequence[str] = ()) -> list[str]:
+    """Where the columns of ``rows`` are once `packed`, except those that will be ``replaced``."""
+    gone = {name.lower() for name in replaced}
+    return [f"row.{quoted(name)}" for name in rows.columns if name.lower() not in gone]

@@ -126,6 +126,11 @@ def apply_quality_rules(
     return run_cascade(docs, order_rules(rules, profile_rules(docs, rules, sample_rows)), report)
 
 
+def drop_rejected(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows that `apply_quality_rules` keeps, with all their columns as they were."""
+    return apply_quality_rules(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
+
+
 def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> Profile:
     """Time each step and count the rules' rejections on a sample."""
     fraction = min(1.0, sample_rows / max(docs.count(), 1))

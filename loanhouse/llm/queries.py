@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanhouse.llm.compression_classifier import train_classifier
+from loanhouse.llm.curriculum import Curriculum, in_turn
+from loanhouse.llm.decontamination import Decontaminator
 from loanhouse.llm.encoder import Tokenizer
 from loanhouse.llm.frames import whole_text
+from loanhouse.llm.near_duplicates import NearDuplicates
 from loanhouse.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_quality_rules
+from loanhouse.llm.secret_scan import BASE_DETECTORS, scan_secrets
+from loanhouse.llm.suffix_tree import SuffixTreeScorer
 from loanhouse.llm.token_counts import count_tokens
 from loanhouse.llm.token_shards import TokenShards
 from loanhouse.llm.warc import WarcArchive
@@ -18,12 +25,28 @@ from loanhouse.scratch import new_folder
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 CRAWL_TIME = datetime(2025, 1, 1, tzinfo=UTC)
+GOOD_FROM_SCORE = 0.3
+# On average sources weigh 5, 2 and 1: the heaviest fade during training, and the lightest grow.
+CURRICULUM = Curriculum(in_turn((6, 4), (1.5, 2.5, 1.5), (0.25, 1.75)), volume=1.5, max_epochs=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words."""
+    labelled = NearDuplicates(shingle_words=4).label(read_table(spark, data_dir, "documents"))
+    return labelled.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
+    benchmark = Decontaminator(read_table(spark, data_dir, "benchmark"))
+    labelled = benchmark.label(read_table(spark, data_dir, "documents"))
+    return labelled.select("doc_id", "contaminated", "matched_tokens", "item_id", "verbatim")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, counted through a cache that starts empty."""
     n_bytes = F.octet_length(whole_text()).cast("long")
@@ -41,6 +64,29 @@ def warc_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the curriculum takes of each document, and when in training."""
+    planned = CURRICULUM.label(read_table(spark, data_dir, "documents"))
+    return planned.select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size("positions")).alias("taken"),
+        F.array_min("positions").alias("first_position"),
+        F.array_max("positions").alias("last_position"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt from the labels of four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    scored = train_classifier(docs, labels).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the cascade of rules keeps it."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -55,5 +101,45 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_shards(shards.write(read_table(spark, data_dir, "documents"), Tokenizer.load(TOKENIZER)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a suffix tree learnt from six sevenths of them."""
+    return SuffixTreeScorer().score(read_table(spark, data_dir, "documents"), train=_fold(7) != 2)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds a secret of a basic kind, and where one that looks ``live``.
+
+    The corpus names no owners or repositories, so sources stand for the former and documents for the latter.
+    """
+    scanned = scan_secrets(read_table(spark, data_dir, "documents"), F.col("source"), F.col("doc_id"))
+    kinds = [detector.kind for detector in BASE_DETECTORS]
+
+    def spans(wanted: Callable[[Column], Column], label: str, rank: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            F.filter("findings", wanted),
+            lambda found: F.struct(
+                found["start"].alias("start"),
+                rank(found).alias("rank"),
+                F.concat_ws(":", found[label], found["start"], found["end"]).alias("text"),
+            ),
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = spans(lambda found: found["kind"].isin(kinds), "kind", lambda found: found["rank"])
+    live = spans(lambda found: found["verdict"] == "live", "verdict", lambda found: F.lit(len(kinds)))
+    return scanned.select(
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(F.array_join(base["text"], ","), 256).alias("base_sha256"),
+        F.array_join(F.sort_array(F.array_union(base, live))["text"], ",").alias("spans"),
+    )
+
+
 def describe_shards(shards: TokenShards) -> DataFrame:
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

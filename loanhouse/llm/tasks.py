@@ -14,9 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanhouse.llm.arrays import offsets_of
+from loanhouse.operators.sizes import shuffle_partitions
 from loanhouse.scratch import new_folder
 from loanhouse.sources.files import Location
 
@@ -24,6 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Small enough that the arrays derived from a piece stay in the processor's cache.
 PIECE_BYTES = 1 << 19
+# What a row counts for beside its text, so that a piece of empty texts is bounded too.
+_ROW_BYTES = 256
 
 _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -46,7 +51,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
 def pieces(batches: Batches, size: int = PIECE_BYTES, column: str = "text") -> Batches:
     """Cut batches between rows, into pieces of about ``size`` bytes of text or one longer text."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).to_numpy() + 1
+        lengths = pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES
         for first, last in spans_of(lengths, size):
             yield batch.slice(first, last - first)
 
@@ -77,6 +82,31 @@ def runs(batches: Batches, *keys: str) -> Batches:
         yield pa.concat_batches(held)
 
 
+def deal(shards: int, hashes: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    """Pack ``hashes`` and their ``values`` into one row of lists for each shard that gets any.
+
+    A shuffle of such rows costs a fraction of one with a row for each hash.
+    """
+    order = deal_order(shards, hashes)
+    numbers, sizes = np.unique(hashes[order] % shards, return_counts=True)
+
+    def cells(column: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(offsets_of(sizes) * column[:1].size, column[order].ravel())
+
+    return [pa.array(numbers.astype(np.int32)), *map(cells, (hashes.view(np.int64), *values))]
+
+
+def deal_order(shards: int, hashes: np.ndarray) -> np.ndarray:
+    """The indexes of ``hashes`` in the order in which `deal` packs them."""
+    return np.argsort((hashes % shards).astype(np.min_scalar_type(shards)), kind="stable")
+
+
+def by_shard(cells: DataFrame, *order: str) -> DataFrame:
+    """Bring the rows of each ``shard`` together, with equally many shards in every task."""
+    spread = cells.repartitionById(shuffle_partitions(cells.sparkSession), F.col("shard"))
+    return spread.sortWithinPartitions("shard", *order)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, even if not installed there."""
     context = spark.sparkContext
