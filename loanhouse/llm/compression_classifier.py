@@ -18,9 +18,11 @@ from loanhouse.scratch import materialize, scratch_scope
 from loanhouse.session import small_frame
 
 _LEVEL = 3
-_DICTIONARY_BYTES = 1 << 17
+_DICTIONARY_BYTES = 1 << 16
 # A long text soon serves as its own dictionary, so all of it is compressed in parts of this size.
 _PART_BYTES = 1024
+# A few words prove little, so each text counts as if it went on for so many typical bytes.
+_PRIOR_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class CompressionClassifier:
 
     good: bytes = field(repr=False)
     bad: bytes = field(repr=False)
+    typical_margin: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -36,8 +39,8 @@ class CompressionClassifier:
         """Add ``score``, the chance from 0 to 1 that a document is good, without any shuffle.
 
         Every row stays, repeated or not, and only ``text`` is read. A null or empty text has the
-        margin 0, and a long one is compressed whole. A column named ``score`` is replaced. An empty
-        table gives an empty result.
+        typical margin, and a long one is compressed whole. A column named ``score`` is replaced. An
+        empty table gives an empty result.
         """
 
         def chances(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -53,7 +56,8 @@ class CompressionClassifier:
         good, bad = map(_compressor, (self.good, self.bad))
 
         def margin(text: bytes) -> float:
-            return sum(len(bad(part)) - len(good(part)) for part in _parts(text)) / max(len(text), 1)
+            saved = sum(len(bad(part)) - len(good(part)) for part in _parts(text))
+            return (saved + _PRIOR_BYTES * self.typical_margin) / (len(text) + _PRIOR_BYTES)
 
         return np.fromiter(map(margin, texts), float)
 
@@ -91,7 +95,9 @@ def train_classifier(
     share = (totals[1] + 1) / (totals[0] + totals[1] + 2)
     if not bad_checks or not good_checks:
         return replace(model, intercept=float(np.log(share / (1 - share))))
-    slope, intercept = _calibrate(model.margins(good[:good_checks]), model.margins(bad[:bad_checks]), share)
+    good, bad = good[:good_checks], bad[:bad_checks]
+    model = replace(model, typical_margin=float(np.median(model.margins(good if share >= 0.5 else bad))))
+    slope, intercept = _calibrate(model.margins(good), model.margins(bad), share)
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -113,7 +119,7 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
         return content
     parts = [part for text in texts for part in _parts(text)]
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, parts, k=200, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, parts, k=50, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         return content[-_DICTIONARY_BYTES:]
 
