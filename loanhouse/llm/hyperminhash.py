@@ -14,10 +14,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from loanhouse.llm.arrays import mix, utf8_bytes
+from loanhouse.llm.arrays import extend, mix, utf8_bytes
 
 BUCKETS = 256
 _MANTISSA_BITS = 10
@@ -49,22 +47,24 @@ def sketch_sets(sets: Sequence[np.ndarray]) -> list[bytes]:
 
 def band_width(similarity: float, miss_rate: float) -> int:
     """The most registers per band at which sets this similar share no band at most at ``miss_rate``."""
-    widths = [width for width in range(1, BUCKETS + 1) if (1 - similarity**width) ** (BUCKETS // width) <= miss_rate]
-    return max(widths, default=1)
+    misses = {width: (1 - similarity**width) ** (BUCKETS // width) for width in range(1, BUCKETS + 1)}
+    return max((width for width, rate in misses.items() if rate <= miss_rate), default=1)
 
 
-def band_key(sketch: Column, band: Column, width: int) -> Column:
-    """A hash of the ``width`` registers in one band, and of the band's number."""
-    return F.xxhash64(band, F.substring(sketch, 2 * width * band + 1, 2 * width))
+def band_keys(packed: pa.Array, width: int) -> np.ndarray:
+    """For each sketch and band, a hash of the band's number and its ``width`` registers."""
+    bands = BUCKETS // width
+    keys = mix(_NUMBERS[:bands] + 1)
+    for registers in np.split(_unpack(packed)[0][:, : bands * width], width, axis=1):
+        keys = extend(keys, registers)
+    return keys
 
 
 class Sketches:
     """The sketches of some sets of known ``sizes``, for comparing one with many."""
 
     def __init__(self, packed: pa.Array, sizes: np.ndarray):
-        data = utf8_bytes(packed)[0].reshape(len(packed), -1)
-        self._registers = data[:, : 2 * BUCKETS].copy().view("<u2")
-        self._filled = data[:, 2 * BUCKETS :].copy().view(np.uint64)
+        self._registers, self._filled = _unpack(packed)
         # The chance that a bucket's least hash has 0, 1, 2 and more leading zeros.
         none_below = np.exp(np.outer(sizes, np.log1p(-(0.5 ** np.arange(32)) / BUCKETS)))
         self._chances = np.diff(none_below, axis=1)
@@ -81,3 +81,8 @@ class Sketches:
         used = np.bitwise_count(own | theirs).sum(axis=1, dtype=np.int64)
         accidents = self._chances[others] @ self._chances[one] * (BUCKETS / (1 << _MANTISSA_BITS))
         return (matches - accidents) / used, used, used - matches
+
+
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data = utf8_bytes(packed)[0].reshape(len(packed), -1)
+    return data[:, : 2 * BUCKETS].copy().view("<u2"), data[:, 2 * BUCKETS :].copy().view(np.uint64)

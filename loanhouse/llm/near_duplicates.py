@@ -23,14 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanhouse.llm.arrays import hash_windows, hash_words, offsets_of, ranges
+from loanhouse.llm.arrays import extend, hash_windows, hash_words, offsets_of, ranges
+from loanhouse.llm.blocks import BLOCK_KEYS, Blocks, Question
 from loanhouse.llm.frames import KEY_TYPE, annotate, look_up, one_row_per_key, row_key, whole_text
 from loanhouse.llm.group_links import links_within_groups
-from loanhouse.llm.hyperminhash import BUCKETS, Sketches, band_key, band_width, sketch_sets
-from loanhouse.llm.tasks import Batches, by_shard, deal, map_batches, pieces, runs
+from loanhouse.llm.hyperminhash import BUCKETS, Sketches, band_keys, band_width, sketch_sets
+from loanhouse.llm.tasks import Batches, by_shard, deal, gathered, map_batches, pieces, runs
 from loanhouse.operators.graph import connected_components
 from loanhouse.operators.sizes import shuffle_partitions
-from loanhouse.scratch import materialize
+from loanhouse.scratch import materialize, working_folder
 
 # How often a pair right at the threshold may share no band, and by how many standard errors its
 # estimate may fall short. Together they lose about one such pair in a million, and far fewer above.
@@ -39,7 +40,9 @@ _STANDARD_ERRORS = 5.0
 
 # A text of this size takes up a second place in its block.
 _TEXT_BYTES_PER_PLACE = 4096
-_SHINGLES_PER_SHARD = 1 << 20
+
+_SKETCHED = f"key {KEY_TYPE}, n_shingles long, sketch binary"
+_BANDED = f"{_SKETCHED}, node long, centrality long, quiet array<long>, crowded array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -122,41 +125,50 @@ class NearDuplicates:
         def work(batches: Batches):
             for piece in pieces(batches):
                 sets = shingle_sets(piece["text"], self.shingle_words)
-                yield piece["key"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), sketch_sets(sets)
+                digests = list(map(xxhash.xxh3_128_digest, sets))
+                yield piece["key"], list(map(len, sets)), sketch_sets(sets), digests
 
-        sketched = map_batches(texts, work, f"key {KEY_TYPE}, n_shingles long, digest binary, sketch binary")
+        sketched = map_batches(texts, work, f"{_SKETCHED}, digest binary")
         return materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
 
     def _candidates(self, sketched: DataFrame) -> DataFrame:
-        """The documents that share a bucket with another, each with those ``buckets``."""
+        """The documents that share a bucket, with their ``quiet`` buckets and those ``crowded`` beyond a block."""
         width = band_width(self.threshold, _MISS_RATE)
-        banded = sketched.select("node", "sketch", F.explode(F.lit(list(range(BUCKETS // width)))).alias("band"))
-        entries = banded.select("node", band_key(F.col("sketch"), F.col("band"), width).alias("bucket"))
-        # Close copies fill many buckets with the same members, and one of those will do.
-        shared = materialize(
-            entries.groupBy("bucket")
-            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-            .where("size > 1")
-            .groupBy("size", "members")
-            .agg(F.min("bucket").alias("bucket"))
-            .drop("members")
-        )
-        memberships = materialize(
-            look_up(entries, shared, "bucket")
-            .groupBy("node")
-            .agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.sum("size").alias("centrality"))
-        )
-        return materialize(look_up(sketched.select("node", "key", "n_shingles", "sketch"), memberships, "node"))
+        bands = BUCKETS // width
+
+        def cut(batches: Batches):
+            for batch in gathered(batches, BLOCK_KEYS // bands // 2):
+                yield len(batch) * bands, [pa.table(batch)]
+
+        def ask(tables: list[pa.Table]) -> Question:
+            (block,) = tables[0].combine_chunks().to_batches()
+            nodes = np.repeat(block["node"].to_numpy(), bands)
+
+            def use(totals: np.ndarray, _):
+                sizes, node_sums = totals.T.reshape(2, -1, bands)
+                # Close copies fill many buckets with the same members, which this name makes one.
+                names = extend(sizes.view(np.uint64), node_sums.view(np.uint64)).view(np.int64)
+                is_crowded, rows = sizes > self.block_size, np.flatnonzero(sizes.max(axis=1) > 1)
+                buckets = (
+                    pa.ListArray.from_arrays(offsets_of(which.sum(axis=1)[rows]), names[which])
+                    for which in ((sizes > 1) & ~is_crowded, is_crowded)
+                )
+                return *block.take(rows).columns, sizes.sum(axis=1)[rows], *buckets
+
+            return Question(band_keys(block["sketch"], width).ravel(), [np.ones_like(nodes), nodes], use)
+
+        with working_folder(sketched.sparkSession, "bands") as folder:
+            blocks = Blocks(sketched.select("key", "n_shingles", "sketch", "node"), folder, cut)
+            return materialize(blocks.answer(ask, _BANDED))
 
     def _bucket_members(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        members = candidates.select("node", "centrality", "n_shingles", "sketch", F.inline("buckets"))
-        crowded = candidates.where(F.array_max("buckets.size") > self.block_size)
-        shingles = crowded.agg(F.sum("n_shingles")).first()[0]
-        if shingles:
+        crowded, buckets = candidates.where(F.size("crowded") > 0), F.concat("quiet", "crowded")
+        if shingles := crowded.agg(F.sum("n_shingles")).first()[0]:
             loners = self._loners(_with_texts(crowded.select("key", "node"), texts), crowded, shingles)
-            members = look_up(members, loners, "node", "left")
-            members = members.where(F.col("loner").isNull() | (F.col("size") <= self.block_size)).drop("loner")
-        return members.withColumnRenamed("bucket", "group").withColumn("weight", F.lit(1 / self.block_size))
+            candidates = look_up(candidates, loners, "node", "left")
+            buckets = F.when(F.col("loner"), F.col("quiet")).otherwise(buckets)
+        weight, group = F.lit(1 / self.block_size).alias("weight"), F.explode(F.array_distinct(buckets))
+        return materialize(candidates.select("node", "centrality", "n_shingles", "sketch", weight, group.alias("group")))
 
     def _loners(self, texts: DataFrame, crowded: DataFrame, shingles: int) -> DataFrame:
         """The documents in crowded buckets with too many shingles of their own to be linked there.
@@ -164,7 +176,7 @@ class NearDuplicates:
         A passage that many documents quote fills buckets with documents that have nothing else in
         common. Counting shingles rules them out exactly, without comparing any pair.
         """
-        shards = max(shuffle_partitions(texts.sparkSession), shingles // _SHINGLES_PER_SHARD)
+        shards = max(shuffle_partitions(texts.sparkSession), shingles // BLOCK_KEYS)
 
         def sole_holders(hashes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             distinct, first, holders = np.unique(hashes, return_index=True, return_counts=True)

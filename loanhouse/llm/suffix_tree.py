@@ -1,32 +1,26 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree grows with the corpus, so it is never held in one place. The corpus is cut into blocks,
-and in each pass every block sends its distinct n-grams to the shards that own them and gets back
-their totals over all blocks. A block sends an n-gram once however often it holds it, so frequent
-words make no shard large. There is one pass per depth for the counts, and one for the tests.
-
-Words and n-grams are known by 64-bit hashes. A block is a few Parquet files in the shared folder,
-and each pass adds one, so a lost executor costs part of one pass at most.
+The tree grows with the corpus, so it is never held in one place. Each block of the corpus learns
+just the counts that its own tokens need, in one pass per depth, and the outcome of the tests in a
+last pass; see `blocks`. Words and n-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanhouse.llm import blobs
 from loanhouse.llm.arrays import extend, hash_words, offsets_of
+from loanhouse.llm.blocks import BLOCK_KEYS, Blocks, Question
 from loanhouse.llm.frames import document_id, whole_text
-from loanhouse.llm.tasks import Batches, by_shard, deal, deal_order, map_batches, pieces, runs
-from loanhouse.operators.sizes import shuffle_partitions
+from loanhouse.llm.tasks import PIECE_BYTES, Batches, pieces
 from loanhouse.scratch import materialize, releasing_shuffles, working_folder
 
 # The token that ends a text, and that also stands before the first word.
@@ -34,7 +28,6 @@ _END = np.uint64(1)
 # Divergences are summed in whole units of this part of a nat, so that their order cannot matter.
 _UNITS_PER_NAT = 256
 
-_BLOCK = "block long, files array<string>, tokens long, trained long, distinct long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double, mean_depth double"
@@ -59,7 +52,7 @@ class SuffixTreeScorer:
     min_count: int = 10
     penalty: float | None = None
     discount: float = 0.85
-    block_tokens: int = 1 << 20
+    block_tokens: int = BLOCK_KEYS
 
     def __post_init__(self):
         if self.max_depth < 1 or self.min_count < 1 or not 0 < self.discount <= 1:
@@ -80,22 +73,44 @@ class SuffixTreeScorer:
         held_out = ~F.coalesce(train, F.lit(False))
         texts = docs.select(document_id(), held_out.alias("held_out"), whole_text().alias("text"))
         with working_folder(docs.sparkSession, "blocks") as folder, releasing_shuffles(docs.sparkSession):
-            corpus = _Corpus(texts, blobs.full_url(docs.sparkSession, folder), self.block_tokens)
-            corpus.extend(partial(self._grams, 0))
-            trained, distinct = corpus.total("trained"), corpus.total("distinct")
+            blocks = Blocks(texts, folder, self._tokenise)
+            trained, distinct = blocks.extend(partial(self._count, 0)) or (0, 0)
             for depth in range(1, self.max_depth + 1):
-                corpus.extend(partial(self._grams, depth))
-            evidence, scores = partial(self._evidence, trained), partial(self._scores, trained, distinct)
-            return materialize(corpus.exchange(evidence, scores, _SCORES))
-
-    def _grams(self, depth: int, block: _Block) -> _Question:
+                blocks.extend(partial(self._count, depth))
+            return materialize(blocks.answer(partial(self._test, trained, distinct), _SCORES))
+
+    def _tokenise(self, batches: Batches) -> Iterator[tuple[int, list[pa.Table]]]:
+        documents, tokens = [], []
+
+        def release() -> tuple[int, list[pa.Table]]:
+            tables = [pa.Table.from_batches(documents), pa.table({"token": np.concatenate(tokens)})]
+            del documents[:], tokens[:]
+            return len(tables[1]), tables
+
+        for piece in pieces(batches, min(self.block_tokens, PIECE_BYTES)):
+            words, offsets = hash_words(piece["text"])
+            tokens.append(np.insert(words, offsets[1:], _END))
+            documents.append(piece.drop_columns("text").append_column("n_tokens", np.diff(offsets) + 1))
+            if sum(map(len, tokens)) >= self.block_tokens:
+                yield release()
+        if documents:
+            yield release()
+
+    def _count(self, depth: int, tables: list[pa.Table]) -> Question:
         """Count each token with its context of ``depth`` tokens, where that is frequent enough."""
+        block = _Block(*tables)
         at = np.flatnonzero(block.support(depth) >= self.min_count) if depth else np.arange(len(block.tokens))
-        return _Question([at], block.grams(depth)[at], [block.trained[at]])
 
-    def _evidence(self, trained: int, block: _Block) -> _Question:
+        def use(totals: np.ndarray, is_first: np.ndarray):
+            counts, speaks = np.zeros(len(block.tokens), np.int64), np.zeros(len(block.tokens), bool)
+            counts[at], speaks[at] = totals[:, 0], is_first & (totals[:, 0] > 0)
+            return pa.table({"count": counts, "speaks": speaks}), [block.trained.sum(), speaks.sum()]
+
+        return Question(block.grams(depth)[at], [block.trained[at]], use)
+
+    def _test(self, trained: int, distinct: int, tables: list[pa.Table]) -> Question:
         """Sum each context's distinct next tokens and divergence, from one place per n-gram."""
-        places, keys, kinds, gains = [], [], [], []
+        block, places, keys, kinds, gains = _Block(*tables), [], [], [], []
         for depth in range(1, self.max_depth + 1):
             support = block.support(depth)
             at = np.flatnonzero(support >= self.min_count)
@@ -109,14 +124,15 @@ class SuffixTreeScorer:
             keys.append(block.grams(depth - 1)[at - 1])
             kinds.append(speaks)
             gains.append(gain)
-        return _Question(places, np.concatenate(keys), [np.concatenate(kinds), np.concatenate(gains)])
+        use = partial(self._scores, trained, distinct, block, places)
+        return Question(np.concatenate(keys), [np.concatenate(kinds), np.concatenate(gains)], use)
 
-    def _scores(self, trained: int, distinct: int, block: _Block, question: _Question, totals, _):
+    def _scores(self, trained: int, distinct: int, block: _Block, places: list, totals: np.ndarray, _):
         penalty = math.log(max(trained, 1)) / 2 if self.penalty is None else self.penalty
         base = (block.counts[0] + 1) / (trained + distinct + 1)
         chance, depths = base.copy(), np.zeros(len(base), np.int64)
-        answers = np.split(totals, offsets_of(list(map(len, question.places)))[1:-1])
-        for depth, (at, answer) in enumerate(zip(question.places, answers), 1):
+        answers = np.split(totals, offsets_of(list(map(len, places)))[1:-1])
+        for depth, (at, answer) in enumerate(zip(places, answers), 1):
             kinds, gain = answer.T
             retained = gain >= penalty * _UNITS_PER_NAT * kinds
             at, spare = at[retained], self.discount * kinds[retained]
@@ -138,15 +154,6 @@ class SuffixTreeScorer:
         )
 
 
-@dataclass(frozen=True)
-class _Question:
-    """The ``keys`` whose totals a block wants at some ``places``, and the ``amounts`` that it adds."""
-
-    places: list[np.ndarray]
-    keys: np.ndarray
-    amounts: list[np.ndarray]
-
-
 class _Block:
     """Some whole documents as one run of tokens, and what the passes so far found for each token.
 
@@ -154,9 +161,8 @@ class _Block:
     ``speaks[depth]`` marks one place in the whole corpus for each such n-gram.
     """
 
-    def __init__(self, folder: str, number: int, files: list[str]):
-        self.number, self.files = number, files
-        self.documents, tokens, *layers = (_read(folder, name) for name in files)
+    def __init__(self, documents: pa.Table, tokens: pa.Table, *layers: pa.Table):
+        self.documents = documents
         self.tokens = tokens["token"].to_numpy()
         self.offsets = offsets_of(self.documents["n_tokens"].to_numpy())
         self.trained = np.repeat(~self.documents["held_out"].to_numpy(), np.diff(self.offsets))
@@ -173,111 +179,3 @@ class _Block:
         if depth > 1:
             support[self.offsets[:-1]] = 0
         return support
-
-
-class _Corpus:
-    """The list of all blocks, and the passes over them."""
-
-    def __init__(self, texts: DataFrame, folder: str, block_tokens: int):
-        def cut(batches: Batches):
-            for number, (documents, tokens) in enumerate(_tokenised(batches, block_tokens)):
-                files = [_write(folder, number, "documents", documents), _write(folder, number, "tokens", tokens)]
-                yield [number], [files], [len(tokens)], [0], [0]
-
-        self.folder = folder
-        self.blocks = materialize(map_batches(texts, cut, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
-        self.partitions = shuffle_partitions(texts.sparkSession)
-        self.shards = self.partitions * max(1, round(self.total("tokens") / block_tokens / self.partitions))
-
-    def total(self, column: str) -> int:
-        return self.blocks.agg(F.sum(column)).first()[0] or 0
-
-    def extend(self, ask: Callable[[_Block], _Question]) -> None:
-        """Add the counts of one more depth to every block."""
-        folder = self.folder
-
-        def store(block: _Block, question: _Question, totals: np.ndarray, is_first: np.ndarray):
-            counts, speaks = np.zeros(len(block.tokens), np.int64), np.zeros(len(block.tokens), bool)
-            counts[question.places[0]], speaks[question.places[0]] = totals[:, 0], is_first & (totals[:, 0] > 0)
-            name = _write(folder, block.number, "counts", pa.table({"count": counts, "speaks": speaks}))
-            return [block.number], [[*block.files, name]], [len(counts)], [block.trained.sum()], [speaks.sum()]
-
-        self.blocks = materialize(self.exchange(ask, store, _BLOCK))
-
-    def exchange(self, ask: Callable[[_Block], _Question], use: Callable[..., Sequence], columns: str) -> DataFrame:
-        """Total by key what all blocks ``ask``, and let each block ``use`` the totals of its keys.
-
-        ``use`` also learns where a key stands for the first time in the corpus.
-        """
-        folder, shards = self.folder, self.shards
-
-        def send(batches: Batches):
-            for listed in (row for batch in batches for row in batch.to_pylist()):
-                question = ask(_Block(folder, listed["block"], listed["files"]))
-                keys, codes, _ = _distinct(question.keys)
-                cells = deal(shards, keys, _sums(codes, question.amounts))
-                yield np.full(len(cells[0]), listed["block"]), *cells
-
-        def add_up(batches: Batches):
-            for cells in runs(batches, "shard"):
-                _, codes, is_first = _distinct(cells["keys"].flatten().to_numpy())
-                amounts = cells["amounts"].flatten().to_numpy().reshape(len(codes), -1)
-                offsets = offsets_of(cells["keys"].value_lengths().to_numpy())
-                totals = pa.ListArray.from_arrays(offsets * amounts.shape[1], _sums(codes, amounts.T)[codes].ravel())
-                yield cells["block"], cells["shard"], totals, pa.ListArray.from_arrays(offsets, is_first)
-
-        def receive(batches: Batches):
-            for cells in runs(batches, "block"):
-                block = _Block(folder, cells["block"][0].as_py(), cells["files"][0].as_py())
-                question = ask(block)
-                keys, codes, is_first = _distinct(question.keys)
-                sent_as = np.empty(len(keys), np.int64)
-                sent_as[deal_order(shards, keys)] = np.arange(len(keys))
-                totals = cells["totals"].flatten().to_numpy().reshape(-1, len(question.amounts))
-                is_first &= cells["firsts"].flatten().to_numpy(zero_copy_only=False)[sent_as][codes]
-                yield use(block, question, totals[sent_as].take(codes, axis=0), is_first)
-
-        listed = self.blocks.select("block", "files")
-        spread = listed.repartitionByRange(self.partitions, "block")
-        sent = map_batches(spread, send, "block long, shard int, keys array<long>, amounts array<long>")
-        # With the cells in order, a task that runs again names the same first places.
-        added = map_batches(by_shard(sent, "block"), add_up, "block long, shard int, totals array<long>, firsts array<boolean>")
-        by_block = added.unionByName(listed, allowMissingColumns=True).repartition(self.partitions, "block")
-        return map_batches(by_block.sortWithinPartitions("block", F.asc_nulls_first("shard")), receive, columns)
-
-
-def _tokenised(batches: Batches, block_tokens: int) -> Iterator[tuple[pa.Table, pa.Table]]:
-    """The documents and the tokens of one block after another."""
-    documents, tokens = [], []
-    for piece in pieces(batches, min(block_tokens, 1 << 19)):
-        words, offsets = hash_words(piece["text"])
-        tokens.append(np.insert(words, offsets[1:], _END))
-        documents.append(piece.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets) + 1)))
-        if sum(map(len, tokens)) >= block_tokens:
-            yield pa.Table.from_batches(documents), pa.table({"token": np.concatenate(tokens)})
-            documents, tokens = [], []
-    if documents:
-        yield pa.Table.from_batches(documents), pa.table({"token": np.concatenate(tokens)})
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys as they first appear, each key's number among them, and whether it is the first."""
-    coded = pa.array(keys).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    return coded.dictionary.to_numpy(), codes, np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-
-
-def _sums(codes: np.ndarray, amounts: Iterable[np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.bincount(codes, amount) for amount in amounts]).astype(np.int64)
-
-
-def _write(folder: str, number: int, kind: str, table: pa.Table) -> str:
-    name = blobs.attempt_name(number, f".{kind}.parquet")
-    with blobs.create(f"{folder}/{name}") as out:
-        pq.write_table(table, out, len(table), compression="zstd", dictionary_pagesize_limit=1 << 26)
-    return name
-
-
-def _read(folder: str, name: str) -> pa.Table:
-    with blobs.open_for_reading(f"{folder}/{name}") as file:
-        return pq.ParquetFile(file).read(use_threads=False)

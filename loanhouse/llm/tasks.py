@@ -65,6 +65,18 @@ def spans_of(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def gathered(batches: Batches, rows: int) -> Batches:
+    """Join consecutive batches until each has at least so many ``rows``, the last excepted."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def runs(batches: Batches, *keys: str) -> Batches:
     """One batch for each run of rows with equal ``keys``, which are numbers and not null."""
     held, held_key = [], None
