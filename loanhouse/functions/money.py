@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(38,2)"
 
+_BILLION = 10**9
+
 
 def or_zero(amount: Column | str) -> Column:
     """``amount`` as a total, 0 where it is unknown."""
@@ -21,26 +23,44 @@ def total(amount: Column | str) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """An amount of up to 18 digits as a whole number of cents.
+    """An amount of up to 18 digits as a whole number of cents."""
+    return (amount * 100).cast("long")
+
+
+def from_cents(amount: Column) -> Column:
+    return (amount * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
+
+
+def split_cents(amount: Column) -> Column:
+    """An amount as two longs, its ``billions`` of cents and the ``rest``, which are summed apart.
 
     Spark adds longs several times faster than decimals too wide for one, as all sums of money are.
+    Each part has room for billions of the largest amounts, as Spark's own sum of decimals has.
     """
-    return (amount * 100).cast("long")
+    billions = F.call_function("div", cents(amount), F.lit(_BILLION))
+    return F.struct(billions.alias("billions"), (cents(amount) % _BILLION).alias("rest"))
 
 
-def sum_cents(amount: Column | str) -> Column:
-    """The sum of the known `cents`, 0 if there are none. Beyond 9.2e18 it fails and never wraps."""
-    overflow = F.raise_error("A sum of cents does not fit 64 bits")
-    return F.coalesce(F.try_sum(F.coalesce(amount, F.lit(0))), overflow)
+def sum_cents(parts: Column | str) -> Column:
+    """The sum of the known `split_cents`, 0 if there are none, still in two parts."""
+    parts = F.col(parts) if isinstance(parts, str) else parts
+    return F.struct(*(F.coalesce(F.sum(parts[name]), F.lit(0)).alias(name) for name in ("billions", "rest")))
 
 
-def from_cents(amount: Column) -> Column:
-    return (amount * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
+def join_cents(parts: Column) -> Column:
+    """`split_cents` as money again."""
+    billions, rest = parts["billions"], from_cents(parts["rest"])
+    large = billions * F.lit(Decimal(_BILLION // 100)) + rest
+    return F.when(billions == 0, rest).otherwise(large.cast(MONEY_TOTAL))
+
+
+def has_cents(parts: Column) -> Column:
+    """Whether either part of `split_cents` is not 0."""
+    return (parts["billions"] != 0) | (parts["rest"] != 0)
 
 
-def total_of_cents(amount: Column | str) -> Column:
-    """`sum_cents` as money again. Meant for sums within one loan; wider ones use `total`."""
-    return from_cents(sum_cents(amount))
+def total_of_cents(parts: Column | str) -> Column:
+    return join_cents(sum_cents(parts))
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +48,18 @@ class Keyed:
 
     @classmethod
     def by(cls, rows: DataFrame, on: str | Sequence[str]) -> Keyed:
+        return cls.together([rows], on)[0]
+
+    @classmethod
+    def together(cls, sides: Sequence[DataFrame], on: str | Sequence[str]) -> list[Keyed]:
+        """The sides of one or more joins, which a single job measures."""
         keys = [on] if isinstance(on, str) else list(on)
-        return cls(rows, keys, cache(lambda: _slices_per_key(rows, keys)))
+        measured = cache(lambda: _slices_per_key(sides, keys))
+        return [cls(rows, keys, lambda side=side: measured()[side]) for side, rows in enumerate(sides)]
+
+    def standing_for(self, rows: DataFrame) -> Keyed:
+        """``rows`` that were derived from these, and so have the same hot keys."""
+        return replace(self, rows=rows)
 
     def lookup(self, other: DataFrame, how: str = "inner") -> Keyed:
         """Join with ``other``, which has few rows per key.
@@ -63,10 +73,10 @@ class Keyed:
             other = other.select(self.keys).distinct()
         return replace(self, rows=_salted_join(self.rows, other, self.keys, how, self.slices()))
 
-    def fan_out(self, other: DataFrame, how: str = "inner") -> Keyed:
+    def fan_out(self, other: DataFrame | Keyed, how: str = "inner") -> Keyed:
         """An ``inner`` or ``left`` join with ``other``, whose keys may be hot too."""
-        other = other.dropna(subset=self.keys)
-        theirs = _slices_per_key(other, self.keys)
+        keyed = other if isinstance(other, Keyed) else Keyed.by(other.dropna(subset=self.keys), self.keys)
+        other, theirs = keyed.rows.dropna(subset=self.keys), keyed.slices()
         if theirs is None:
             return self.lookup(other, how)
         ours = self.slices()
@@ -129,27 +139,32 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
-def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of slices that a row's key needs; ``None`` if no key is hot.
+def _slices_per_key(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Column | None]:
+    """For each side, the number of slices that a row's key needs; ``None`` if no key is hot.
 
-    A hot key holds more than one slice, so fewer are collected than there are slices. The sample
-    only decides how the work is spread: no result depends on it.
+    A hot key holds more than one slice of all their rows, so fewer are collected than there are
+    slices. The sample only decides how the work is spread: no result depends on it.
     """
-    if is_small(rows):
-        return None
+    key = _key_hash(keys)
+    large = [rows.selectExpr(f"{n} AS side", f"{key} AS key") for n, rows in enumerate(sides) if not is_small(rows)]
+    if not large:
+        return [None] * len(sides)
+    rows = reduce(DataFrame.union, large)
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / (input_bytes(rows) + 1)))
-    key = _key_hash(keys)
-    counts = rows.selectExpr(f"{key} AS key").sample(fraction, 0).groupBy("key").count()
+    counts = rows.sample(fraction, 0).groupBy("side", "key").count()
     filled = F.col("count") * slices / counts.agg(F.sum("count")).scalar()
     hot = counts.where((F.col("count") >= _MIN_SIGHTINGS) & (filled > 1))
 
     # With slices in powers of two, a row is placed by a few set lookups however many keys are hot.
-    hashes = defaultdict(list)
-    for key_hash, power in hot.select("key", F.ceil(F.log2(filled))).collect():
-        hashes[2**power].append(f"{key_hash}L")
-    cases = [f"WHEN {key} IN ({', '.join(found)}) THEN {needed}" for needed, found in hashes.items()]
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+    hashes = [defaultdict(list) for _ in sides]
+    for side, key_hash, power in hot.select("side", "key", F.ceil(F.log2(filled))).collect():
+        hashes[side][2**power].append(f"{key_hash}L")
+    cases = (
+        " ".join(f"WHEN {key} IN ({', '.join(found)}) THEN {needed}" for needed, found in side.items())
+        for side in hashes
+    )
+    return [F.expr(f"CASE {listed} ELSE 1 END") if listed else None for listed in cases]
 
 
 def _salted_join(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
-from loanhouse.functions.money import MONEY_TOTAL, from_cents, or_zero, total_of_cents
+from loanhouse.functions.money import MONEY_TOTAL, join_cents, or_zero, total_of_cents
 from loanhouse.operators.joins import lookup_join
 from loanhouse.plans.portfolio.schedule import (
     DRAWDOWN_KEY,
@@ -136,7 +136,7 @@ def state_mismatches(book: LoanBook) -> DataFrame:
     lines = charges_of(book, codes.CAPITAL + codes.INTEREST).where(is_unsettled())
     return (
         with_line_cents(book.instalments, lines, {"owed": owed()}, "left")
-        .withColumn("owed", or_zero(from_cents(F.col("owed"))))
+        .withColumn("owed", or_zero(join_cents(F.col("owed"))))
         .select(F.col("id").alias("cronograma_id"), *DRAWDOWN_KEY, state, "owed", problem.alias("problem"))
         .dropna(subset="problem")
     )

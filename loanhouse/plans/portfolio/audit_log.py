@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,18 +47,25 @@ def with_limit_increases(accounts: DataFrame, book: LoanBook) -> DataFrame:
     )
 
 
-def with_date_entries(accounts: Keyed, book: LoanBook) -> Keyed:
-    """Add the new (``nueva``) and former (``anterior``) contract dates logged for each ``cuenta``.
+def date_entries(book: LoanBook) -> list[DataFrame]:
+    """The new (``nueva``) and the former (``anterior``) contract dates logged for each ``cuenta``."""
+    sides = {"nueva": codes.NEW_CONTRACT_DATE, "anterior": codes.FORMER_CONTRACT_DATE}
+    return [
+        book.log_entries(code)
+        .selectExpr("dato AS cuenta", f"id AS {side}_id", f"observaciones AS {side}")
+        .where("cuenta IS NOT NULL")
+        for side, code in sides.items()
+    ]
+
+
+def with_date_entries(accounts: Keyed, entries: Sequence[Keyed]) -> Keyed:
+    """Add the `date_entries` of each ``cuenta``.
 
     The log does not say which entries belong together, so a row is repeated for each combination of
     a new and a former date, identified by ``nueva_id`` and ``anterior_id``.
     """
-    sides = {"nueva": codes.NEW_CONTRACT_DATE, "anterior": codes.FORMER_CONTRACT_DATE}
-    for side, code in sides.items():
-        entries = book.log_entries(code).selectExpr(
-            "dato AS cuenta", f"id AS {side}_id", f"observaciones AS {side}"
-        )
-        accounts = accounts.fan_out(entries, "left")
+    for side in entries:
+        accounts = accounts.fan_out(side, "left")
     return accounts
 
 

@@ -78,8 +78,9 @@ def typed_loan_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_contract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's dates after logged changes; ``invalid`` marks an unreadable former date."""
     book = LoanBook.from_parquet(spark, data_dir)
-    loans = Keyed.by(book.loans.selectExpr("id AS credito_id", "cuenta", "fecha_contrato"), "cuenta")
-    return audit_log.apply_date_entries(audit_log.with_date_entries(loans, book).rows).selectExpr(
+    contracts = book.loans.selectExpr("id AS credito_id", "cuenta", "fecha_contrato")
+    loans, *entries = Keyed.together([contracts, *audit_log.date_entries(book)], "cuenta")
+    return audit_log.apply_date_entries(audit_log.with_date_entries(loans, entries).rows).selectExpr(
         "credito_id",
         "nueva_id",
         "anterior_id",

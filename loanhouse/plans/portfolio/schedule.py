@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
-from loanhouse.functions.money import cents, or_zero, sum_cents, total_of_cents
+from loanhouse.functions.money import has_cents, or_zero, split_cents, sum_cents, total_of_cents
 from loanhouse.sources.book import LoanBook, is_live
 
 DRAWDOWN_KEY = ["credito_id", "no_disposicion"]
@@ -93,12 +93,13 @@ def charges_of(book: LoanBook, concepts: Sequence[int]) -> DataFrame:
 def with_line_cents(
     instalments: DataFrame, lines: DataFrame, amounts: Mapping[str, Column], how: str = "inner"
 ) -> DataFrame:
-    """Add, in cents, the sums of ``amounts`` over each instalment's detail ``lines``.
+    """Add, as `split_cents`, the sums of ``amounts`` over each instalment's detail ``lines``.
 
     An instalment without any drops out, or has null sums if ``how`` is ``left``.
     """
-    sums = lines.groupBy(F.col("cronograma_id").alias("id")).agg(
-        *(sum_cents(cents(amount)).alias(name) for name, amount in amounts.items())
+    parts = lines.select("cronograma_id", *(split_cents(value).alias(name) for name, value in amounts.items()))
+    sums = parts.groupBy(F.col("cronograma_id").alias("id")).agg(
+        *(sum_cents(name).alias(name) for name in amounts)
     )
     return instalments.join(sums, "id", how)
 
@@ -121,17 +122,19 @@ def with_balances(
     names: Sequence[str] = tuple(BALANCES),
     *,
     due_dates: bool = True,
+    payments: bool = False,
 ) -> DataFrame:
     """Add to each ``credito_id`` the named `BALANCES`, 0 where nothing is owed.
 
     With ``due_dates``, also add ``venc``, the next due date whether or not it is paid, and
     ``amort_venc``, the number of overdue instalments. Those count any instalment that has a line;
-    without them, only the few lines that still owe something need to be shuffled.
+    without them, only the few lines that still owe something need to be shuffled. With
+    ``payments``, the same pass also adds what `with_payments` would.
     """
     current = F.col("fecha_ven") >= as_of
     falls = {ANY_TIME: F.lit(True), CURRENT: current, PAST_DUE: ~current}
     kinds = {BALANCES[name].concepts: f"owed_{BALANCES[name].concepts[0]}" for name in names}
-    matters = reduce(or_, (F.col(kind) != 0 for kind in kinds.values()))
+    matters = reduce(or_, (has_cents(F.col(kind)) for kind in kinds.values()))
     if due_dates:
         lines, matters = book.charges, matters | current | is_overdue(as_of)
     else:
@@ -144,31 +147,43 @@ def with_balances(
         concepts, due = BALANCES[name]
         return total_of_cents(F.when(falls[due], F.col(kinds[concepts]))).alias(name)
 
+    # Only an instalment with a line counts towards the due dates, and only on a live drawdown.
+    charged, live = F.col(next(iter(kinds.values()))).isNotNull(), F.col("copies").isNotNull()
+    how = "left" if payments else "inner"
     per_drawdown = (
-        with_line_cents(book.instalments, lines, by_kind)
-        # Most instalments are long settled, and end here instead of being shuffled again.
-        .where(matters)
+        with_line_cents(book.instalments, lines, by_kind, how)
+        # Most instalments are long settled, and end here unless they are needed as payments.
+        .where(matters | is_paid() if payments else matters)
         .groupBy(DRAWDOWN_KEY)
         .agg(
-            F.min(F.when(current, F.col("fecha_ven"))).alias("venc"),
+            F.min(F.when(charged & current, F.col("fecha_ven"))).alias("venc"),
             *map(balance, names),
-            F.count_if(is_overdue(as_of)).alias("amort_venc"),
+            F.count_if(charged & is_overdue(as_of)).alias("amort_venc"),
+            *(_payment_facts() if payments else []),
         )
     )
+    paid = [F.sum("pagos").alias("pagos"), F.max("ultimo_pago").alias("ultimo_pago")] if payments else []
     per_loan = (
-        on_live_drawdowns(per_drawdown, book, names)
+        per_drawdown.join(live_copies(book), DRAWDOWN_KEY, how)
         .groupBy("credito_id")
-        .agg(F.min("venc").alias("venc"), *(F.sum(name).alias(name) for name in [*names, "amort_venc"]))
+        .agg(
+            F.min(F.when(live, F.col("venc"))).alias("venc"),
+            *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in names),
+            F.sum(F.when(live, F.col("amort_venc"))).alias("amort_venc"),
+            *paid,
+        )
     )
     balances = loans.join(per_loan, "credito_id", "left").withColumns({name: or_zero(name) for name in names})
-    return balances.fillna({"amort_venc": 0}) if due_dates else balances.drop("venc", "amort_venc")
+    balances = balances.fillna(0, ["amort_venc", "pagos"] if payments else ["amort_venc"])
+    return balances if due_dates else balances.drop("venc", "amort_venc")
 
 
 def with_payments(loans: DataFrame, book: LoanBook) -> DataFrame:
     """Add each loan's number of paid instalments and last payment date, on any drawdown."""
-    payments = (
-        book.instalments.where(is_paid())
-        .groupBy("credito_id")
-        .agg(F.count("*").alias("pagos"), F.max("fecha_pago").alias("ultimo_pago"))
-    )
+    payments = book.instalments.where(is_paid()).groupBy("credito_id").agg(*_payment_facts())
     return loans.join(payments, "credito_id", "left").fillna({"pagos": 0})
+
+
+def _payment_facts() -> list[Column]:
+    last_paid = F.max(F.when(is_paid(), F.col("fecha_pago")))
+    return [F.count_if(is_paid()).alias("pagos"), last_paid.alias("ultimo_pago")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanhouse import codes
 from loanhouse.functions.dates import utc_day
-from loanhouse.functions.money import cents, from_cents, sum_cents
+from loanhouse.functions.money import MONEY_TOTAL, join_cents, total_of_cents
 from loanhouse.functions.rates import daily_yield
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
@@ -90,9 +90,9 @@ def effective_rates(book: LoanBook) -> DataFrame:
     # One entry per due date, so the calendar bounds the length of a schedule.
     schedules = (
         with_line_cents(book.instalments, lines, {"amount": F.col("monto")})
-        .where("amount > 0")
+        .where(join_cents(F.col("amount")) > 0)
         .groupBy(*DRAWDOWN_KEY, "fecha_ven")
-        .agg(F.count("*").alias("instalments"), sum_cents("amount").alias("amount"))
+        .agg(F.count("*").alias("instalments"), total_of_cents("amount").alias("amount"))
         .groupBy(DRAWDOWN_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("fecha_ven", "instalments", "amount"))).alias("due"))
     )
@@ -105,12 +105,12 @@ def effective_rates(book: LoanBook) -> DataFrame:
         return F.coalesce(F.aggregate(f"due.{field}", zero, lambda so_far, one: so_far + one), zero)
 
     days = F.transform("due.fecha_ven", lambda day: F.datediff(day, "drawn_on"))
-    rate = daily_yield(cents(F.col("monto")), days, F.col("due.amount"))
+    rate = daily_yield(F.col("monto"), days, F.col("due.amount"))
     return (
         lookup_join(drawdowns, schedules, DRAWDOWN_KEY, "left")
         .withColumn("due", F.filter("due", lambda due: due["fecha_ven"] > F.col("drawn_on")))
         .withColumn("flows", summed("instalments", "long"))
-        .withColumn("scheduled", from_cents(summed("amount", "decimal(38,0)")))
+        .withColumn("scheduled", summed("amount", MONEY_TOTAL))
         .withColumn("daily_rate", F.when(F.col("scheduled") > F.col("monto"), rate))
         .selectExpr("id AS disposicion_id", "flows", "scheduled", "daily_rate")
         .withColumn("annual_rate", F.col("daily_rate") * DAYS_PER_YEAR)

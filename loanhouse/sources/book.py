@@ -54,6 +54,12 @@ COLUMNS = {
         no_empleado bigint, bucket string, con_factor_traspaso double, fecha_creacion timestamp""",
     "landing_lines": """
         tabla string, fecha_ejecucion date, fragmento bigint, no_linea bigint, linea string""",
+    "pagares_desglose": """
+        id bigint, cuenta string, no_disposicion bigint, fecha_ejecucion date, capital decimal(18,2),
+        interes decimal(18,2), cargos decimal(18,2), dias_venc bigint""",
+    "pagos_desglose": """
+        id bigint, cuenta string, no_disposicion bigint, fecha_ejecucion date, capital decimal(18,2),
+        interes decimal(18,2), cargos decimal(18,2)""",
     "catalogos": """
         tabla string, id bigint, clave string, descripcion string, responsable string,
         puesto_id string, rango_inicio double, rango_fin double""",
@@ -116,15 +122,23 @@ class LoanBook:
         ``streaming`` it must be a folder, and is read as a stream of the files that arrive there.
         """
 
-        @cache
         def read(name: str) -> DataFrame:
-            if name in STACKED_IN:
-                return read(STACKED_IN[name]).where(f"tabla = '{name}'").drop("tabla")
             reader = spark.readStream.options(**_FILES_OF_ANY_AGE) if streaming else spark.read
-            stored = reader.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
-            return align(stored, source_schema(name))
+            return reader.schema(COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
 
-        return cls(read)
+        return cls.from_stacked(read)
+
+    @classmethod
+    def from_stacked(cls, read: Callable[[str], DataFrame]) -> LoanBook:
+        """The book as the tables of `COLUMNS`, some of which stack several of the source system's."""
+
+        @cache
+        def typed(name: str) -> DataFrame:
+            if name in STACKED_IN:
+                return typed(STACKED_IN[name]).where(f"tabla = '{name}'").drop("tabla")
+            return align(read(name), source_schema(name))
+
+        return cls(typed)
 
     @classmethod
     def from_tables(cls, read: Callable[[str], DataFrame]) -> LoanBook:
@@ -227,6 +241,12 @@ class LoanBook:
         entries = self.table(catalog).selectExpr(f"id AS {key}", f"descripcion AS {label}")
         return broadcast_if_small(entries)
 
+    def only_labels(self, catalog: str, key: str, label: str) -> DataFrame:
+        """`labels` with one row per ``key``, which is marked ``ambiguous_label`` if the catalog repeats it."""
+        entries = self.table(catalog).groupBy(F.col("id").alias(key))
+        repeated = (F.count("*") > 1).alias("ambiguous_label")
+        return broadcast_if_small(entries.agg(F.max("descripcion").alias(label), repeated))
+
     def having_code(self, rows: DataFrame, key: str, catalog: str, wanted: Sequence[str]) -> DataFrame:
         """The rows whose ``key`` has a wanted code in ``catalog``, with that code as ``clave``.
 

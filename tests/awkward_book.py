@@ -74,6 +74,8 @@ class _Maker(random.Random):
             "landing_lines": self.landed("crcreditos", loans[10:] + [{"id": 999}], 0.03)
             + self.landed("crcronograma", instalments[:25], 0.03)
             + self.landed("sosolicitudes", [self.loose_application() for _ in range(60)], 0.1),
+            "pagares_desglose": numbered(self.itemised, 300),
+            "pagos_desglose": numbered(self.itemised, 300),
             "catalogos": self.catalogs(),
         }
 
@@ -224,6 +226,15 @@ class _Maker(random.Random):
             "fecha_creacion_proceso": self.pick(run, run, self.choice(NOTE_DAYS)),
         }
 
+    def itemised(self, _: int) -> dict:
+        return {
+            "cuenta": self.account(),
+            "no_disposicion": self.pick(1, 2),
+            "fecha_ejecucion": self.pick(*NOTE_DAYS),
+            **{name: self.money() for name in ("capital", "interes", "cargos")},
+            "dias_venc": self.pick(-3, 0, 31, 91),
+        }
+
     def employee(self) -> dict:
         names = ["Ana", "", " Bo ", "\tCy\r\n", " Di ", "José", "José", "​El"]
         return {

@@ -127,10 +127,9 @@ def test_full_name_skips_nulls_and_keeps_empty_parts(frame):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_sums_of_cents_are_exact_or_fail(frame, configure, ansi):
+def test_sums_of_cents_are_exact_beyond_64_bits(frame, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    largest = Decimal("9999999999999999.99")
-    summed = money.total_of_cents(money.cents(F.col("monto")))
-    assert tuples(frame("monto decimal(18,2)", *[largest] * 9, None).agg(summed)) == [(largest * 9,)]
-    with pytest.raises(Exception, match="does not fit 64 bits"):
-        frame("monto decimal(18,2)", *[largest] * 10).agg(summed).collect()
+    largest, others = Decimal("9999999999999999.99"), [Decimal("-0.01"), Decimal("-10000000.07")]
+    summed = money.total_of_cents(money.split_cents(F.col("monto")))
+    for amounts in ([largest] * 100 + others, [-largest] * 10, others, []):
+        assert tuples(frame("monto decimal(18,2)", *amounts, None).agg(summed)) == [(sum(amounts),)]

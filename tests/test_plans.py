@@ -2,10 +2,12 @@
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from loanhouse.functions.dates import changed_since
+from loanhouse.operators import joins
 from loanhouse.plans.audits.landing import replica_differences
 from loanhouse.plans.portfolio.schedule import with_balances
 from loanhouse.plans.portfolio.sheet import balance_sheet
@@ -37,6 +39,13 @@ def test_the_sheet_reads_four_columns_of_the_largest_table_once(plan_of):
     assert "Window" not in plan
 
 
+def test_the_sheet_scans_instalments_once_and_measures_hot_accounts_once(plan_of, monkeypatch):
+    measure = Mock(wraps=joins._slices_per_key)
+    monkeypatch.setattr(joins, "_slices_per_key", measure)
+    assert len(re.findall(r"ReadSchema: .*fecha_(?:ven|pago)", plan_of(balance_sheet, DAY))) == 1
+    assert sorted(call.args[1] for call in measure.call_args_list) == [["cuenta"], ["solicitud_id"]]
+
+
 def test_the_allowance_reads_one_day_of_factors(plan_of):
     plan = plan_of(earned_allowances, DAY, [145])
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fecha_creacion.*LessThan\(fecha_creacion", plan)
