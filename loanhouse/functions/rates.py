@@ -36,6 +36,8 @@ def daily_yield(principal: Column, days: Column, amounts: Column) -> Column:
             step = numpy.log(value / owed.to_numpy()[climbing]) / slope
             x[climbing] += step
             climbing[climbing] = step > _TOLERANCE * x[climbing]
+        if climbing.any():
+            raise ArithmeticError(f"A rate did not settle within {_MAX_STEPS} steps")
         return pyarrow.array(numpy.expm1(x), mask=lengths == 0)
 
     return solve(principal.cast("double"), days, amounts.cast("array<double>"))

@@ -99,7 +99,7 @@ def _coerce(
     if isinstance(target, T.StringType):
         return without_null_tokens(_as_text(value, source)), None
     if source == target:
-        return value, None
+        return (F.nanvl(value, F.lit(None)) if isinstance(target, T.DoubleType) else value), None
     if isinstance(target, T.DecimalType) and isinstance(source, T.IntegralType | T.DecimalType):
         widened = value.try_cast(target)
         return widened, value.isNotNull() & widened.isNull()

@@ -14,8 +14,6 @@ from loanhouse.sources.book import LoanBook
 
 WEEKS = 4
 
-# How many earlier periods of `WEEKS` weeks the habits are learned from.
-_PERIODS_LEARNED = 8
 # A rate for one state of arrears starts from this many instalments at the rate for all states.
 _PRIOR_INSTALMENTS = 10
 # Due dates are told apart to the day within this span around a cut-off.
@@ -27,11 +25,10 @@ def forecast_collections(book: LoanBook, cut_off: date) -> DataFrame:
 
     Whether an open instalment is paid in a given week depends mostly on how far off its due date
     is and on how far behind its drawdown already is. The chances for each such situation are
-    measured at earlier cut-offs whose weeks all ended before this one, so ``actual``, which is
-    there to check the forecast, never influences it.
+    measured at a cut-off every `WEEKS` weeks, back to the first instalment. Their weeks all ended
+    before this one, so ``actual``, which is there to check the forecast, never influences it.
     """
     weeks = range(WEEKS)
-    earlier = [cut_off - timedelta(weeks=WEEKS * (back + 1)) for back in range(_PERIODS_LEARNED)]
     any_arrears = Window.partitionBy("timing")
 
     def chance(week: int) -> Column:
@@ -42,7 +39,7 @@ def forecast_collections(book: LoanBook, cut_off: date) -> DataFrame:
     # `_timing` has under a hundred values and arrears has five, which bounds the broadcast.
     situation = ["timing", "arrears"]
     chances = (
-        _situations(book, earlier)
+        _situations(book, cut_off, earlier=True)
         .groupBy(situation)
         .agg(*(F.sum(name).alias(name) for name in ["open", *(f"paid_{week}" for week in weeks)]))
         .select(*situation, F.array(*map(chance, weeks)).alias("chances"))
@@ -64,7 +61,7 @@ def forecast_collections(book: LoanBook, cut_off: date) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in measures]
     branches = application_facts(book.loans, book, "sucursal_id").dropna()
     return (
-        _situations(book, [cut_off])
+        _situations(book, cut_off, earlier=False)
         .join(F.broadcast(chances), situation, "left")
         .withColumns({f"expected_{week}": expected(week) for week in weeks})
         .groupBy("credito_id")
@@ -76,8 +73,8 @@ def forecast_collections(book: LoanBook, cut_off: date) -> DataFrame:
     )
 
 
-def _situations(book: LoanBook, cut_offs: list[date]) -> DataFrame:
-    """The instalments that were open at each cut-off, counted by drawdown and `_timing`.
+def _situations(book: LoanBook, latest: date, *, earlier: bool) -> DataFrame:
+    """The instalments open at the ``latest`` or at each ``earlier`` cut-off, by drawdown and `_timing`.
 
     ``arrears`` grades the drawdown's oldest open instalment: not yet due, or late by up to 8, 32 or
     128 days, or by more.
@@ -87,12 +84,18 @@ def _situations(book: LoanBook, cut_offs: list[date]) -> DataFrame:
     def in_week(day: str, week: int) -> Column:
         return F.datediff(day, cut_off).between(7 * week, 7 * week + 6)
 
-    unpaid_then = is_pending() | (is_paid() & (F.col("fecha_pago") >= cut_off))
+    # Counted back from the latest, these are the first and the last cut-off at which one was open.
+    period = 7 * WEEKS
+    paid_back = F.when(is_paid(), F.ceil(F.datediff(F.lit(latest), "fecha_pago") / period))
+    created_back = F.floor((F.datediff(F.lit(latest), utc_day("fecha_creacion")) - 1) / period)
+    first = F.greatest(paid_back, F.lit(int(earlier)))
     oldest = F.min("timing").over(Window.partitionBy("cut_off", *DRAWDOWN_KEY))
     return (
-        book.instalments.where(is_pending() | (F.col("fecha_pago") >= min(cut_offs)))
-        .withColumn("cut_off", F.explode(F.lit(cut_offs)))
-        .where((utc_day("fecha_creacion") < cut_off) & unpaid_then)
+        book.instalments.where(is_pending() | (is_paid() & F.col("fecha_pago").isNotNull()))
+        .where(first <= created_back)
+        .withColumn("back", F.explode(F.sequence(first, created_back)) if earlier else F.lit(0))
+        .where(F.col("back") >= first)
+        .withColumn("cut_off", F.date_sub(F.lit(latest), (F.col("back") * period).cast("int")))
         .groupBy("cut_off", *DRAWDOWN_KEY, _timing(F.datediff("fecha_ven", cut_off)).alias("timing"))
         .agg(
             F.count("*").alias("open"),

@@ -99,10 +99,16 @@ WITH notes AS {KEPT_NOTES},
 paid AS (
     SELECT cuenta, no_disposicion, fecha_ejecucion, count(*) AS pagos, {total("monto")} AS pagado
     FROM {PAYMENTS} WHERE {IDENTIFIED} GROUP BY ALL),
+runs AS (
+    SELECT day, taken
+    FROM (SELECT fecha_ejecucion AS day FROM notes UNION SELECT fecha_ejecucion FROM paid)
+    ASOF JOIN (SELECT DISTINCT fecha_ejecucion AS taken FROM notes) ON taken <= day),
+open_notes AS (
+    SELECT cuenta, no_disposicion, day AS fecha_ejecucion FROM notes JOIN runs ON fecha_ejecucion = taken),
 days AS (
     SELECT fecha_ejecucion, cuenta, no_disposicion, coalesce(pagos, 0) AS pagos,
            coalesce(pagado, 0) AS pagado
-    FROM paid FULL JOIN notes USING (cuenta, no_disposicion, fecha_ejecucion)),
+    FROM paid FULL JOIN open_notes USING (cuenta, no_disposicion, fecha_ejecucion)),
 known AS (
     SELECT d.*, n.fecha_ejecucion AS fecha_saldo, n.dias_venc, n.calificacion,
            coalesce(n.monto, 0) - (
@@ -121,7 +127,7 @@ SELECT fecha_ejecucion, cuenta, no_disposicion, pagos, pagado,
        CASE origen WHEN 'snapshot' THEN remaining WHEN 'estimated' THEN greatest(remaining, 0)
                    WHEN 'closed' THEN 0 END AS saldo,
        origen, fecha_saldo, dias_venc, calificacion
-FROM known"""
+FROM known WHERE fecha_ejecucion BETWEEN '2023-01-01' AND '2025-01-01'"""
 
 MONTH_CUTS = f"""(
     SELECT max(fecha_ejecucion) AS fecha_corte FROM {KEPT_NOTES} GROUP BY last_day(fecha_ejecucion))"""
@@ -136,15 +142,18 @@ paid AS (
     WHERE {IDENTIFIED} GROUP BY ALL)
 SELECT fecha_corte, cuenta, no_disposicion,
        CASE WHEN closing.fecha_ejecucion IS NULL THEN 'closed'
+            WHEN fecha_corte = (SELECT min(fecha_corte) FROM cuts) THEN 'first_seen'
             WHEN opening.fecha_ejecucion IS NULL THEN 'opened' ELSE 'carried' END AS estado,
-       coalesce(opening.monto, 0)::DECIMAL(38,2) AS saldo_inicial,
-       coalesce(payments, 0) AS pagos, coalesce(amount, 0) AS pagado,
+       if(cuts.previous IS NULL, NULL, coalesce(opening.monto, 0))::DECIMAL(38,2) AS saldo_inicial,
+       if(reported, coalesce(payments, 0), NULL) AS pagos, if(reported, coalesce(amount, 0), NULL) AS pagado,
        coalesce(closing.monto, 0) - saldo_inicial + pagado AS otros_movimientos,
        coalesce(closing.monto, 0)::DECIMAL(38,2) AS saldo_final,
        closing.dias_venc, closing.calificacion
 FROM opening
 FULL JOIN closing USING (fecha_corte, cuenta, no_disposicion)
-FULL JOIN paid USING (fecha_corte, cuenta, no_disposicion)"""
+FULL JOIN paid USING (fecha_corte, cuenta, no_disposicion)
+JOIN cuts USING (fecha_corte)
+LEFT JOIN (SELECT DISTINCT fecha_corte, true AS reported FROM paid) USING (fecha_corte)"""
 
 MONTHLY_PORTFOLIO_INDICATORS = f"""
 WITH loans AS (
@@ -165,7 +174,9 @@ SELECT date_trunc('month', day)::DATE AS inicio_mes, sucursal_id, descripcion AS
        {total("owed", "dias_venc > 0")} AS saldo_vencido,
        {total("owed", "dias_venc > 30")}::DOUBLE / nullif(sum(owed), 0) AS par_30,
        {total("owed", "dias_venc > 90")}::DOUBLE / nullif(sum(owed), 0) AS par_90,
-       {total("paid")} AS cobrado, count(loan) AS creditos_otorgados, {total("lent")} AS monto_otorgado
+       if(bool_or(last_day(day) IN (SELECT last_day(fecha_ejecucion) FROM {PAYMENTS} WHERE {IDENTIFIED})),
+          {total("paid")}, NULL) AS cobrado,
+       count(loan) AS creditos_otorgados, {total("lent")} AS monto_otorgado
 FROM facts LEFT JOIN {catalog("regiones")} ON id = sucursal_id
 WHERE last_day(day) IN (SELECT last_day(fecha_corte) FROM {MONTH_CUTS})
 GROUP BY 1, 2, 3"""

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanhouse.plans import CLOSE_DATE
+from loanhouse.plans import CLOSE_DATE, OPENING_DATE
 from loanhouse.plans.settings import JobSettings
 from loanhouse.plans.snapshots import freeze, notes, statements
 from loanhouse.sources.book import LoanBook
@@ -49,9 +49,9 @@ def aging_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes.aging(LoanBook.from_parquet(spark, data_dir))
 
 
-def itemised_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each note's payments and balance on every run date that mentions it."""
-    return statements.daily_itemised(LoanBook.from_parquet(spark, data_dir))
+def itemised_balance_report(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+    """Every open note's payments and balance on each run date since business began."""
+    return statements.daily_itemised(LoanBook.from_parquet(spark, data_dir), OPENING_DATE, as_of)
 
 
 def monthly_itemised_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,11 @@ def test_text_records_keep_the_text_of_every_kind_of_value(frame):
     assert tuples(text_records(lines, ["a", "b"]).drop("linea")) == [("1.50", "true"), (nested, None)]
 
 
+def test_conform_reads_nan_as_null_whatever_its_width(frame):
+    rows = frame("a double, b float", (float("nan"), float("nan")), (1.5, 1.5))
+    assert tuples(conform(rows, StructType.fromDDL("a double, b double"))) == [(None, None), (1.5, 1.5)]
+
+
 def test_conform_adds_drops_reorders_and_nulls_tokens(frame):
     rows = frame("extra int, NAME string, n string", (1, "None", "x"), (2, "", "12.0"))
     conformed = conform(rows, StructType.fromDDL("n bigint, absent date, name string"))
