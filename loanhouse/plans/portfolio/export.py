@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ def export_accounts(book: LoanBook, path: str, shard_bytes: int = SHARD_BYTES) -
 
     Loans are ordered by account as text, null accounts last, then by id. Reading the files in name
     order gives ``line_no`` 1, 2, 3 and so on.
+
+    The files are completed in a folder beside ``path``, so an export that fails leaves the earlier
+    one in place. One that succeeds leaves it as ``<path>.before-<id>``, for a retention policy.
     """
     folder = Location(book.loans.sparkSession, path)
     if folder.count() != folder.count("part-*.json"):
@@ -24,5 +30,17 @@ def export_accounts(book: LoanBook, path: str, shard_bytes: int = SHARD_BYTES) -
         F.col("id").alias("credito_id"), "cuenta", "fecha_contrato", "monto"
     )
     lines = with_line_numbers(loans, [F.asc_nulls_last("cuenta"), "credito_id"], "line_no")
-    write_json_shards(lines, path, shard_bytes)
+    run = uuid.uuid4().hex
+    draft, earlier = (Location(folder.spark, f"{folder.url}.{kind}-{run}") for kind in ("draft", "before"))
+    write_json_shards(lines, draft.url, shard_bytes)
+    for number, name in enumerate(sorted(draft.names(), key=_task_and_file)):
+        (draft / name).move_to(draft / f"part-{number:012}.json")
+    if folder.exists():
+        folder.move_to(earlier)
+    draft.move_to(folder)
     return read_json_shards(lines.sparkSession, path, lines.schema)
+
+
+def _task_and_file(name: str) -> tuple[int, ...]:
+    """Spark's two counters in a file name. They outgrow their widths, so the names sort wrongly."""
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*-c(\d+)\.txt", name).groups()))

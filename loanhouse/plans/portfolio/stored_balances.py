@@ -33,7 +33,7 @@ def seed_capital_balances(book: LoanBook, target: Table, as_of: date) -> None:
     created = F.col("fecha_creacion")
     existing = book.instalments.where(created.isNull() | (created < midnight(as_of)))
     rows = _capital_balances(book.loan_ids, book.replacing(crcronograma=existing), as_of)
-    target.create(rows.schema).overwrite(rows, {_CURRENT_AS_OF: as_of.isoformat()})
+    target.create(rows.schema).overwrite(rows, {_CURRENT_AS_OF: as_of.isoformat()}, key="credito_id")
 
 
 def refresh_capital_balances(book: LoanBook, target: Table, as_of: date) -> None:

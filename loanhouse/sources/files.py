@@ -50,10 +50,6 @@ class Location:
     def count(self, pattern: str = _VISIBLE) -> int:
         return len(self._entries(pattern))
 
-    def sizes(self) -> dict[str, int]:
-        """The bytes of each file in this folder."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(_VISIBLE)}
-
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import numpy
+import pyarrow
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +23,6 @@ SHARD_BYTES = 10_000_000
 LANDING_ORDER = ("fecha_ejecucion", "fragmento", "no_linea")
 
 _RUN_FOLDER = "run_date="
-_ROWS_MEASURED = 2_000
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 _JSON_FORMAT = {"timeZone": "UTC", "timestampFormat": _TIME_FORMAT, "timestampNTZFormat": _TIME_FORMAT}
 
@@ -37,15 +39,9 @@ class LandingFolder:
         names = self.location.names(f"{_RUN_FOLDER}*")
         return sorted(date.fromisoformat(name.removeprefix(_RUN_FOLDER)) for name in names)
 
-    def write(self, rows: DataFrame, run_date: date, *, size_like_last: bool = False) -> None:
-        """Land ``rows`` in place of any earlier shards of the date. No rows give an empty file.
-
-        Sizing shards by the first rows of a join or an aggregate would compute it twice. With
-        ``size_like_last``, the lines of the newest batch are measured instead, if there are any.
-        """
-        newest = self.run_dates()[-1:] if size_like_last else []
-        line_bytes = _mean_line_bytes(self._text([self._batch(*newest).url])) if newest else None
-        write_json_shards(rows, self._batch(run_date).url, self.shard_bytes, line_bytes)
+    def write(self, rows: DataFrame, run_date: date) -> None:
+        """Land ``rows`` in place of any earlier shards of the date. No rows give an empty file."""
+        write_json_shards(rows, self._batch(run_date).url, self.shard_bytes)
 
     def read(self, schema: StructType, *run_dates: date, dated: bool = False) -> DataFrame:
         """Batches under ``schema``; with ``dated``, each row after its ``fecha_ejecucion``.
@@ -135,18 +131,36 @@ class LandingZone:
         return LandingFolder(self.spark, path, self.shard_bytes)
 
 
-def write_json_shards(
-    rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES, line_bytes: float | None = None
-) -> None:
-    """Replace ``path`` with ``rows`` as JSON lines, in files of at most about ``shard_bytes``.
+def write_json_shards(rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
+    """Replace ``path`` with ``rows`` as JSON lines, in text files of at most ``shard_bytes``.
 
-    Spark limits files by rows, so ``line_bytes`` decides how many go in a file. By default, that is
-    the mean width of the first rows.
+    Only a single longer line makes a larger file. Spark limits files by rows and not by bytes, so
+    each task joins its lines into one row per shard. The rows are read once and keep their order.
     """
-    options = {**_JSON_FORMAT, "ignoreNullFields": "false"}
-    line_bytes = line_bytes or _mean_line_bytes(rows.select(F.to_json(F.struct("*"), options).alias("value")))
-    rows_per_shard = max(1, int(shard_bytes / (line_bytes or 1)))
-    rows.write.options(**options, maxRecordsPerFile=rows_per_shard).json(path, mode="overwrite")
+
+    def shard(parts: list[pyarrow.Array]) -> pyarrow.RecordBatch:
+        lines = pyarrow.concat_arrays(parts)
+        as_list = pyarrow.ListArray.from_arrays([0, len(lines)], lines)
+        return pyarrow.record_batch({"value": pyarrow.compute.binary_join(as_list, pyarrow.scalar("\n", lines.type))})
+
+    def cut(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        parts, room = [], shard_bytes
+        for batch in batches:
+            lines, first = batch["value"], 0
+            starts = numpy.cumsum(numpy.append(0, pyarrow.compute.binary_length(lines).to_numpy() + 1))
+            while first < len(lines):
+                fitting = numpy.searchsorted(starts, starts[first] + room, "right") - 1
+                last = max(fitting, first if parts else first + 1)
+                parts.append(lines[first:last])
+                first, room = last, room - (starts[last] - starts[first])
+                if first < len(lines):
+                    yield shard(parts)
+                    parts, room = [], shard_bytes
+        if parts:
+            yield shard(parts)
+
+    lines = rows.select(F.to_json(F.struct("*"), {**_JSON_FORMAT, "ignoreNullFields": "false"}).alias("value"))
+    lines.mapInArrow(cut, lines.schema).write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
 
 
 def read_json_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -154,12 +168,6 @@ def read_json_shards(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).options(**_JSON_FORMAT, mode="FAILFAST").json(path)
 
 
-def _mean_line_bytes(text: DataFrame) -> float | None:
-    """The mean size of the first lines in the column ``value``, line ends included; ``None`` if empty."""
-    widths = [width for (width,) in text.select(F.octet_length("value") + 1).take(_ROWS_MEASURED)]
-    return sum(widths) / len(widths) if widths else None
-
-
 def _run_date_of_file() -> Column:
     after_prefix = F.substring_index("_metadata.file_path", _RUN_FOLDER, -1)
     return F.substring_index(after_prefix, "/", 1).cast("date").alias("fecha_ejecucion")

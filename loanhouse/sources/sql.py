@@ -4,25 +4,51 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
-# The spellings under which a query may ask for the run date.
-_RUN_DATE = re.compile(r"\{run_date\}|\{fecha_filtro\}|\{\{\s*ds\s*\}\}")
+# Anything in double braces is a placeholder, and so are two names in single ones.
+_PLACEHOLDER = re.compile(r"\{\{([^{}]*)\}\}|\{(?:run_date|fecha_filtro)\}")
+_SHIFTED_DATE = re.compile(r"macros\.ds_add\(\s*ds\s*,\s*([-+]?)\s*([0-9]+)\s*\)")
+
+# The parts of SQL text that may follow a statement, and those within which such parts mean nothing.
+_FILLER = r"(?P<filler>[\s;]+|--[^\n]*|/\*.*?\*/)"
+_SPARK_QUOTES = r"""[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_STANDARD_QUOTES = r"""[eE]'(?:\\.|[^'\\])*'|'[^']*'|"[^"]*"|(?P<tag>\$\w*\$).*?(?P=tag)"""
+
+
+class UnknownPlaceholder(ValueError):
+    """A query holds a placeholder that cannot be filled, and that its source would take as text."""
 
 
 def with_run_date(sql: str, run_date: date) -> str:
-    """``sql`` with each run-date placeholder replaced by ``YYYY-MM-DD``; other braces stay."""
-    return _RUN_DATE.sub(run_date.isoformat(), sql)
+    """``sql`` with its placeholders filled. An unknown one is refused, and other braces stay.
+
+    ``{{ ds }}``, ``{run_date}`` and ``{fecha_filtro}`` are the run date as ``YYYY-MM-DD``,
+    ``{{ ds_nodash }}`` is it as ``YYYYMMDD``, and ``{{ macros.ds_add(ds, -3) }}`` shifts it by days.
+    """
+
+    def filled(placeholder: re.Match) -> str:
+        name = "ds" if placeholder[1] is None else placeholder[1].strip()
+        if shift := _SHIFTED_DATE.fullmatch(name):
+            return (run_date + timedelta(int(shift[1] + shift[2]))).isoformat()
+        if name not in ("ds", "ds_nodash"):
+            raise UnknownPlaceholder(f"Unknown placeholder {placeholder[0]}")
+        return run_date.isoformat().replace("-", "-" if name == "ds" else "")
+
+    return _PLACEHOLDER.sub(filled, sql)
 
 
-def subquery(sql: str) -> str:
-    """``sql`` in brackets, even if it ends in a semicolon or a comment."""
-    return f"({sql.strip().rstrip(';')}\n)"
+def subquery(sql: str, *, for_spark: bool = False) -> str:
+    """``sql`` in brackets, without the semicolons and comments after its last word."""
+    quotes = _SPARK_QUOTES if for_spark else _STANDARD_QUOTES
+    parts = re.finditer(rf"{_FILLER}|{quotes}|\w+|.", sql, re.DOTALL)
+    end = max((part.end() for part in parts if not part["filler"]), default=0)
+    return f"({sql[:end].lstrip()}\n)"
 
 
 def select(
@@ -39,7 +65,7 @@ def select(
     """
     words = set(PLAIN_NAME.findall(sql.lower()))
     used = [name for name in names if name.lower() in words]
-    text = f"SELECT * FROM {subquery(sql)}"
+    text = f"SELECT * FROM {subquery(sql, for_spark=True)}"
     if used:
         bound = ", ".join(f"`{name}` AS (SELECT * FROM {{_{name}}})" for name in used)
         text = f"WITH {bound} " + text.replace("{", "{{").replace("}", "}}")

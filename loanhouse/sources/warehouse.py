@@ -2,7 +2,7 @@
 
 Spark's overwrite mode empties a folder before it fills it, and cannot read what it replaces. A
 change here writes its rows to a new folder and then publishes a small version file that lists the
-table's data files. A job that fails or stops before that leaves the table as it was.
+table's folders. A job that fails or stops before that leaves the table as it was.
 
 A version also holds *marks*: notes such as "run date 2025-01-01 is loaded" that are published with
 the rows they describe. Jobs use them to resume without repeating or losing work.
@@ -16,7 +16,7 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -25,20 +25,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanhouse.functions.text import quoted
 from loanhouse.operators.conform import align
-from loanhouse.operators.joins import Keyed, lookup_join
+from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.merge import upsert
-from loanhouse.operators.sizes import input_bytes
-from loanhouse.scratch import new_folder
+from loanhouse.operators.sizes import input_bytes, is_small
+from loanhouse.scratch import materialize, new_folder, scratch_scope
 from loanhouse.session import no_rows
 from loanhouse.sources.files import NO_SUCCESS_FILE, Location
+from loanhouse.sources.key_ranges import KeyRange, range_count, ranges_near, write_ranges
 from loanhouse.sources.sql import select
 
 Marks = Mapping[str, Any]
+# Folders of data files, each with the range of keys that it holds if it was written by key.
+Folders = Mapping[str, KeyRange | None]
 
 MAX_NAME_LENGTH = 256
-SMALL_FILE_BYTES = 8 << 20
-_TINY_BYTES = 1 << 20
+
+_ROWS = "rows-"
+_UNKNOWN_BYTES = 1 << 62
 
 
 def table_name(name: str) -> str:
@@ -56,26 +61,26 @@ def folder_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``files`` gives the size of each data file, as ``folder/name``.
-
-    ``thinned`` lists the folders that also hold files which the table no longer uses.
-    """
+    """One state of a table."""
 
     number: int
     schema: StructType
-    files: Mapping[str, int] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
-    thinned: Sequence[str] = ()
 
 
 class Table:
-    """A table with a fixed schema. Rows are written to it by column name."""
+    """A table with a fixed schema. Rows are written to it by column name.
 
-    def __init__(self, spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES):
+    With ``view``, a database and a name, the session's catalog shows its current rows by that name.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, view: tuple[str, str] | None = None):
         self.spark = spark
         self.location = Location(spark, path)
+        self._view = view
         self._versions = self.location / "_versions"
-        self._small_file_bytes = small_file_bytes
+        self._last_read: Version | None = None
         self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
@@ -86,8 +91,13 @@ class Table:
         name = self._versions.last_name("*.json") if number is None else _version_file(number)
         if name is None:
             raise FileNotFoundError(f"No table at {self.location.url}")
-        stored = json.loads((self._versions / name).read_text())
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        version = self._last_read
+        if version is None or _version_file(version.number) != name:
+            stored = json.loads((self._versions / name).read_text())
+            folders = {folder: span and KeyRange(*span) for folder, span in stored["folders"].items()}
+            version = Version(stored["number"], StructType.fromJson(stored["schema"]), folders, stored["marks"])
+            self._last_read = version
+        return version
 
     @property
     def schema(self) -> StructType:
@@ -99,7 +109,7 @@ class Table:
 
     def read(self) -> DataFrame:
         current = self.version()
-        return self._scan(current, current.files)
+        return self._scan(current, current.folders)
 
     def create(self, schema: StructType) -> Table:
         """Create the table empty, all columns nullable. An existing table is never altered."""
@@ -114,34 +124,41 @@ class Table:
         return self
 
     def overwrite(
-        self, rows: DataFrame, marks: Marks | None = None, *, unless_empty: bool = False
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        *,
+        key: str | None = None,
+        unless_empty: bool = False,
     ) -> bool:
-        """Replace all rows and say whether that happened: ``unless_empty`` spares the old ones."""
+        """Replace all rows and say whether that happened: ``unless_empty`` spares the old ones.
+
+        With the ``key`` of later merges, the rows are laid out for those at once.
+        """
         current = self.version()
-        files = self._write(rows, current)
-        if unless_empty and self._hold_no_rows(current, files):
-            self._remove_own_leftovers(current)
+        folders = self._write_new(rows, current, key)
+        if unless_empty and self._hold_no_rows(current, folders):
             return False
-        self._publish(current, files, marks)
+        self._publish(current, folders, marks)
         return True
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, key: str | None = None) -> None:
         """Add rows, which may be computed from this table. Columns that they lack are null."""
         current = self.version()
-        files = self._write(rows, current)
-        added = {} if self._hold_no_rows(current, files) else files
-        self._publish(current, {**current.files, **added}, marks)
+        folders = self._write_new(rows, current, key)
+        added = {} if self._hold_no_rows(current, folders) else folders
+        self._publish(current, {**current.folders, **added}, marks)
 
     def truncate(self, marks: Marks | None = None, *, through: int | None = None) -> None:
         """Remove all rows; with ``through``, keep those appended after that version."""
         current = self.version()
-        dropped = current.files if through is None else self.version(through).files
-        self._publish(current, _without(current.files, dropped), marks)
+        dropped = current.folders if through is None else self.version(through).folders
+        self._publish(current, _without(current.folders, dropped), marks)
 
     def mark(self, marks: Marks) -> None:
         """Record ``marks`` without changing any row."""
         current = self.version()
-        self._publish(current, current.files, marks)
+        self._publish(current, current.folders, marks)
 
     def upsert(
         self,
@@ -153,11 +170,7 @@ class Table:
     ) -> None:
         """Merge ``rows`` by the rules of `upsert`. They are read more than once."""
         rows = align(rows, self.schema)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return upsert(stored, rows, keys, distinct_keys=distinct_keys)
-
-        self._rewrite_files(rows.select(*keys), merged, marks)
+        self.revise(rows, keys, lambda stored: upsert(stored, rows, keys, distinct_keys=distinct_keys), marks)
 
     def replace(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
         """Store ``rows`` in place of all stored rows that share their ``keys``."""
@@ -165,107 +178,159 @@ class Table:
         def replaced(stored: DataFrame) -> DataFrame:
             return lookup_join(stored, rows, keys, "left_anti").unionByName(rows)
 
-        self._rewrite_files(rows.select(*keys), replaced, marks)
+        self.revise(rows, keys, replaced, marks)
 
     def revise(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        marks: Marks | None = None,
     ) -> None:
-        """Replace the rows that have one of the given ``keys`` by what ``change`` makes of them."""
+        """Replace the folders that hold ``keys`` of a stored ``batch`` by what ``merge`` makes of their rows.
 
-        def revised(stored: DataFrame) -> DataFrame:
-            keyed = Keyed.by(stored, keys.columns)
-            kept, old = (keyed.lookup(keys, how).rows for how in ("left_anti", "left_semi"))
-            return kept.unionByName(change(old))
+        Other folders are not rewritten, so new keys alone rewrite nothing, and those whose range
+        misses the batch are not read. The result is written in ranges of the first key.
+        """
+        current = self.version()
+        near = self._folders_near(current, batch, keys[0])
+        touched = self._folders_holding(current, batch.select(*keys), near)
+        stored = self._scan(current, touched)
+        replaced = sum(current.folders[name] is not None for name in touched)
+        with scratch_scope():
+            merged = merge(stored)
+            size = input_bytes(stored) + input_bytes(batch)
+            if size >= _UNKNOWN_BYTES:
+                merged = materialize(merged)
+                size = input_bytes(merged)
+            folders = self._write(merged, current, keys[0], range_count(size, replaced))
+        self._publish(current, {**_without(current.folders, touched), **folders}, marks)
+
+    def read_near(self, batch: DataFrame, key: str) -> DataFrame:
+        """The rows of the folders whose range may hold a ``key`` of ``batch``."""
+        current = self.version()
+        return self._scan(current, self._folders_near(current, batch, key))
 
-        self._rewrite_files(keys, revised, marks)
+    def compact(self) -> None:
+        """Write the same rows again, in place of the many small folders that frequent changes leave."""
+        keys = [span.key for span in self.version().folders.values() if span]
+        self.overwrite(self.read(), key=keys[-1] if keys else None)
 
-    def retired_files(self) -> list[str]:
-        """Data files that the current version does not use, for a retention policy to remove.
+    def retired_folders(self) -> list[str]:
+        """Folders that the current version does not use, for a retention policy to remove.
 
-        A run removes only the folders that it wrote and then replaced itself. What earlier runs
-        wrote stays, so their readers can finish.
+        A run removes only what it wrote and then replaced itself, and not before its next change
+        or its end. What earlier runs wrote stays, so their readers can finish.
         """
-        in_use = self.version().files
-        return [
-            f"{self.location.url}/{folder}/{name}"
-            for folder in self.location.names()
-            for name in (self.location / folder).names()
-            if f"{folder}/{name}" not in in_use
-        ]
-
-    def _scan(self, version: Version, files: Collection[str]) -> DataFrame:
-        """Read ``files``, naming a whole folder where possible: Spark looks up each path it gets."""
-        if not files:
+        in_use = self.version().folders
+        found = (
+            folder
+            for name in self.location.names()
+            for folder in [f"{name}/{part}" for part in (self.location / name).names("*=*")] or [name]
+        )
+        retired = (self.location / folder for folder in found if folder not in in_use)
+        return [folder.url for folder in retired if folder.count()]
+
+    def register(self) -> None:
+        """Point the table's view, if it has one, at the current rows."""
+        if self._view is None:
+            return
+        current, (database, name) = self.version(), map(quoted, self._view)
+        if current.folders:
+            root = self.location.file_system.makeQualified(self.location.path).toString()
+            files = quoted(f"{root}/{{{','.join(current.folders)}}}")
+            rows = f"SELECT {', '.join(map(quoted, current.schema.names))} FROM parquet.{files}"
+        else:
+            rows = f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{current.schema.toDDL()}>) AS row) LIMIT 0"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {rows}")
+        # Unlike replacing a view, altering it leaves no moment at which the name is unknown.
+        self.spark.sql(f"ALTER VIEW {database}.{name} AS {rows}")
+
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, version.schema)
-        in_part = {*version.thinned, *_folders(_without(version.files, files))}
-        paths = {name if _folder(name) in in_part else _folder(name) for name in files}
-        urls = [f"{self.location.url}/{path}" for path in sorted(paths)]
+        urls = [f"{self.location.url}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(version.schema).parquet(*urls)
 
-    def _hold_no_rows(self, current: Version, written: Collection[str]) -> bool:
-        """Spark writes at most one file for no rows, so larger results need no look."""
-        return len(written) <= 1 and self._scan(current, written).isEmpty()
+    def _hold_no_rows(self, current: Version, written: Folders) -> bool:
+        """Whether what was just written is empty, in which case it is removed. A range never is."""
+        empty = not any(written.values()) and self._scan(current, written).isEmpty()
+        if empty:
+            self._remove_own(written)
+        return empty
 
-    def _rewrite_files(
-        self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], marks: Marks | None
-    ) -> None:
-        """Pass through ``rewrite`` the large files that hold one of ``keys``, and all small ones.
+    def _folders_near(self, current: Version, batch: DataFrame, key: str) -> list[str]:
+        ranged = {name: span for name, span in current.folders.items() if span and span.key == key.lower()}
+        return [*_without(current.folders, ranged), *ranges_near(batch, key, ranged)]
 
-        Rewriting small files is cheaper than searching them, and compacts them over time.
-        """
-        current = self.version()
-        large = [name for name, size in current.files.items() if size > self._small_file_bytes]
-        touched = {*_without(current.files, large), *self._files_holding(keys, current, large)}
-        stored = self._scan(current, touched)
-        # Packing files together also narrows the join that follows, so both sides must be tiny.
-        if input_bytes(stored) + input_bytes(keys) < _TINY_BYTES:
-            stored = stored.coalesce(2)
-        files = self._write(rewrite(stored), current)
-        self._publish(current, {**_without(current.files, touched), **files}, marks)
-
-    def _files_holding(self, keys: DataFrame, current: Version, files: Sequence[str]) -> list[str]:
-        if not files:
+    def _folders_holding(self, current: Version, keys: DataFrame, folders: Sequence[str]) -> list[str]:
+        """Search ``folders`` for ``keys``, reading only those columns."""
+        if not folders:
             return []
-        # Each key travels with a checksum of its file's long name. A collision only rewrites a file more.
-        checksum = F.crc32(F.substring_index("_metadata.file_path", "/", -2).cast("binary"))
-        stored = self._scan(current, files).select(*keys.columns, checksum.alias("_file"))
-        found = lookup_join(stored, keys, keys.columns, "left_semi").select("_file").distinct()
-        checksums = {value for (value,) in found.collect()}
-        return [name for name in files if zlib.crc32(name.encode()) in checksums]
-
-    def _write(self, rows: DataFrame, current: Version) -> dict[str, int]:
-        name = f"rows-{uuid.uuid4().hex}"
+        # A key travels with a checksum of its folder's long name. A collision only rewrites a folder more.
+        path = F.substring_index("_metadata.file_path", f"/{_ROWS}", -1)
+        checksum = F.crc32(F.concat(F.lit(_ROWS), F.substring_index(path, "/part-", 1)).cast("binary"))
+        stored = self._scan(current, folders).select(*keys.columns, checksum.alias("_folder"))
+        found = lookup_join(stored, keys, keys.columns, "left_semi").select("_folder")
+        checksums = {value for (value,) in (found.distinct() if len(folders) > 1 else found.limit(1)).collect()}
+        return [name for name in folders if zlib.crc32(name.encode()) in checksums]
+
+    def _write_new(self, rows: DataFrame, current: Version, key: str | None) -> Folders:
+        if key is None:
+            return self._write(rows, current)
+        with scratch_scope():
+            # Finding the ranges reads the rows twice, and needs their size as Parquet.
+            rows = rows if is_small(rows) else materialize(rows)
+            return self._write(rows, current, key, range_count(input_bytes(rows)))
+
+    def _write(self, rows: DataFrame, current: Version, key: str | None = None, ranges: int = 1) -> Folders:
+        rows, name = align(rows, current.schema), f"{_ROWS}{uuid.uuid4().hex}"
         folder = self.location / name
-        self._own_folders.add(name)
         try:
-            align(rows, current.schema).write.options(**NO_SUCCESS_FILE).parquet(folder.url)
+            if key is None:
+                rows.write.options(**NO_SUCCESS_FILE).parquet(folder.url)
+                written = {name: None}
+            else:
+                parts = write_ranges(rows, key, ranges, folder.url)
+                written = {f"{name}/{part}": span for part, span in parts.items()}
         except Exception:
-            self._remove_own_leftovers(current)
+            folder.file_system.delete(folder.path, True)
             raise
-        return {f"{name}/{file}": size for file, size in folder.sizes().items()}
+        self._own_folders.update(written)
+        return written
 
-    def _publish(self, previous: Version, files: Mapping[str, int], marks: Marks | None = None) -> None:
-        marks = {**previous.marks, **(marks or {})}
-        thinned = {*previous.thinned, *_folders(_without(previous.files, files))} & _folders(files)
-        version = Version(previous.number + 1, previous.schema, files, marks, sorted(thinned))
+    def _publish(self, previous: Version, folders: Folders, marks: Marks | None = None) -> None:
+        version = Version(previous.number + 1, previous.schema, folders, {**previous.marks, **(marks or {})})
         stored = {**vars(version), "schema": version.schema.jsonValue()}
         self._versions.publish(_version_file(version.number), json.dumps(stored))
-        self._remove_own_leftovers(version)
-
-    def _remove_own_leftovers(self, current: Version) -> None:
-        """Remove the folders that this object wrote and that ``current`` does not use."""
-        for name in self._own_folders - _folders(current.files):
-            folder = self.location / name
-            folder.file_system.delete(folder.path, True)
+        if folders is previous.folders:
+            return
+        self.register()
+        # What the previous version used stays for now, as a reader may still be at work on it.
+        self._remove_own(self._own_folders - {*folders, *previous.folders})
+        for name in self._own_folders - {*folders}:
+            self.location.file_system.deleteOnExit((self.location / name).path)
+
+    def _remove_own(self, folders: Collection[str]) -> None:
+        """Remove those of the ``folders`` that this object wrote."""
+        for name in self._own_folders & {*folders}:
+            self.location.file_system.delete((self.location / name).path, True)
             self._own_folders.remove(name)
 
 
 class Warehouse:
-    """A folder of tables, which may be grouped into datasets."""
+    """A folder of tables, which may be grouped into datasets.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``database``, each table is also a view in the session's catalog, which anyone can read by
+    name: in that database, or in one named like the table's dataset. Every change to a table brings
+    its view up to date.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.database = database
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -276,14 +341,28 @@ class Warehouse:
     def table(self, name: str, dataset: str | None = None) -> Table:
         parts = [name] if dataset is None else [dataset, name]
         path = "/".join([self.root, *map(folder_name, parts)])
-        return self._tables.setdefault(path, Table(self.spark, path))
+        view = self.database and (table_name(dataset or self.database), table_name(name))
+        return self._tables.setdefault(path, Table(self.spark, path, view))
+
+    def register(self) -> Warehouse:
+        """Bring all views up to date, as a new catalog or a job that stopped in mid-change needs."""
+        for table in self.tables():
+            table.register()
+        return self
+
+    def tables(self) -> list[Table]:
+        """All tables of all datasets."""
+        found = []
+        for name in self._names():
+            table = self.table(name)
+            found += [table] if table.exists() else [self.table(inner, name) for inner in self._names(name)]
+        return [table for table in found if table.exists()]
 
     def select(
         self, sql: str, parameters: Mapping[str, Any] | None = None, dataset: str | None = None
     ) -> DataFrame:
         """Run ``sql`` over the tables of one dataset, with ``:name`` parameters bound as values."""
-        folder = Location(self.spark, f"{self.root}/{folder_name(dataset)}" if dataset else self.root)
-        names = [name for name in folder.names("*") if self.table(name, dataset).exists()]
+        names = [name for name in self._names(dataset) if self.table(name, dataset).exists()]
         return select(self.spark, sql, parameters, names, lambda name: self.table(name, dataset).read())
 
     def read_together(self, *names: str) -> DataFrame:
@@ -291,19 +370,20 @@ class Warehouse:
         parts = (self.table(name).read().select(F.lit(name).alias("target"), "*") for name in names)
         return reduce(DataFrame.unionByName, parts)
 
+    def _names(self, dataset: str | None = None) -> list[str]:
+        """What the folders in a dataset, or in the root, stand for: the reverse of `folder_name`."""
+        folder = Location(self.spark, f"{self.root}/{folder_name(dataset)}" if dataset else self.root)
+        return [
+            name.removesuffix("-") + rest
+            for name in folder.names("*")
+            for rest in ((folder / name).names("*") if name.endswith("-") else [""])
+        ]
+
 
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _folder(file: str) -> str:
-    return file.partition("/")[0]
-
-
-def _folders(files: Iterable[str]) -> set[str]:
-    return set(map(_folder, files))
-
-
-def _without(files: Mapping[str, int], dropped: Iterable[str]) -> dict[str, int]:
+def _without(folders: Folders, dropped: Collection[str]) -> Folders:
     dropped = set(dropped)
-    return {name: size for name, size in files.items() if name not in dropped}
+    return {name: span for name, span in folders.items() if name not in dropped}

@@ -12,6 +12,7 @@ from loanhouse import codes
 from loanhouse.functions.dates import utc_day
 from loanhouse.operators.joins import broadcast_if_small
 from loanhouse.plans.portfolio.audit_log import increase_amount, limit_increases
+from loanhouse.scratch import materialize
 from loanhouse.sources.book import LoanBook
 from loanhouse.sources.warehouse import Table
 from loanhouse.streaming.increments import Increment, for_each_increment
@@ -19,15 +20,14 @@ from loanhouse.streaming.increments import Increment, for_each_increment
 SESSION_GAP = timedelta(minutes=30)
 
 
-def total_limit_increases(log: DataFrame, totals: Table) -> DataStreamWriter:
-    """Keep each account's limit increase totals. An event that is logged twice counts once."""
-    # dropDuplicates would send all copies of an event to one task, whereas an aggregate folds them
-    # first. An event is new if all its copies so far came with the same increment.
-    events = (
-        limit_increases(log)
-        .withColumn("increment_time", F.current_timestamp())
-        .groupBy("cuenta", "observaciones", "fecha_creacion")
-        .agg((F.min("increment_time") == F.max("increment_time")).alias("is_new"))
+def total_limit_increases(log: DataFrame, seen: Table, totals: Table) -> DataStreamWriter:
+    """Keep each account's limit increase totals. An event that is logged twice counts once.
+
+    ``seen`` holds every event by its time, so an increment is compared only with events of its own times.
+    """
+    events = limit_increases(log).select(
+        F.coalesce(F.unix_micros("fecha_creacion"), F.lit(0)).alias("time"),
+        F.struct("cuenta", "observaciones", "fecha_creacion").alias("event"),
     )
     amount = increase_amount()
     one_event = [
@@ -41,15 +41,16 @@ def total_limit_increases(log: DataFrame, totals: Table) -> DataStreamWriter:
         *(F.sum(name).alias(name) for name in ("increases", "unreadable")),
         *(F.max(name).alias(name) for name in ("ultimo_aumento", "monto_aumentado")),
     ]
-    totals.create(events.select(one_event).schema)
+    seen.create(events.schema)
+    totals.create(events.select("event.*").select(one_event).schema)
 
     def apply(increment: Increment) -> None:
-        new = increment.rows.where("is_new").select(one_event)
-        increment.revise(
-            totals,
-            new.select("cuenta"),
-            lambda stored: stored.unionByName(new).groupBy("cuenta").agg(*combined),
-        )
+        earlier = seen.read_near(increment.rows, "time")
+        new = materialize(increment.rows.distinct().join(earlier, events.columns, "left_anti"))
+        # The totals go first, because they need the events from before this increment.
+        counted = new.select("event.*").select(one_event)
+        increment.fold(totals, counted, "cuenta", lambda rows: rows.groupBy("cuenta").agg(*combined))
+        increment.append(seen, new, "time")
 
     return for_each_increment(events, apply)
 
@@ -101,11 +102,7 @@ def track_contact_sessions(log: DataFrame, sessions: Table) -> DataStreamWriter:
     sessions.create(contacts.schema)
 
     def apply(increment: Increment) -> None:
-        increment.revise(
-            sessions,
-            increment.rows.select("cuenta"),
-            lambda stored: merge_sessions(stored.unionByName(increment.rows)),
-        )
+        increment.fold(sessions, increment.rows, "cuenta", merge_sessions)
 
     return for_each_increment(contacts, apply)
 

@@ -35,13 +35,17 @@ class Increment:
     def is_new_to(self, table: Table) -> bool:
         return table.marks.get(self.stream, -1) < self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, key: str | None = None) -> None:
         if self.is_new_to(table):
-            table.append(rows, self.marks)
+            table.append(rows, self.marks, key=key)
 
-    def revise(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def fold(self, table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``combine`` reduce ``rows`` together with the stored rows of the same ``key``.
+
+        It also gets the other keys of their ranges, whose rows it must leave as they are.
+        """
         if self.is_new_to(table):
-            table.revise(keys, change, self.marks)
+            table.revise(rows, [key], lambda stored: combine(stored.unionByName(rows)), self.marks)
 
     def replace(self, table: Table, rows: DataFrame, *keys: str) -> None:
         if self.is_new_to(table):

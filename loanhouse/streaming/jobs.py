@@ -43,7 +43,7 @@ def stream_job(name: str, arriving: LoanBook, book: LoanBook, table: Callable[[s
             lines = arriving.landed_lines("crcronograma")
             writer = landing.feed_status_changes(lines, table("ultimo_estatus"), result)
         case "limit-increases":
-            writer = audit_log.total_limit_increases(arriving.log, result)
+            writer = audit_log.total_limit_increases(arriving.log, table("aumentos_vistos"), result)
         case "activity":
             writer = audit_log.count_activity(arriving.log, book, result)
         case "sessions":

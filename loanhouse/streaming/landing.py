@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from loanhouse.operators.merge import latest_per_key
 from loanhouse.operators.records import typed_records
+from loanhouse.scratch import materialize
 from loanhouse.sources.book import source_schema
 from loanhouse.sources.landing import LANDING_ORDER
 from loanhouse.sources.warehouse import Table
@@ -50,7 +51,8 @@ def feed_status_changes(lines: DataFrame, last_seen: Table, feed: Table) -> Data
     """Append to ``feed`` each change of an instalment's state from one batch to a later one.
 
     Batches must arrive whole and by ascending date. They overlap, so ``last_seen`` remembers each
-    instalment's latest state, and a row that is merely extracted again reports nothing.
+    instalment's latest state, and a row that is merely extracted again reports nothing. Neither
+    does a line that is no newer than that state, as when a batch is archived a second time.
     """
     states = (
         typed_records(lines, source_schema("crcronograma"))
@@ -63,8 +65,14 @@ def feed_status_changes(lines: DataFrame, last_seen: Table, feed: Table) -> Data
     own_batches = Window.partitionBy("id").orderBy("fecha_ejecucion")
 
     def apply(increment: Increment) -> None:
-        arrived = latest_per_key(increment.rows, ["id", "fecha_ejecucion"], LANDING_ORDER)
-        before = last_seen.read().join(increment.rows.select("id").distinct(), "id", "left_semi")
+        ids = increment.rows.select("id").distinct()
+        before = materialize(last_seen.read_near(increment.rows, "id").join(ids, "id", "left_semi"))
+        arrived = materialize(
+            latest_per_key(increment.rows, ["id", "fecha_ejecucion"], LANDING_ORDER)
+            .join(before.selectExpr("id", "fecha_ejecucion AS seen_on"), "id", "left")
+            .where("seen_on IS NULL OR fecha_ejecucion > seen_on")
+            .drop("seen_on")
+        )
         changes = (
             before.unionByName(arrived)
             .withColumn("previous_date", F.lag("fecha_ejecucion").over(own_batches))
@@ -74,13 +82,10 @@ def feed_status_changes(lines: DataFrame, last_seen: Table, feed: Table) -> Data
         )
         # The feed goes first, because it needs the states from before this increment.
         increment.append(feed, changes)
-        _keep_last(increment, last_seen, increment.rows, "id")
+        _keep_last(increment, last_seen, arrived, "id")
 
     return for_each_increment(states, apply)
 
 
 def _keep_last(increment: Increment, table: Table, rows: DataFrame, key: str) -> None:
-    def last_of(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(rows), [key], LANDING_ORDER)
-
-    increment.revise(table, rows.select(key), last_of)
+    increment.fold(table, rows, key, lambda versions: latest_per_key(versions, [key], LANDING_ORDER))

@@ -14,6 +14,7 @@ from loanhouse.plans.portfolio.expected_sql import PORTFOLIO_BALANCE_SHEET
 from loanhouse.plans.portfolio.export import export_accounts
 from loanhouse.sources import book as book_module
 from loanhouse.sources.book import LoanBook
+from loanhouse.sources.landing import write_json_shards
 from tests.compare import run_sql, tuples
 
 TODAY = date(2025, 1, 1)
@@ -66,6 +67,22 @@ def test_each_live_copy_of_a_drawdown_counts_its_amounts(make_book, tables, stat
     assert tuples(balances.select(*columns, "saldo_interes")) == [(*expected, 0)]
 
 
+def test_many_of_the_largest_amounts_on_one_instalment_sum_exactly(make_book, tables):
+    largest = Decimal("9999999999999999.99")
+    book = make_book(**{**tables, "crcronograma_det": [line(1, 47, largest, -largest)] * 10})
+    assert tuples(sheet.balance_sheet(book, TODAY).select("capital_vencido")) == [(20 * largest,)]
+
+
+def test_a_client_type_that_is_listed_twice_fails_only_the_loans_that_have_it(make_book, tables):
+    tables["nctipo_cliente"] = [{"id": 1, "descripcion": "new"}] * 2
+    tables["crsaldo_cartera_actual"].append({"cuenta": "008", "no_disposicion": -1, "tipo_cliente_id": 1})
+    assert len(sheet.reportable_loans(make_book(**tables)).collect()) == 1
+    tables["crsaldo_cartera_actual"][0]["tipo_cliente_id"] = 1
+    for rows in (sheet.reportable_loans(make_book(**tables)), sheet.balance_sheet(make_book(**tables), TODAY)):
+        with pytest.raises(Exception, match="Loan 1 has an ambiguous client type"):
+            rows.collect()
+
+
 def test_the_sheet_repeats_a_loan_for_each_pair_of_logged_dates(make_book, tables, warehouse):
     log = [entry(1, 21, "a"), entry(2, 21, None), entry(3, 22, "5/6/2020"), entry(4, 22, None)]
     book, finished = make_book(**tables, ncbitacora=[*log, entry(5, 16, None)]), []
@@ -176,6 +193,25 @@ def test_export_files_in_name_order_give_consecutive_lines(spark, awkward_dir, a
     assert len(shards) > 8 and [line["line_no"] for line in lines] == list(range(1, count + 1))
 
 
+def test_over_a_thousand_shards_of_one_task_keep_their_order(make_book, tmp_path):
+    book = make_book(crcreditos=[{"id": n, "validado": 3, "revisado": 3} for n in range(1020)])
+    export_accounts(book, str(tmp_path / "export"), shard_bytes=1)
+    shards = sorted((tmp_path / "export").glob("*.json"))
+    assert [json.loads(shard.read_text())["line_no"] for shard in shards] == list(range(1, 1021))
+
+
+def test_a_failed_export_leaves_the_earlier_one(make_book, tmp_path, monkeypatch):
+    def fail_late(rows, *arguments):
+        write_json_shards(rows.selectExpr("string(raise_error('disk full')) AS v"), *arguments)
+
+    book, path = make_book(crcreditos=[{"id": 7, "validado": 3, "revisado": 3}]), str(tmp_path / "export")
+    earlier = export_accounts(book, path)
+    monkeypatch.setattr("loanhouse.plans.portfolio.export.write_json_shards", fail_late)
+    with pytest.raises(Exception, match="disk full"):
+        export_accounts(book, path)
+    assert tuples(earlier.select("line_no", "credito_id")) == [(1, 7)]
+
+
 def test_an_export_replaces_nothing_but_an_export(make_book, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

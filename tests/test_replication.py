@@ -96,26 +96,25 @@ def test_an_empty_source_lands_an_empty_file_and_empties_the_target(frame, sourc
     replicator.replicate(spec, DAY)
     source["t"] = frame(COLUMNS)
     assert replicator.replicate(spec, DAY).read().count() == 0
-    (shard,) = (tmp_path / "landing/core/s/t/run_date=2025-01-01").glob("*.json")
+    (shard,) = (tmp_path / "landing/core/s/t/run_date=2025-01-01").glob("part-*")
     assert shard.read_text() == ""
 
 
 def test_shards_stay_near_their_size(spark, tmp_path):
     rows = spark.range(0, 5000, 1, 1).selectExpr("id", "repeat('x', id % 100) AS v")
     LandingFolder(spark, str(tmp_path), shard_bytes=50_000).write(rows, DAY)
-    *full, last = (shard.stat().st_size for shard in sorted(tmp_path.rglob("*.json")))
+    *full, last = (shard.stat().st_size for shard in sorted(tmp_path.rglob("part-*")))
     assert full and all(45_000 < size < 55_000 for size in full) and last < 55_000
 
 
-def test_shards_can_be_sized_without_a_first_look_at_their_rows(spark, tmp_path):
-    rows = spark.range(0, 5000, 1, 1).selectExpr("id", "repeat('x', id % 100) AS v")
+def test_shards_keep_their_size_when_short_rows_precede_long_ones(spark, tmp_path):
+    width = "CASE WHEN id = 25000 THEN 70000 WHEN id < 22000 THEN 0 ELSE 350 END"
+    rows = spark.range(0, 26_000, 1, 1).selectExpr("id", f"repeat('ñ', {width}) AS v")
     folder = LandingFolder(spark, str(tmp_path), shard_bytes=50_000)
-    folder.write(rows.limit(0), DAY - timedelta(2), size_like_last=True)
-    folder.write(rows, DAY - timedelta(1), size_like_last=True)
-    folder.write(Mock(spec=["write"], write=rows.write), DAY, size_like_last=True)
-    for day in (DAY - timedelta(1), DAY):
-        *full, _ = (shard.stat().st_size for shard in sorted(tmp_path.glob(f"run_date={day}/*.json")))
-        assert full and all(45_000 < size < 55_000 for size in full)
+    folder.write(rows, DAY)
+    *others, one_line = sorted(shard.stat().st_size for shard in tmp_path.rglob("part-*"))
+    assert one_line < 140_100 and all(49_000 < size <= 50_000 for size in others[2:])
+    assert tuples(folder.read(rows.schema, DAY)) == tuples(rows)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
@@ -198,6 +197,31 @@ def test_a_resumed_run_loads_nothing_twice(spark, frame, source, replicator):
     assert source.reads == ["a", "b"]
 
 
+def test_going_back_to_an_earlier_date_loads_nothing_twice_and_undoes_nothing(frame, source, replicator):
+    (spec,) = specs(t={"modo": "actualizar", "pk": "id", "columna_modificacion": "fecha_creacion"})
+
+    def run(day: int, **options) -> tuple:
+        rows = [(1, day, date.max), (None, day, date.max)]
+        source["t"] = frame("id int, v int, fecha_creacion date", *rows)
+        (outcome,) = replicator.replicate_all([spec], DAY + timedelta(day), **options)
+        return outcome.status, outcome.target_rows, replicator.target(spec).read().where("id = 1").first().v
+
+    assert [run(day) for day in (0, 2, 0, 1)] == [("loaded", 2, 0), *[("loaded", 3, 2)] * 2, ("superseded", None, 2)]
+    assert run(1, resume=False) == ("loaded", 4, 1)
+
+
+def test_a_replicated_table_is_merged_one_range_at_a_time(spark, source, replicator):
+    (spec,) = specs(t={"modo": "actualizar", "pk": "id", "columna_modificacion": "fecha_creacion"})
+
+    def files_after(day: int, *ids: int) -> set[str]:
+        columns = "id", f"md5(string(id + {day})) AS v", "DATE '2030-01-01' AS fecha_creacion"
+        source["t"] = spark.range(*ids).selectExpr(*columns)
+        return set(replicator.replicate(spec, DAY + timedelta(day)).read().inputFiles())
+
+    loaded, one_new, one_changed = files_after(0, 0, 300_000, 2), files_after(1, 7, 8), files_after(2, 8, 9)
+    assert len(loaded) >= 4 and loaded < one_new and len(one_new - one_changed) == 1
+
+
 def test_a_batch_with_one_bad_line_is_rejected_and_reported(landed, tmp_path):
     folder = landed({1: ['{"id": 1}', '{"id":\n1}', "{}"], 2: ['{"id": 2}', ""], 3: ['{"v": 3}'] * 2})
     schema, path = StructType.fromDDL(COLUMNS), str(tmp_path / "table")
@@ -223,7 +247,7 @@ def test_a_replay_records_each_batch_and_applies_none_twice(landed, warehouse):
     assert tuples(target.read()) == [(None, "keyless"), (1, "c"), (1, "c"), (4, None), (4, None)]
     verdicts = batches.batch_verdicts(target).values()
     assert [verdict.split(":")[0] for verdict in verdicts] == ["applied", *["rejected"] * 2, "applied"]
-    assert target.retired_files() == []
+    assert len(target.retired_folders()) == 1
 
 
 @pytest.mark.parametrize("batches_per_merge", [1, 3, 99])
@@ -257,6 +281,21 @@ def test_run_date_placeholders():
     assert with_run_date(sql, DAY) == "'2025-01-01' " * 3 + "'{\"other\": 1}'"
 
 
+def test_placeholders_shift_and_reformat_the_date_and_unknown_ones_reach_no_source(replicator):
+    sql = "{{ds_nodash}} {{ macros.ds_add(ds, -1) }} {{macros.ds_add( ds,365 )}}"
+    assert with_run_date(sql, date(2024, 3, 1)) == "20240301 2024-02-29 2025-03-01"
+    with pytest.raises(ValueError, match="Unknown placeholder {{ manana }}"):
+        replicator.replicate(*specs(t={"modo": "truncar_query", "query": "SELECT '{{ manana }}'"}), DAY)
+
+
+@pytest.mark.parametrize("ending", [";", "; -- it's done;", " /* a; */ ;\n-- b\n;\n", " -- ; '"])
+def test_a_query_may_end_in_semicolons_and_comments(spark, tmp_path, database, ending):
+    rows = ParquetSource(spark, str(tmp_path)).select(rf"SELECT 1 /* ' */, 'a\'; -- b'{ending}")
+    assert tuples(rows) == [(1, "a'; -- b")]
+    with database.query(rf"SELECT id FROM s.loans WHERE id = 1 AND '\' <> '; -- b'{ending}") as rows:
+        assert tuples(rows) == [(1,)]
+
+
 def test_queries_see_source_tables_and_bind_parameters_as_values(spark, frame, tmp_path):
     frame(COLUMNS, (1, "a' OR '1'='1"), (2, "b")).write.parquet(str(tmp_path / "loans.parquet"))
     sql = "WITH own AS (SELECT * FROM Loans) SELECT id, '{x}' FROM own WHERE v = :v -- one row"
@@ -300,6 +339,13 @@ def test_a_database_table_cannot_change_while_its_ranges_are_read(database):
         writer.createStatement().execute(update)
 
 
+@pytest.mark.parametrize("key, shards", [("id", 3), ("monto", 3), (None, 1)])
+def test_a_numeric_key_splits_a_database_read(database, replicator, key, shards):
+    (spec,) = specs(loans={"pk": key})
+    assert replace(replicator, sources={"core": database}).replicate(spec, DAY).read().count() == 31
+    assert len(replicator.landed(spec).lines(DAY).inputFiles()) == shards
+
+
 def test_a_database_query_is_replicated_whatever_the_case_of_its_columns(database, replicator):
     query = "SELECT * FROM s.loans WHERE id = DAY(DATE('{run_date}'));"
     (spec,) = specs(t={"modo": "actualizar_query", "pk": "id", "query": query})

@@ -90,12 +90,33 @@ def test_each_state_change_is_reported_once(frame, warehouse, run_with_stops):
     assert tuples(changes) == [(2, 9, "PEND", "PAG"), (9, 10, "PAG", None)]
 
 
+def test_a_batch_that_is_archived_again_reports_nothing(frame, warehouse, run_with_stops):
+    states = [(0, 1, "PEND"), (0, 2, "PAG"), (1, 1, "PEND"), (1, 2, "PAG")]
+    lines = landed(frame, *((piece, day, f'{{"id": 1, "estatus": "{s}"}}') for piece, day, s in states))
+    feed = warehouse.table("feed")
+    run_with_stops(landing.feed_status_changes(lines.stream, warehouse.table("seen"), feed), lines)
+    assert tuples(feed.read().select("old_estatus", "new_estatus")) == [("PEND", "PAG")]
+
+
+def test_an_increment_rewrites_only_the_range_of_its_key(spark, warehouse, tmp_path):
+    record = "named_struct('id', id % 150000, 'estatus', md5(string(id)))"
+    place = "DATE '2024-12-01' AS fecha_ejecucion", "id div 150000 AS fragmento", "id AS no_linea"
+    lines = Backlog(spark.range(150_001).selectExpr(*place, f"to_json({record}) AS linea"), F.col("fragmento"))
+    replica, files = warehouse.table("replica"), []
+    job = landing.keep_replica(lines.stream, source_schema("crcronograma"), "id", replica, warehouse.table("q"))
+    for piece in (0, 1):
+        lines.deliver(piece)
+        catch_up(job, str(tmp_path / "progress"))
+        files.append(set(replica.read().inputFiles()))
+    assert len(files[0]) >= 4 and len(files[0] - files[1]) == 1 and replica.read().count() == 150_000
+
+
 def test_an_increase_logged_again_much_later_counts_once(make_book, warehouse, run_with_stops):
     events = [(NOON, "5"), (None, None), (NOON, "x")]
     rows = [entry(first + n, 16, *event) for first in (0, 5, 10) for n, event in enumerate(events)]
     log = by_id_tens(make_book(ncbitacora=[*rows, entry(19, 16, NOON, "5.0")]).log)
     totals = warehouse.table("totals")
-    run_with_stops(audit_log.total_limit_increases(log.stream, totals), log)
+    run_with_stops(audit_log.total_limit_increases(log.stream, warehouse.table("seen"), totals), log)
     assert tuples(totals.read()) == [("007", 4, NOON.date(), 5.0, 1)]
 
 

@@ -11,7 +11,7 @@ from loanhouse.operators.merge import AmbiguousMatch
 from loanhouse.scratch import materialize, scratch_scope, shared_folder
 from loanhouse.sources.dated import read_dates, replace_dates
 from loanhouse.sources.files import Location
-from loanhouse.sources.warehouse import Table, table_name
+from loanhouse.sources.warehouse import Table, Warehouse, table_name
 from tests.compare import tuples
 
 COLUMNS = "id bigint, v string"
@@ -68,7 +68,7 @@ def test_a_failed_change_leaves_no_trace(spark, frame, table):
     with pytest.raises(AmbiguousMatch):
         table.upsert(frame(COLUMNS, (1, "x"), (1, "y")), ["id"], {"done": True})
     assert not table.overwrite(frame(COLUMNS), unless_empty=True)
-    assert table.version() == before and table.retired_files() == []
+    assert table.version() == before and table.retired_folders() == []
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
 
 
@@ -88,30 +88,73 @@ def test_a_second_writer_is_noticed(spark, frame, table):
         return stored
 
     with pytest.raises(FileExistsError):
-        table.revise(frame("id bigint", 1), meanwhile)
+        table.revise(frame("id bigint", 1), ["id"], meanwhile)
     assert table.read().count() == 3
 
 
 def test_a_run_removes_only_what_it_wrote_itself(spark, frame, table):
-    earlier_files = {f"{table.location.url}/{name}" for name in table.version().files}
-    later_run = Table(spark, table.location.url)
-    later_run.overwrite(frame(COLUMNS, (3, "c")))
-    later_run.overwrite(frame(COLUMNS, (4, "d")))
-    assert set(later_run.retired_files()) == earlier_files
-    assert all(Path(file).exists() for file in earlier_files)
-
-
-def test_merges_rewrite_only_the_files_that_hold_their_keys(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path / "with space"), small_file_bytes=0)
-    table.create(StructType.fromDDL(COLUMNS)).append(spark.range(0, 40, 1, 4))
-    before = set(table.version().files)
-    table.upsert(frame(COLUMNS, (15, "changed"), (99, "new")), ["id"])
-    assert len(before & set(table.version().files)) == 3
-    table.replace(frame(COLUMNS, (15, "one"), (15, "two")), ["id"])
-    table.revise(frame("id bigint", 0), lambda stored: stored.selectExpr("id - 1 AS id", "'moved' AS v"))
-    assert len(before & set(table.version().files)) == 2
-    assert table.read().count() == 42
-    assert tuples(table.read().dropna()) == [(-1, "moved"), (15, "one"), (15, "two"), (99, "new")]
+    def folders() -> set[str]:
+        return {f"{table.location.url}/{name}" for name in table.version().folders}
+
+    earlier, later_run = folders(), Table(spark, table.location.url)
+    for number in range(3):
+        previous = folders()
+        later_run.overwrite(frame(COLUMNS, (number, "c")))
+    assert set(later_run.retired_folders()) == earlier | previous
+    assert all(any(Path(folder).iterdir()) for folder in earlier)
+
+
+def test_a_reader_survives_the_next_change(frame, table):
+    reader = table.read()
+    table.upsert(frame(COLUMNS, (1, "changed")), ["id"])
+    table.mark({"note": 1})
+    assert tuples(reader) == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("key", ["id", "string(id)", "decimal(id) / 4", "date_from_unix_date(id)"])
+def test_merges_touch_only_the_ranges_that_hold_their_keys(spark, tmp_path, key):
+    def rows(*ids, v="md5(string(id))"):
+        return spark.range(*ids).selectExpr(f"{key} AS k", f"{v} AS v")
+
+    table = Table(spark, str(tmp_path / "with space")).create(rows(0).schema)
+    table.overwrite(materialize(rows(0, 300_000, 2)), key="k")
+    before = set(table.version().folders)
+    assert len(before) >= 4 and len(table.read_near(rows(15, 16), "k").inputFiles()) == 1
+
+    table.upsert(rows(15, 16, v="'new'"), ["k"])
+    assert before < set(table.version().folders)
+    table.upsert(rows(16, 17, v="'changed'"), ["k"])
+    table.replace(rows(15, 16, v="explode(array('one', 'two'))"), ["k"])
+    assert len(before - set(table.version().folders)) == 1
+
+    table.compact()
+    assert table.read().count() == 150_002 and not before & set(table.version().folders)
+    assert tuples(table.read().where("length(v) < 32").select("v")) == [("changed",), ("one",), ("two",)]
+
+
+def test_a_name_in_the_catalog_always_shows_the_current_rows(spark, frame, tmp_path):
+    def seen(name: str = "named.t") -> list[tuple]:
+        return tuples(spark.newSession().table(name))
+
+    warehouse = Warehouse(spark, str(tmp_path / "with space"), "named")
+    table = warehouse.table("t").create(StructType.fromDDL(COLUMNS))
+    assert seen() == [] and spark.table("named.t").schema == table.schema
+    table.overwrite(frame(COLUMNS, (0, "gone")))
+    table.overwrite(frame(COLUMNS, (1, "a"), (2, "b")))
+    assert seen() == [(1, "a"), (2, "b")]
+    table.upsert(frame(COLUMNS, (2, None), (3, "c")), ["id"])
+    table.append(frame(COLUMNS, (4, "d")))
+    with pytest.raises(AmbiguousMatch):
+        table.upsert(frame(COLUMNS, (1, "x"), (1, "y")), ["id"])
+    current = [(1, "a"), (2, None), (3, "c"), (4, "d")]
+    assert seen() == current
+
+    warehouse.table("t", "other dataset").create(table.schema).append(table.read())
+    table.truncate()
+    for database in ("named", "other_dataset"):
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    Warehouse(spark, warehouse.root, "named").register()
+    assert (seen(), seen("other_dataset.t")) == ([], current)
 
 
 def test_tables_can_be_queried_by_name(warehouse, table):
