@@ -19,11 +19,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from loanhouse.plans.close.daily import STAGES, DailyClose
+from loanhouse.plans.close.nightly import OUTPUTS, NightlyRun, replicated_book
 from loanhouse.plans.portfolio import sheet
 from loanhouse.plans.replication.batches import batch_verdicts, replay_batches
 from loanhouse.plans.replication.extracts import load_sql_file
 from loanhouse.plans.replication.replicator import Replicator
-from loanhouse.plans.replication.settings import TableSpec, table_specs
+from loanhouse.plans.replication.settings import TableSpec, only_spec, table_specs
 from loanhouse.plans.settings import JobSettings
 from loanhouse.plans.snapshots.freeze import freeze
 from loanhouse.plans.staff.key_data import KeyDataRun
@@ -68,7 +69,7 @@ class Deployment:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.settings["warehouse"])
+        return Warehouse(self.spark, self.settings["warehouse"], self.settings.get("database", "default"))
 
     @cached_property
     def jobs(self) -> JobSettings:
@@ -90,15 +91,10 @@ class Deployment:
         """The Parquet folder named by ``book`` or, without one, the replicated tables."""
         if "book" in self.settings:
             return LoanBook.from_parquet(self.spark, self.settings["book"])
-        return LoanBook.from_tables(
-            lambda name: self.warehouse.table(name, self.spec(name).dataset).read()
-        )
+        return replicated_book(self.warehouse, self.specs)
 
     def spec(self, table: str) -> TableSpec:
-        found = [spec for spec in self.specs if spec.table == table]
-        if len(found) != 1:
-            raise ValueError(f"The connections name {table} {len(found)} times instead of once")
-        return found[0]
+        return only_spec(self.specs, table)
 
     def source(self, connection: str) -> SourceSystem:
         """A folder or a database. In database properties, ``${NAME}`` comes from the environment."""
@@ -165,6 +161,25 @@ def _daily_close(site: Deployment, options: argparse.Namespace) -> None:
     close.run(options.date, options.until, resume=not options.again)
 
 
+def _nightly(site: Deployment, options: argparse.Namespace) -> None:
+    """Replicate all tables, then build the allowance, the sheet and the reports from the replicas."""
+    night = NightlyRun(site.replicator, site.specs, site.jobs)
+    night.run(options.date, options.since or options.date.replace(day=1))
+    night.control_totals().show(len(site.specs) + len(OUTPUTS), truncate=False)
+
+
+def _compact(site: Deployment, options: argparse.Namespace) -> None:
+    """Rewrite a table that many small changes have left in many small folders."""
+    site.jobs.table(site.warehouse, options.target).compact()
+
+
+def _retired(site: Deployment, options: argparse.Namespace) -> None:
+    """List the warehouse's folders that no table uses any more, for a retention policy to remove."""
+    for table in site.warehouse.tables():
+        for folder in table.retired_folders():
+            print(folder)
+
+
 def _key_data(site: Deployment, options: argparse.Namespace) -> None:
     """Archive on day 1, then refresh employee buckets and grant allowances as the flags direct."""
     KeyDataRun(site.book, site.warehouse, site.jobs, {"fecha_ejecucion": options.date}).run()
@@ -193,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    again = {"action": "store_true", "help": "also redo what is already done for this date"}
+    again = {"action": "store_true", "help": "also redo what is done for this or a later date"}
     command = job("replicate", _replicate)
     command.add_argument("tables", nargs="*", help="by default, all configured tables")
     command.add_argument("--again", **again)
@@ -214,6 +229,10 @@ def _parser() -> argparse.ArgumentParser:
     command = job("daily-close", _daily_close)
     command.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     command.add_argument("--again", **again)
+    command = job("nightly", _nightly)
+    command.add_argument("--since", type=date.fromisoformat, help="start of the daily report; by default day 1")
+    job("compact", _compact, dated=False).add_argument("target", help="[dataset.]table")
+    job("retired", _retired, dated=False)
     job("key-data", _key_data)
     job("balance-sheet", _balance_sheet)
     job("freeze", _freeze)
@@ -250,5 +269,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     is_query = options.command == "query"
     settings = {} if is_query else json.loads(options.settings.read_text(encoding="utf-8"))
     spark = SparkSession.getActiveSession() or build_session(settings=settings.get("spark"))
-    status = _query(spark, options) if is_query else options.run(Deployment(spark, settings), options)
-    return status or 0
+    if is_query:
+        _query(spark, options)
+        return 0
+    site = Deployment(spark, settings)
+    site.warehouse.register()
+    return options.run(site, options) or 0

@@ -1,6 +1,7 @@
 """What the daily close queries return, in DuckDB SQL over views named like the source tables."""
 
-from loanhouse.plans.portfolio.expected_sql import balance_sheet, catalog, total
+from loanhouse.plans.portfolio.expected_sql import FINAL_BALANCE_SHEET, balance_sheet, catalog, total
+from loanhouse.plans.snapshots import expected_sql as reports
 from loanhouse.plans.staff.expected_sql import MIRROR_EMPLOYEE_BUCKETS, allowances_after
 
 
@@ -43,3 +44,19 @@ DAILY_CLOSE = f"""
 {_control_totals("2024-12-31", history=f"{_DECEMBER} LIMIT 0")}
 UNION ALL
 {_control_totals("2025-01-01", history=_DECEMBER)}"""
+
+_REPLICAS = """
+    crcreditos sosolicitudes saldos crdisposiciones crcronograma crcronograma_det crdatos ncbitacora
+    catalogos empleado ifhistorico_ingresos_contencion pagares_desglose pagos_desglose""".split()
+_OUTPUTS = {
+    "ifbolsa_semanal": (allowances_after("2025-01-01"), "bolsa_semanal"),
+    "plancha_saldos_final": (FINAL_BALANCE_SHEET, "saldo_total"),
+    "fl_reporte_saldos_desglosado": (reports.ITEMISED_BALANCE_REPORT, "saldo"),
+    "fl_reporte_saldos_desglosado_mensual": (reports.MONTHLY_ITEMISED_BALANCE_REPORT, "saldo_final"),
+    "indicadores_cartera_mensual": (reports.MONTHLY_PORTFOLIO_INDICATORS, "cobrado"),
+}
+
+SOURCES_TO_REPORTS_RUN = "\nUNION ALL ".join(
+    [f"SELECT '{name}' AS target, count(*) AS target_rows, NULL AS total FROM {name}" for name in _REPLICAS]
+    + [f"SELECT '{name}', count(*), {total(amount)} FROM ({sql})" for name, (sql, amount) in _OUTPUTS.items()]
+)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loanhouse.plans import CLOSE_DATE, OPENING_DATE
 from loanhouse.plans.close.context import run_contexts
 from loanhouse.plans.close.daily import DailyClose
+from loanhouse.plans.close.nightly import NightlyRun, ReplicasMissing
+from loanhouse.plans.replication.replicator import Replicator
+from loanhouse.plans.replication.settings import TableSpec
 from loanhouse.plans.staff.queries import USUAL_SETTINGS
-from loanhouse.sources.book import LoanBook
+from loanhouse.scratch import new_folder
+from loanhouse.sources.book import COLUMNS, LoanBook
+from loanhouse.sources.landing import LandingZone
+from loanhouse.sources.systems import ParquetSource
 from loanhouse.sources.warehouse import Warehouse
 
 
@@ -26,6 +34,26 @@ def daily_close(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) ->
     return close.control_totals.read()
 
 
+def sources_to_reports_run(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
+    """Replicate all sources, build the night's five outputs from the replicas, and return control totals.
+
+    The feed of itemised payments is down at the first attempt, and the run is restarted once it is back.
+    """
+    specs = [
+        TableSpec("payments" if name == "pagos_desglose" else "core", "credito", name)
+        for name in COLUMNS
+        if name != "landing_lines"
+    ]
+    source, down = ParquetSource(spark, data_dir), ParquetSource(spark, new_folder(spark, "absent"))
+    landing = LandingZone(spark, new_folder(spark, "landing"))
+    first = Replicator({"core": source, "payments": down}, landing, Warehouse.scratch(spark), retry_seconds=0)
+    with suppress(ReplicasMissing):
+        NightlyRun(first, specs, USUAL_SETTINGS).run(as_of, OPENING_DATE)
+    night = NightlyRun(replace(first, sources={"core": source, "payments": source}), specs, USUAL_SETTINGS)
+    night.run(as_of, OPENING_DATE)
+    return night.control_totals()
+
+
 def run_context(spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE) -> DataFrame:
     """The run context of every day since business began, as a backfill needs them."""
     return run_contexts(LoanBook.from_parquet(spark, data_dir), OPENING_DATE, as_of)

@@ -224,3 +224,24 @@ FROM (SELECT 'crcreditos' AS tabla FROM crcreditos
       SELECT 'crcronograma' FROM crcronograma
       WHERE greatest(fecha_creacion, fecha_modificacion) >= TIMESTAMPTZ '2024-12-31 00:00:00Z')
 GROUP BY tabla"""
+
+REPLICATE_TEMPLATED_QUERY = """
+SELECT id, credito_id, fecha_ven, estatus, day - 30 AS desde, day + 7 AS hasta, day AS fecha_corte,
+       strftime(day, '%Y%m%d') AS lote
+FROM crcronograma
+JOIN (VALUES (DATE '2024-03-01'), (DATE '2024-12-28'), (DATE '2025-01-01')) runs(day)
+  ON fecha_ven BETWEEN day - 30 AND day + 7
+QUALIFY day = max(day) OVER (PARTITION BY id)"""
+
+PUBLISH_NAMED_TABLES = """
+WITH extracts AS (
+    SELECT 1 + (fecha_creacion >= TIMESTAMPTZ '2024-01-01 00:00:00+00')::INT
+             + (fecha_creacion >= TIMESTAMPTZ '2024-12-01 00:00:00+00')::INT AS stage, *
+    FROM ncbitacora WHERE dato IS NOT NULL AND fecha_creacion IS NOT NULL
+    QUALIFY id = max(id) OVER (PARTITION BY stage, dato)),
+merged AS (
+    SELECT * EXCLUDE (stage) FROM extracts WHERE stage > 1
+    QUALIFY stage = max(stage) OVER (PARTITION BY dato))
+SELECT stage, 'ultima_bitacora' AS target, * EXCLUDE (stage) FROM extracts WHERE stage < 3
+UNION ALL SELECT 3, 'ultima_bitacora', * FROM merged
+UNION ALL SELECT 4, 'ultima_bitacora_historico', * FROM merged"""

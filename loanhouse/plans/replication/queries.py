@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanhouse.functions.dates import days_from, midnight
 from loanhouse.operators.conform import conform, warehouse_schema
+from loanhouse.operators.merge import latest_per_key
 from loanhouse.operators.records import text_records, typed_records
 from loanhouse.plans import CLOSE_DATE
 from loanhouse.plans.audits.landing import validate_batches
@@ -21,10 +23,11 @@ from loanhouse.plans.replication.batches import load_batches, read_batches, repl
 from loanhouse.plans.replication.extracts import load_sql_file
 from loanhouse.plans.replication.replicator import Replicator
 from loanhouse.plans.replication.settings import TableSpec, table_specs
-from loanhouse.scratch import new_folder
+from loanhouse.scratch import materialize, new_folder
 from loanhouse.session import small_frame
 from loanhouse.sources.book import LoanBook, source_schema
 from loanhouse.sources.landing import LANDING_ORDER, LandingFolder, LandingZone
+from loanhouse.sources.sql import UnknownPlaceholder
 from loanhouse.sources.systems import ParquetSource
 from loanhouse.sources.warehouse import Warehouse
 
@@ -66,6 +69,13 @@ RECENT_PAYERS = """
     GROUP BY credito_id
     HAVING max(fecha_pago) >= DATE '{run_date}' - 31"""
 
+DUE_AROUND_RUN_DATE = """
+    SELECT id, credito_id, fecha_ven, estatus, DATE '{{ macros.ds_add(ds, -30) }}' AS desde,
+           DATE '{{macros.ds_add(ds, 7)}}' AS hasta, DATE '{{ ds }}' AS fecha_corte, '{{ ds_nodash }}' AS lote
+    FROM crcronograma
+    WHERE fecha_ven BETWEEN '{{ macros.ds_add(ds, -30) }}' AND '{{macros.ds_add(ds, 7)}}'
+"""
+
 SELECTED_APPLICATIONS = """
     SELECT id, sucursal_id, producto_id, ingreso_mensual, hora_visita, fecha_creacion
     FROM sosolicitudes
@@ -138,7 +148,7 @@ def replicate_incremental_upsert(
     lines = LoanBook.from_parquet(spark, data_dir).landed_lines(spec.table)
     full_extract = lines.where(F.col("fecha_ejecucion") == (as_of - timedelta(1)).replace(day=1))
     restored = typed_records(full_extract, schema).dropna(subset="record").select("record.*")
-    replicator.target(spec).create(warehouse_schema(schema)).overwrite(restored)
+    replicator.target(spec).create(warehouse_schema(schema)).overwrite(restored, key=spec.key)
     return replicator.replicate(spec, as_of).read()
 
 
@@ -151,6 +161,51 @@ def replicate_query_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicator.target(spec).read()
 
 
+def replicate_templated_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the instalments due around each of three run dates, by a query that shifts the date.
+
+    A fourth run, whose query has an unknown placeholder, is refused and changes nothing.
+    """
+    replicator = _replicator(spark, data_dir)
+    spec = _spec("por_vencer", mode=settings.MERGE_FROM_QUERY, query=DUE_AROUND_RUN_DATE, key="id")
+    for run_date in (date(2024, 3, 1), date(2024, 12, 28), date(2025, 1, 1)):
+        replicator.replicate(spec, run_date)
+    with suppress(UnknownPlaceholder):
+        replicator.replicate(replace(spec, query=spec.query.replace("ds_nodash", "manana")), date(2025, 1, 2))
+    return replicator.target(spec).read()
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader sees by name of each account's last log entry, after each of four kinds of change.
+
+    The table is overwritten twice, merged into, and then moved to its history by a reopened warehouse.
+    """
+    log, root = LoanBook.from_parquet(spark, data_dir).log, new_folder(spark, "warehouse")
+    names, database = ("ultima_bitacora", "ultima_bitacora_historico"), spark.catalog.currentDatabase()
+    logged, january, december = F.col("fecha_creacion"), midnight(date(2024, 1, 1)), midnight(date(2024, 12, 1))
+    seen = []
+
+    def last_entries(period: Column) -> DataFrame:
+        return latest_per_key(log.where(period & F.col("dato").isNotNull()), ["dato"], ["id"])
+
+    def look() -> None:
+        both = (f"SELECT {len(seen) + 1} AS stage, '{name}' AS target, * FROM {name}" for name in names)
+        seen.append(materialize(spark.sql(" UNION ALL ".join(both))))
+
+    warehouse = Warehouse(spark, root, database)
+    current, history = (warehouse.table(name).create(log.schema) for name in names)
+    for period in (logged < january, (logged >= january) & (logged < december)):
+        current.overwrite(last_entries(period), key="dato")
+        look()
+    current.upsert(materialize(last_entries(logged >= december)), ["dato"], distinct_keys=True)
+    look()
+    current, history = map(Warehouse(spark, root, database).register().table, names)
+    history.append(current.read())
+    current.truncate()
+    look()
+    return reduce(DataFrame.union, seen)
+
+
 def export_landing_backfill(
     spark: SparkSession, data_dir: str, as_of: date = CLOSE_DATE
 ) -> DataFrame:

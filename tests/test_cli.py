@@ -9,6 +9,7 @@ import pyarrow.parquet
 import pytest
 
 from loanhouse.cli import Deployment, main, ready_made_queries
+from loanhouse.plans.close.nightly import OUTPUTS, ReplicasMissing
 from loanhouse.plans.portfolio.expected_sql import FINAL_BALANCE_SHEET, LOAN_PAYMENT_SUMMARY, part
 from loanhouse.sources.book import COLUMNS, STACKED_IN, LoanBook
 from loanhouse.streaming.expected_sql import STREAM_CONTACT_SESSIONS
@@ -27,7 +28,7 @@ OWN_COLUMNS = {
 @pytest.fixture
 def command(spark, tmp_path, warehouse):
     def run(settings: dict, *arguments: str, day: str | None = "2025-01-01") -> int:
-        places = {"warehouse": warehouse.root, "landing": str(tmp_path / "landing")}
+        places = {"warehouse": warehouse.root, "database": "site", "landing": str(tmp_path / "landing")}
         file = tmp_path / "settings.json"
         file.write_text(json.dumps(places | settings))
         return main([*arguments, "--settings", str(file), *(["--date", day] if day else [])])
@@ -46,7 +47,34 @@ def test_a_close_runs_on_replicas_of_separate_source_tables(command, data_root,
 
     assert command({"connections": {"core": core}}, "replicate") == 0
     assert command({"connections": {"core": core}}, "daily-close") == 0
+    assert_matches_sql(warehouse.spark.table("site.plancha_saldos_final"), data_dir, FINAL_BALANCE_SHEET)
+
+
+def test_a_night_builds_nothing_until_every_replica_is_loaded(command, data_root, tmp_path, warehouse, capsys):
+    data_dir, names = str(data_root / "sf0.001"), COLUMNS.keys() - {"landing_lines", "pagos_desglose"}
+    feed = {"folder": str(tmp_path / "down"), "esquemas": {"loans": {"pagos_desglose": {}}}}
+    core = {"folder": data_dir, "esquemas": {"loans": dict.fromkeys(names, {})}}
+    settings = {"connections": {"core": core, "feed": feed}, "replication": {"retries": 0}}
+
+    def versions() -> dict[str, int]:
+        return {table.location.url: table.version().number for table in warehouse.tables()}
+
+    with pytest.raises(ReplicasMissing, match="pagos_desglose"):
+        command(settings, "nightly")
+    replicas = {url: number for url, number in versions().items() if "/core/" in url}
+    assert len(replicas) == 12 and not any(warehouse.table(name).exists() for name in OUTPUTS)
+
+    feed["folder"] = data_dir
+    assert command(settings, "nightly") == 0
+    finished = versions()
+    assert replicas.items() < finished.items()
     assert_matches_sql(warehouse.table("plancha_saldos_final").read(), data_dir, FINAL_BALANCE_SHEET)
+    assert command(settings, "nightly") == 0 and versions() == finished
+
+    capsys.readouterr()
+    assert command(settings, "compact", "core.saldos", day=None) == command(settings, "retired", day=None) == 0
+    (retired,) = capsys.readouterr().out.splitlines()
+    assert "/core/saldos/rows-" in retired
 
 
 def test_the_other_commands(command, data_root, tmp_path, warehouse, capsys):
