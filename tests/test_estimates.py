@@ -173,6 +173,33 @@ def test_the_forecast_beats_expecting_what_falls_due(spark, large_dir):
     assert error < 0.09 * weeks.actual.sum() and error < (weeks.due - weeks.actual).abs().sum()
 
 
+def habitual_book(spark, loans: int, delay: str) -> LoanBook:
+    """Loans at eight branches with 60 weekly instalments, each paid ``delay`` days after it is due."""
+    due = f"date_add(DATE '{CUT_OFF}', int(7 * (id % 60 - 55) + (id div 60) % 7))"
+    keys = "id div 60 AS credito_id", "1 AS no_disposicion", "'PAG' AS estatus", f"{due} AS fecha_ven"
+    dates = f"fecha_ven + int({delay}) AS fecha_pago", "timestamp(fecha_ven - 60) AS fecha_creacion"
+    tables = {
+        "crcronograma": spark.range(60 * loans).selectExpr("id", *keys, *dates),
+        "crcreditos": spark.range(loans).selectExpr("id", "id AS solicitud_id"),
+        "sosolicitudes": spark.range(loans).selectExpr("id", "id % 8 AS sucursal_id"),
+    }
+    return LoanBook.from_tables(tables.get)
+
+
+def test_a_forecast_of_fifty_thousand_payments_errs_by_under_six_percent(spark):
+    book = habitual_book(spark, 20_000, "if(pmod(hash(id, 1), 5) = 0, 900, pmod(hash(id), 12))")
+    weeks = forecast.forecast_collections(book, CUT_OFF).toPandas()
+    error, naive_error = ((weeks[guess] - weeks.actual).abs().sum() for guess in ("forecast", "due"))
+    assert weeks.actual.sum() >= 50_000 and error < 0.06 * weeks.actual.sum() < naive_error
+
+
+def test_the_forecast_learns_from_payments_of_a_year_ago(spark):
+    books = (habitual_book(spark, 56, f"if(id % 60 < 8, {days}, 0)") for days in (0, 20))
+    punctual, once_late = (tuples(forecast.forecast_collections(book, CUT_OFF)) for book in books)
+    assert [row[:-1] for row in punctual] == [row[:-1] for row in once_late]
+    assert [row[-1] for row in punctual] != pytest.approx([row[-1] for row in once_late])
+
+
 def test_the_forecast_ignores_payments_after_the_cut_off(spark, awkward_dir):
     book = LoanBook.from_parquet(spark, awkward_dir)
     weeks = forecast.forecast_collections(book, CUT_OFF)
