@@ -43,7 +43,7 @@ class Curriculum:
     """Takes ``volume`` times the corpus's words, and no document more than ``max_epochs`` times.
 
     Sources share the volume by their integrated weights. A target stops at ``max_epochs`` times its
-    source's size, and the excess goes to the others by weight. Each source is read round and round
+    source's size, and the excess goes to the others by weight. Each source is read again and again
     in an order fixed by ``seed`` while whole documents fit its target, and the document that best
     fills what is left is taken last. A large source is spread over many tasks.
 

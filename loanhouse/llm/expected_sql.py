@@ -4,11 +4,12 @@ QUALITY_RULES = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]'))
+               AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-           unnest(list_transform(range(1, len(words) - 1), i -> words[i : i + 2])) AS three
+           unnest(list_transform(range(1, len(words) - 1), lambda i: words[i : i + 2])) AS three
     FROM texts
 ), repeated AS (
     SELECT doc_id, count(DISTINCT start + step) AS words

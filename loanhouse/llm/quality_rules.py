@@ -123,7 +123,7 @@ def apply_quality_rules(
     and is too short. Long texts are measured whole. Columns named like the results are replaced.
     An empty table gives an empty result.
     """
-    return run_cascade(docs, order_rules(rules, profile_rules(docs, rules, sample_rows)), report)
+    return run_cascade(docs, order_rules(rules, profile_rules(docs, rules, sample_rows), report), report)
 
 
 def drop_rejected(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -158,16 +158,17 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> P
     return Profile(own, {frozenset(filter(None, names)): documents for names, documents in outcomes})
 
 
-def order_rules(rules: Sequence[Rule], profile: Profile) -> list[Rule]:
+def order_rules(rules: Sequence[Rule], profile: Profile, report: Sequence[str] = ()) -> list[Rule]:
     """Take in turn the rule with the most rejections per second, given the rules taken before it.
 
-    It gets no credit for documents that those reject, and does not pay for measures that they need.
+    It gets no credit for documents that those reject, and does not pay for measures that they or
+    the ``report`` need.
     """
     ordered, waiting = [], list(rules)
 
     def merit(rule: Rule) -> tuple[float, float]:
         earlier = {taken.name for taken in ordered}
-        paid = _with_needs([need for taken in ordered for need in taken.needs])
+        paid = _with_needs([*report, *(need for taken in ordered for need in taken.needs)])
         steps = {rule.name, *_with_needs(rule.needs)}.difference(paid)
         cost = sum(profile.seconds.get(step, 0.0) for step in steps) + 1e-6
         rejected = sum(n for names, n in profile.outcomes.items() if rule.name in names and not names & earlier)

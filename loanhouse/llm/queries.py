@@ -65,7 +65,7 @@ def warc_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the curriculum takes of each document, and when in training."""
+    """The words that the curriculum takes of each document, in the order of training."""
     planned = CURRICULUM.label(read_table(spark, data_dir, "documents"))
     return planned.select(
         "doc_id",
@@ -75,7 +75,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("size") * F.size("positions")).alias("taken"),
         F.array_min("positions").alias("first_position"),
         F.array_max("positions").alias("last_position"),
-    )
+    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

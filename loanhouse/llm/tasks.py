@@ -131,12 +131,12 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(packed, "w") as archive:
                 for source in package.rglob("*.py"):
                     archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            target = Location(spark, new_folder(spark, "code")) / "loanhouse-tasks.zip"
+            target = Location(spark, new_folder(spark, "code") + ".zip")
             stream = target.file_system.create(target.path, False)
             try:
                 stream.write(packed.getvalue())
             finally:
                 stream.close()
-            target.file_system.deleteOnExit(target.path.getParent())
+            target.file_system.deleteOnExit(target.path)
             context.addPyFile(target.url)
         _shipped.add(context)
