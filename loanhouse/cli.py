@@ -230,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     command.add_argument("--again", **again)
     command = job("nightly", _nightly)
-    command.add_argument("--since", type=date.fromisoformat, help="start of the daily report; by default day 1")
+    command.add_argument("--since", type=date.fromisoformat, help="start of the daily report; default: day 1")
     job("compact", _compact, dated=False).add_argument("target", help="[dataset.]table")
     job("retired", _retired, dated=False)
     job("key-data", _key_data)

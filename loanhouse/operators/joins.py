@@ -146,7 +146,11 @@ def _slices_per_key(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Col
     slices. The sample only decides how the work is spread: no result depends on it.
     """
     key = _key_hash(keys)
-    large = [rows.selectExpr(f"{n} AS side", f"{key} AS key") for n, rows in enumerate(sides) if not is_small(rows)]
+    large = [
+        rows.selectExpr(f"{side} AS side", f"{key} AS key")
+        for side, rows in enumerate(sides)
+        if not is_small(rows)
+    ]
     if not large:
         return [None] * len(sides)
     rows = reduce(DataFrame.union, large)

@@ -97,7 +97,7 @@ def with_line_cents(
 
     An instalment without any drops out, or has null sums if ``how`` is ``left``.
     """
-    parts = lines.select("cronograma_id", *(split_cents(value).alias(name) for name, value in amounts.items()))
+    parts = lines.withColumns({name: split_cents(amount) for name, amount in amounts.items()})
     sums = parts.groupBy(F.col("cronograma_id").alias("id")).agg(
         *(sum_cents(name).alias(name) for name in amounts)
     )

@@ -182,8 +182,8 @@ def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log, root = LoanBook.from_parquet(spark, data_dir).log, new_folder(spark, "warehouse")
     names, database = ("ultima_bitacora", "ultima_bitacora_historico"), spark.catalog.currentDatabase()
-    logged, january, december = F.col("fecha_creacion"), midnight(date(2024, 1, 1)), midnight(date(2024, 12, 1))
-    seen = []
+    january, december = midnight(date(2024, 1, 1)), midnight(date(2024, 12, 1))
+    logged, seen = F.col("fecha_creacion"), []
 
     def last_entries(period: Column) -> DataFrame:
         return latest_per_key(log.where(period & F.col("dato").isNotNull()), ["dato"], ["id"])

@@ -242,7 +242,7 @@ class LoanBook:
         return broadcast_if_small(entries)
 
     def only_labels(self, catalog: str, key: str, label: str) -> DataFrame:
-        """`labels` with one row per ``key``, which is marked ``ambiguous_label`` if the catalog repeats it."""
+        """`labels` with one row per ``key``, marked ``ambiguous_label`` if the catalog repeats it."""
         entries = self.table(catalog).groupBy(F.col("id").alias(key))
         repeated = (F.count("*") > 1).alias("ambiguous_label")
         return broadcast_if_small(entries.agg(F.max("descripcion").alias(label), repeated))

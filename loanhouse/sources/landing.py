@@ -141,7 +141,8 @@ def write_json_shards(rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES
     def shard(parts: list[pyarrow.Array]) -> pyarrow.RecordBatch:
         lines = pyarrow.concat_arrays(parts)
         as_list = pyarrow.ListArray.from_arrays([0, len(lines)], lines)
-        return pyarrow.record_batch({"value": pyarrow.compute.binary_join(as_list, pyarrow.scalar("\n", lines.type))})
+        line_end = pyarrow.scalar("\n", lines.type)
+        return pyarrow.record_batch({"value": pyarrow.compute.binary_join(as_list, line_end)})
 
     def cut(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         parts, room = [], shard_bytes
@@ -159,7 +160,8 @@ def write_json_shards(rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES
         if parts:
             yield shard(parts)
 
-    lines = rows.select(F.to_json(F.struct("*"), {**_JSON_FORMAT, "ignoreNullFields": "false"}).alias("value"))
+    options = {**_JSON_FORMAT, "ignoreNullFields": "false"}
+    lines = rows.select(F.to_json(F.struct("*"), options).alias("value"))
     lines.mapInArrow(cut, lines.schema).write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
 
 

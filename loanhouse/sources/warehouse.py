@@ -95,8 +95,8 @@ class Table:
         if version is None or _version_file(version.number) != name:
             stored = json.loads((self._versions / name).read_text())
             folders = {folder: span and KeyRange(*span) for folder, span in stored["folders"].items()}
-            version = Version(stored["number"], StructType.fromJson(stored["schema"]), folders, stored["marks"])
-            self._last_read = version
+            schema = StructType.fromJson(stored["schema"])
+            version = self._last_read = Version(stored["number"], schema, folders, stored["marks"])
         return version
 
     @property
@@ -273,7 +273,9 @@ class Table:
         checksum = F.crc32(F.concat(F.lit(_ROWS), F.substring_index(path, "/part-", 1)).cast("binary"))
         stored = self._scan(current, folders).select(*keys.columns, checksum.alias("_folder"))
         found = lookup_join(stored, keys, keys.columns, "left_semi").select("_folder")
-        checksums = {value for (value,) in (found.distinct() if len(folders) > 1 else found.limit(1)).collect()}
+        if len(folders) == 1:
+            return [] if found.isEmpty() else list(folders)
+        checksums = {value for (value,) in found.distinct().collect()}
         return [name for name in folders if zlib.crc32(name.encode()) in checksums]
 
     def _write_new(self, rows: DataFrame, current: Version, key: str | None) -> Folders:

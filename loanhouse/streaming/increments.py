@@ -39,7 +39,9 @@ class Increment:
         if self.is_new_to(table):
             table.append(rows, self.marks, key=key)
 
-    def fold(self, table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def fold(
+        self, table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Let ``combine`` reduce ``rows`` together with the stored rows of the same ``key``.
 
         It also gets the other keys of their ranges, whose rows it must leave as they are.

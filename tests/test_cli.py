@@ -50,7 +50,9 @@ def test_a_close_runs_on_replicas_of_separate_source_tables(command, data_root,
     assert_matches_sql(warehouse.spark.table("site.plancha_saldos_final"), data_dir, FINAL_BALANCE_SHEET)
 
 
-def test_a_night_builds_nothing_until_every_replica_is_loaded(command, data_root, tmp_path, warehouse, capsys):
+def test_a_night_builds_nothing_until_every_replica_is_loaded(
+    command, data_root, tmp_path, warehouse, capsys
+):
     data_dir, names = str(data_root / "sf0.001"), COLUMNS.keys() - {"landing_lines", "pagos_desglose"}
     feed = {"folder": str(tmp_path / "down"), "esquemas": {"loans": {"pagos_desglose": {}}}}
     core = {"folder": data_dir, "esquemas": {"loans": dict.fromkeys(names, {})}}
@@ -72,7 +74,8 @@ def test_a_night_builds_nothing_until_every_replica_is_loaded(command, data_root
     assert command(settings, "nightly") == 0 and versions() == finished
 
     capsys.readouterr()
-    assert command(settings, "compact", "core.saldos", day=None) == command(settings, "retired", day=None) == 0
+    assert command(settings, "compact", "core.saldos", day=None) == 0
+    assert command(settings, "retired", day=None) == 0
     (retired,) = capsys.readouterr().out.splitlines()
     assert "/core/saldos/rows-" in retired
 

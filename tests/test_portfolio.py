@@ -78,7 +78,9 @@ def test_a_client_type_that_is_listed_twice_fails_only_the_loans_that_have_it(ma
     tables["crsaldo_cartera_actual"].append({"cuenta": "008", "no_disposicion": -1, "tipo_cliente_id": 1})
     assert len(sheet.reportable_loans(make_book(**tables)).collect()) == 1
     tables["crsaldo_cartera_actual"][0]["tipo_cliente_id"] = 1
-    for rows in (sheet.reportable_loans(make_book(**tables)), sheet.balance_sheet(make_book(**tables), TODAY)):
+    for rows in (
+        sheet.reportable_loans(make_book(**tables)), sheet.balance_sheet(make_book(**tables), TODAY)
+    ):
         with pytest.raises(Exception, match="Loan 1 has an ambiguous client type"):
             rows.collect()
 

@@ -206,7 +206,9 @@ def test_going_back_to_an_earlier_date_loads_nothing_twice_and_undoes_nothing(fr
         (outcome,) = replicator.replicate_all([spec], DAY + timedelta(day), **options)
         return outcome.status, outcome.target_rows, replicator.target(spec).read().where("id = 1").first().v
 
-    assert [run(day) for day in (0, 2, 0, 1)] == [("loaded", 2, 0), *[("loaded", 3, 2)] * 2, ("superseded", None, 2)]
+    assert [run(day) for day in (0, 2, 0, 1)] == [
+        ("loaded", 2, 0), *[("loaded", 3, 2)] * 2, ("superseded", None, 2)
+    ]
     assert run(1, resume=False) == ("loaded", 4, 1)
 
 

@@ -101,9 +101,13 @@ def test_a_batch_that_is_archived_again_reports_nothing(frame, warehouse, run_wi
 def test_an_increment_rewrites_only_the_range_of_its_key(spark, warehouse, tmp_path):
     record = "named_struct('id', id % 150000, 'estatus', md5(string(id)))"
     place = "DATE '2024-12-01' AS fecha_ejecucion", "id div 150000 AS fragmento", "id AS no_linea"
-    lines = Backlog(spark.range(150_001).selectExpr(*place, f"to_json({record}) AS linea"), F.col("fragmento"))
+    lines = Backlog(
+        spark.range(150_001).selectExpr(*place, f"to_json({record}) AS linea"), F.col("fragmento")
+    )
     replica, files = warehouse.table("replica"), []
-    job = landing.keep_replica(lines.stream, source_schema("crcronograma"), "id", replica, warehouse.table("q"))
+    job = landing.keep_replica(
+        lines.stream, source_schema("crcronograma"), "id", replica, warehouse.table("q")
+    )
     for piece in (0, 1):
         lines.deliver(piece)
         catch_up(job, str(tmp_path / "progress"))
