@@ -32,7 +32,7 @@ _LISTED = "block long, files array<string>"
 class Question(NamedTuple):
     """The hashed ``keys`` of one block, the columns of ``amounts`` to add up, and what to do then.
 
-    ``use`` gets a row of totals for each key, and marks for one place in the corpus per distinct key.
+    ``use`` gets the reply for each key, and marks of the places at which a key first stands in the block.
     """
 
     keys: np.ndarray
@@ -41,6 +41,8 @@ class Question(NamedTuple):
 
 
 Ask = Callable[[list[pa.Table]], Question]
+# What a shard sends back for keys, given their totals and marks of one asking block for each.
+Reply = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Blocks:
@@ -61,11 +63,11 @@ class Blocks:
         keys = self._listed.agg(F.sum("keys")).first()[0] or 0
         self._shards = self._partitions * max(1, round(keys / BLOCK_KEYS / self._partitions))
 
-    def answer(self, ask: Ask, columns: str) -> DataFrame:
+    def answer(self, ask: Ask, reply: Reply, columns: str) -> DataFrame:
         """Run a pass whose questions end in lists of ``columns``."""
-        return self._run(ask, lambda listed, result: result, columns)
+        return self._run(ask, reply, lambda listed, result: result, columns)
 
-    def extend(self, ask: Ask) -> list[int]:
+    def extend(self, ask: Ask, reply: Reply) -> list[int]:
         """Run a pass whose questions end in one more table for the block and some numbers to sum."""
         folder = self._folder
 
@@ -73,11 +75,11 @@ class Blocks:
             name = _write(folder, listed["block"], len(listed["files"]), result[0])
             return [listed["block"]], [[*listed["files"], name]], [result[1]]
 
-        self._listed = materialize(self._run(ask, store, f"{_LISTED}, numbers array<long>"))
+        self._listed = materialize(self._run(ask, reply, store, f"{_LISTED}, numbers array<long>"))
         sums = self._listed.select(F.posexplode("numbers")).groupBy("pos").sum("col")
         return [total for _, total in sorted(sums.collect())]
 
-    def _run(self, ask: Ask, finish: Callable[[dict, Any], Sequence], columns: str) -> DataFrame:
+    def _run(self, ask: Ask, reply: Reply, finish: Callable[..., Sequence], columns: str) -> DataFrame:
         folder, shards = self._folder, self._shards
 
         def question_of(listed: dict) -> Question:
@@ -94,10 +96,9 @@ class Blocks:
             for cells in runs(batches, "shard"):
                 keys, codes, is_first = _distinct(cells["keys"].flatten().to_numpy())
                 amounts = cells["amounts"].flatten().to_numpy().reshape(len(codes), -1).T
-                totals = _sums(codes, len(keys), amounts).take(codes, axis=0).ravel()
-                offsets = offsets_of(cells["keys"].value_lengths().to_numpy())
-                lists = map(pa.ListArray.from_arrays, (offsets * len(amounts), offsets), (totals, is_first))
-                yield cells["block"], cells["shard"], *lists
+                replies = reply(_sums(codes, len(keys), amounts).take(codes, axis=0), is_first).ravel()
+                offsets = offsets_of(cells["keys"].value_lengths().to_numpy()) * (len(replies) // len(codes))
+                yield cells["block"], cells["shard"], pa.ListArray.from_arrays(offsets, replies)
 
         def receive(batches: Batches):
             for cells in runs(batches, "block"):
@@ -106,16 +107,15 @@ class Blocks:
                 keys, codes, is_first = _distinct(question.keys)
                 sent_as = np.empty(len(keys), np.int64)
                 sent_as[deal_order(shards, keys)] = np.arange(len(keys))
-                totals = cells["totals"].flatten().to_numpy().reshape(-1, len(question.amounts))
-                is_first &= cells["firsts"].flatten().to_numpy(zero_copy_only=False)[sent_as][codes]
-                yield finish(listed, question.use(totals[sent_as].take(codes, axis=0), is_first))
+                replies = cells["replies"].flatten().to_numpy().reshape(len(keys), -1 if len(keys) else 1)
+                yield finish(listed, question.use(replies[sent_as].take(codes, axis=0), is_first))
 
         blocks = self._listed.select("block", "files")
         spread = blocks.repartitionByRange(self._partitions, "block")
         sent = map_batches(spread, send, "block long, shard int, keys array<long>, amounts array<long>")
         # With its cells in order, a task that runs again marks the same places.
         cells = by_shard(sent, "block")
-        added = map_batches(cells, add_up, "block long, shard int, totals array<long>, firsts array<boolean>")
+        added = map_batches(cells, add_up, "block long, shard int, replies array<long>")
         by_block = added.unionByName(blocks, allowMissingColumns=True).repartition(self._partitions, "block")
         listed_first = by_block.sortWithinPartitions("block", F.asc_nulls_first("shard"))
         return map_batches(listed_first, receive, columns)

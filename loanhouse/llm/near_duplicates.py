@@ -159,7 +159,7 @@ class NearDuplicates:
 
         with working_folder(sketched.sparkSession, "bands") as folder:
             blocks = Blocks(sketched.select("key", "n_shingles", "sketch", "node"), folder, cut)
-            return materialize(blocks.answer(ask, _BANDED))
+            return materialize(blocks.answer(ask, lambda totals, _: totals * (totals[:, :1] > 1), _BANDED))
 
     def _bucket_members(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         crowded, buckets = candidates.where(F.size("crowded") > 0), F.concat("quiet", "crowded")

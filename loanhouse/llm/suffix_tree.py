@@ -74,10 +74,11 @@ class SuffixTreeScorer:
         texts = docs.select(document_id(), held_out.alias("held_out"), whole_text().alias("text"))
         with working_folder(docs.sparkSession, "blocks") as folder, releasing_shuffles(docs.sparkSession):
             blocks = Blocks(texts, folder, self._tokenise)
-            trained, distinct = blocks.extend(partial(self._count, 0)) or (0, 0)
+            trained, distinct = blocks.extend(partial(self._count, 0), _count_and_speaker) or (0, 0)
             for depth in range(1, self.max_depth + 1):
-                blocks.extend(partial(self._count, depth))
-            return materialize(blocks.answer(partial(self._test, trained, distinct), _SCORES))
+                blocks.extend(partial(self._count, depth), _count_and_speaker)
+            test, verdict = partial(self._test, trained, distinct), partial(self._kinds_if_retained, trained)
+            return materialize(blocks.answer(test, verdict, _SCORES))
 
     def _tokenise(self, batches: Batches) -> Iterator[tuple[int, list[pa.Table]]]:
         documents, tokens = [], []
@@ -99,11 +100,15 @@ class SuffixTreeScorer:
     def _count(self, depth: int, tables: list[pa.Table]) -> Question:
         """Count each token with its context of ``depth`` tokens, where that is frequent enough."""
         block = _Block(*tables)
-        at = np.flatnonzero(block.support(depth) >= self.min_count) if depth else np.arange(len(block.tokens))
+        at = np.arange(len(block.tokens))
+        if depth:
+            # What never follows the shorter context cannot follow the longer one.
+            at = at[(block.support(depth) >= self.min_count) & (block.counts[depth - 1] > 0)]
 
-        def use(totals: np.ndarray, is_first: np.ndarray):
+        def use(replies: np.ndarray, is_first: np.ndarray):
+            totals, is_speaker = np.divmod(replies[:, 0], 2)
             counts, speaks = np.zeros(len(block.tokens), np.int64), np.zeros(len(block.tokens), bool)
-            counts[at], speaks[at] = totals[:, 0], is_first & (totals[:, 0] > 0)
+            counts[at], speaks[at] = totals, is_first & (is_speaker == 1) & (totals > 0)
             return pa.table({"count": counts, "speaks": speaks}), [block.trained.sum(), speaks.sum()]
 
         return Question(block.grams(depth)[at], [block.trained[at]], use)
@@ -127,15 +132,18 @@ class SuffixTreeScorer:
         use = partial(self._scores, trained, distinct, block, places)
         return Question(np.concatenate(keys), [np.concatenate(kinds), np.concatenate(gains)], use)
 
-    def _scores(self, trained: int, distinct: int, block: _Block, places: list, totals: np.ndarray, _):
+    def _kinds_if_retained(self, trained: int, totals: np.ndarray, _) -> np.ndarray:
+        """The number of distinct next tokens of each context that passes its test, and 0 for the others."""
         penalty = math.log(max(trained, 1)) / 2 if self.penalty is None else self.penalty
+        kinds, gain = totals.T
+        return np.where(gain >= penalty * _UNITS_PER_NAT * kinds, kinds, 0)
+
+    def _scores(self, trained: int, distinct: int, block: _Block, places: list, replies: np.ndarray, _):
         base = (block.counts[0] + 1) / (trained + distinct + 1)
         chance, depths = base.copy(), np.zeros(len(base), np.int64)
-        answers = np.split(totals, offsets_of(list(map(len, places)))[1:-1])
-        for depth, (at, answer) in enumerate(zip(places, answers), 1):
-            kinds, gain = answer.T
-            retained = gain >= penalty * _UNITS_PER_NAT * kinds
-            at, spare = at[retained], self.discount * kinds[retained]
+        answers = np.split(replies[:, 0], offsets_of(list(map(len, places)))[1:-1])
+        for depth, (at, kinds) in enumerate(zip(places, answers), 1):
+            at, spare = at[kinds > 0], self.discount * kinds[kinds > 0]
             own = np.maximum(block.counts[depth][at] - self.discount, 0)
             chance[at], depths[at] = (own + spare * chance[at]) / block.support(depth)[at], depth
 
@@ -154,6 +162,10 @@ class SuffixTreeScorer:
         )
 
 
+def _count_and_speaker(totals: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    return 2 * totals[:, 0] + is_first
+
+
 class _Block:
     """Some whole documents as one run of tokens, and what the passes so far found for each token.
 
