@@ -50,7 +50,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """
     name = F.substring_index(F.input_file_name(), "/", -1)
     order = F.struct(F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id())
-    shards = TokenShards(spark, new_folder(spark, "tokens")).write(docs, Tokenizer.load(TOKENIZER), order=order)
+    shards = TokenShards(spark, new_folder(spark, "tokens"))
+    shards.write(docs, Tokenizer.load(TOKENIZER), order=order)
     return describe_shards(shards).withColumn("folder", F.lit(shards.folder))
 
 

@@ -75,7 +75,8 @@ def train_classifier(
     counts for both classes. With too few examples for a curve, every score is the smoothed share of
     good documents, and one half if there are none.
     """
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text")).withColumn("hash", F.xxhash64("text"))
+    text = whole_text().cast("binary")
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("hash"))
     known = labels.select("doc_id", F.col("label").try_cast("int")).where("label IN (0, 1)").distinct()
     with scratch_scope():
         listed = materialize(

@@ -106,13 +106,13 @@ class Curriculum:
         starts = F.array_append(in_full_epochs, last_start + epochs * source_size)
         starts = F.filter(starts, lambda start: start.isNotNull() & (words > 0))
         positions = F.transform(starts, lambda start: _moment((start + words / 2) / target))
-        planned = look_up(placed, fillers, "source", "left")
-        return materialize(planned.select("key", "size", "source_size", "target", positions.alias("positions")))
+        planned = look_up(placed, fillers, "source", "left").withColumn("positions", positions)
+        return materialize(planned.select("key", "size", "source_size", "target", "positions"))
 
     def _targets(self, sources: DataFrame) -> DataFrame:
         """Add each source's ``schedule``, its running integral as ``areas``, and its ``target``."""
-        by_name = [F.asc_nulls_last("source.name")]
-        ranked = with_running(materialize(sources), [], by_name, sums={"rank": F.lit(1)})
+        in_order = [F.asc_nulls_last("source.name")]
+        ranked = with_running(materialize(sources), [], in_order, sums={"rank": F.lit(1)})
         weighted = materialize(
             ranked.withColumn("schedule", self.schedules(F.col("source.name"), F.col("rank") - 1))
             .withColumn("areas", _integrate(F.col("schedule")))
@@ -124,7 +124,8 @@ class Curriculum:
 
         # The sources with the most room per weight stay below their caps. Any guess at how many they
         # are gives a number of words per weight, and the right guess gives the largest.
-        guesses = with_running(wanted, [], [(cap / weight).desc(), "rank"], sums={"weights": weight, "caps": cap})
+        by_room = [(cap / weight).desc(), "rank"]
+        guesses = with_running(wanted, [], by_room, sums={"weights": weight, "caps": cap})
         to_share = self.volume * (words or 0) - (caps or 0) + F.col("caps")
         level = guesses.agg(F.max(to_share / F.col("weights"))).first()[0] or 0.0
         target = F.least(cap.cast("double"), weight * level)
@@ -145,8 +146,11 @@ def _schedule(weights: Weights) -> Column:
 def _integrate(schedule: Column) -> Column:
     """The area under ``schedule`` up to each of its moments."""
     steps = F.size(schedule) - 1
-    strips = F.zip_with(F.slice(schedule, 1, steps), F.slice(schedule, 2, steps), lambda a, b: (a + b) / 2 / steps)
-    return F.aggregate(strips, F.lit([0.0]), lambda areas, strip: F.array_append(areas, F.element_at(areas, -1) + strip))
+    lefts, rights = F.slice(schedule, 1, steps), F.slice(schedule, 2, steps)
+    strips = F.zip_with(lefts, rights, lambda left, right: (left + right) / 2 / steps)
+    return F.aggregate(
+        strips, F.lit([0.0]), lambda areas, strip: F.array_append(areas, F.element_at(areas, -1) + strip)
+    )
 
 
 def _moment(share: Column) -> Column:

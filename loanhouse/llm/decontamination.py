@@ -82,7 +82,8 @@ class Decontaminator:
         )
         ranked = F.struct(-share, ~F.col("item.verbatim"), "item.item_id", "matched_tokens", "item.verbatim")
         best = leaks.groupBy("key").agg(F.lit(True).alias("contaminated"), F.min(ranked).alias("best"))
-        return materialize(best.select("key", "contaminated", "best.item_id", "best.matched_tokens", "best.verbatim"))
+        details = "best.item_id", "best.matched_tokens", "best.verbatim"
+        return materialize(best.select("key", "contaminated", *details))
 
 
 def _all_distinct(values: Column) -> Column:
@@ -102,7 +103,8 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
                 form = xxhash.xxh3_128_digest(view.symbols().tobytes() + variables.tobytes())
                 starts = view.telling(np.arange(length - width + 1), width)
                 offsets, slots = view.slots(starts, width)
-                shared = ([value] * len(starts) for value in (item["item_id"], form, view.verbatim, length, width))
+                facts = item["item_id"], form, view.verbatim, length, width
+                shared = ([fact] * len(starts) for fact in facts)
                 hashes = view.windows(width)[starts].view(np.int64)
                 yield *shared, starts, hashes, pa.ListArray.from_arrays(offsets, variables[slots])
 
@@ -123,34 +125,47 @@ def _variables(view: View) -> np.ndarray:
     return np.where(view.types == NAME, -1, view.types != LITERAL) * (first[which] + 1)
 
 
-def _suspect_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents' windows that may be among the ``items``, with the values in their slots."""
-    count, widths = items.agg(F.count("*"), F.collect_set("item.width")).first()
+def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
+    """A filter of the ``count`` hashes in the column ``window``, as 64-bit words."""
     bits = min(1 << (64 * count + 64).bit_length(), _MOST_FILTER_BITS)
-    bit = F.explode(F.array(*(F.shiftrightunsigned("window", by).bitwiseAND(bits - 1) for by in _PROBE_SHIFTS)))
-    words = items.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    probes = F.array(*(F.shiftrightunsigned("window", by).bitwiseAND(bits - 1) for by in _PROBE_SHIFTS))
+    words = (
+        windows.select(F.explode(probes).alias("bit"))
+        .groupBy(F.shiftright("bit", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    )
     numbers, contents = (column.to_numpy() for column in words.toArrow().columns)
     bloom = np.zeros(bits // 64, np.uint64)
     bloom[numbers] = contents.view(np.uint64)
+    return bloom
+
 
-    def passing(hashes: np.ndarray) -> np.ndarray:
-        places = np.arange(len(hashes))
-        for by in _PROBE_SHIFTS:
-            probed = hashes >> by & (bits - 1)
-            passed = np.flatnonzero(bloom[(probed >> 6).view(np.int64)] >> (probed & 63) & 1 == 1)
-            places, hashes = places[passed], hashes[passed]
-        return places
+def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The indexes of the ``hashes`` that may be in the filter."""
+    places = np.arange(len(hashes))
+    for by in _PROBE_SHIFTS:
+        probed = (hashes >> by) & (64 * len(bloom) - 1)
+        passed = np.flatnonzero((bloom[(probed >> 6).view(np.int64)] >> (probed & 63)) & 1 == 1)
+        places, hashes = places[passed], hashes[passed]
+    return places
+
+
+def _suspect_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents' windows that may be among the ``items``, with the values in their slots."""
+    count, widths = items.agg(F.count("*"), F.collect_set("item.width")).first()
+    bloom = _bloom_filter(items, count)
 
     def work(batches: Batches):
         for piece in pieces(batches):
             for view in views(piece["text"].to_pylist()):
                 for width in widths:
                     hashes = view.windows(width)
-                    starts = view.telling(passing(hashes), width)
+                    starts = view.telling(_passing(bloom, hashes), width)
                     rows = np.searchsorted(view.offsets, starts, "right") - 1
                     offsets, slots = view.slots(starts, width)
                     values = pa.ListArray.from_arrays(offsets, view.values[slots].view(np.int64))
-                    yield piece["key"].take(rows), starts - view.offsets[rows], hashes[starts].view(np.int64), values
+                    places = starts - view.offsets[rows]
+                    yield piece["key"].take(rows), places, hashes[starts].view(np.int64), values
 
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     return map_batches(texts, work, f"key {KEY_TYPE}, at long, window long, values array<long>")

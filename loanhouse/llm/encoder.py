@@ -172,8 +172,8 @@ class _ChunkEncoder:
     def _starts_chunk(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         here, last, second_last, third_last = (data.take(at - back, mode="clip") for back in range(4))
         # In UTF-8, white space beyond ASCII has two bytes from C2, or three from E1 to E3.
-        after_wide_space = (last > 0x7F) & ((second_last == 0xC2) | (third_last >= 0xE1) & (third_last <= 0xE3))
-        return self._splits[last, here] & ~after_wide_space
+        may_follow_space = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+        return self._splits[last, here] & ~((last > 0x7F) & may_follow_space)
 
 
 def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -66,11 +66,12 @@ def _loose_against_all(members: DataFrame) -> DataFrame:
     )
     own = F.when(settled, loose + _dealt(blocks - loose)).otherwise(_dealt(loose))
     others = F.sequence(F.lit(0), F.when(settled, loose).otherwise(blocks) - 1)
+    tile = F.least("own", "other") * blocks + F.greatest("own", "other")
     return (
         look_up(members, layout, "group")
         .withColumns({"own": own, "other": F.explode(others)})
         .where((F.col("own") != F.col("other")) | (blocks == 1))
-        .select(*members.columns, (F.least("own", "other") * blocks + F.greatest("own", "other")).alias("tile"))
+        .select(*members.columns, tile.alias("tile"))
     )
 
 

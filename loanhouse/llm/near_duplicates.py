@@ -92,34 +92,11 @@ class NearDuplicates:
 
     def _census(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-        sketched = self._sketch(texts)
-        identical = materialize(
-            sketched.where("n_shingles > 0")
-            .groupBy("digest")
-            .agg(F.min("node").alias("deputy"), F.count("*").alias("copies"))
-            .where("copies > 1")
-            .drop("copies")
-        )
-        sketched = look_up(sketched, identical, "digest", "left").withColumn("deputy", F.coalesce("deputy", "node"))
-
+        sketched = _with_deputies(self._sketch(texts))
         candidates = self._candidates(sketched.where("n_shingles > 0 AND node = deputy"))
         likely = links_within_groups(self._bucket_members(candidates, texts), self._screen)
         families = self._family_members(connected_components(likely), candidates, texts)
-        groups = connected_components(links_within_groups(families, self._confirm))
-
-        placed = materialize(
-            look_up(sketched.select("key", "n_shingles", F.col("deputy").alias("node")), groups, "node", "left")
-            .groupBy("key", "n_shingles")
-            .agg(F.min(F.coalesce("component", "node")).alias("component"), F.count("*").alias("copies"))
-        )
-        leaders = materialize(
-            placed.groupBy("component")
-            .agg(F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("leader"), F.count("*").alias("size"))
-            .where("size > 1")
-        )
-        leader = F.coalesce("leader", "key")
-        labels = leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("kept")
-        return materialize(look_up(placed, leaders, "component", "left").select("key", "n_shingles", *labels, "copies"))
+        return _with_leaders(sketched, connected_components(links_within_groups(families, self._confirm)))
 
     def _sketch(self, texts: DataFrame) -> DataFrame:
         def work(batches: Batches):
@@ -132,7 +109,7 @@ class NearDuplicates:
         return materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
 
     def _candidates(self, sketched: DataFrame) -> DataFrame:
-        """The documents that share a bucket, with their ``quiet`` buckets and those ``crowded`` beyond a block."""
+        """The documents that share a bucket, with those that are ``quiet`` and those ``crowded``."""
         width = band_width(self.threshold, _MISS_RATE)
         bands = BUCKETS // width
 
@@ -168,7 +145,8 @@ class NearDuplicates:
             candidates = look_up(candidates, loners, "node", "left")
             buckets = F.when(F.col("loner"), F.col("quiet")).otherwise(buckets)
         weight, group = F.lit(1 / self.block_size).alias("weight"), F.explode(F.array_distinct(buckets))
-        return materialize(candidates.select("node", "centrality", "n_shingles", "sketch", weight, group.alias("group")))
+        facts = "node", "centrality", "n_shingles", "sketch"
+        return materialize(candidates.select(*facts, weight, group.alias("group")))
 
     def _loners(self, texts: DataFrame, crowded: DataFrame, shingles: int) -> DataFrame:
         """The documents in crowded buckets with too many shingles of their own to be linked there.
@@ -194,17 +172,23 @@ class NearDuplicates:
                 yield np.unique(nodes[nodes >= 0], return_counts=True)
 
         cells = map_batches(texts, spread, "shard int, hashes array<long>, nodes array<long>")
-        own = map_batches(by_shard(cells), count, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
-        share = self._share
-        too_few_left = (F.col("n_shingles") - F.col("own")) * share.denominator < F.col("n_shingles") * share.numerator
-        return materialize(own.join(crowded, "node").where(too_few_left).select("node", F.lit(True).alias("loner")))
+        size, share = F.col("n_shingles"), self._share
+        return materialize(
+            map_batches(by_shard(cells), count, "node long, own long")
+            .groupBy("node")
+            .agg(F.sum("own").alias("own"))
+            .join(crowded, "node")
+            .where((size - F.col("own")) * share.denominator < size * share.numerator)
+            .select("node", F.lit(True).alias("loner"))
+        )
 
     def _family_members(self, families: DataFrame, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         founders = families.select(F.col("component").alias("node"), "component").distinct()
         members = families.unionByName(founders).join(candidates.select("node", "key", "centrality"), "node")
         places = 1 + F.octet_length("text") / _TEXT_BYTES_PER_PLACE
         weight = F.least(places / self.block_size, F.lit(0.5))
-        return materialize(_with_texts(members.withColumnRenamed("component", "group"), texts).withColumn("weight", weight))
+        members = _with_texts(members.withColumnRenamed("component", "group"), texts)
+        return materialize(members.withColumn("weight", weight))
 
     def _screen(self, tile: pa.RecordBatch):
         """Pass the pairs whose sizes and sketches leave room for a link."""
@@ -222,8 +206,10 @@ class NearDuplicates:
 
     def _confirm(self, tile: pa.RecordBatch):
         """Pass the pairs whose full sets reach the threshold, in whole numbers."""
-        sets = [found for piece in pieces([tile]) for found in shingle_sets(piece["text"], self.shingle_words)]
-        sizes, share = np.array(list(map(len, sets))), self._share
+        width = self.shingle_words
+        sets = [found for piece in pieces([tile]) for found in shingle_sets(piece["text"], width)]
+        # An intersection of t times the union is one of t / (1 + t) times both sizes.
+        sizes, share = np.array(list(map(len, sets))), self._share / (1 + self._share)
         # Only the shingles that two members hold can be in an intersection.
         _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         is_shared = holders[codes] > 1
@@ -231,13 +217,14 @@ class NearDuplicates:
         n_shared, marked = np.diff(offsets), np.full(len(holders), -1, np.int32)
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
-            needed = -(-share.numerator * (sizes[one] + sizes[others]) // (share.numerator + share.denominator))
+            needed = -(-share.numerator * (sizes[one] + sizes[others]) // share.denominator)
             found = np.minimum(n_shared[one], n_shared[others]) >= needed
             if found.any():
                 marked[codes[offsets[one] : offsets[one + 1]]] = one
                 lengths = n_shared[others[found]]
                 in_both = marked[codes[ranges(offsets[others[found]], lengths)]] == one
-                found[found] = np.add.reduceat(in_both, offsets_of(lengths)[:-1], dtype=np.int64) >= needed[found]
+                common = np.add.reduceat(in_both, offsets_of(lengths)[:-1], dtype=np.int64)
+                found[found] = common >= needed[found]
             return found
 
         return linked
@@ -247,5 +234,33 @@ class NearDuplicates:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+def _with_deputies(sketched: DataFrame) -> DataFrame:
+    """Add the ``deputy``: the node that stands for all documents with the same set."""
+    identical = materialize(
+        sketched.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("node").alias("deputy"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    return look_up(sketched, identical, "digest", "left").withColumn("deputy", F.coalesce("deputy", "node"))
+
+
+def _with_leaders(sketched: DataFrame, groups: DataFrame) -> DataFrame:
+    """The labels and the number of ``copies`` of each key, given the ``groups`` of the deputies."""
+    nodes = sketched.select("key", "n_shingles", F.col("deputy").alias("node"))
+    placed = materialize(
+        look_up(nodes, groups, "node", "left")
+        .groupBy("key", "n_shingles")
+        .agg(F.min(F.coalesce("component", "node")).alias("component"), F.count("*").alias("copies"))
+    )
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
+    leaders = placed.groupBy("component").agg(first.alias("leader"), F.count("*").alias("size"))
+    led = look_up(placed, materialize(leaders.where("size > 1")), "component", "left")
+    leader = F.coalesce("leader", "key")
+    labels = leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("kept")
+    return materialize(led.select("key", "n_shingles", *labels, "copies"))
+
+
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return look_up(texts, materialize(nodes), "key").drop("key").dropDuplicates(["node"])

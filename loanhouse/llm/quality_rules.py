@@ -54,7 +54,10 @@ def _with_equals(entries: Column, equal: Callable[[Column, Column], Column]) ->
     """The ``entries`` that are ``equal`` to a neighbour once all are sorted."""
 
     def keep(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, i: equal(one, F.get(ordered, i - 1)) | equal(one, F.get(ordered, i + 1)))
+        def has_equal(entry: Column, index: Column) -> Column:
+            return equal(entry, F.get(ordered, index - 1)) | equal(entry, F.get(ordered, index + 1))
+
+        return F.filter(ordered, has_equal)
 
     return _let(F.sort_array(entries), keep)
 
@@ -95,7 +98,7 @@ RULES = (
     Rule("many_symbols", ("n_symbols", "n_words"), lambda symbols, words: 4 * symbols > words),
     Rule("shouting", ("n_capitals", "word_chars"), lambda capitals, chars: 5 * capitals > 2 * chars),
     Rule("repeated_lines", ("n_dup_lines", "n_lines"), lambda repeated, lines: 3 * repeated > 2 * lines),
-    Rule("odd_word_length", ("word_chars", "n_words"), lambda chars, words: ~chars.between(2 * words, 15 * words)),
+    Rule("odd_word_length", ("word_chars", "n_words"), lambda chars, n: ~chars.between(2 * n, 15 * n)),
 )
 
 
@@ -128,29 +131,32 @@ def apply_quality_rules(
 
 def drop_rejected(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with all their columns as they were."""
-    return apply_quality_rules(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
+    judged = apply_quality_rules(docs.select("text", F.struct("*").alias("row")), rules)
+    return judged.where("kept").select("row.*")
 
 
 def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> Profile:
     """Time each step and count the rules' rejections on a sample."""
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    steps = {name: MEASURES[name] for name in _with_needs([need for rule in rules for need in rule.needs])}
-    # A rule that only compares measures costs nothing beside them.
-    steps |= {rule.name: Measure(rule.needs, rule.rejects) for rule in rules if {"text", "words"} & {*rule.needs}}
+    needs = [need for rule in rules for need in rule.needs]
+    steps = {name: MEASURES[name] for name in _with_needs(needs)}
+    # A rule that only compares numbers costs nothing beside its measures.
+    reading_rules = [rule for rule in rules if {"text", "words"} & set(rule.needs)]
+    steps |= {rule.name: Measure(rule.needs, rule.rejects) for rule in reading_rules}
     with scratch_scope():
-        sample = materialize(docs.select(whole_text().alias("text")).sample(fraction, seed=0).hint("rebalance"))
-        text = {"text": F.col("text")}
+        drawn = docs.sample(fraction, seed=0).select(whole_text().alias("text"))
+        sample, text = materialize(drawn.hint("rebalance")), {"text": F.col("text")}
 
         def seconds(step: Measure) -> float:
-            job = sample.select(_using(step.needs, text, lambda known: step.compute(*map(known.get, step.needs))))
-            started = time.perf_counter()
+            value = _using(step.needs, text, lambda known: step.compute(*map(known.get, step.needs)))
+            job, started = sample.select(value), time.perf_counter()
             job.write.format("noop").mode("append").save()
             return time.perf_counter() - started
 
         def rejecting(known: Mapping[str, Column]) -> Column:
             return F.array(*(F.when(_rejects(rule, known), rule.name) for rule in rules))
 
-        verdicts = _using([need for rule in rules for need in rule.needs], text, rejecting)
+        verdicts = _using(needs, text, rejecting)
         outcomes = sample.select(verdicts.alias("rules")).groupBy("rules").count().collect()
         reading, own = seconds(Measure(("text",), F.octet_length)), {}
         for name, step in steps.items():
@@ -171,7 +177,8 @@ def order_rules(rules: Sequence[Rule], profile: Profile, report: Sequence[str] =
         paid = _with_needs([*report, *(need for taken in ordered for need in taken.needs)])
         steps = {rule.name, *_with_needs(rule.needs)}.difference(paid)
         cost = sum(profile.seconds.get(step, 0.0) for step in steps) + 1e-6
-        rejected = sum(n for names, n in profile.outcomes.items() if rule.name in names and not names & earlier)
+        reaching = {names: n for names, n in profile.outcomes.items() if not names & earlier}
+        rejected = sum(n for names, n in reaching.items() if rule.name in names)
         return rejected / cost, -cost
 
     while waiting:
@@ -187,9 +194,11 @@ def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] =
         if not remaining:
             return F.lit(None).cast("string")
         rule, *later = remaining
-        return _using(
-            rule.needs, known, lambda now: F.when(_rejects(rule, now), rule.name).otherwise(first_to_reject(later, now))
-        )
+
+        def decide(now: Mapping[str, Column]) -> Column:
+            return F.when(_rejects(rule, now), rule.name).otherwise(first_to_reject(later, now))
+
+        return _using(rule.needs, known, decide)
 
     def verdict(known: Mapping[str, Column]) -> Column:
         reported = (known[name].alias(name) for name in report)

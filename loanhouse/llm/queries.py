@@ -52,7 +52,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_bytes = F.octet_length(whole_text()).cast("long")
     docs = read_table(spark, data_dir, "documents").withColumn("n_bytes", n_bytes)
     counted = count_tokens(docs, Tokenizer.load(TOKENIZER), new_folder(spark, "token-counts"))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    over_limit = F.col("n_tokens") > TOKEN_LIMIT
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
 def warc_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learnt from the labels of four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
     scored = train_classifier(docs, labels).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -125,7 +126,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("findings", lambda found: found["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     base = spans(lambda found: found["kind"].isin(kinds), "kind", lambda found: found["rank"])
     live = spans(lambda found: found["verdict"] == "live", "verdict", lambda found: F.lit(len(kinds)))

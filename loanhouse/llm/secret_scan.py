@@ -35,15 +35,18 @@ class Detector:
     shortest: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_VENDOR_PREFIXES = "gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza"
+
 BASE_DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Detector("assign", _ASSIGNMENT, 6),
     Detector("access", r"AKIA[A-Z0-9]+", 20),
     Detector("hex", r"[0-9a-f]{24,}"),
 )
 # The published shapes of common tokens.
 DETECTORS = (
     *BASE_DETECTORS,
-    Detector("vendor", r"\b(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)[A-Za-z0-9_-]{20,}"),
+    Detector("vendor", rf"\b(?:{_VENDOR_PREFIXES})[A-Za-z0-9_-]{{20,}}"),
     Detector("web_token", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})"),
     Detector("bearer", r"\bBearer +([A-Za-z0-9._~+/=-]{20,})"),
     Detector("url_password", r"://[^\s:/@]+:([^\s/@]{6,})@"),
@@ -51,7 +54,7 @@ DETECTORS = (
 )
 
 # Words that mark a value as a stand-in.
-_PLACEHOLDER = re.compile("example|sample|dummy|placeholder|changeme|redacted|your[_-]|password|xxxx|123456", re.I)
+_STAND_INS = "example sample dummy placeholder changeme redacted your_ your- password xxxx 123456".split()
 _LEAST_LENGTH, _LEAST_BITS_PER_CHARACTER = 8, 2.5
 
 _FINDING = "start long, rank int, end long, kind string, verdict string, owners long, repositories long"
@@ -90,7 +93,8 @@ def scan_secrets(
         for piece in pieces(batches, 4 << 20):
             for rank, detector in enumerate(detectors):
                 suspects = piece.filter(pc.match_substring_regex(piece["text"], detector.pattern))
-                found = [(row, *match) for row, text in enumerate(suspects["text"]) for match in _find(detector, text.as_py())]
+                texts = enumerate(suspects["text"].to_pylist())
+                found = [(row, *match) for row, text in texts for match in _find(detector, text)]
                 if found:
                     rows, *matches = zip(*found)
                     holders = suspects.drop_columns("text").take(pa.array(rows)).columns
@@ -113,11 +117,9 @@ def scan_secrets(
     )
     owners, repositories = F.col("owners"), F.col("repositories")
     widespread = (owners >= example_owners) | ((owners > 1) & (repositories >= example_repositories))
-    judged = (
-        look_up(candidates, shared, "digest", "left")
-        .fillna(1, ["owners", "repositories"])
-        .withColumn("verdict", F.when(widespread, "example").when(F.col("plausible"), "live").otherwise("weak"))
-    )
+    verdict = F.when(widespread, "example").when(F.col("plausible"), "live").otherwise("weak")
+    counted = look_up(candidates, shared, "digest", "left").fillna(1, ["owners", "repositories"])
+    judged = counted.withColumn("verdict", verdict)
     finding = F.struct(*(field.split()[0] for field in _FINDING.split(",")))
     findings = materialize(judged.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias("findings")))
     return annotate(docs, key, findings, {"findings": F.array().cast(f"array<struct<{_FINDING}>>")})
@@ -135,4 +137,5 @@ def _find(detector: Detector, text: str) -> Iterator[tuple[int, int, bytes, bool
 def _is_plausible(value: str) -> bool:
     shares = [count / len(value) for count in Counter(value).values()]
     entropy = -sum(share * math.log2(share) for share in shares)
-    return len(value) >= _LEAST_LENGTH and entropy >= _LEAST_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)
+    is_stand_in = any(word in value.lower() for word in _STAND_INS)
+    return len(value) >= _LEAST_LENGTH and entropy >= _LEAST_BITS_PER_CHARACTER and not is_stand_in

@@ -44,7 +44,7 @@ _GAP = " " * 4
 
 @dataclass(frozen=True)
 class View:
-    """The tokens of some texts: their hashed ``values``, their ``types``, and the ``offsets`` between texts."""
+    """The tokens of some texts: hashed ``values``, ``types``, and the ``offsets`` between texts."""
 
     verbatim: bool
     values: np.ndarray
@@ -135,7 +135,8 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _listed_words() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the listed words, their types, and which low 16 bits occur among them."""
     units = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_FORMS]
-    types = dict.fromkeys(FUNCTION_WORDS, LITERAL) | dict.fromkeys(NUMBER_WORDS, NUMBER) | dict.fromkeys(units, UNIT)
+    types = dict.fromkeys(FUNCTION_WORDS, LITERAL) | dict.fromkeys(NUMBER_WORDS, NUMBER)
+    types |= dict.fromkeys(units, UNIT)
     hashes = _tokens(list(types))[0]
     order = np.argsort(hashes)
     low_bits = np.isin(np.arange(1 << 16), hashes.astype(np.uint16))

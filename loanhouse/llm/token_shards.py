@@ -26,7 +26,7 @@ from loanhouse.llm import blobs
 from loanhouse.llm.arrays import offsets_of
 from loanhouse.llm.encoder import Tokenizer
 from loanhouse.llm.frames import document_id, whole_text
-from loanhouse.llm.tasks import Batches, map_batches, pieces, spans_of
+from loanhouse.llm.tasks import PIECE_BYTES, Batches, map_batches, pieces, spans_of
 from loanhouse.llm.wavelet import WaveletMatrix, write_planes
 from loanhouse.operators.running import with_running
 from loanhouse.operators.sizes import shuffle_partitions
@@ -103,7 +103,8 @@ class TokenShards:
         )
 
         def store(batches: Batches):
-            for number, (doc_ids, lengths, ids) in enumerate(_filled(batches, tokenizer, end_id, shard_tokens)):
+            filled = _filled(batches, tokenizer, end_id, shard_tokens)
+            for number, (doc_ids, lengths, ids) in enumerate(filled):
                 name = blobs.attempt_name(number, ".wavelet")
                 with blobs.create(f"{folder}/{name}") as out:
                     write_shard(out, doc_ids, lengths, ids)
@@ -126,8 +127,9 @@ class TokenShards:
             ids, lengths = shard.tokens.decode(), np.diff(shard.offsets)
             for first, last in spans_of(lengths, _TOKENS_PER_BATCH):
                 offsets = shard.offsets[first : last + 1]
-                parts = (4 * (offsets - offsets[0])).astype(np.int32), ids[offsets[0] : offsets[-1]].astype("<u4")
-                packed = pa.Array.from_buffers(pa.binary(), last - first, [None, *map(pa.py_buffer, parts)])
+                data = pa.py_buffer(ids[offsets[0] : offsets[-1]].astype("<u4"))
+                ends = pa.py_buffer(4 * (offsets - offsets[0]).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), last - first, [None, ends, data])
                 yield shard.doc_ids[first:last], start + offsets[:-1], lengths[first:last], packed
 
         return self._visit(self.manifest(), read, "doc_id long, start long, n_tokens long, ids binary")
@@ -187,7 +189,7 @@ def _filled(batches: Batches, tokenizer: Tokenizer, end_id: int, shard_tokens: i
         held.clear()
         return pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
 
-    for piece in pieces(batches, min(shard_tokens, 1 << 19)):
+    for piece in pieces(batches, min(shard_tokens, PIECE_BYTES)):
         ids, offsets = tokenizer.encode(piece["text"])
         ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
         # Copying the ids lets go of the batch, texts and all.

@@ -111,8 +111,8 @@ class WarcArchive:
         revisits = records.where(F.col("record_type") == "revisit").drop("payload", "payload_bytes")
         responses = records.where(F.col("record_type") == "response")
         referred = materialize(revisits.select(F.col("original_id").alias("record_id")).distinct())
-        originals = look_up(responses, referred, "record_id").select(
-            F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "payload", "payload_bytes"
+        originals = look_up(responses, referred, "record_id").selectExpr(
+            "record_id AS original_id", "page_id AS refers_to", "payload", "payload_bytes"
         )
         resolved = look_up(revisits, materialize(originals), "original_id", "left")
         return responses.unionByName(resolved, allowMissingColumns=True)
@@ -207,7 +207,8 @@ def _bundle(captures: Iterable[dict], folder: str, date: str, frame_bytes: int,
             frames = FrameWriter(out, frame_bytes)
             for capture in chain([first], captures):
                 header, record = _record(date, **capture)
-                yield header["WARC-Record-ID"], header["Page-ID"], header["WARC-Type"], name, *frames.add(record)
+                frame, offset = frames.add(record)
+                yield header["WARC-Record-ID"], header["Page-ID"], header["WARC-Type"], name, frame, offset
                 if frames.size >= bundle_bytes:
                     break
             frames.finish()

@@ -38,7 +38,9 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir) -> dict[int, str]:
-    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    return {
+        row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    }
 
 
 @pytest.fixture(scope="session")

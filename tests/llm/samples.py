@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +35,7 @@ def assert_keeps_odd_rows(result: DataFrame, *replaced: str) -> list[dict]:
     """Every odd row is still there, and so is each of its columns that is no result."""
     found = records(result)
     assert len(set(result.columns)) == len(result.columns)
-    assert sorted(((row["doc_id"], row["text"], row["source"]) for row in found), key=repr) == sorted(ODD_ROWS, key=repr)
+    assert Counter((row["doc_id"], row["text"], row["source"]) for row in found) == Counter(ODD_ROWS)
     assert all((row[name] == "mine") != (name in replaced) for row in found for name in CLASHING)
     return found
 
@@ -50,7 +51,7 @@ ODD_ROWS = [
     (5, prose(80, seed=2), "b"),
     (6, prose(60, seed=3), None),
     (6, prose(65, seed=4), "a"),
-    (-7, "Ünï cödé 😀 漢字 x \x00 \x1c <|endoftext|>", "é"),
+    (-7, "Ünï\u00a0cödé 😀 漢字\u2003x \x00 \x1c <|endoftext|>", "é"),
     (2**62, LONG_TEXT, "a"),
     (9, "x" * 100_000, "b"),
 ]

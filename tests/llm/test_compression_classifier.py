@@ -30,7 +30,11 @@ def test_held_out_documents_are_scored_well_and_calibrated(spark, data_root):
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows)
 
-    tested = [(truth[row["doc_id"]], row["score"], row["predicted"]) for row in rows if row["held_out"] and row["doc_id"] in truth]
+    tested = [
+        (truth[row["doc_id"]], row["score"], row["predicted"])
+        for row in rows
+        if row["held_out"] and row["doc_id"] in truth
+    ]
     labels, scores, predicted = np.array(tested).T
     assert predicted[labels == 1].mean() > 0.99 and predicted[labels == 0].mean() < 0.15
     assert np.mean((scores - labels) ** 2) < 0.02 and scores.mean() == pytest.approx(labels.mean(), abs=0.02)
@@ -57,7 +61,8 @@ def test_odd_rows(labelled, odd_documents):
 
 def test_too_few_labels_give_the_share_of_good_documents(odd_documents, documents, frame):
     labels = frame(LABELS, (1, 1), (2, 1), (2, 1), (None, 0), (3, None), (5, 7))
-    assert tuples(train_classifier(odd_documents, labels).score(documents("any")).select("score")) == [(pytest.approx(0.75),)]
+    one_class = train_classifier(odd_documents, labels)
+    assert tuples(one_class.score(documents("any")).select("score")) == [(pytest.approx(0.75),)]
     untaught = train_classifier(documents(), frame(LABELS))
     assert tuples(untaught.score(documents("any")).select("score")) == [(0.5,)]
     assert untaught.score(documents()).isEmpty()

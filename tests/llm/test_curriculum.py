@@ -18,7 +18,9 @@ def reshared(sizes: dict, weights: dict, volume: float, epochs: int) -> dict:
         left = Fraction(volume) * sum(sizes.values()) - sum(capped.values())
         free = {source: weights[source] for source in sizes if source not in capped}
         targets = {source: left * weight / sum(free.values()) for source, weight in free.items()}
-        above = {source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]}
+        above = {
+            source: epochs * sizes[source] for source in free if targets[source] > epochs * sizes[source]
+        }
         if not above:
             return capped | targets
         capped |= above
@@ -35,11 +37,15 @@ def test_the_sample_corpus_meets_its_targets(spark, sample_dir):
     assert sorted(row["doc_id"] for row in mixed) == sorted(rows)
     for row in mixed:
         source, size = rows[row["doc_id"]]["source"], len(words(rows[row["doc_id"]]["text"]))
-        assert (row["size"], row["source_size"]) == (size, sizes[source]) and row["taken"] in (0, size, 2 * size)
+        assert (row["size"], row["source_size"]) == (size, sizes[source])
+        assert row["taken"] in (0, size, 2 * size)
         assert row["target"] == pytest.approx(float(targets[source]), rel=1e-12)
         taken[source] += row["taken"]
         longest[source] = max(longest[source], size)
-    assert all(abs(taken[source] - target) <= min(longest[source] / 2, target / 20) for source, target in targets.items())
+    assert all(
+        abs(taken[source] - target) <= min(longest[source] / 2, target / 20)
+        for source, target in targets.items()
+    )
 
 
 def test_positions_follow_the_schedules(documents, as_if_large):
@@ -49,7 +55,11 @@ def test_positions_follow_the_schedules(documents, as_if_large):
     mixed = records(curriculum.mix(docs))
     assert [row["position"] for row in mixed] == sorted(row["position"] for row in mixed)
 
-    due = {"falling": lambda t: 2 * t - t * t, "rising": lambda t: t * t, "late": lambda t: max(2 * t - 1, 0) ** 2}
+    due = {
+        "falling": lambda t: 2 * t - t * t,
+        "rising": lambda t: t * t,
+        "late": lambda t: max(2 * t - 1, 0) ** 2,
+    }
     for source in sources:
         shares = [due[source](row["position"]) for row in mixed if row["source"] == source]
         assert shares == pytest.approx([(n + 0.5) / 300 for n in range(300)])
@@ -59,7 +69,9 @@ def test_positions_follow_the_schedules(documents, as_if_large):
 def test_unweighted_sources_are_left_out_and_caps_hold(documents):
     docs = documents((1, "a b", "small"), (2, prose(50), "unnamed"), (3, "c d e", None))
     planned = Curriculum(by_name({"small": 1, None: 0.5}), volume=3, max_epochs=3).label(docs)
-    assert tuples(planned.selectExpr("doc_id", "target", "size(positions)")) == [(1, 6.0, 3), (2, 0.0, 0), (3, 9.0, 3)]
+    assert tuples(planned.selectExpr("doc_id", "target", "size(positions)")) == [
+        (1, 6.0, 3), (2, 0.0, 0), (3, 9.0, 3)
+    ]
     with pytest.raises(ValueError, match="not negative"):
         Curriculum(in_turn((1, -1))).label(docs)
 
@@ -72,9 +84,12 @@ def test_odd_rows(odd_documents):
     for row in found:
         assert row["size"] == len(words(row["text"])) and row["source_size"] == sizes[row["source"]]
         assert row["target"] == pytest.approx(float(targets[row["source"]]))
-        assert len(row["positions"]) in ((0,) if not row["size"] else (1, 2) if row["source"] == "a" else (2,))
+        assert len(row["positions"]) in (
+            (0,) if not row["size"] else (1, 2) if row["source"] == "a" else (2,)
+        )
     mixed = curriculum.mix(odd_documents, position=None)
-    assert mixed.columns == odd_documents.columns and mixed.count() == sum(len(row["positions"]) for row in found)
+    assert mixed.columns == odd_documents.columns
+    assert mixed.count() == sum(len(row["positions"]) for row in found)
 
 
 def test_tables_without_words(documents):

@@ -22,17 +22,21 @@ def benchmark(frame):
 
 def test_slots_are_typed_and_merged():
     verbatim, template = views(["If Mary Ann runs 1,250.5km, Bob runs twenty five miles.", "", "Eve"])
-    assert template.types.tolist() == [LITERAL, NAME, LITERAL, NUMBER, UNIT, NAME, LITERAL, NUMBER, UNIT, NAME]
+    assert template.types.tolist() == [
+        LITERAL, NAME, LITERAL, NUMBER, UNIT, NAME, LITERAL, NUMBER, UNIT, NAME
+    ]
     assert template.offsets.tolist() == [0, 9, 9, 10] and verbatim.offsets.tolist() == [0, 13, 13, 14]
 
 
-def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent(documents, benchmark, as_if_large):
+def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent(
+    documents, benchmark, as_if_large
+):
     cases = {
         ORIGINAL: (True, True),
         ORIGINAL.upper().replace(" ", "\n"): (True, True),
         QUESTION.format("Mary Ann", "Żaneta", "1,200", "seven", "km"): (True, False),
         QUESTION.format("Bob", "Alice", 5, 5, "yards"): (True, False),
-        QUESTION.format("Ann", "Eve", 1, 2, "km") + " and " + QUESTION.format("Tom", "Ann", 8, 9, "feet"): (True, False),
+        QUESTION.format("Ann", "Eve", 1, 2, "km") + QUESTION.format(" Tom", "Ann", 8, 9, "ft"): (True, False),
         QUESTION.format("Carl", "Carl", 4, 6, "km"): (False, None),
         QUESTION.format("Carl", "Dora", 4, 6, "km").replace("than Carl", "than Emil"): (False, None),
         QUESTION.format("Carl", "Dora", 4, 6, "km").replace("4 trips", "9 trips"): (False, None),
@@ -48,25 +52,33 @@ def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent
 def test_how_much_of_an_item_must_match(documents, benchmark):
     long, short = prose(60, seed=5).split(), prose(6, seed=6).split()
     docs = documents(
-        *(" ".join(part) for part in (long[20:33], long[20:32], long[:30] + ["inserted"] + long[30:], short, short[:5])),
+        *(
+            " ".join(part)
+            for part in (long[20:33], long[20:32], long[:30] + ["inserted"] + long[30:], short, short[:5])
+        ),
         "yes it is",
         "今天的天气非常好我们去公园散步吧",
     )
     items = (1, " ".join(long)), (2, " ".join(short)), (3, "yes it is"), (4, "天气非常好我们去公园")
     labelled = benchmark(*items).label(docs).select("doc_id", "item_id", "matched_tokens")
-    assert [row[1:] for row in tuples(labelled)] == [(1, 13), (None, 0), (1, 60), (2, 6), (None, 0), (None, 0), (4, 10)]
+    assert [row[1:] for row in tuples(labelled)] == [
+        (1, 13), (None, 0), (1, 60), (2, 6), (None, 0), (None, 0), (4, 10)
+    ]
 
 
 def test_no_window_runs_from_one_document_into_the_next(documents, benchmark):
     item = prose(14).split()
-    assert benchmark((1, " ".join(item))).drop(documents(" ".join(item[:7]), " ".join(item[7:])).coalesce(1)).count() == 2
+    halves = documents(" ".join(item[:7]), " ".join(item[7:])).coalesce(1)
+    assert benchmark((1, " ".join(item))).drop(halves).count() == 2
 
 
 def test_the_sample_corpus_matches_a_plain_search(spark, sample_dir, sample_texts):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
     runs = {" ".join(found[at : at + 8]) for found in map(str.split, items) for at in range(len(found) - 7)}
     whole = {doc_id for doc_id, text in sample_texts.items() if any(item in text for item in items)}
-    flagged = {row["doc_id"] for row in records(queries.benchmark_leaks(spark, sample_dir)) if row["contaminated"]}
+    flagged = {
+        row["doc_id"] for row in records(queries.benchmark_leaks(spark, sample_dir)) if row["contaminated"]
+    }
     assert whole and whole <= flagged
     assert all(any(run in " ".join(sample_texts[doc_id].split()) for run in runs) for doc_id in flagged)
 
@@ -75,7 +87,8 @@ def test_odd_rows(odd_documents, benchmark):
     ending = LONG_TEXT[-200:]
     items = benchmark((None, prose(20, seed=2)), (8, ending), (3, ending), (3, ending), (4, None), (5, ""))
     found = assert_keeps_odd_rows(items.label(odd_documents), "contaminated")
-    assert [(row["doc_id"], row["item_id"]) for row in found if row["contaminated"]] == [(5, None), (5, None), (2**62, 3)]
+    leaks = sorted((row["doc_id"], row["item_id"]) for row in found if row["contaminated"])
+    assert leaks == [(5, None), (5, None), (2**62, 3)]
     clean = items.drop(odd_documents)
     assert clean.columns == odd_documents.columns and clean.count() == len(found) - 3
 

@@ -12,7 +12,7 @@ from loanhouse.llm.group_links import links_within_groups
 from loanhouse.llm.hyperminhash import BUCKETS, Sketches, band_width, sketch_sets
 from loanhouse.llm.near_duplicates import NearDuplicates
 from tests.compare import tuples
-from tests.llm.samples import ODD_ROWS, assert_keeps_odd_rows, lower_words, prose, records
+from tests.llm.samples import ODD_ROWS, assert_keeps_odd_rows, lower_words, prose
 
 LABELS = "doc_id", "n_shingles", "component_id", "kept"
 
@@ -29,7 +29,8 @@ def brute_force(texts: dict[int, str], width: int) -> list[tuple]:
     sets = {}
     for doc_id, text in texts.items():
         found = lower_words(text)
-        sets[doc_id] = {" ".join(found[at : at + width]) for at in range(max(len(found) - width + 1, 1))} - {""}
+        starts = range(max(len(found) - width + 1, 1)) if found else []
+        sets[doc_id] = {" ".join(found[at : at + width]) for at in starts}
 
     def linked(a: set, b: set) -> bool:
         both = len(a & b)
@@ -47,12 +48,16 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 
 def random_sets(chance, shared: int, own: int) -> list[np.ndarray]:
-    both, first, second = np.split(chance.integers(0, 2**64, shared + 2 * own, np.uint64), [shared, shared + own])
+    both, first, second = np.split(
+        chance.integers(0, 2**64, shared + 2 * own, np.uint64), [shared, shared + own]
+    )
     return [np.sort(np.concatenate([both, rest])) for rest in (first, second)]
 
 
 def test_words_have_equal_hashes_exactly_if_they_are_equal():
-    texts = [text or "" for _, text, _ in ODD_ROWS] + ["abcdefgh ABCDEFGH abcdefghi a a\0 É é", "", "x" * 99_999]
+    texts = [text or "" for _, text, _ in ODD_ROWS] + [
+        "abcdefgh ABCDEFGH abcdefghi a a\0 É é", "", "x" * 99_999
+    ]
     hashes, offsets = hash_words(pa.array(texts))
     expected = [word for text in texts for word in lower_words(text)]
     assert np.diff(offsets).tolist() == [len(lower_words(text)) for text in texts]
@@ -72,7 +77,9 @@ def test_estimates_are_unbiased(shared, own):
 def test_registers_of_small_sets_agree_as_often_as_the_sets_do():
     chance, agreeing = np.random.default_rng(0), []
     for _ in range(100):
-        first, second = (np.frombuffer(sketch, "<u2", BUCKETS) for sketch in sketch_sets(random_sets(chance, 4, 3)))
+        first, second = (
+            np.frombuffer(sketch, "<u2", BUCKETS) for sketch in sketch_sets(random_sets(chance, 4, 3))
+        )
         agreeing.append(np.mean(first == second))
     assert np.mean(agreeing) == pytest.approx(0.4, abs=0.02)
     assert (band_width(0.8, 1e-7), band_width(1.0, 1e-7)) == (5, BUCKETS)
@@ -132,14 +139,25 @@ def test_odd_rows_are_labelled(odd_documents):
     for row in assert_keeps_odd_rows(NearDuplicates().label(odd_documents), "kept"):
         by_id[row["doc_id"]].add(row["n_shingles"])
         assert row["kept"] and row["component_id"] == row["doc_id"]
-    assert by_id == {1: {0}, 2: {0}, 3: {0}, None: {0, 66}, 5: {76}, 6: {56, 61}, -7: {2}, 2**62: {59_996}, 9: {1}}
+    assert by_id == {
+        1: {0}, 2: {0}, 3: {0}, None: {0, 66}, 5: {76}, 6: {56, 61}, -7: {2}, 2**62: {59_996}, 9: {1}
+    }
 
 
 def test_exactly_one_row_of_each_group_stays(documents):
     text, other = prose(100), prose(100, seed=1)
-    docs = documents((None, text), (4, text), (4, text), (4, edited(text, 1, 0)), (9, text), (None, other), (1, None), (2, None))
+    docs = documents(
+        (None, text),
+        (4, text),
+        (4, text),
+        (4, edited(text, 1, 0)),
+        (9, text),
+        (None, other),
+        (1, None),
+        (2, None),
+    )
     kept = NearDuplicates().drop(docs.withColumn("kept", docs.source))
-    assert sorted((row["doc_id"] or 0, row["kept"]) for row in records(kept)) == [(n, "web") for n in (0, 1, 2, 4)]
+    assert tuples(kept.select("doc_id", "kept")) == [(n, "web") for n in (None, 1, 2, 4)]
 
 
 def test_no_documents(documents):

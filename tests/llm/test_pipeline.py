@@ -21,7 +21,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, frame, tm
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(tmp_path)).write.option("maxRecordsPerFile", 7).parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        ids[name] = [n for path in sorted((tmp_path / name).glob("*.parquet")) for n in pq.read_table(path)["doc_id"].to_pylist()]
+        ids[name] = [
+            n
+            for path in sorted((tmp_path / name).glob("*.parquet"))
+            for n in pq.read_table(path)["doc_id"].to_pylist()
+        ]
 
     assert sorted(ids["quality_rules"]) == [*range(60), 62, 63, 64, 66]
     assert sorted(ids["near_duplicates"]) == [*range(60), 64, 66]
@@ -34,12 +38,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, frame, tm
 def test_the_sample_corpus_ends_in_readable_shards(spark, data_root):
     described = records(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
     shards = TokenShards(spark, described[0]["folder"])
-    assert sum(row["n_tokens"] for row in records(shards.manifest())) == sum(row["n_tokens"] for row in described)
+    assert sum(row["n_tokens"] for row in records(shards.manifest())) == sum(
+        row["n_tokens"] for row in described
+    )
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, odd_documents, sample_dir, name, stage):
-    rows = {"quality_rules": 6, "near_duplicates": len(ODD_ROWS) - 1, "source_mix": 15}.get(name, len(ODD_ROWS))
+    changed = {"quality_rules": 6, "near_duplicates": len(ODD_ROWS) - 1, "source_mix": 15}
+    rows = changed.get(name, len(ODD_ROWS))
     result = stage(spark, odd_documents, sample_dir)
     assert result.count() == rows and (name == "token_shards" or result.dtypes == odd_documents.dtypes)
     assert stage(spark, odd_documents.limit(0), sample_dir).isEmpty()

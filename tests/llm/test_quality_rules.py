@@ -34,7 +34,8 @@ def measured(text: str | None) -> tuple:
 
 
 def test_measures_match_brute_force(documents):
-    chance, parts = random.Random(0), ["a", "b", "A", "ab", "#", "😀", " ", " ", " ", "\n", "\r\n", "\v", "\xa0", "\x1c"]
+    chance = random.Random(0)
+    parts = ["a", "b", "A", "ab", "#", "😀", " ", " ", " ", "\n", "\r\n", "\v", "\xa0", "\x1c"]
     texts = ["a a a", "a a a a", "a b c a b c", *("".join(chance.choices(parts, k=n)) for n in range(300))]
     found = tuples(run_cascade(documents(*texts), RULES, REPORT).select("doc_id", *REPORT))
     assert [row[1:] for row in found] == list(map(measured, texts))
@@ -43,7 +44,9 @@ def test_measures_match_brute_force(documents):
 def test_the_sample_corpus_matches_its_sql_and_needs_no_python(spark, sample_dir):
     judged = queries.quality_rules(spark, sample_dir)
     assert_matches_sql(judged, sample_dir, QUALITY_RULES)
-    assert not re.search("Python|Arrow|Pandas|Exchange", judged._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas|Exchange", judged._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_each_rule_rejects_its_kind_in_any_order(documents):
@@ -68,11 +71,17 @@ def test_a_rejected_document_skips_the_later_rules(documents):
 
 
 def test_rules_are_ordered_by_new_rejections_per_unpaid_cost():
-    seconds = {"words": 2, "n_words": 0, "n_repeat_words": 20, "n_symbols": 1, "n_capitals": 1, "word_chars": 1}
+    seconds = {
+        "words": 2, "n_words": 0, "n_repeat_words": 20, "n_symbols": 1, "n_capitals": 1, "word_chars": 1
+    }
     outcomes = {("too_short", "shouting"): 30, ("repetitive",): 100, ("many_symbols",): 10, (): 860}
-    profile = Profile(seconds | {"n_lines": 1, "n_dup_lines": 5}, {frozenset(names): n for names, n in outcomes.items()})
+    profile = Profile(
+        seconds | {"n_lines": 1, "n_dup_lines": 5}, {frozenset(names): n for names, n in outcomes.items()}
+    )
     names = [rule.name for rule in order_rules(RULES, profile)]
-    assert names == ["too_short", "many_symbols", "repetitive", "odd_word_length", "shouting", "repeated_lines"]
+    assert names == [
+        "too_short", "many_symbols", "repetitive", "odd_word_length", "shouting", "repeated_lines"
+    ]
 
 
 def test_a_sample_shows_which_rule_is_slow(documents):

@@ -18,18 +18,31 @@ def fake(length: int, seed: int = 0, alphabet: str = "ABCDEFGHJKLMNPQRSTUVWXYZ23
 
 def base_spans(text: str) -> list[str]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(match.start(2), 0, match.end(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    found = [
+        (match.start(2), 0, match.end(2))
+        for match in re.finditer(assign, text, re.I | re.A)
+        if len(match[2]) >= 6
+    ]
     for rank, pattern, shortest in ((1, "AKIA[A-Z0-9]+", 20), (2, "[0-9a-f]+", 24)):
-        found += [(match.start(), rank, match.end()) for match in re.finditer(pattern, text) if len(match[0]) >= shortest]
+        found += [
+            (match.start(), rank, match.end())
+            for match in re.finditer(pattern, text)
+            if len(match[0]) >= shortest
+        ]
     return [f"{KINDS[rank]}:{start}:{end}" for start, rank, end in sorted(found)]
 
 
 def scanned(docs) -> dict[int, list[dict]]:
-    return {row["doc_id"]: row["findings"] for row in records(scan_secrets(docs, F.col("source"), F.col("doc_id")))}
+    return {
+        row["doc_id"]: row["findings"]
+        for row in records(scan_secrets(docs, F.col("source"), F.col("doc_id")))
+    }
 
 
 def test_spans_match_a_plain_search(spark, documents, sample_texts, tmp_path):
-    parts = ["PassWord", "api_key", "toKen", "toKen", "ſecret", "=", ": ", "'", " ", "😀", "abc", "AKIA", fake(9)]
+    parts = [
+        "PassWord", "api_key", "toKen", "toKen", "ſecret", "=", ": ", "'", " ", "😀", "abc", "AKIA", fake(9)
+    ]
     parts += [fake(12, alphabet="0123456789abcdef"), "\n"]
     chance = random.Random(0)
     texts = [*sample_texts.values(), None, *("".join(chance.choices(parts, k=80)) for _ in range(300))]
@@ -40,18 +53,25 @@ def test_spans_match_a_plain_search(spark, documents, sample_texts, tmp_path):
     for row in found:
         expected, spans = base_spans(texts[row["doc_id"]] or ""), list(filter(None, row["spans"].split(",")))
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(span.startswith(kind) for span in expected) for kind in KINDS]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [
+            sum(span.startswith(kind) for span in expected) for kind in KINDS
+        ]
         assert [span for span in spans if not span.startswith("live:")] == expected
         assert spans == sorted(spans, key=lambda span: int(span.split(":")[1]))
 
 
 def test_ownership_tells_examples_from_live_credentials(documents, as_if_large):
     tutorial, forked, leaked, passed_on = (f"key AKIA{fake(16, seed)}" for seed in range(4))
-    rows = [(n, tutorial, f"owner{n % 3}") for n in range(3)] + [(n, forked, f"owner{n % 2}") for n in range(10, 20)]
-    rows += [(n, leaked, "owner0") for n in range(100, 200)] + [(30, passed_on, "owner0"), (31, passed_on, None)] * 6
+    rows = [(n, tutorial, f"owner{n % 3}") for n in range(3)]
+    rows += [(n, forked, f"owner{n % 2}") for n in range(10, 20)]
+    rows += [(n, leaked, "owner0") for n in range(100, 200)]
+    rows += [(30, passed_on, "owner0"), (31, passed_on, None)] * 6
     rows += [(40, "password=aaaaaaaaaa", "owner0"), (41, "token: YOUR_TOKEN_HERE", "owner0")]
     findings = scanned(documents(*rows))
-    assert [[(f["verdict"], f["owners"], f["repositories"]) for f in findings[n]] for n in (0, 10, 100, 31, 40, 41)] == [
+    assert [
+        [(f["verdict"], f["owners"], f["repositories"]) for f in findings[n]]
+        for n in (0, 10, 100, 31, 40, 41)
+    ] == [
         [("example", 3, 3)],
         [("example", 2, 10)],
         [("live", 1, 100)],
@@ -67,11 +87,15 @@ def test_further_kinds_are_found_anywhere_in_a_text(documents):
         "web_token": ("", f"eyJ{fake(12)}.eyJ{fake(20)}.{fake(30)}", ""),
         "bearer": (f"{LONG_TEXT} Bearer ", fake(30), ""),
         "url_password": ("postgres://ann:", fake(10), "@db.example.com"),
-        "private_key": ("-----BEGIN RSA PRIVATE KEY-----", f"\n{fake(64)}\n", "-----END RSA PRIVATE KEY-----"),
+        "private_key": (
+            "-----BEGIN RSA PRIVATE KEY-----", f"\n{fake(64)}\n", "-----END RSA PRIVATE KEY-----"
+        ),
     }
     findings = scanned(documents(*map("".join, cases.values())))
     for number, (kind, (before, value, _)) in enumerate(cases.items()):
-        assert [(f["kind"], f["start"], f["end"]) for f in findings[number]] == [(kind, len(before), len(before + value))]
+        assert [(f["kind"], f["start"], f["end"]) for f in findings[number]] == [
+            (kind, len(before), len(before + value))
+        ]
 
 
 def test_odd_rows(odd_documents, documents):

@@ -29,7 +29,9 @@ class PlainTree:
 
     def events(self, text):
         tokens = END, *lower_words(text), END
-        return [(tokens[max(at - self.settings.max_depth, 0) : at], tokens[at]) for at in range(1, len(tokens))]
+        return [
+            (tokens[max(at - self.settings.max_depth, 0) : at], tokens[at]) for at in range(1, len(tokens))
+        ]
 
     def passes(self, context) -> bool:
         counts, shorter = self.followers[context], self.followers[context[1:]]
@@ -39,18 +41,21 @@ class PlainTree:
         return self.totals[context] >= self.settings.min_count and gain >= penalty * len(counts)
 
     def chance(self, history, token) -> float:
-        chance, discount = (self.root[token] + 1) / (self.totals[()] + len(self.root) + 1), self.settings.discount
+        chance = (self.root[token] + 1) / (self.totals[()] + len(self.root) + 1)
+        discount = self.settings.discount
         for context in (history[-depth:] for depth in range(1, len(history) + 1)):
             if context in self.retained:
                 counts = self.followers[context]
-                chance = (max(counts[token] - discount, 0) + discount * len(counts) * chance) / self.totals[context]
+                own = max(counts[token] - discount, 0)
+                chance = (own + discount * len(counts) * chance) / self.totals[context]
         return chance
 
     def scores(self, text) -> tuple:
         events = self.events(text)
         known = sum(token in self.root for _, token in events)
         base = sum(math.log10(self.chance((), token)) for _, token in events)
-        return len(events), known, self.totals[()], base, sum(math.log10(self.chance(*event)) for event in events)
+        score = sum(math.log10(self.chance(*event)) for event in events)
+        return len(events), known, self.totals[()], base, score
 
 
 def scores_of(row: dict) -> tuple:
@@ -59,7 +64,9 @@ def scores_of(row: dict) -> tuple:
 
 def phrased(seed: int) -> str:
     """A text of stock phrases, in which some words follow only from the two or three before them."""
-    phrases = ["the red fox ran", "a red hen sat", "The red sun set", "so the red fox hid", "the", prose(1, seed)]
+    phrases = [
+        "the red fox ran", "a red hen sat", "The red sun set", "so the red fox hid", "the", prose(1, seed)
+    ]
     return " ".join(random.Random(seed).choices(phrases, k=seed % 20))
 
 
@@ -69,21 +76,25 @@ def test_many_blocks_and_shards_match_the_plain_tree(documents, as_if_large):
     plain = PlainTree(texts[:250], scorer)
     assert {len(context) for context in plain.retained} == {1, 2, 3}
     assert ("a", "red") in plain.retained and ("a", "red", "hen") not in plain.retained
-    assert sum(plain.chance(("so", "the", "red"), token) for token in [*plain.root, "unknown"]) == pytest.approx(1)
+    chances = [plain.chance(("so", "the", "red"), token) for token in [*plain.root, "unknown"]]
+    assert sum(chances) == pytest.approx(1)
 
     found = records(scorer.score(documents(*texts), F.col("doc_id") < 250))
     assert len(found) == 300
     for row in found:
         assert scores_of(row) == pytest.approx(plain.scores(texts[row["doc_id"]]))
     held_out = [row for row in found if row["held_out"]]
-    assert len(held_out) == 50 and sum(row["score"] for row in held_out) > 0.5 * sum(row["base_score"] for row in held_out)
+    assert len(held_out) == 50
+    assert sum(row["score"] for row in held_out) > 0.5 * sum(row["base_score"] for row in held_out)
 
 
 def test_the_sample_corpus_matches_the_plain_tree(spark, sample_dir, sample_texts):
     held_out = {doc_id for doc_id in sample_texts if zlib.crc32(b"%d" % doc_id) % 7 == 2}
     plain = PlainTree((sample_texts[doc_id] for doc_id in sample_texts.keys() - held_out), SuffixTreeScorer())
     found = records(queries.language_model_scores(spark, sample_dir))
-    assert {row["doc_id"]: row["held_out"] for row in found} == {doc_id: doc_id in held_out for doc_id in sample_texts}
+    assert {row["doc_id"]: row["held_out"] for row in found} == {
+        doc_id: doc_id in held_out for doc_id in sample_texts
+    }
     for row in found:
         assert scores_of(row) == pytest.approx(plain.scores(sample_texts[row["doc_id"]]))
     assert sum(row["score"] - row["base_score"] for row in found if row["held_out"]) > 0
@@ -93,8 +104,12 @@ def test_odd_rows(odd_documents):
     scorer = SuffixTreeScorer(min_count=2, penalty=0.1)
     plain = PlainTree([text for _, text, source in ODD_ROWS if source == "b"], scorer)
     found = records(scorer.score(odd_documents, F.col("source") == "b"))
-    assert Counter((row["doc_id"], row["held_out"]) for row in found) == Counter((n, s != "b") for n, _, s in ODD_ROWS)
-    for scores, expected in zip(sorted(map(scores_of, found)), sorted(plain.scores(text) for _, text, _ in ODD_ROWS)):
+    assert Counter((row["doc_id"], row["held_out"]) for row in found) == Counter(
+        (n, s != "b") for n, _, s in ODD_ROWS
+    )
+    for scores, expected in zip(
+        sorted(map(scores_of, found)), sorted(plain.scores(text) for _, text, _ in ODD_ROWS)
+    ):
         assert scores == pytest.approx(expected)
 
 

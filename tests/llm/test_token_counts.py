@@ -18,7 +18,7 @@ from tests.compare import tuples
 from tests.llm.samples import assert_keeps_odd_rows, prose
 
 TRICKY = [
-    *" \t\n\r\v\x00\x1c\x85\xa0   　'.,!|<aZ1é漢😀",
+    *" \t\n\r\v\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,!|<aZ1é漢😀",
     *["  ", "'s", "'ll", "<|endoftext|>", "word", "x" * 22, "y" * 300],
 ]
 
@@ -55,7 +55,9 @@ def test_other_kinds_of_tokenizer():
 
 def test_the_sample_corpus_matches_the_library(spark, sample_dir, sample_texts, library_ids):
     counts = {doc_id: len(library_ids(text)) for doc_id, text in sample_texts.items()}
-    expected = sorted((doc_id, len(sample_texts[doc_id].encode()), n, n > 512) for doc_id, n in counts.items())
+    expected = sorted(
+        (doc_id, len(sample_texts[doc_id].encode()), n, n > 512) for doc_id, n in counts.items()
+    )
     assert tuples(queries.token_counts(spark, sample_dir)) == expected
 
 
@@ -65,7 +67,9 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, documents, tokeniz
         return [row[1:] for row in tuples(counted.select("doc_id", "n_tokens", "cached"))]
 
     cache = CountCache(spark, str(tmp_path), tokenizer)
-    assert run("one two", "one two", "three", None, "") == [(2, False), (2, False), (1, False), (0, False), (0, False)]
+    assert run("one two", "one two", "three", None, "") == [
+        (2, False), (2, False), (1, False), (0, False), (0, False)
+    ]
     assert cache.read().count() == 3
     assert run("one two", "three", "four five six") == [(2, True), (1, True), (3, False)]
     assert run("four five six") == [(3, True)]
@@ -92,4 +96,4 @@ def test_odd_rows(spark, odd_documents, documents, tokenizer, library_ids, tmp_p
     assert count_tokens(documents(), tokenizer, str(tmp_path)).isEmpty()
     # These bytes are deliberately not UTF-8.
     broken = count_tokens(spark.sql("SELECT string(X'61FF62') AS text"), tokenizer, str(tmp_path))
-    assert tuples(broken.select("n_tokens")) == [(len(library_ids("a�b")),)]
+    assert tuples(broken.select("n_tokens")) == [(len(library_ids("a\ufffdb")),)]

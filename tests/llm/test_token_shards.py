@@ -18,7 +18,9 @@ def stored(ids: np.ndarray) -> pa.Buffer:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("length, largest", [(1, 0), (9, 1), (BLOCK_BITS, 255), (2 * BLOCK_BITS + 5, 200_000)])
+@pytest.mark.parametrize(
+    "length, largest", [(1, 0), (9, 1), (BLOCK_BITS, 255), (2 * BLOCK_BITS + 5, 200_000)]
+)
 def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, largest):
     chance = np.random.default_rng(0)
     ids = np.minimum(chance.zipf(1.2, length) - 1, largest).astype(np.uint32)
@@ -50,9 +52,13 @@ def test_the_sample_corpus_makes_the_round_trip(spark, sample_dir, sample_texts,
     assert tuples(queries.token_shards(spark, sample_dir)) == expected
 
 
-def test_many_shards_are_searched_as_one_sequence(spark, documents, tokenizer, library_ids, tmp_path, as_if_large):
+def test_many_shards_are_searched_as_one_sequence(
+    spark, documents, tokenizer, library_ids, tmp_path, as_if_large
+):
     texts = [prose(seed % 50, seed) for seed in range(120)]
-    shards = TokenShards(spark, str(tmp_path / "with space%")).write(documents(*texts), tokenizer, end_id=70_000, shard_tokens=300)
+    shards = TokenShards(spark, str(tmp_path / "with space%")).write(
+        documents(*texts), tokenizer, end_id=70_000, shard_tokens=300
+    )
     # What a lost attempt leaves behind is in no manifest.
     Path(tmp_path, "with space%", "0000000-00000-0.wavelet").write_bytes(b"half a file")
     places = [(token, doc_id) for doc_id, text in enumerate(texts) for token in [*library_ids(text), 70_000]]
@@ -61,7 +67,9 @@ def test_many_shards_are_searched_as_one_sequence(spark, documents, tokenizer, l
 
     assert shards.manifest().count() > 12
     assert tuples(shards.between(250, 2000)) == sequence[250:2000]
-    assert tuples(shards.occurrences(token)) == [(at, doc_id) for at, found, doc_id in sequence if found == token]
+    assert tuples(shards.occurrences(token)) == [
+        (at, doc_id) for at, found, doc_id in sequence if found == token
+    ]
     counts = dict(tuples(shards.count([token, 70_000, 69_999])))
     assert counts == {token: sum(found == token for found, _ in places), 70_000: 120, 69_999: 0}
     with pytest.raises(FileExistsError):
@@ -69,8 +77,12 @@ def test_many_shards_are_searched_as_one_sequence(spark, documents, tokenizer, l
 
 
 def test_odd_rows(spark, odd_documents, documents, tokenizer, library_ids, tmp_path):
-    found = records(TokenShards(spark, str(tmp_path / "odd")).write(odd_documents, tokenizer).documents().orderBy("start"))
+    found = records(
+        TokenShards(spark, str(tmp_path / "odd")).write(odd_documents, tokenizer).documents().orderBy("start")
+    )
     assert [row["doc_id"] for row in found] == [-7, 1, 2, 3, 5, 5, 6, 6, 9, 2**62, None, None]
     read = [(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist()) for row in found]
-    assert sorted(read, key=repr) == sorted(((n, [*library_ids(text), 0]) for n, text, _ in ODD_ROWS), key=repr)
+    assert sorted(read, key=repr) == sorted(
+        ((n, [*library_ids(text), 0]) for n, text, _ in ODD_ROWS), key=repr
+    )
     assert TokenShards(spark, str(tmp_path / "none")).write(documents(), tokenizer).documents().isEmpty()

@@ -34,7 +34,7 @@ def archive(spark, tmp_path) -> WarcArchive:
 def test_frames_follow_the_seekable_format():
     out = pa.BufferOutputStream()
     frames = FrameWriter(out, frame_bytes=5)
-    assert [frames.add(record) for record in (b"ab", b"cde", b"fghijkl", b"m")] == [(0, 0), (0, 2), (1, 0), (2, 0)]
+    assert list(map(frames.add, (b"ab", b"cde", b"fghijkl", b"m"))) == [(0, 0), (0, 2), (1, 0), (2, 0)]
     frames.finish()
     data = out.getvalue().to_pybytes()
 
@@ -47,10 +47,17 @@ def test_frames_follow_the_seekable_format():
 
 
 def test_the_sample_pages_make_the_round_trip(spark, sample_dir):
-    pages = sorted((row["page_id"], row["html"]) for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist())
+    pages = sorted(
+        (row["page_id"], row["html"]) for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    )
     last = {html: page_id for page_id, html in pages}
     assert tuples(queries.warc_bundles(spark, sample_dir)) == [
-        (page_id, len(html.encode()), digest(html), *(("response", None) if last[html] == page_id else ("revisit", last[html])))
+        (
+            page_id,
+            len(html.encode()),
+            digest(html),
+            *(("response", None) if last[html] == page_id else ("revisit", last[html])),
+        )
         for page_id, html in pages
     ]
 
@@ -66,7 +73,9 @@ def test_equal_payloads_revisit_the_largest_id(frame, archive, tmp_path, as_if_l
     assert len(bundles) > 12 and b"".join(bundles).count(b"popular") == 1
 
     wanted = archive.index().where("page_id % 7 = 0").select("record_id")
-    assert tuples(archive.fetch(wanted)) == tuples(archive.records().where("page_id % 7 = 0").drop("payload_bytes"))
+    assert tuples(archive.fetch(wanted)) == tuples(
+        archive.records().where("page_id % 7 = 0").drop("payload_bytes")
+    )
     # This payload is corrupted on purpose.
     with pytest.raises(ValueError, match="digest"):
         list(parse_records(b"".join(bundles).replace(b"popular", b"altered")))
@@ -75,7 +84,9 @@ def test_equal_payloads_revisit_the_largest_id(frame, archive, tmp_path, as_if_l
 def test_odd_rows(frame, archive):
     # The third page is made up to look like the start of another record.
     rows = [(1, None, None), (2, "", ""), (3, "http://é/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n😀")]
-    rows += [(None, "u", "same"), (4, "u", "same"), (4, "u", "same"), (4, "v", LONG_TEXT), (None, None, "alone")]
+    rows += [
+        (None, "u", "same"), (4, "u", "same"), (4, "u", "same"), (4, "v", LONG_TEXT), (None, None, "alone")
+    ]
     archive.write(frame(PAGES, *rows).withColumns(dict.fromkeys(CLASHING, F.lit(0))), CRAWL_TIME)
     found = records(archive.pages())
     assert len({row["record_id"] for row in found}) == len(rows)
