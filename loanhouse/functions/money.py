@@ -32,13 +32,13 @@ def from_cents(amount: Column) -> Column:
 
 
 def split_cents(amount: Column) -> Column:
-    """An amount as two longs, its ``billions`` of cents and the ``rest``, which are summed apart.
+    """`cents` as two longs, the ``billions`` and the ``rest``, which are summed apart.
 
     Spark adds longs several times faster than decimals too wide for one, as all sums of money are.
     Each part has room for billions of the largest amounts, as Spark's own sum of decimals has.
     """
-    billions = F.call_function("div", cents(amount), F.lit(_BILLION))
-    return F.struct(billions.alias("billions"), (cents(amount) % _BILLION).alias("rest"))
+    billions = F.call_function("div", amount, F.lit(_BILLION))
+    return F.struct(billions.alias("billions"), (amount % _BILLION).alias("rest"))
 
 
 def sum_cents(parts: Column | str) -> Column:
@@ -49,9 +49,7 @@ def sum_cents(parts: Column | str) -> Column:
 
 def join_cents(parts: Column) -> Column:
     """`split_cents` as money again."""
-    billions, rest = parts["billions"], from_cents(parts["rest"])
-    large = billions * F.lit(Decimal(_BILLION // 100)) + rest
-    return F.when(billions == 0, rest).otherwise(large.cast(MONEY_TOTAL))
+    return from_cents(parts["billions"] * F.lit(Decimal(_BILLION)) + parts["rest"])
 
 
 def has_cents(parts: Column) -> Column:

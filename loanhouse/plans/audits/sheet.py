@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
-from loanhouse.functions.money import MONEY_TOTAL, split_cents, sum_cents, total, total_of_cents
+from loanhouse.functions.money import MONEY_TOTAL, cents, split_cents, sum_cents, total, total_of_cents
 from loanhouse.functions.parsing import read_day_month_year
 from loanhouse.operators.joins import fan_out_join, lookup_join
 from loanhouse.plans.portfolio.audit_log import increase_amount, limit_increases
@@ -59,7 +59,7 @@ def capital_bridge(book: LoanBook) -> DataFrame:
         charges_of(book, codes.CAPITAL)
         .where(is_unsettled())
         .groupBy("cronograma_id")
-        .agg(F.count("*").alias("lines"), sum_cents(split_cents(owed())).alias("owed"))
+        .agg(F.count("*").alias("lines"), sum_cents(split_cents(cents(owed()))).alias("owed"))
         .join(book.instalments, F.col("cronograma_id") == F.col("id"), "left")
         .groupBy(*DRAWDOWN_KEY, F.when(F.col("id").isNull(), "no_instalment").alias("cause"))
         .agg(lines, total_of_cents("owed").alias("ledger_capital"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
-from loanhouse.functions.money import has_cents, or_zero, split_cents, sum_cents, total_of_cents
+from loanhouse.functions.money import cents, has_cents, or_zero, split_cents, sum_cents, total_of_cents
 from loanhouse.sources.book import LoanBook, is_live
 
 DRAWDOWN_KEY = ["credito_id", "no_disposicion"]
@@ -97,9 +97,9 @@ def with_line_cents(
 
     An instalment without any drops out, or has null sums if ``how`` is ``left``.
     """
-    parts = lines.withColumns({name: split_cents(amount) for name, amount in amounts.items()})
-    sums = parts.groupBy(F.col("cronograma_id").alias("id")).agg(
-        *(sum_cents(name).alias(name) for name in amounts)
+    lines = lines.withColumns({name: cents(amount) for name, amount in amounts.items()})
+    sums = lines.groupBy(F.col("cronograma_id").alias("id")).agg(
+        *(sum_cents(split_cents(F.col(name))).alias(name) for name in amounts)
     )
     return instalments.join(sums, "id", how)
 

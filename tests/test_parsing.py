@@ -130,6 +130,6 @@ def test_full_name_skips_nulls_and_keeps_empty_parts(frame):
 def test_sums_of_cents_are_exact_beyond_64_bits(frame, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     largest, others = Decimal("9999999999999999.99"), [Decimal("-0.01"), Decimal("-10000000.07")]
-    summed = money.total_of_cents(money.split_cents(F.col("monto")))
+    summed = money.total_of_cents(money.split_cents(money.cents(F.col("monto"))))
     for amounts in ([largest] * 100 + others, [-largest] * 10, others, []):
         assert tuples(frame("monto decimal(18,2)", *amounts, None).agg(summed)) == [(sum(amounts),)]
