@@ -7,7 +7,7 @@ import json
 import os
 import string
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -17,6 +17,7 @@ import sentencepiece
 import tokenizers
 
 from loanhouse.llm.arrays import extend, offsets_of, ranges, read_octets, utf8_bytes
+from loanhouse.llm.tasks import kept_in_worker
 
 # What a worker remembers: 64 MiB of chunks, each of up to 23 bytes, and their ids.
 _SLOT_BITS = 21
@@ -49,12 +50,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and the offsets between them; nothing is added, cut or padded."""
-        return _encoder(self)(texts)
+        return kept_in_worker(self, partial(_encoder, self))(texts)
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer: Tokenizer):
-    """The worker's encoder, which it keeps from task to task."""
     if tokenizer.is_sentencepiece:
         return _text_by_text(sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content).encode)
 

@@ -6,9 +6,10 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ _ROW_BYTES = 256
 _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
 
+# In a Python worker: what it keeps from task to task, and which of that the running task has used.
+_kept: dict[Hashable, Any] = {}
+_used: set[Hashable] = set()
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], columns: str) -> DataFrame:
     """Run ``work`` on each partition. It yields lists of ``columns``, each an array or a list."""
@@ -41,13 +46,23 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        _used.clear()
         for values in work(batch for batch in batches if batch.num_rows):
             if len(values) and len(values[0]):
                 yield pa.record_batch(list(values), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def kept_in_worker(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` makes, kept under ``key`` until a task of this worker has no use for it."""
+    _used.add(key)
+    if key not in _kept:
+        _kept[key] = build()
+    return _kept[key]
+
+
 def pieces(batches: Batches, size: int = PIECE_BYTES, column: str = "text") -> Batches:
     """Cut batches between rows, into pieces of about ``size`` bytes of text or one longer text."""
     for batch in batches:
@@ -140,3 +155,11 @@ def ship_library(spark: SparkSession) -> None:
             target.file_system.deleteOnExit(target.path)
             context.addPyFile(target.url)
         _shipped.add(context)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold the peaks of all operators at once."""
+    for key in _kept.keys() - _used:
+        del _kept[key]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
