@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse.llm.frames import annotate, look_up, own_columns, packed, row_key, whole_text, words_of
+from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.running import with_running
 from loanhouse.scratch import materialize
 
@@ -70,7 +71,8 @@ class Curriculum:
         A column named ``position`` is added or replaced, unless that is ``None``.
         """
         plan = self._plan(docs).where(F.size("positions") > 0).select("key", "positions")
-        taken = look_up(packed(docs, _key()), plan, "key").withColumn("at", F.explode("positions"))
+        # The plan has a row for every document, so it is not offered for broadcast at any size.
+        taken = lookup_join(packed(docs, _key()), plan, "key").withColumn("at", F.explode("positions"))
         added = [position] if position else []
         return taken.orderBy("at", "key").select(*own_columns(docs, added), *map(F.col("at").alias, added))
 
