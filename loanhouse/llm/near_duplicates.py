@@ -23,11 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanhouse.llm.arrays import extend, hash_windows, hash_words, offsets_of, ranges
+from loanhouse.llm.arrays import extend, hash_windows, hash_words, offsets_of
 from loanhouse.llm.blocks import BLOCK_KEYS, Blocks, Question
 from loanhouse.llm.frames import KEY_TYPE, annotate, look_up, one_row_per_key, row_key, whole_text
 from loanhouse.llm.group_links import links_within_groups
 from loanhouse.llm.hyperminhash import BUCKETS, Sketches, band_keys, band_width, sketch_sets
+from loanhouse.llm.overlaps import Overlaps
 from loanhouse.llm.tasks import Batches, by_shard, deal, gathered, map_batches, pieces, runs
 from loanhouse.operators.graph import connected_components
 from loanhouse.operators.sizes import shuffle_partitions
@@ -209,23 +210,11 @@ class NearDuplicates:
         width = self.shingle_words
         sets = [found for piece in pieces([tile]) for found in shingle_sets(piece["text"], width)]
         # An intersection of t times the union is one of t / (1 + t) times both sizes.
-        sizes, share = np.array(list(map(len, sets))), self._share / (1 + self._share)
-        # Only the shingles that two members hold can be in an intersection.
-        _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        is_shared = holders[codes] > 1
-        codes, offsets = codes[is_shared], offsets_of(is_shared)[offsets_of(sizes)]
-        n_shared, marked = np.diff(offsets), np.full(len(holders), -1, np.int32)
+        overlaps, share = Overlaps(sets), self._share / (1 + self._share)
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
-            needed = -(-share.numerator * (sizes[one] + sizes[others]) // share.denominator)
-            found = np.minimum(n_shared[one], n_shared[others]) >= needed
-            if found.any():
-                marked[codes[offsets[one] : offsets[one + 1]]] = one
-                lengths = n_shared[others[found]]
-                in_both = marked[codes[ranges(offsets[others[found]], lengths)]] == one
-                common = np.add.reduceat(in_both, offsets_of(lengths)[:-1], dtype=np.int64)
-                found[found] = common >= needed[found]
-            return found
+            both_sizes = overlaps.sizes[one] + overlaps.sizes[others]
+            return overlaps.reach(one, others, -(-both_sizes * share.numerator // share.denominator))
 
         return linked
 

@@ -11,6 +11,7 @@ from loanhouse.llm.arrays import hash_words
 from loanhouse.llm.group_links import links_within_groups
 from loanhouse.llm.hyperminhash import BUCKETS, Sketches, band_width, sketch_sets
 from loanhouse.llm.near_duplicates import NearDuplicates
+from loanhouse.llm.overlaps import Overlaps
 from tests.compare import tuples
 from tests.llm.samples import ODD_ROWS, assert_keeps_odd_rows, lower_words, prose
 
@@ -85,6 +86,15 @@ def test_registers_of_small_sets_agree_as_often_as_the_sets_do():
     assert (band_width(0.8, 1e-7), band_width(1.0, 1e-7)) == (5, BUCKETS)
 
 
+def test_overlaps_are_exact_for_common_and_rare_items():
+    chance = np.random.default_rng(0)
+    sets = [np.unique(chance.zipf(1.2, 1 + number)) for number in range(400)]
+    overlaps, others = Overlaps(sets), np.arange(390)
+    for one in range(390, 400):
+        common = np.array([len(np.intersect1d(sets[one], sets[other])) for other in others])
+        assert overlaps.reach(one, others, common).all() and not overlaps.reach(one, others, common + 1).any()
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_texts):
     assert tuples(queries.near_duplicates(spark, sample_dir)) == brute_force(sample_texts, 4)
 
