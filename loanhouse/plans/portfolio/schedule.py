@@ -140,7 +140,8 @@ def with_balances(
     else:
         lines = charges_of(book, sum(kinds, ())).where(is_unsettled())
 
-    line_owes = owed()
+    # Comparing is far cheaper than subtracting decimals, and most lines are settled.
+    line_owes = F.when(is_unsettled(), owed())
     by_kind = {kind: for_concepts(concepts, line_owes) for concepts, kind in kinds.items()}
 
     def balance(name: str) -> Column:

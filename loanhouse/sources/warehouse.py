@@ -212,7 +212,10 @@ class Table:
         return self._scan(current, self._folders_near(current, batch, key))
 
     def compact(self) -> None:
-        """Write the same rows again, in place of the many small folders that frequent changes leave."""
+        """Write the same rows again, in place of the many small folders that frequent changes leave.
+
+        Afterwards, `truncate` can no longer tell the rows of an earlier version from the others.
+        """
         keys = [span.key for span in self.version().folders.values() if span]
         self.overwrite(self.read(), key=keys[-1] if keys else None)
 
@@ -246,6 +249,9 @@ class Table:
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {rows}")
         # Unlike replacing a view, altering it leaves no moment at which the name is unknown.
         self.spark.sql(f"ALTER VIEW {database}.{name} AS {rows}")
+        # The table's writer may be another process, whose newer view this one must not undo.
+        if self.version().number != current.number:
+            self.register()
 
     def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -262,7 +268,7 @@ class Table:
 
     def _folders_near(self, current: Version, batch: DataFrame, key: str) -> list[str]:
         ranged = {name: span for name, span in current.folders.items() if span and span.key == key.lower()}
-        return [*_without(current.folders, ranged), *ranges_near(batch, key, ranged)]
+        return [*_without(current.folders, ranged), *ranges_near(align(batch, current.schema), key, ranged)]
 
     def _folders_holding(self, current: Version, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         """Search ``folders`` for ``keys``, reading only those columns."""

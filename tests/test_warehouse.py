@@ -121,6 +121,9 @@ def test_merges_touch_only_the_ranges_that_hold_their_keys(spark, tmp_path, key)
     before = set(table.version().folders)
     assert len(before) >= 4 and len(table.read_near(rows(15, 16), "k").inputFiles()) == 1
 
+    as_text = rows(16, 17).selectExpr("string(k) AS k")
+    assert table.read_near(as_text, "k").inputFiles() == table.read_near(rows(16, 17), "k").inputFiles()
+
     table.upsert(rows(15, 16, v="'new'"), ["k"])
     assert before < set(table.version().folders)
     table.upsert(rows(16, 17, v="'changed'"), ["k"])
