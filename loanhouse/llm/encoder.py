@@ -19,8 +19,8 @@ import tokenizers
 from loanhouse.llm.arrays import extend, offsets_of, ranges, read_octets, utf8_bytes
 from loanhouse.llm.tasks import kept_in_worker
 
-# What a worker remembers: 64 MiB of chunks, each of up to 23 bytes, and their ids.
-_SLOT_BITS = 21
+# What a worker remembers: 32 MiB of chunks, each of up to 23 bytes, and their ids.
+_SLOT_BITS = 20
 _LONGEST_CHUNK = 23
 _POOL_IDS = 1 << 24
 _CHUNKS_PER_CALL = 100

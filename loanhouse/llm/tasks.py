@@ -46,7 +46,6 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        _used.clear()
         for values in work(batch for batch in batches if batch.num_rows):
             if len(values) and len(values[0]):
                 yield pa.record_batch(list(values), schema=arrow_schema)
@@ -161,5 +160,6 @@ def _release_memory() -> None:
     """Workers outlive their tasks, and would otherwise hold the peaks of all operators at once."""
     for key in _kept.keys() - _used:
         del _kept[key]
+    _used.clear()
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
