@@ -10,6 +10,7 @@ A block is a few Parquet files in the shared folder, so a lost executor costs pa
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,19 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse.llm import blobs
-from loanhouse.llm.arrays import offsets_of
-from loanhouse.llm.tasks import Batches, by_shard, deal, deal_order, map_batches, runs
+from loanhouse.llm.arrays import extend, mix, utf8_bytes
+from loanhouse.llm.tasks import Batches, by_shard, deal_order, map_batches, runs
+from loanhouse.llm.varints import as_binary, from_steps, pack, to_steps, unpack, unzigzag, zigzag
 from loanhouse.operators.sizes import shuffle_partitions
 from loanhouse.scratch import materialize
 
 BLOCK_KEYS = 1 << 20
 
 _LISTED = "block long, files array<string>"
+_CELL = "block long, shard int, size long"
 
 
 class Question(NamedTuple):
-    """The hashed ``keys`` of one block, the columns of ``amounts`` to add up, and what to do then.
+    """The ``keys`` of one block, the columns of ``amounts`` to add up, and what to do then.
 
+    Keys are 64-bit hashes, or an array of columns of small unsigned numbers, which travel in fewer bytes.
     ``use`` gets the reply for each key, and marks of the places at which a key first stands in the block.
     """
 
@@ -40,108 +44,164 @@ class Question(NamedTuple):
     use: Callable[[np.ndarray, np.ndarray], Any]
 
 
+Cut = Callable[[Batches], Iterable[tuple[int, list[pa.Table]]]]
 Ask = Callable[[list[pa.Table]], Question]
-# What a shard sends back for keys, given their totals and marks of one asking block for each.
+# What a shard sends back for each key it got, given a row of totals per distinct key and each key's row.
 Reply = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Blocks:
-    """Blocks in an existing ``folder``. ``cut`` yields the number of keys and the tables of each."""
+    """Blocks in an existing ``folder``. ``cut`` yields the number of keys and the tables of each.
 
-    def __init__(
-        self, rows: DataFrame, folder: str, cut: Callable[[Batches], Iterable[tuple[int, list[pa.Table]]]]
-    ):
+    With a ``draft_folder``, each block's last table goes there. That folder is no longer needed once
+    a pass has replaced the table.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str, cut: Cut, draft_folder: str | None = None):
         self._folder = folder = blobs.full_url(rows.sparkSession, folder)
+        last_folder = blobs.full_url(rows.sparkSession, draft_folder) if draft_folder else folder
 
         def store(batches: Batches):
-            for number, (keys, tables) in enumerate(cut(batches)):
-                yield [[_write(folder, number, *numbered) for numbered in enumerate(tables)]], [keys]
+            for number, (keys, (*tables, last)) in enumerate(cut(batches)):
+                files = [_write(folder, number, *numbered) for numbered in enumerate(tables)]
+                yield [[*files, _write(last_folder, number, len(files), last)]], [keys]
 
         stored = map_batches(rows, store, "files array<string>, keys long")
         self._listed = materialize(stored.withColumn("block", F.monotonically_increasing_id()))
         self._partitions = shuffle_partitions(rows.sparkSession)
         keys = self._listed.agg(F.sum("keys")).first()[0] or 0
-        self._shards = self._partitions * max(1, round(keys / BLOCK_KEYS / self._partitions))
+        self.shards = self._partitions * max(1, round(keys / BLOCK_KEYS / self._partitions))
 
     def answer(self, ask: Ask, reply: Reply, columns: str) -> DataFrame:
         """Run a pass whose questions end in lists of ``columns``."""
         return self._run(ask, reply, lambda listed, result: result, columns)
 
-    def extend(self, ask: Ask, reply: Reply) -> list[int]:
+    def extend(self, ask: Ask, reply: Reply, *, replace_last: bool = False) -> list[int]:
         """Run a pass whose questions end in one more table for the block and some numbers to sum."""
         folder = self._folder
 
         def store(listed: dict, result: tuple[pa.Table, list[int]]):
-            name = _write(folder, listed["block"], len(listed["files"]), result[0])
-            return [listed["block"]], [[*listed["files"], name]], [result[1]]
+            kept = listed["files"][:-1] if replace_last else listed["files"]
+            added = _write(folder, listed["block"], len(kept), result[0])
+            return [listed["block"]], [[*kept, added]], [result[1]]
 
         self._listed = materialize(self._run(ask, reply, store, f"{_LISTED}, numbers array<long>"))
         sums = self._listed.select(F.posexplode("numbers")).groupBy("pos").sum("col")
         return [total for _, total in sorted(sums.collect())]
 
     def _run(self, ask: Ask, reply: Reply, finish: Callable[..., Sequence], columns: str) -> DataFrame:
-        folder, shards = self._folder, self._shards
+        shards = self.shards
 
         def question_of(listed: dict) -> Question:
-            return ask([_read(folder, name) for name in listed["files"]])
+            return ask([_read(url) for url in listed["files"]])
 
         def send(batches: Batches):
             for listed in (row for batch in batches for row in batch.to_pylist()):
                 question = question_of(listed)
-                keys, codes, _ = _distinct(question.keys)
-                cells = deal(shards, keys, _sums(codes, len(keys), question.amounts))
-                yield np.full(len(cells[0]), listed["block"]), *cells
+                hashes, codes, is_first = _distinct(question.keys)
+                order = _sending_order(shards, hashes, question.keys, is_first)
+                numbers, sizes = np.unique(hashes[order] % shards, return_counts=True)
+                keys = question.keys.take(np.flatnonzero(is_first)[order], axis=-1)
+                sums = _sums(codes, len(hashes), question.amounts).take(order, axis=1)
+                yield (
+                    np.full(len(sizes), listed["block"]),
+                    numbers.astype(np.int32),
+                    sizes,
+                    *_pack_keys(keys, sizes),
+                    pack(zigzag(sums), sizes),
+                )
 
         def add_up(batches: Batches):
             for cells in runs(batches, "shard"):
-                keys, codes, is_first = _distinct(cells["keys"].flatten().to_numpy())
-                amounts = cells["amounts"].flatten().to_numpy().reshape(len(codes), -1).T
-                replies = reply(_sums(codes, len(keys), amounts).take(codes, axis=0), is_first).ravel()
-                offsets = offsets_of(cells["keys"].value_lengths().to_numpy()) * (len(replies) // len(codes))
-                yield cells["block"], cells["shard"], pa.ListArray.from_arrays(offsets, replies)
+                sizes = cells["size"].to_numpy()
+                hashes, codes, _ = _distinct(_unpack_keys(cells))
+                totals = _sums(codes, len(hashes), unzigzag(unpack(cells["amounts"], sizes)))
+                replies = reply(totals.T, codes).reshape(len(codes), -1)
+                yield cells["block"], cells["shard"], sizes, pack(zigzag(replies.T), sizes)
 
         def receive(batches: Batches):
             for cells in runs(batches, "block"):
                 (listed,) = cells[:1].to_pylist()
                 question = question_of(listed)
-                keys, codes, is_first = _distinct(question.keys)
-                sent_as = np.empty(len(keys), np.int64)
-                sent_as[deal_order(shards, keys)] = np.arange(len(keys))
-                replies = cells["replies"].flatten().to_numpy().reshape(len(keys), -1 if len(keys) else 1)
-                yield finish(listed, question.use(replies[sent_as].take(codes, axis=0), is_first))
+                hashes, codes, is_first = _distinct(question.keys)
+                sent_as = np.empty(len(hashes), np.int64)
+                sent_as[_sending_order(shards, hashes, question.keys, is_first)] = np.arange(len(hashes))
+                replies = _unpack_replies(cells[1:]).take(sent_as.take(codes), axis=1)
+                yield finish(listed, question.use(replies.T, is_first))
 
         blocks = self._listed.select("block", "files")
         spread = blocks.repartitionByRange(self._partitions, "block")
-        sent = map_batches(spread, send, "block long, shard int, keys array<long>, amounts array<long>")
+        sent = map_batches(spread, send, f"{_CELL}, hashed boolean, keys binary, amounts binary")
         # With its cells in order, a task that runs again marks the same places.
         cells = by_shard(sent, "block")
-        added = map_batches(cells, add_up, "block long, shard int, replies array<long>")
+        added = map_batches(cells, add_up, f"{_CELL}, replies binary")
         by_block = added.unionByName(blocks, allowMissingColumns=True).repartition(self._partitions, "block")
         listed_first = by_block.sortWithinPartitions("block", F.asc_nulls_first("shard"))
         return map_batches(listed_first, receive, columns)
 
 
+def first_places(codes: np.ndarray) -> np.ndarray:
+    """Marks of where each of the ``codes`` first stands, if they count up as keys first appear."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys as they first appear, each key's number among them, and where those first are."""
-    coded = pa.array(keys).dictionary_encode()
+    """The distinct keys' hashes as they first appear, each key's number among them, and `first_places`."""
+    hashes = keys if keys.ndim == 1 else reduce(extend, keys[1:], mix(keys[0]))
+    coded = pa.array(hashes).dictionary_encode()
     codes = coded.indices.to_numpy()
-    return coded.dictionary.to_numpy(), codes, np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    return coded.dictionary.to_numpy(), codes, first_places(codes)
+
+
+def _sending_order(shards: int, hashes: np.ndarray, keys: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """The distinct keys by shard, and within a shard by their first column if they have columns."""
+    if keys.ndim == 1:
+        return deal_order(shards, hashes)
+    # Sorting with the index in the low bits is several times faster than a stable argsort.
+    bits = len(hashes).bit_length()
+    indexed = np.compress(is_first, keys[0]) << bits | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(indexed) & (1 << bits) - 1).view(np.int64)
+    return order.take(deal_order(shards, hashes.take(order)))
+
+
+def _pack_keys(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    if keys.ndim == 1:
+        return np.full(len(sizes), True), as_binary(keys, 8 * sizes)
+    return np.full(len(sizes), False), pack(np.vstack([to_steps(keys[0], sizes), keys[1:]]), sizes)
+
+
+def _unpack_keys(cells: pa.RecordBatch) -> np.ndarray:
+    if cells["hashed"][0].as_py():
+        return utf8_bytes(cells["keys"])[0].view(np.uint64)
+    sizes = cells["size"].to_numpy()
+    keys = unpack(cells["keys"], sizes)
+    keys[0] = from_steps(keys[0], sizes)
+    return keys
+
+
+def _unpack_replies(cells: pa.RecordBatch) -> np.ndarray:
+    if not len(cells):
+        return np.empty((1, 0), np.int64)
+    return unzigzag(unpack(cells["replies"], cells["size"].to_numpy()))
 
 
 def _sums(codes: np.ndarray, count: int, amounts: Sequence[np.ndarray]) -> np.ndarray:
     sums = np.zeros((len(amounts), count), np.int64)
     for total, amount in zip(sums, amounts):
         np.add.at(total, codes, amount.astype(np.int64))
-    return np.ascontiguousarray(sums.T)
+    return sums
 
 
 def _write(folder: str, block: int, number: int, table: pa.Table) -> str:
-    name = blobs.attempt_name(block, f"-{number}.parquet")
-    with blobs.create(f"{folder}/{name}") as out:
-        pq.write_table(table, out, len(table), compression="zstd", dictionary_pagesize_limit=1 << 26)
-    return name
+    url = f"{folder}/{blobs.attempt_name(block, f'-{number}.parquet')}"
+    by_byte = {field.name: "BYTE_STREAM_SPLIT" for field in table.schema if pa.types.is_integer(field.type)}
+    with blobs.create(url) as out:
+        pq.write_table(
+            table, out, len(table), compression="zstd", use_dictionary=False, column_encoding=by_byte
+        )
+    return url
 
 
-def _read(folder: str, name: str) -> pa.Table:
-    with blobs.open_for_reading(f"{folder}/{name}") as file:
+def _read(url: str) -> pa.Table:
+    with blobs.open_for_reading(url) as file:
         return pq.ParquetFile(file).read(use_threads=False)

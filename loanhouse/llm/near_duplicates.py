@@ -135,9 +135,12 @@ class NearDuplicates:
 
             return Question(band_keys(block["sketch"], width).ravel(), [np.ones_like(nodes), nodes], use)
 
+        def if_shared(totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
+            return (totals * (totals[:, :1] > 1))[asked]
+
         with working_folder(sketched.sparkSession, "bands") as folder:
             blocks = Blocks(sketched.select("key", "n_shingles", "sketch", "node"), folder, cut)
-            return materialize(blocks.answer(ask, lambda totals, _: totals * (totals[:, :1] > 1), _BANDED))
+            return materialize(blocks.answer(ask, if_shared, _BANDED))
 
     def _bucket_members(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         crowded, buckets = candidates.where(F.size("crowded") > 0), F.concat("quiet", "crowded")

@@ -2,7 +2,8 @@
 
 The tree grows with the corpus, so it is never held in one place. Each block of the corpus learns
 just the counts that its own tokens need, in one pass per depth, and the outcome of the tests in a
-last pass; see `blocks`. Words and n-grams are known by 64-bit hashes.
+last pass; see `blocks`. The first pass also numbers the words, frequent ones first, so that an n-gram
+travels as a few small numbers. Words and n-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanhouse.llm.arrays import extend, hash_words, offsets_of
-from loanhouse.llm.blocks import BLOCK_KEYS, Blocks, Question
+from loanhouse.llm.arrays import hash_words, offsets_of
+from loanhouse.llm.blocks import BLOCK_KEYS, Blocks, Question, first_places
 from loanhouse.llm.frames import document_id, whole_text
 from loanhouse.llm.tasks import PIECE_BYTES, Batches, pieces
 from loanhouse.scratch import materialize, releasing_shuffles, working_folder
@@ -72,11 +73,14 @@ class SuffixTreeScorer:
         """
         held_out = ~F.coalesce(train, F.lit(False))
         texts = docs.select(document_id(), held_out.alias("held_out"), whole_text().alias("text"))
-        with working_folder(docs.sparkSession, "blocks") as folder, releasing_shuffles(docs.sparkSession):
-            blocks = Blocks(texts, folder, self._tokenise)
-            trained, distinct = blocks.extend(partial(self._count, 0), _count_and_speaker) or (0, 0)
+        spark = docs.sparkSession
+        with working_folder(spark, "blocks") as folder, releasing_shuffles(spark):
+            with working_folder(spark, "word-hashes") as hashes_folder:
+                blocks = Blocks(texts, folder, self._tokenise, hashes_folder)
+                number_words = partial(_number_words, blocks.shards)
+                trained, distinct = blocks.extend(number_words, _with_rank, replace_last=True) or (0, 0)
             for depth in range(1, self.max_depth + 1):
-                blocks.extend(partial(self._count, depth), _count_and_speaker)
+                blocks.extend(partial(self._count, depth), _marked_count)
             test, verdict = partial(self._test, trained, distinct), partial(self._kinds_if_retained, trained)
             return materialize(blocks.answer(test, verdict, _SCORES))
 
@@ -84,7 +88,7 @@ class SuffixTreeScorer:
         documents, tokens = [], []
 
         def release() -> tuple[int, list[pa.Table]]:
-            tables = [pa.Table.from_batches(documents), pa.table({"token": np.concatenate(tokens)})]
+            tables = [pa.Table.from_batches(documents), *_with_vocabulary(np.concatenate(tokens))]
             del documents[:], tokens[:]
             return len(tables[1]), tables
 
@@ -100,18 +104,15 @@ class SuffixTreeScorer:
     def _count(self, depth: int, tables: list[pa.Table]) -> Question:
         """Count each token with its context of ``depth`` tokens, where that is frequent enough."""
         block = _Block(*tables)
-        at = np.arange(len(block.tokens))
-        if depth:
-            # What never follows the shorter context cannot follow the longer one.
-            at = at[(block.support(depth) >= self.min_count) & (block.counts[depth - 1] > 0)]
+        # What never follows the shorter context cannot follow the longer one.
+        at = np.flatnonzero((block.support(depth) >= self.min_count) & (block.counts[depth - 1] > 0))
 
         def use(replies: np.ndarray, is_first: np.ndarray):
-            totals, is_speaker = np.divmod(replies[:, 0], 2)
-            counts, speaks = np.zeros(len(block.tokens), np.int64), np.zeros(len(block.tokens), bool)
-            counts[at], speaks[at] = totals, is_first & (is_speaker == 1) & (totals > 0)
-            return pa.table({"count": counts, "speaks": speaks}), [block.trained.sum(), speaks.sum()]
+            marked = np.zeros(len(block.tokens), np.int64)
+            marked[at] = np.where(is_first, replies[:, 0], replies[:, 0] & ~1)
+            return _narrow_table(marked_count=marked), []
 
-        return Question(block.grams(depth)[at], [block.trained[at]], use)
+        return Question(block.grams(at, depth + 1), [block.trained[at]], use)
 
     def _test(self, trained: int, distinct: int, tables: list[pa.Table]) -> Question:
         """Sum each context's distinct next tokens and divergence, from one place per n-gram."""
@@ -126,17 +127,17 @@ class SuffixTreeScorer:
             gain = np.zeros(len(at))
             gain[speaks] = np.rint(_UNITS_PER_NAT * block.counts[depth][own] * np.log(chance / shorter))
             places.append(at)
-            keys.append(block.grams(depth - 1)[at - 1])
+            keys.append(np.pad(block.grams(at - 1, depth), ((0, self.max_depth - depth), (0, 0))))
             kinds.append(speaks)
             gains.append(gain)
         use = partial(self._scores, trained, distinct, block, places)
-        return Question(np.concatenate(keys), [np.concatenate(kinds), np.concatenate(gains)], use)
+        return Question(np.hstack(keys), [np.concatenate(kinds), np.concatenate(gains)], use)
 
-    def _kinds_if_retained(self, trained: int, totals: np.ndarray, _) -> np.ndarray:
+    def _kinds_if_retained(self, trained: int, totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """The number of distinct next tokens of each context that passes its test, and 0 for the others."""
         penalty = math.log(max(trained, 1)) / 2 if self.penalty is None else self.penalty
         kinds, gain = totals.T
-        return np.where(gain >= penalty * _UNITS_PER_NAT * kinds, kinds, 0)
+        return np.where(gain >= penalty * _UNITS_PER_NAT * kinds, kinds, 0)[asked]
 
     def _scores(self, trained: int, distinct: int, block: _Block, places: list, replies: np.ndarray, _):
         base = (block.counts[0] + 1) / (trained + distinct + 1)
@@ -162,8 +163,52 @@ class SuffixTreeScorer:
         )
 
 
-def _count_and_speaker(totals: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    return 2 * totals[:, 0] + is_first
+def _with_vocabulary(hashes: np.ndarray) -> tuple[pa.Table, pa.Table]:
+    """Each token's row in a block's vocabulary, and that vocabulary with the frequent words first."""
+    coded = pa.array(hashes).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    ranks = _ranks(np.bincount(codes))
+    words = np.empty(len(ranks), np.uint64)
+    words[ranks] = coded.dictionary.to_numpy()
+    return _narrow_table(word=ranks.take(codes)), pa.table({"hash": words})
+
+
+def _number_words(shards: int, tables: list[pa.Table]) -> Question:
+    """Count each word, and give it the same number from 1 up in every block."""
+    documents, tokens, vocabulary = tables
+    hashes = vocabulary["hash"].to_numpy()
+    counts = np.bincount(tokens["word"].to_numpy()[_is_trained(documents)], minlength=len(hashes))
+
+    def use(replies: np.ndarray, _):
+        marked, ranks = replies.T
+        numbers = 1 + ranks * shards + (hashes % shards).astype(np.int64)
+        return _narrow_table(number=numbers, marked_count=marked), [counts.sum(), (marked & 1).sum()]
+
+    return Question(hashes, [counts], use)
+
+
+def _marked_count(totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Twice each count, plus one for the single block that is to speak for an n-gram seen in training."""
+    counts = totals[:, 0].take(asked)
+    return 2 * counts + (first_places(asked) & (counts > 0))
+
+
+def _with_rank(totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    return np.column_stack([_marked_count(totals, asked), _ranks(totals[:, 0]).take(asked)])
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(counts), np.int64)
+    ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return ranks
+
+
+def _is_trained(documents: pa.Table) -> np.ndarray:
+    return np.repeat(~documents["held_out"].to_numpy(), documents["n_tokens"].to_numpy())
+
+
+def _narrow_table(**columns: np.ndarray) -> pa.Table:
+    return pa.table({name: found.astype(np.min_scalar_type(found.max())) for name, found in columns.items()})
 
 
 class _Block:
@@ -173,17 +218,20 @@ class _Block:
     ``speaks[depth]`` marks one place in the whole corpus for each such n-gram.
     """
 
-    def __init__(self, documents: pa.Table, tokens: pa.Table, *layers: pa.Table):
+    def __init__(self, documents: pa.Table, tokens: pa.Table, words: pa.Table, *layers: pa.Table):
+        rows = tokens["word"].to_numpy()
         self.documents = documents
-        self.tokens = tokens["token"].to_numpy()
-        self.offsets = offsets_of(self.documents["n_tokens"].to_numpy())
-        self.trained = np.repeat(~self.documents["held_out"].to_numpy(), np.diff(self.offsets))
-        self.counts = [layer["count"].to_numpy() for layer in layers]
-        self.speaks = [layer["speaks"].to_numpy() for layer in layers]
-
-    def grams(self, depth: int) -> np.ndarray:
-        """The hash of each token together with the ``depth`` before it."""
-        return extend(np.roll(self.grams(depth - 1), 1), self.tokens) if depth else self.tokens
+        self.tokens = words["number"].to_numpy().astype(np.uint64).take(rows)
+        self.offsets = offsets_of(documents["n_tokens"].to_numpy())
+        self.trained = _is_trained(documents)
+        marked = [table["marked_count"].to_numpy() for table in (words, *layers)]
+        marked[0] = marked[0].take(rows)
+        self.counts = [(values >> 1).astype(np.int64) for values in marked]
+        self.speaks = [(values & 1).astype(bool) for values in marked]
+
+    def grams(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The columns of the ``length`` tokens that end ``at`` some places, the last token first."""
+        return np.stack([self.tokens.take(at - back, mode="wrap") for back in range(length)])
 
     def support(self, depth: int) -> np.ndarray:
         """The count of each token's context of ``depth`` tokens. None reaches into an earlier text."""
