@@ -24,12 +24,17 @@ from loanhouse.llm.arrays import extend, mix, utf8_bytes
 from loanhouse.llm.tasks import Batches, by_shard, deal_order, map_batches, runs
 from loanhouse.llm.varints import as_binary, from_steps, pack, to_steps, unpack, unzigzag, zigzag
 from loanhouse.operators.sizes import shuffle_partitions
-from loanhouse.scratch import materialize
+from loanhouse.scratch import materialize, working_folder
 
 BLOCK_KEYS = 1 << 20
 
 _LISTED = "block long, files array<string>"
-_CELL = "block long, shard int, size long"
+_SENT = "block long, shard int, size long, hashed boolean, keys binary, amounts binary"
+_REPLIES = "block long, shard int, size long, replies binary"
+# Integers are stored byte by byte. Large pages keep their high and low bytes apart for the compressor.
+_LARGE_PAGES = dict(
+    compression="zstd", use_dictionary=False, data_page_size=1 << 24, max_rows_per_page=2 * BLOCK_KEYS
+)
 
 
 class Question(NamedTuple):
@@ -74,30 +79,31 @@ class Blocks:
 
     def answer(self, ask: Ask, reply: Reply, columns: str) -> DataFrame:
         """Run a pass whose questions end in lists of ``columns``."""
-        return self._run(ask, reply, lambda listed, result: result, columns)
+        return self._receive(ask, self._replies(ask, reply), lambda listed, result: result, columns)
 
     def extend(self, ask: Ask, reply: Reply, *, replace_last: bool = False) -> list[int]:
         """Run a pass whose questions end in one more table for the block and some numbers to sum."""
-        folder = self._folder
+        folder, spark = self._folder, self._listed.sparkSession
 
         def store(listed: dict, result: tuple[pa.Table, list[int]]):
             kept = listed["files"][:-1] if replace_last else listed["files"]
             added = _write(folder, listed["block"], len(kept), result[0])
             return [listed["block"]], [[*kept, added]], [result[1]]
 
-        self._listed = materialize(self._run(ask, reply, store, f"{_LISTED}, numbers array<long>"))
+        # Stored replies let the larger shuffle of keys go before the new tables are written.
+        with working_folder(spark, "replies") as replies_folder:
+            self._replies(ask, reply).write.parquet(replies_folder, mode="append")
+            replies = spark.read.schema(_REPLIES).parquet(replies_folder)
+            self._listed = materialize(self._receive(ask, replies, store, f"{_LISTED}, numbers array<long>"))
         sums = self._listed.select(F.posexplode("numbers")).groupBy("pos").sum("col")
         return [total for _, total in sorted(sums.collect())]
 
-    def _run(self, ask: Ask, reply: Reply, finish: Callable[..., Sequence], columns: str) -> DataFrame:
+    def _replies(self, ask: Ask, reply: Reply) -> DataFrame:
         shards = self.shards
 
-        def question_of(listed: dict) -> Question:
-            return ask([_read(url) for url in listed["files"]])
-
         def send(batches: Batches):
             for listed in (row for batch in batches for row in batch.to_pylist()):
-                question = question_of(listed)
+                question = ask(list(map(_read, listed["files"])))
                 hashes, codes, is_first = _distinct(question.keys)
                 order = _sending_order(shards, hashes, question.keys, is_first)
                 numbers, sizes = np.unique(hashes[order] % shards, return_counts=True)
@@ -119,23 +125,28 @@ class Blocks:
                 replies = reply(totals.T, codes).reshape(len(codes), -1)
                 yield cells["block"], cells["shard"], sizes, pack(zigzag(replies.T), sizes)
 
+        blocks = self._listed.select("block", "files").repartitionByRange(self._partitions, "block")
+        # With its cells in order, a task that runs again gives the same replies.
+        return map_batches(by_shard(map_batches(blocks, send, _SENT), "block"), add_up, _REPLIES)
+
+    def _receive(
+        self, ask: Ask, replies: DataFrame, finish: Callable[..., Sequence], columns: str
+    ) -> DataFrame:
+        shards = self.shards
+
         def receive(batches: Batches):
             for cells in runs(batches, "block"):
                 (listed,) = cells[:1].to_pylist()
-                question = question_of(listed)
+                question = ask(list(map(_read, listed["files"])))
                 hashes, codes, is_first = _distinct(question.keys)
                 sent_as = np.empty(len(hashes), np.int64)
                 sent_as[_sending_order(shards, hashes, question.keys, is_first)] = np.arange(len(hashes))
-                replies = _unpack_replies(cells[1:]).take(sent_as.take(codes), axis=1)
-                yield finish(listed, question.use(replies.T, is_first))
+                answers = _unpack_replies(cells[1:]).take(sent_as.take(codes), axis=1)
+                yield finish(listed, question.use(answers.T, is_first))
 
         blocks = self._listed.select("block", "files")
-        spread = blocks.repartitionByRange(self._partitions, "block")
-        sent = map_batches(spread, send, f"{_CELL}, hashed boolean, keys binary, amounts binary")
-        # With its cells in order, a task that runs again marks the same places.
-        cells = by_shard(sent, "block")
-        added = map_batches(cells, add_up, f"{_CELL}, replies binary")
-        by_block = added.unionByName(blocks, allowMissingColumns=True).repartition(self._partitions, "block")
+        with_blocks = replies.unionByName(blocks, allowMissingColumns=True)
+        by_block = with_blocks.repartition(self._partitions, "block")
         listed_first = by_block.sortWithinPartitions("block", F.asc_nulls_first("shard"))
         return map_batches(listed_first, receive, columns)
 
@@ -196,9 +207,7 @@ def _write(folder: str, block: int, number: int, table: pa.Table) -> str:
     url = f"{folder}/{blobs.attempt_name(block, f'-{number}.parquet')}"
     by_byte = {field.name: "BYTE_STREAM_SPLIT" for field in table.schema if pa.types.is_integer(field.type)}
     with blobs.create(url) as out:
-        pq.write_table(
-            table, out, len(table), compression="zstd", use_dictionary=False, column_encoding=by_byte
-        )
+        pq.write_table(table, out, max(len(table), 1), column_encoding=by_byte, **_LARGE_PAGES)
     return url
 
 

@@ -103,20 +103,17 @@ class SuffixTreeScorer:
 
     def _count(self, depth: int, tables: list[pa.Table]) -> Question:
         """Count each token with its context of ``depth`` tokens, where that is frequent enough."""
-        block = _Block(*tables)
-        # What never follows the shorter context cannot follow the longer one.
-        at = np.flatnonzero((block.support(depth) >= self.min_count) & (block.counts[depth - 1] > 0))
+        block = _Block(self.min_count, *tables)
+        at = block.counted(depth)
 
         def use(replies: np.ndarray, is_first: np.ndarray):
-            marked = np.zeros(len(block.tokens), np.int64)
-            marked[at] = np.where(is_first, replies[:, 0], replies[:, 0] & ~1)
-            return _narrow_table(marked_count=marked), []
+            return _narrow_table(marked_count=np.where(is_first, replies[:, 0], replies[:, 0] & ~1)), []
 
         return Question(block.grams(at, depth + 1), [block.trained[at]], use)
 
     def _test(self, trained: int, distinct: int, tables: list[pa.Table]) -> Question:
         """Sum each context's distinct next tokens and divergence, from one place per n-gram."""
-        block, places, keys, kinds, gains = _Block(*tables), [], [], [], []
+        block, places, keys, kinds, gains = _Block(self.min_count, *tables), [], [], [], []
         for depth in range(1, self.max_depth + 1):
             support = block.support(depth)
             at = np.flatnonzero(support >= self.min_count)
@@ -164,20 +161,31 @@ class SuffixTreeScorer:
 
 
 def _with_vocabulary(hashes: np.ndarray) -> tuple[pa.Table, pa.Table]:
-    """Each token's row in a block's vocabulary, and that vocabulary with the frequent words first."""
+    """The tokens of a block, and its vocabulary with the frequent words first.
+
+    A token is its word's row plus one. Words that occur once end the vocabulary in the order of the
+    text, so their tokens need no row and are 0.
+    """
     coded = pa.array(hashes).dictionary_encode()
     codes = coded.indices.to_numpy()
-    ranks = _ranks(np.bincount(codes))
-    words = np.empty(len(ranks), np.uint64)
+    counts = np.bincount(codes)
+    ranks, words = _ranks(counts), np.empty(len(counts), np.uint64)
     words[ranks] = coded.dictionary.to_numpy()
-    return _narrow_table(word=ranks.take(codes)), pa.table({"hash": words})
+    return _narrow_table(word=np.where(counts > 1, ranks + 1, 0).take(codes)), pa.table({"hash": words})
+
+
+def _vocabulary_rows(tokens: pa.Table) -> np.ndarray:
+    rows = tokens["word"].to_numpy().astype(np.int64) - 1
+    single = np.flatnonzero(rows < 0)
+    rows[single] = rows.max() + 1 + np.arange(len(single))
+    return rows
 
 
 def _number_words(shards: int, tables: list[pa.Table]) -> Question:
     """Count each word, and give it the same number from 1 up in every block."""
     documents, tokens, vocabulary = tables
     hashes = vocabulary["hash"].to_numpy()
-    counts = np.bincount(tokens["word"].to_numpy()[_is_trained(documents)], minlength=len(hashes))
+    counts = np.bincount(_vocabulary_rows(tokens)[_is_trained(documents)], minlength=len(hashes))
 
     def use(replies: np.ndarray, _):
         marked, ranks = replies.T
@@ -208,7 +216,8 @@ def _is_trained(documents: pa.Table) -> np.ndarray:
 
 
 def _narrow_table(**columns: np.ndarray) -> pa.Table:
-    return pa.table({name: found.astype(np.min_scalar_type(found.max())) for name, found in columns.items()})
+    narrow = [values.astype(np.min_scalar_type(values.max(initial=0))) for values in columns.values()]
+    return pa.table(narrow, names=list(columns))
 
 
 class _Block:
@@ -218,16 +227,33 @@ class _Block:
     ``speaks[depth]`` marks one place in the whole corpus for each such n-gram.
     """
 
-    def __init__(self, documents: pa.Table, tokens: pa.Table, words: pa.Table, *layers: pa.Table):
-        rows = tokens["word"].to_numpy()
+    def __init__(
+        self, min_count: int, documents: pa.Table, tokens: pa.Table, words: pa.Table, *layers: pa.Table
+    ):
+        rows = _vocabulary_rows(tokens)
+        self.min_count = min_count
         self.documents = documents
         self.tokens = words["number"].to_numpy().astype(np.uint64).take(rows)
         self.offsets = offsets_of(documents["n_tokens"].to_numpy())
         self.trained = _is_trained(documents)
-        marked = [table["marked_count"].to_numpy() for table in (words, *layers)]
-        marked[0] = marked[0].take(rows)
-        self.counts = [(values >> 1).astype(np.int64) for values in marked]
-        self.speaks = [(values & 1).astype(bool) for values in marked]
+        self.counts, self.speaks = [], []
+        self._add_depth(words["marked_count"].to_numpy().take(rows))
+        for depth, layer in enumerate(layers, 1):
+            stored = layer["marked_count"].to_numpy()
+            marked = np.zeros(len(rows), stored.dtype)
+            marked[self.counted(depth)] = stored
+            self._add_depth(marked)
+
+    def _add_depth(self, marked: np.ndarray) -> None:
+        self.counts.append((marked >> 1).astype(np.int64))
+        self.speaks.append((marked & 1).astype(bool))
+
+    def counted(self, depth: int) -> np.ndarray:
+        """The places with a frequent context of ``depth`` tokens, and a token that can follow it.
+
+        What never follows the shorter context cannot follow the longer one.
+        """
+        return np.flatnonzero((self.support(depth) >= self.min_count) & (self.counts[depth - 1] > 0))
 
     def grams(self, at: np.ndarray, length: int) -> np.ndarray:
         """The columns of the ``length`` tokens that end ``at`` some places, the last token first."""
