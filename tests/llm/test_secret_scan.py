@@ -19,7 +19,7 @@ def fake(length: int, seed: int = 0, alphabet: str = "ABCDEFGHJKLMNPQRSTUVWXYZ23
 def base_spans(text: str) -> list[str]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        (match.start(2), 0, match.end(2))
+        (match.start(), 0, match.end())
         for match in re.finditer(assign, text, re.I | re.A)
         if len(match[2]) >= 6
     ]
@@ -60,6 +60,15 @@ def test_spans_match_a_plain_search(spark, documents, sample_texts, tmp_path):
         assert spans == sorted(spans, key=lambda span: int(span.split(":")[1]))
 
 
+def test_an_assignment_spans_its_whole_match_and_a_live_secret_its_value(spark, documents, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f'😀 Token = "{fake(24, alphabet="0123456789abcdef")}"', "passwd=aaaaa secret:aaaaaa"]
+    documents(*texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row["doc_id"]: row for row in records(queries.secret_spans(spark, str(tmp_path)))}
+    assert [found[n]["spans"] for n in (0, 1)] == ["assign:2:35,hex:11:35,live:11:35", "assign:13:26"]
+    assert found[0]["base_sha256"] == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_ownership_tells_examples_from_live_credentials(documents, as_if_large):
     tutorial, forked, leaked, passed_on = (f"key AKIA{fake(16, seed)}" for seed in range(4))
     rows = [(n, tutorial, f"owner{n % 3}") for n in range(3)]
