@@ -373,3 +373,15 @@ def test_postgresql_readers_adopt_the_exported_snapshot(monkeypatch):
     assert options["dbtable"] == 's."odd name"'
     assert options["sessionInitStatement"].endswith("SET TRANSACTION SNAPSHOT '0003-1B-1'")
     connection.close.assert_called_once()
+
+
+def test_a_larger_batch_is_loaded_by_more_tasks_and_not_by_larger_ones(spark, replicator, source, configure):
+    split_bytes, first_id = 10_000, 1_000_000
+    lines_per_split = split_bytes // len(f'{{"id":{first_id}}}\n') + 1
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    ids = range(first_id, first_id + 3 * lines_per_split * spark.sparkContext.defaultParallelism)
+    source["t"] = spark.range(ids.start, ids.stop, 1, 1)
+    (spec,) = specs(t={})
+    loaded = replicator.replicate(spec, DAY).read()
+    assert sorted(row["id"] for row in loaded.collect()) == list(ids)
+    assert max(Counter(loaded.select("_metadata.file_path").collect()).values()) <= lines_per_split
