@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse.functions.text import quoted
-from loanhouse.operators.sizes import input_bytes, is_small, shuffle_partitions
+from loanhouse.operators.sizes import UNKNOWN_BYTES, input_bytes, is_small, shuffle_partitions, stored_bytes
 
 CATALOG_BYTES = 4 << 20
 
@@ -28,6 +28,11 @@ _SAMPLE_BYTES = 1 << 30
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SIGHTINGS = 16
 
+_FILTERING_JOINS = ("left_semi", "left_anti")
+# While they are sorted for a join, narrow rows take some twenty times their size as Parquet.
+_INPUT_BYTES_PER_TASK = 8 << 20
+_MAX_TASKS = 20_000
+
 
 def broadcast_if_small(catalog: DataFrame) -> DataFrame:
     """Broadcast ``catalog`` if it comes from a few megabytes; otherwise leave the join to Spark."""
@@ -69,7 +74,7 @@ class Keyed:
         """
         if is_small(other):
             return replace(self, rows=self.rows.join(other, self.keys, how))
-        if how in ("left_semi", "left_anti"):
+        if how in _FILTERING_JOINS:
             other = other.select(self.keys).distinct()
         return replace(self, rows=_salted_join(self.rows, other, self.keys, how, self.slices()))
 
@@ -186,9 +191,24 @@ def _salted_join(
     if right_slices is not None:
         right, left = _spread(right, left, keys, right_slices, "_right_slice")
         salts.append("_right_slice")
+    if how in _FILTERING_JOINS:
+        right = _partitioned_for(left, right, keys + salts)
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def _partitioned_for(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``right`` in as many partitions as the input of both sides needs; Spark deals ``left`` to match.
+
+    The session's number of partitions does not grow with the input, and adaptive execution merges
+    them by their compressed size. Both are left to decide only if the input is modest or unknown.
+    """
+    spark, size = left.sparkSession, stored_bytes(left) + stored_bytes(right)
+    needed, usual = min(size // _INPUT_BYTES_PER_TASK, _MAX_TASKS), shuffle_partitions(spark)
+    if size >= UNKNOWN_BYTES or needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return right
+    return right.repartition(max(needed, usual), *map(quoted, keys))
+
+
 def _spread(
     heavy: DataFrame, partner: DataFrame, keys: list[str], slices: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -201,7 +221,8 @@ def _spread(
     if types[0] != types[1]:
         raise TypeError(f"Both sides of a join on {keys} must have keys of the same types")
     values = [quoted(name) for name, kind in heavy.dtypes if not re.search("map<|variant", kind)]
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), slices)
+    # Both salts are of one type, as a cast in the join would undo a partitioning by them.
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), slices).cast("int")
     return (
         heavy.withColumn(salt, F.when(slices > 1, dealt).otherwise(0)),
         partner.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),

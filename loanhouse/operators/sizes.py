@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What `input_bytes` gives at least if Spark cannot tell.
+UNKNOWN_BYTES = 1 << 62
+
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -18,6 +21,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """`input_bytes` without checkpoints and micro-batches, which only carry the estimate of their plan."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() != "LogicalRDD")
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in stored)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the input of ``rows`` is within the session's limit for broadcast joins."""
     limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

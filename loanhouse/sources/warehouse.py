@@ -29,7 +29,7 @@ from loanhouse.functions.text import quoted
 from loanhouse.operators.conform import align
 from loanhouse.operators.joins import lookup_join
 from loanhouse.operators.merge import upsert
-from loanhouse.operators.sizes import input_bytes, is_small
+from loanhouse.operators.sizes import UNKNOWN_BYTES, input_bytes, is_small
 from loanhouse.scratch import materialize, new_folder, scratch_scope
 from loanhouse.session import no_rows
 from loanhouse.sources.files import NO_SUCCESS_FILE, Location
@@ -43,7 +43,6 @@ Folders = Mapping[str, KeyRange | None]
 MAX_NAME_LENGTH = 256
 
 _ROWS = "rows-"
-_UNKNOWN_BYTES = 1 << 62
 
 
 def table_name(name: str) -> str:
@@ -200,7 +199,7 @@ class Table:
         with scratch_scope():
             merged = merge(stored)
             size = input_bytes(stored) + input_bytes(batch)
-            if size >= _UNKNOWN_BYTES:
+            if size >= UNKNOWN_BYTES:
                 merged = materialize(merged)
                 size = input_bytes(merged)
             folders = self._write(merged, current, keys[0], range_count(size, replaced))

@@ -1,10 +1,12 @@
 """The shape of the physical plans, which decides how the jobs behave on a cluster."""
 
 import re
+from collections import Counter
 from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanhouse.functions.dates import changed_since
 from loanhouse.operators import joins
@@ -93,3 +95,16 @@ def test_a_partitioned_book_reads_only_the_dates_that_it_needs(spark, data_root,
     assert notes.schema == stored.note_snapshots.schema
     changes_between(notes, date(2024, 12, 30), date(2024, 12, 31)).explain("formatted")
     assert re.search(r"PartitionFilters: .*fl_saldos_pagare.*2024-12-30", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("how", ["left_anti", "left_semi"])
+@pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 2, id)"])
+def test_a_filtering_join_gets_more_tasks_for_more_input(spark, tmp_path, configure, how, key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    padded = spark.range(8000).selectExpr("id", f"{key} AS k", "rpad(string(id), 10000, '.') AS padding")
+    padded.write.parquet(str(tmp_path / "rows"), compression="none")
+    rows, others = spark.read.parquet(str(tmp_path / "rows")), spark.range(0, 8000, 3).toDF("k")
+    found = joins.lookup_join(rows, others.union(others), "k", how).select("id", F.spark_partition_id())
+    ids, tasks = zip(*found.collect())
+    assert sorted(ids) == sorted(row["id"] for row in rows.join(others, "k", how).select("id").collect())
+    assert len(set(tasks)) >= 8 and max(Counter(tasks).values()) < len(ids) / 2
