@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanhouse.functions.dates import changed_since
-from loanhouse.operators import joins
+from loanhouse.operators import joins, sizes
 from loanhouse.plans.audits.landing import replica_differences
 from loanhouse.plans.portfolio.schedule import with_balances
 from loanhouse.plans.portfolio.sheet import balance_sheet
@@ -108,3 +108,16 @@ def test_a_filtering_join_gets_more_tasks_for_more_input(spark, tmp_path, config
     ids, tasks = zip(*found.collect())
     assert sorted(ids) == sorted(row["id"] for row in rows.join(others, "k", how).select("id").collect())
     assert len(set(tasks)) >= 8 and max(Counter(tasks).values()) < len(ids) / 2
+
+
+def test_shuffles_follow_their_input_only_within_the_block_even_if_it_fails(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with sizes.shuffles_sized_for(session.range(1000)):
+        assert session.conf.getAll == before
+    for partitions in (100, 600):
+        with pytest.raises(RuntimeError), sizes.shuffles_sized_for(session.range(partitions << 20)):
+            assert sizes.shuffle_partitions(session) == partitions
+            assert int(session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 8 << 20
+            raise RuntimeError
+        assert session.conf.getAll == before
