@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse.llm import blobs
-from loanhouse.llm.arrays import extend, mix, utf8_bytes
+from loanhouse.llm.arrays import extend, utf8_bytes
 from loanhouse.llm.tasks import Batches, by_shard, deal_order, map_batches, runs
 from loanhouse.llm.varints import as_binary, from_steps, pack, to_steps, unpack, unzigzag, zigzag
 from loanhouse.operators.sizes import shuffle_partitions
@@ -113,7 +113,7 @@ class Blocks:
                     np.full(len(sizes), listed["block"]),
                     numbers.astype(np.int32),
                     sizes,
-                    *_pack_keys(keys, sizes),
+                    *_pack_keys(_within_shard(shards, keys), sizes),
                     pack(zigzag(sums), sizes),
                 )
 
@@ -158,7 +158,7 @@ def first_places(codes: np.ndarray) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys' hashes as they first appear, each key's number among them, and `first_places`."""
-    hashes = keys if keys.ndim == 1 else reduce(extend, keys[1:], mix(keys[0]))
+    hashes = keys if keys.ndim == 1 else keys[0] + reduce(extend, keys[1:], np.uint64(0))
     coded = pa.array(hashes).dictionary_encode()
     codes = coded.indices.to_numpy()
     return coded.dictionary.to_numpy(), codes, first_places(codes)
@@ -175,6 +175,15 @@ def _sending_order(shards: int, hashes: np.ndarray, keys: np.ndarray, is_first:
     return order.take(deal_order(shards, hashes.take(order)))
 
 
+def _within_shard(shards: int, keys: np.ndarray) -> np.ndarray:
+    """The keys without what their shard already tells, so that more shards do not make them longer.
+
+    A key's first column is added to the hash of its others. Where those are equal, the keys of one
+    shard therefore leave the same remainder by ``shards``, and the quotient tells them apart.
+    """
+    return keys if keys.ndim == 1 else np.vstack([keys[0] // shards, keys[1:]])
+
+
 def _pack_keys(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     if keys.ndim == 1:
         return np.full(len(sizes), True), as_binary(keys, 8 * sizes)
