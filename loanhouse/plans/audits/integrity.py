Shuffle whole rows in repeated_key_audit only where a key may repeat

Symptom: repeated_key_audit shuffled 126 MB for 0.05 GB of input, to report 6,008 keys.
Evidence: Every detail line was shuffled whole to find its versions (81 MB) and then again by key (33 MB), although nearly all keys are held by one row.
Fix: Count the keys alone, put the repeated ones in Spark's Bloom filter (at most 8 MiB at any size), and compare only the rows that pass it. The exact counts still follow and still spread a hot key. No table is broadcast.
Effect: at 1 GB of input CPU 397 -> 226 s, shuffle 1.44 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.46 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 1426 -> 818 s, shuffle 8.71 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 2.74 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 705 -> 973 MB; with hot keys, at 1 GB of input CPU 364 -> 314 s, shuffle 1.34 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -7,12 +7,14 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanhouse import codes
 from loanhouse.functions.money import MONEY_TOTAL, join_cents, or_zero, total_of_cents
 from loanhouse.operators.joins import lookup_join
+from loanhouse.operators.membership import bloom_filter
+from loanhouse.operators.sizes import shuffles_sized_for
 from loanhouse.plans.portfolio.schedule import (
     DRAWDOWN_KEY,
     charges_of,
@@ -51,10 +53,32 @@ def orphans(book: LoanBook) -> DataFrame:
 
 
 def repeated_keys(book: LoanBook) -> DataFrame:
-    """Business keys that several rows hold. One ``version`` means copies; more, a conflict."""
+    """Business keys that several rows hold. One ``version`` means copies; more, a conflict.
+
+    The keys are counted alone first, so that only rows whose key may repeat are shuffled whole.
+    """
+    tables = [
+        ("crdisposiciones", book.drawdowns, DRAWDOWN_KEY),
+        ("crcronograma_det", book.charges, ["cronograma_id", "ncconceptos_id"]),
+        ("crsaldo_cartera_actual", book.portfolio_state, ["cuenta", "no_disposicion"]),
+        ("empleado", book.employees, ["num_empleado"]),
+    ]
+
+    def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.where(" AND ".join(f"{part} IS NOT NULL" for part in key))
+
+    def key_hash(name: str, key: Sequence[str]) -> Column:
+        return F.xxhash64(F.lit(name), *key)
+
+    def repeated_hashes(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return keyed(rows, key).groupBy(*key).count().where("count > 1").select(key_hash(name, key))
+
+    hashes = reduce(DataFrame.union, (repeated_hashes(*table) for table in tables))
+    with shuffles_sized_for(hashes):
+        may_repeat = bloom_filter(hashes)
 
     def repeats(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        versions = rows.where(" AND ".join(f"{part} IS NOT NULL" for part in key)).drop("id")
+        versions = keyed(rows, key).where(may_repeat(key_hash(name, key))).drop("id")
         return (
             versions.groupBy(versions.columns)
             .count()
@@ -69,13 +93,7 @@ def repeated_keys(book: LoanBook) -> DataFrame:
             )
         )
 
-    audits = [
-        repeats("crdisposiciones", book.drawdowns, DRAWDOWN_KEY),
-        repeats("crcronograma_det", book.charges, ["cronograma_id", "ncconceptos_id"]),
-        repeats("crsaldo_cartera_actual", book.portfolio_state, ["cuenta", "no_disposicion"]),
-        repeats("empleado", book.employees, ["num_empleado"]),
-    ]
-    return reduce(DataFrame.union, audits)
+    return reduce(DataFrame.union, (repeats(*table) for table in tables))
 
 
 def days_overdue_mismatches(book: LoanBook, as_of: date) -> DataFrame:
