Find a block's distinct keys with less CPU in language_model_scores

Symptom: language_model_scores spent 603 CPU seconds a GB on 0.51 GB, 540 of them in Python.
Evidence: Numbering distinct keys led the profile of most passes. Arrow's dictionary encoding rebuilds its table as it fills, and a larger corpus gives each block more distinct keys.
Fix: Number keys with pandas.factorize, which sizes its table once. To make room for that table, tasks keep counts in their stored width, fill the last pass's arrays in place and let keys go before scoring.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1470 -> 1079 s, shuffle 1.76 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8363 -> 6323 s, shuffle 25.22 -> 21.92 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 10.00 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 689 -> 580 s, shuffle 0.41 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,10 +10,11 @@ A block is a few Parquet files in the shared folder, so a lost executor costs pa
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -134,15 +135,19 @@ class Blocks:
     ) -> DataFrame:
         shards = self.shards
 
+        def answered(listed: dict, cells: pa.RecordBatch) -> Callable[[], Any]:
+            """The block's ``use`` with its replies. The keys are let go before it runs."""
+            question = ask(list(map(_read, listed["files"])))
+            hashes, codes, is_first = _distinct(question.keys)
+            sent_as = np.empty(len(hashes), np.int64)
+            sent_as[_sending_order(shards, hashes, question.keys, is_first)] = np.arange(len(hashes))
+            answers = _unpack_replies(cells).take(sent_as.take(codes), axis=1)
+            return partial(question.use, answers.T, is_first)
+
         def receive(batches: Batches):
             for cells in runs(batches, "block"):
                 (listed,) = cells[:1].to_pylist()
-                question = ask(list(map(_read, listed["files"])))
-                hashes, codes, is_first = _distinct(question.keys)
-                sent_as = np.empty(len(hashes), np.int64)
-                sent_as[_sending_order(shards, hashes, question.keys, is_first)] = np.arange(len(hashes))
-                answers = _unpack_replies(cells[1:]).take(sent_as.take(codes), axis=1)
-                yield finish(listed, question.use(answers.T, is_first))
+                yield finish(listed, answered(listed, cells[1:])())
 
         blocks = self._listed.select("block", "files")
         with_blocks = replies.unionByName(blocks, allowMissingColumns=True)
@@ -159,9 +164,9 @@ def first_places(codes: np.ndarray) -> np.ndarray:
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys' hashes as they first appear, each key's number among them, and `first_places`."""
     hashes = keys if keys.ndim == 1 else keys[0] + reduce(extend, keys[1:], np.uint64(0))
-    coded = pa.array(hashes).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    return coded.dictionary.to_numpy(), codes, first_places(codes)
+    # Unlike Arrow's dictionary encoding, this sizes its table once instead of rebuilding it as it fills.
+    codes, distinct = pd.factorize(hashes)
+    return distinct, codes, first_places(codes)
 
 
 def _sending_order(shards: int, hashes: np.ndarray, keys: np.ndarray, is_first: np.ndarray) -> np.ndarray:

@@ -113,22 +113,19 @@ class SuffixTreeScorer:
 
     def _test(self, trained: int, distinct: int, tables: list[pa.Table]) -> Question:
         """Sum each context's distinct next tokens and divergence, from one place per n-gram."""
-        block, places, keys, kinds, gains = _Block(self.min_count, *tables), [], [], [], []
-        for depth in range(1, self.max_depth + 1):
-            support = block.support(depth)
-            at = np.flatnonzero(support >= self.min_count)
-            speaks = block.speaks[depth][at]
+        block, depths = _Block(self.min_count, *tables), range(1, self.max_depth + 1)
+        places = [np.flatnonzero(block.support(depth) >= self.min_count) for depth in depths]
+        *starts, size = offsets_of(list(map(len, places)))
+        keys, kinds, gains = np.zeros((self.max_depth, size), np.uint64), np.zeros(size, bool), np.zeros(size)
+        for depth, at, start in zip(depths, places, starts):
+            speaks, span = block.speaks[depth][at], slice(start, start + len(at))
             own = at[speaks]
-            chance = block.counts[depth][own] / support[own]
+            counts = block.counts[depth][own].astype(np.int64)
+            chance = counts / block.support(depth)[own]
             shorter = block.counts[depth - 1][own] / (block.support(depth - 1)[own] if depth > 1 else trained)
-            gain = np.zeros(len(at))
-            gain[speaks] = np.rint(_UNITS_PER_NAT * block.counts[depth][own] * np.log(chance / shorter))
-            places.append(at)
-            keys.append(np.pad(block.grams(at - 1, depth), ((0, self.max_depth - depth), (0, 0))))
-            kinds.append(speaks)
-            gains.append(gain)
-        use = partial(self._scores, trained, distinct, block, places)
-        return Question(np.hstack(keys), [np.concatenate(kinds), np.concatenate(gains)], use)
+            gain = np.rint(_UNITS_PER_NAT * counts * np.log(chance / shorter))
+            keys[:depth, span], kinds[span], gains[span][speaks] = block.grams(at - 1, depth), speaks, gain
+        return Question(keys, [kinds, gains], partial(self._scores, trained, distinct, block, places))
 
     def _kinds_if_retained(self, trained: int, totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """The number of distinct next tokens of each context that passes its test, and 0 for the others."""
@@ -142,7 +139,7 @@ class SuffixTreeScorer:
         answers = np.split(replies[:, 0], offsets_of(list(map(len, places)))[1:-1])
         for depth, (at, kinds) in enumerate(zip(places, answers), 1):
             at, spare = at[kinds > 0], self.discount * kinds[kinds > 0]
-            own = np.maximum(block.counts[depth][at] - self.discount, 0)
+            own = np.maximum(block.counts[depth][at] - float(self.discount), 0)
             chance[at], depths[at] = (own + spare * chance[at]) / block.support(depth)[at], depth
 
         def per_document(values: np.ndarray) -> np.ndarray:
@@ -152,7 +149,7 @@ class SuffixTreeScorer:
         return (
             *(block.documents[name].combine_chunks() for name in ("doc_id", "held_out")),
             lengths,
-            per_document(np.minimum(block.counts[0], 1)),
+            per_document(block.counts[0] > 0),
             np.full(len(lengths), trained),
             per_document(np.log10(base)),
             per_document(np.log10(chance)),
@@ -245,7 +242,7 @@ class _Block:
             self._add_depth(marked)
 
     def _add_depth(self, marked: np.ndarray) -> None:
-        self.counts.append((marked >> 1).astype(np.int64))
+        self.counts.append(marked >> 1)
         self.speaks.append((marked & 1).astype(bool))
 
     def counted(self, depth: int) -> np.ndarray:

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from unittest.mock import Mock
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanhouse.llm import blocks
+from loanhouse.llm.arrays import mix
 from loanhouse.llm.blocks import Blocks, Question
 
 
@@ -47,3 +49,24 @@ def test_neighbouring_keys_and_a_hot_one_keep_their_own_totals(spark, count_in_b
     rows = spark.range(1000, numPartitions=3).selectExpr(*columns)
     totals = Counter(map(tuple, rows.collect()))
     assert count_in_blocks(rows, shards)[0] == sorted((*key, totals[key]) for key in totals.elements())
+
+
+@pytest.mark.parametrize("keys", [[], [0], [(1 << 64) - 1, 0, 1 << 63, (1 << 64) - 2, 0, (1 << 64) - 1]])
+def test_keys_are_numbered_as_they_first_appear(keys):
+    hashes, codes, is_first = blocks._distinct(np.array(keys, np.uint64))
+    assert hashes.tolist() == list(dict.fromkeys(keys)) and hashes[codes].tolist() == keys
+    assert is_first.tolist() == [key not in keys[:at] for at, key in enumerate(keys)]
+
+
+def test_a_block_with_more_distinct_keys_needs_little_more_memory():
+    def allocated(distinct: int) -> int:
+        keys, pool = mix(np.arange(600_000, dtype=np.uint64) % distinct), pa.default_memory_pool()
+        before = pool.total_bytes_allocated()
+        tracemalloc.start()
+        try:
+            blocks._distinct(keys)
+            return tracemalloc.get_traced_memory()[1] + pool.total_bytes_allocated() - before
+        finally:
+            tracemalloc.stop()
+
+    assert allocated(500_000) < 1.5 * allocated(100_000)

@@ -100,8 +100,9 @@ def test_the_sample_corpus_matches_the_plain_tree(spark, sample_dir, sample_text
     assert sum(row["score"] - row["base_score"] for row in found if row["held_out"]) > 0
 
 
-def test_odd_rows(odd_documents):
-    scorer = SuffixTreeScorer(min_count=2, penalty=0.1)
+@pytest.mark.parametrize("discount", [SuffixTreeScorer.discount, 1])
+def test_odd_rows(odd_documents, discount):
+    scorer = SuffixTreeScorer(min_count=2, penalty=0.1, discount=discount)
     plain = PlainTree([text for _, text, source in ODD_ROWS if source == "b"], scorer)
     found = records(scorer.score(odd_documents, F.col("source") == "b"))
     assert Counter((row["doc_id"], row["held_out"]) for row in found) == Counter(
